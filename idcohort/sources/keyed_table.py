@@ -1,0 +1,56 @@
+"""A Parquet table with one row per key, kept up to date by upserts."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from idcohort.sources.rewrite import recover, rewrite
+from idcohort.sources.scratch import staged
+from idcohort.sources.store import Store
+
+# Part of the stored layout: rows are looked for in the bucket that this number assigns them.
+_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows of ``schema``, unique by ``keys``, in folders by a hash of the first key.
+
+    An upsert rewrites only the folders that hold a changed row. A large folder is read and
+    written by many tasks, so the number of folders does not limit parallelism.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: tuple[str, ...]
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first upsert."""
+        return self._store.read(self._stored_schema).drop("bucket")
+
+    def upsert(self, changes: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the rows that ``changes`` derives from the current ones, replacing equal keys."""
+        store = self._store
+        recover(store, "replace")
+        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(_BUCKETS)).cast("int")
+        new_rows = changes(self.read()).to(self.schema).withColumn("bucket", bucket)
+        with staged(new_rows, "upserts") as changed:
+            touched = store.partitions_of(changed)
+            if touched:
+                stored = store.read(self._stored_schema, touched)
+                unchanged = stored.join(changed, list(self.keys), "left_anti")
+                rewrite(store, unchanged.unionByName(changed))
+
+    @property
+    def _store(self) -> Store:
+        return Store(self.spark, self.path, ("bucket",))
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("bucket", IntegerType())])
