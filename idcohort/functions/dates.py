@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,12 +12,17 @@ from idcohort.params import DAY_PATTERN, DateRange, Day
 DAY_PARTS = 6
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. Unlike ``lit``, it takes any year, such as 0001 for "since forever"."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def within(days: Day | DateRange, column: str = "dt") -> Column:
     """Whether a date lies in a range or on a day, in a form that prunes folders and row groups."""
     span = DateRange.of(days)
     if span.start == span.end:
-        return F.col(column) == F.lit(span.start)
-    return F.col(column).between(F.lit(span.start), F.lit(span.end))
+        return F.col(column) == date_literal(span.start)
+    return F.col(column).between(date_literal(span.start), date_literal(span.end))
 
 
 def week_ending(column: str = "dt") -> Column:

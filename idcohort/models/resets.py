@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idcohort.functions.dates import date_literal
 from idcohort.functions.device_ids import clean_id
 from idcohort.models.device_profiles import device_profiles
 from idcohort.operators.joins import skew_safe_join
@@ -57,12 +58,12 @@ def match_resets(
     if not (0 < reset_share < 1 and 0 < min_probability < 1):
         raise ValueError("reset_share and min_probability must lie strictly between 0 and 1")
     profiles = materialize(device_profiles(events, pings).dropna(subset=_BLOCK), "profiles")
-    start, end = profiles.agg(F.min("first_dt"), F.max("last_dt")).first()
-    is_new = F.col("first_dt") > F.lit(start)
-    is_silent = F.datediff(F.lit(end), "last_dt") > max_gap_days
+    start, end = map(date_literal, profiles.agg(F.min("first_dt"), F.max("last_dt")).first())
+    is_new = F.col("first_dt") > start
+    is_silent = F.datediff(end, "last_dt") > max_gap_days
 
     # Before any trait is compared, each new ID of the block and period is an equally good guess.
-    rivals = F.count_if(is_new) * (max_gap_days + 1) / (F.datediff(F.lit(end), F.lit(start)) + 1)
+    rivals = F.count_if(is_new) * (max_gap_days + 1) / (F.datediff(end, start) + 1)
     prior = _log_odds(reset_share) - F.log(F.greatest(rivals, F.lit(1.0)))
     blocks = profiles.groupBy(_BLOCK).agg(prior.alias("prior"), F.count("*").alias("devices"))
     weighed = materialize(_weigh_traits(skew_safe_join(profiles, blocks, _BLOCK)), "weighed")

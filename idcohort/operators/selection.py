@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idcohort.functions.dates import week_ending, within
+from idcohort.functions.dates import date_literal, week_ending, within
 from idcohort.params import DEFAULT_ID_COL, DateRange, Day, parse_day
 
 
@@ -43,7 +43,7 @@ def distinct_ids(events: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
 
 def tag_cohort(ids: DataFrame, cohort_date: Day) -> DataFrame:
     """Set ``dt`` to the date under which the IDs are stored."""
-    return ids.withColumn("dt", F.lit(parse_day(cohort_date)))
+    return ids.withColumn("dt", date_literal(parse_day(cohort_date)))
 
 
 def candidates(

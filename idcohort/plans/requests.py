@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idcohort.functions.dates import date_literal
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import COHORT, cohort_sizes, listings
 from idcohort.operators.extraction import keep_members
@@ -50,7 +51,7 @@ def run_weekly_requests(
 
     first_day, last_day = calls.agg(F.min("id_from"), F.max("id_to")).first()
     requested = F.col("src").isin({src for src, _ in targets})
-    requested &= F.col("dt").between(F.lit(first_day), F.lit(last_day))
+    requested &= F.col("dt").between(date_literal(first_day), date_literal(last_day))
     events = read_events(spark, event_path, id_col=id_col).select(id_col, "src", "dt").dropna()
     populations = (
         skew_safe_join(events.where(requested), calls.select(_RANGE).distinct(), ["src"])
@@ -101,7 +102,7 @@ def run_daily_requests(
     targets = store.partitions_of(calls)
 
     requested = F.col("src").isin({src for src, _ in targets})
-    requested &= F.col("dt").isin({day for _, day in targets})
+    requested &= F.col("dt").isin([F.lit(day).cast("date") for day in {d for _, d in targets}])
     per_call = skew_safe_join(events.where(requested), calls, ["src", "dt"])
     needed = skew_safe_join(listings(cohorts, id_col), calls.select(COHORT), COHORT, "left_semi")
     found = keep_members(per_call, needed, id_col, also_by=COHORT, seed=seed)

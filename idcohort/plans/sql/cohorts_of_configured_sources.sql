@@ -6,5 +6,5 @@ WITH settings AS (
 SELECT DISTINCT did, src, DATE '2018-09-15' AS dt
 FROM device_events e
 JOIN settings USING (src)
-WHERE e.dt BETWEEN '2018-09-09' AND '2018-09-15' AND frac BETWEEN 0 AND 1
+WHERE e.dt BETWEEN '2018-09-09' AND '2018-09-15' AND frac BETWEEN 0 AND 1 AND NOT isnan(frac)
   AND ('0x' || left(md5(salt || '|' || did), 8))::BIGINT < floor(frac * 4294967296)

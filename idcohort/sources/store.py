@@ -41,8 +41,9 @@ class Store:
         return [unquote(name.removeprefix("src=")) for name in names]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong in: one entry per folder, however many rows."""
-        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+        """The partitions that ``rows`` belong in, as text: one entry per folder, not per row."""
+        values = [F.col(column).cast("string") for column in self.partition_by]
+        return [tuple(row) for row in rows.select(values).distinct().collect()]
 
     def read(self, schema: StructType, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the whole store, or list and read only the given partitions.
