@@ -95,8 +95,8 @@ def _step_chooser(
         units, target = len(table), counts["target"].iloc[0]
         if target in levels:
             # The same seed and sorted units give the same resamples in every pass.
-            generator = np.random.default_rng(abs(seed))
-            picks = generator.multinomial(units, np.full(units, 1 / units), size=resamples)
+            picked = np.random.default_rng(abs(seed)).integers(units, size=(resamples, units))
+            picks = np.array([np.bincount(row, minlength=units) for row in picked], dtype=float)
         else:
             picks = np.ones((1, units))
         up_to_step = picks @ table.to_numpy(dtype=float).cumsum(axis=1)

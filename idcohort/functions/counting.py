@@ -1,4 +1,4 @@
-"""Aggregates that give 0, not null, when nothing counts."""
+"""Small building blocks of counts."""
 
 from __future__ import annotations
 
@@ -7,5 +7,19 @@ from pyspark.sql import functions as F
 
 
 def sum_if(condition: Column, column: str) -> Column:
-    """The sum of ``column`` over the rows that meet ``condition``."""
+    """The sum of ``column`` over the rows that meet ``condition``: 0, not null, if none does."""
     return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
+def bit_set(number: Column) -> Column:
+    """An aggregate of the distinct numbers from 0 to 63, as the bits of one integer.
+
+    ``bit_count`` of it is a distinct count that needs no shuffle of its own.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.cast("int"))
+    return F.coalesce(F.bit_or(bit), F.lit(0))
+
+
+def floor_div(count: Column, divisor: int) -> Column:
+    """A count divided and rounded down, exactly."""
+    return F.call_function("div", count, F.lit(divisor))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from idcohort.params import DAY_PATTERN, DateRange, Day
@@ -25,6 +25,19 @@ def within(days: Day | DateRange, column: str = "dt") -> Column:
     return F.col(column).between(date_literal(span.start), date_literal(span.end))
 
 
+def day_span(first: str, last: str) -> Column:
+    """An aggregate of the earliest ``first`` and the latest ``last``, to be given to ``in_span``.
+
+    It holds day numbers, as Spark's dates reach beyond the years that Python's do.
+    """
+    return F.struct(F.unix_date(F.min(first)), F.unix_date(F.max(last)))
+
+
+def in_span(span: Row, column: str = "dt") -> Column:
+    """Whether a date lies in a ``day_span``. No date lies in that of an empty table."""
+    return F.col(column).between(*[F.date_from_unix_date(F.lit(day)) for day in span])
+
+
 def week_ending(column: str = "dt") -> Column:
     """The Saturday that ends a date's Sunday-to-Saturday week."""
     return F.date_add(column, 7 - F.dayofweek(column))

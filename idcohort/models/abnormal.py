@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idcohort.functions.counting import bit_set
 from idcohort.functions.dates import DAY_PARTS, day_part
 from idcohort.functions.places import grid_cell
 from idcohort.sources.scratch import materialize
@@ -40,9 +41,8 @@ def abnormal_id_scores(events: DataFrame, pings: DataFrame, threshold: float = 2
     ]
     worst = F.greatest(*scaled)
     score = F.greatest(worst["score"], F.lit(0.0))
-    return signals.withColumns(
-        {"score": score, "reason": F.when(score > 0, worst["reason"]), "abnormal": score >= threshold}
-    )
+    reason = F.when(score > 0, worst["reason"])
+    return signals.withColumns({"score": score, "reason": reason, "abnormal": score >= threshold})
 
 
 def _signals(events: DataFrame, pings: DataFrame) -> DataFrame:
@@ -55,11 +55,10 @@ def _signals(events: DataFrame, pings: DataFrame) -> DataFrame:
         [["did", name] for name in ("day", "app_id", "account_id", "region")],
         *("did", "day", "app_id", "account_id", "region"),
     )
-    part_bit = F.call_function("shiftleft", F.lit(1), day_part().cast("int"))
     values = values.agg(
         (F.grouping("day") == 0).alias("by_day"),
         F.count("*").alias("records"),
-        F.bit_count(F.bit_or(part_bit)).alias("parts"),
+        F.bit_count(bit_set(day_part())).alias("parts"),
     )
     return values.groupBy("did").agg(
         F.sum(F.when(F.col("by_day"), F.col("records"))).alias("records"),

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idcohort.functions.counting import sum_if
+from idcohort.functions.counting import bit_set
 from idcohort.models.logistic import LogisticModel, fit_logistic
 from idcohort.operators.cohorts import (
     COHORT,
@@ -16,11 +16,10 @@ from idcohort.operators.cohorts import (
     FOLLOWING_WEEK,
     MEMBER,
     around_cohorts,
-    listings,
+    member_roster,
     members,
 )
 from idcohort.operators.joins import skew_safe_join
-from idcohort.operators.selection import records_per_id
 from idcohort.params import Day, parse_day
 from idcohort.sources.scratch import materialize
 
@@ -48,10 +47,10 @@ def predict_dropout(
     model = fit_logistic(training, list(features), "silent", _TOLERANCE)
     log.info("dropout intercept %s, coefficients %s", model.intercept, model.coefficients)
 
+    p_silent = model.probability().alias("p_silent")
     score_from = train_until + timedelta(len(FOLLOWING_WEEK))
-    scored = examples.where(F.col("cohort_dt") >= F.lit(score_from)).select(
-        "src", F.col("cohort_dt").alias("dt"), "did", "silent", model.probability().alias("p_silent")
-    )
+    scored = examples.where(F.col("cohort_dt") >= F.lit(score_from))
+    scored = scored.select("src", F.col("cohort_dt").alias("dt"), "did", "silent", p_silent)
     return scored, model
 
 
@@ -59,19 +58,15 @@ def _histories(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Each member's activity up to its cohort's date. Only ``silent`` looks beyond that date."""
     around = around_cohorts(events, cohorts, range(1 - _HISTORY_DAYS, FOLLOWING_WEEK.stop))
     age = F.datediff("cohort_dt", "dt")
-    past, last_week = age >= 0, age.between(0, len(DRAW_WEEK) - 1)
-    active = (
-        records_per_id(around, *COHORT, "dt")
-        .join(listings(cohorts), MEMBER, "left_semi")
-        .groupBy(MEMBER)
-        .agg(
-            F.bool_and(past).alias("silent"),
-            sum_if(past, "records").alias("records"),
-            F.count_if(past).alias("days"),
-            F.count_if(last_week).alias("days_last_week"),
-            F.min(F.when(past, age)).alias("newest"),
-            F.max(F.when(past, age)).alias("oldest"),
-        )
+    past_age = F.when(age >= 0, age)
+    active = member_roster(cohorts).summarize(
+        around,
+        F.bool_and(age >= 0).alias("silent"),
+        F.count(past_age).alias("records"),
+        F.bit_count(bit_set(past_age)).alias("days"),
+        F.bit_count(bit_set(F.when(age < len(DRAW_WEEK), past_age))).alias("days_last_week"),
+        F.min(past_age).alias("newest"),
+        F.max(past_age).alias("oldest"),
     )
     never_seen = {"silent": True, "records": 0, "days": 0, "days_last_week": 0}
     return members(cohorts).join(active, MEMBER, "left").fillna(never_seen)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idcohort.functions.dates import DAY_PARTS, day_part
+from idcohort.operators.roster import Roster
 from idcohort.params import DEFAULT_SEED
 from idcohort.sources.scratch import materialize
 
@@ -32,11 +33,8 @@ def habit_segments(
     if segments < 2:
         raise ValueError(f"there must be at least 2 segments, got {segments!r}")
     shares = [F.count_if(day_part() == part) / F.count("*") for part in range(DAY_PARTS)]
-    ids = (
-        events.dropna(subset=["did", "ts"])
-        .groupBy("did")
-        .agg(F.count("*").alias("records"), F.array(shares).alias("profile"))
-        .join(cohorts, "did", "left_semi")
+    ids = Roster(cohorts).summarize(
+        events.dropna(subset="ts"), F.count("*").alias("records"), F.array(shares).alias("profile")
     )
     ids = materialize(ids.sortWithinPartitions("did"), "day-profiles")
     if ids.isEmpty():

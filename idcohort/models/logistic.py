@@ -11,6 +11,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idcohort.functions.counting import sum_if
+from idcohort.sources.scratch import staged
+
 _MAX_ITERATIONS = 500
 
 
@@ -34,14 +37,24 @@ def fit_logistic(
 
     The intercept is not penalised. If all labels are equal the model predicts exactly that label,
     and without examples it predicts one half.
+
+    Features made of small counts take few distinct values, so equal examples are merged into one
+    weighted row before the optimiser makes its many passes.
     """
-    total, positives = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, total):
-        intercept = 0.0 if not total else math.inf if positives else -math.inf
-        return LogisticModel(intercept, dict.fromkeys(features, 0.0))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    # MLlib averages the loss over the examples, so the penalty is divided by their number too.
-    fitted = LogisticRegression(
-        regParam=1 / total, standardization=False, tol=tolerance, maxIter=_MAX_ITERATIONS
-    ).fit(vectors.select("features", F.col(label).cast("double").alias("label")))
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    merged = examples.groupBy(*features, label).agg(F.count("*").alias("copies"))
+    with staged(merged, "examples") as distinct:
+        total, positives = distinct.agg(F.sum("copies"), sum_if(F.col(label), "copies")).first()
+        if positives in (0, total):
+            intercept = 0.0 if not total else math.inf if positives else -math.inf
+            return LogisticModel(intercept, dict.fromkeys(features, 0.0))
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(distinct)
+        # MLlib averages the loss over the examples, so the penalty is divided by their number too.
+        fitted = LogisticRegression(
+            weightCol="copies",
+            regParam=1 / total,
+            standardization=False,
+            tol=tolerance,
+            maxIter=_MAX_ITERATIONS,
+        ).fit(vectors.withColumn("label", F.col(label).cast("double")))
+    coefficients = fitted.coefficients.toArray().tolist()
+    return LogisticModel(fitted.intercept, dict(zip(features, coefficients)))

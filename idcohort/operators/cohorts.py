@@ -10,11 +10,12 @@ instead would compare each event with every cohort its ID was ever in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idcohort.operators.joins import skew_safe_join
-from idcohort.params import DEFAULT_ID_COL
+from idcohort.operators.roster import Roster
+from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED
 
 COHORT = ["src", "cohort_dt"]
 MEMBER = [*COHORT, DEFAULT_ID_COL]
@@ -34,20 +35,27 @@ def members(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
     return listings(cohorts, id_col).dropna().distinct()
 
 
+def member_roster(
+    cohorts: DataFrame, id_col: str = DEFAULT_ID_COL, seed: int = DEFAULT_SEED
+) -> Roster:
+    """The members of each cohort, for events that name their cohort in ``cohort_dt``."""
+    return Roster(listings(cohorts, id_col), id_col, also_by=COHORT, seed=seed)
+
+
 def cohort_sizes(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
     """The number of ``members`` of each cohort that has any."""
     return members(cohorts, id_col).groupBy(COHORT).agg(F.count("*").alias("members"))
 
 
-def cohort_dates(cohorts: DataFrame) -> DataFrame:
-    """One row per cohort."""
-    return cohorts.select("src", F.col("dt").alias("cohort_dt")).distinct()
-
-
 def cohort_days(cohorts: DataFrame, offsets: range) -> DataFrame:
     """One row per cohort and day ``dt`` that lies one of ``offsets`` days after its date."""
-    days = F.array([F.date_add("cohort_dt", offset) for offset in offsets])
-    return cohort_dates(cohorts).withColumn("dt", F.explode(days))
+    steps = F.sequence(F.lit(offsets[0]), F.lit(offsets[-1]), F.lit(offsets.step))
+    return (
+        cohorts.select("src", F.col("dt").alias("cohort_dt"))
+        .distinct()
+        .withColumn("offset", F.explode(steps))
+        .select(*COHORT, F.date_add("cohort_dt", "offset").alias("dt"))
+    )
 
 
 def around_cohorts(events: DataFrame, cohorts: DataFrame, offsets: range) -> DataFrame:
@@ -61,13 +69,13 @@ def around_cohorts(events: DataFrame, cohorts: DataFrame, offsets: range) -> Dat
 def with_cohort_in_force(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Add ``cohort_dt``, the date of the source's latest cohort before the event's day.
 
-    Events that no cohort precedes are left out.
+    Events that no cohort precedes are left out. The date is looked up by position in its source's
+    calendar, so the cost per event does not grow with the number of cohorts.
     """
-    next_date = F.lead("cohort_dt").over(Window.partitionBy("src").orderBy("cohort_dt"))
-    terms = cohort_dates(cohorts).withColumn("_last_day", next_date)
-    day = F.col("dt")
-    in_force = (day > F.col("cohort_dt")) & (day <= F.coalesce("_last_day", day))
-    return skew_safe_join(events, terms, ["src"]).where(in_force).drop("_last_day")
+    age = F.datediff("dt", F.get("_calendar", 0))
+    in_force = F.get("_calendar", F.least(age, F.size("_calendar")) - 1)
+    dated = skew_safe_join(events, _calendars(cohorts), ["src"]).where(age > 0)
+    return dated.withColumn("cohort_dt", in_force).drop("_calendar")
 
 
 def days_without_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -76,3 +84,14 @@ def days_without_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     firsts = cohorts.groupBy("src").agg(F.min("dt").alias("first_cohort"))
     too_early = F.col("dt") <= F.coalesce("first_cohort", "dt")
     return days.join(firsts, "src", "left").where(too_early).drop("first_cohort")
+
+
+def _calendars(cohorts: DataFrame) -> DataFrame:
+    """Per source, the cohort in force from the day after its first to the day after its last."""
+
+    def term(cohort_date: Column, position: Column) -> Column:
+        days_to_next = F.datediff(F.get("dates", position + 1), cohort_date)
+        return F.array_repeat(cohort_date, F.coalesce(days_to_next, F.lit(1)))
+
+    dates = cohorts.groupBy("src").agg(F.sort_array(F.collect_set("dt")).alias("dates"))
+    return dates.select("src", F.flatten(F.transform("dates", term)).alias("_calendar"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idcohort.operators.joins import Join, broadcast_join, join_for
 from idcohort.sources.scratch import materialize
 
 
@@ -18,17 +19,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     log n levels, and all levels together cost little more than the first.
     """
     edges = materialize(_distinct_links(edges), "edges")
-    levels = []
+    levels, join = [], None
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, level=len(levels)), "leaders")
-        levels.append(leaders)
+        # Levels only shrink, so none needs measuring after the first that is small.
+        join = join if join is broadcast_join else join_for(leaders)
+        levels.append((leaders, join))
         for end in ("a", "b"):
-            edges = _follow(edges, end, leaders)
+            edges = _follow(edges, end, leaders, join)
         edges = materialize(_distinct_links(edges), "edges")
 
     roots = edges.toDF("node", "leader")
-    for leaders in reversed(levels):
-        roots = _follow(leaders, "leader", roots)
+    for leaders, join in reversed(levels):
+        roots = _follow(leaders, "leader", roots, join)
     return roots.withColumnRenamed("leader", "component")
 
 
@@ -46,7 +49,7 @@ def _leaders(edges: DataFrame, level: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["node"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, join: Join) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    joined = rows.join(leaders.toDF("_node", "_leader"), F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_node", "_leader")
+    joined = join(rows, leaders.toDF(column, "_leader"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

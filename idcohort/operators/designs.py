@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idcohort.functions.counting import floor_div
 from idcohort.functions.draw import draw_key, is_drawn
 from idcohort.operators.joins import skew_safe_join
 from idcohort.operators.running_totals import running_totals
@@ -75,8 +76,7 @@ def sample_within_budget(
     check_positive("one_in", one_in)
     counts = records_per_id(select_events(events, window), "src", id_col=id_col)
     counts = materialize(counts, "id-records")
-    budget = F.call_function("div", F.sum("records"), F.lit(one_in))
-    budgets = counts.groupBy("src").agg(budget.alias("budget"))
+    budgets = counts.groupBy("src").agg(floor_div(F.sum("records"), one_in).alias("budget"))
     affordable = skew_safe_join(counts, budgets, ["src"]).where(F.col("records") <= F.col("budget"))
     kept = running_totals(
         affordable,

@@ -5,18 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idcohort.functions.draw import draw_key
-from idcohort.operators.cohorts import COHORT, listings, with_cohort_in_force
-from idcohort.operators.joins import broadcast_join, fits_broadcast, salted_join, skew_safe_join
+from idcohort.functions.device_ids import clean_id
+from idcohort.operators.cohorts import member_roster, with_cohort_in_force
+from idcohort.operators.joins import join_for
+from idcohort.operators.roster import Roster
 from idcohort.operators.selection import select_events
 from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED, DateRange, Day
 
-# Three quarters of all draw keys sort below this. A filter that passes more is not worth a hash.
-_WORTHWHILE_CEILING = "c"
-
 
 def keep_members(
     events: DataFrame,
@@ -28,19 +26,18 @@ def keep_members(
 ) -> DataFrame:
     """Keep the events whose ID the cohort lists. Listing an ID again adds no rows.
 
-    A small cohort is broadcast and the events are not shuffled. For a large one, most events of
-    other IDs are discarded while scanning, and the rest go through a salted join.
-
-    Args:
-        also_by: Further columns that must be equal in the event and the cohort row.
-        seed: The seed that the cohort was probably drawn with. It affects speed, never the result.
+    ``also_by`` and ``seed`` are as in ``Roster``.
     """
-    keys = [*also_by, id_col]
-    listed = cohort.select(keys).dropna()
-    if fits_broadcast(listed):
-        return broadcast_join(events, listed, keys, "left_semi")
-    plausible = events.dropna(subset=keys).where(_could_be_listed(listed, id_col, seed))
-    return salted_join(plausible, listed.distinct(), keys, "left_semi")
+    return Roster(cohort, id_col, also_by=also_by, seed=seed).keep(events)
+
+
+def keep_members_in_any_spelling(
+    events: DataFrame, cohort: DataFrame, id_col: str = DEFAULT_ID_COL, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Keep the events whose device ID the cohort lists, ignoring case and padding."""
+    standard = clean_id(id_col).alias("_standard_id")
+    roster = Roster(cohort.select(standard), "_standard_id", seed=seed)
+    return roster.keep(events.select("*", standard)).drop("_standard_id")
 
 
 def extract_records(
@@ -59,8 +56,7 @@ def extract_history(
     events: DataFrame, cohorts: DataFrame, id_col: str = DEFAULT_ID_COL, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The records whose ID is in their source's latest earlier cohort, with its ``cohort_dt``."""
-    dated = with_cohort_in_force(events, cohorts)
-    return keep_members(dated, listings(cohorts, id_col), id_col, also_by=COHORT, seed=seed)
+    return member_roster(cohorts, id_col, seed).keep(with_cohort_in_force(events, cohorts))
 
 
 def extract_from_stores(
@@ -86,19 +82,8 @@ def repeat_per_listing(
     This reproduces extracts that were made from a cohort stored twice. Listings are counted
     first, so repeats grow the output but not the join.
     """
-    counts = cohort.groupBy(id_col).agg(F.count("*").alias("_listings"))
-    matched = skew_safe_join(events, counts, [id_col])
+    listed = cohort.select(id_col, F.lit(1).alias("_listings"))
+    counts = listed.groupBy(id_col).agg(F.sum("_listings").alias("_listings"))
+    matched = join_for(listed)(events, counts, [id_col], "inner")
     copies = F.explode(F.sequence(F.lit(1), "_listings"))
     return matched.withColumn("_copy", copies).drop("_listings", "_copy")
-
-
-def _could_be_listed(listed: DataFrame, id_col: str, seed: int) -> Column:
-    """A row filter that all listed IDs pass: no ID's draw key is above the highest among them.
-
-    For a cohort that was hash-drawn with ``seed``, only about its fraction of IDs passes.
-    """
-    key = draw_key(id_col, seed)
-    ceiling = listed.agg(F.max(key)).first()[0]
-    if ceiling is None:
-        return F.lit(False)
-    return key <= ceiling if ceiling < _WORTHWHILE_CEILING else F.lit(True)

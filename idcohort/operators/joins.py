@@ -3,21 +3,27 @@
 Placeholder IDs and dominant sources make that the normal case. A lookup table that is measured to
 be small is broadcast, so the rows stay where they are. A larger one is joined through a shuffle
 in which the busiest keys are salted.
+
+The broadcast limit is ``spark.sql.autoBroadcastJoinThreshold`` where the session sets it, and
+otherwise ``DEFAULT_BROADCAST_BYTES``. It applies to the size in memory, not that of the files.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from idcohort.functions.dates import day_span, in_span
 from idcohort.functions.spread import slot
+from idcohort.sources.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+Join = Callable[[DataFrame, DataFrame, Sequence[str], JoinType], DataFrame]
 
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -36,25 +42,26 @@ def skew_safe_join(
     """Equi-join without gathering any key in one task. The columns of ``rows`` keep their order.
 
     ``lookup`` is evaluated at once to measure it, so materialize one that is costly to compute.
+    The same pass finds the range of its date keys, so that days without a match are not read.
     """
-    join = broadcast_join if fits_broadcast(lookup) else salted_join
+    dates = [key for key in keys if isinstance(lookup.schema[key].dataType, DateType)]
+    size, *spans = lookup.agg(_size(lookup), *[day_span(key, key) for key in dates]).first()
+    if how in ("inner", "left_semi"):
+        for key, span in zip(dates, spans):
+            rows = rows.where(in_span(span, key))
+    join = broadcast_join if size <= _broadcast_limit(lookup.sparkSession) else salted_join
     return join(rows, lookup, keys, how)
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure the table's size in memory and compare it with the broadcast limit.
+def join_for(lookup: DataFrame) -> Join:
+    """Measure a table once and return the join that suits it, and any table that is no larger."""
+    return broadcast_join if fits_broadcast(lookup) else salted_join
 
-    The limit is ``spark.sql.autoBroadcastJoinThreshold`` where the session sets it, and otherwise
-    ``DEFAULT_BROADCAST_BYTES``.
-    """
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure the table and compare its size with the broadcast limit."""
     limit = _broadcast_limit(lookup.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(lookup.columns))
-    for field in lookup.schema:
-        if not isinstance(field.dataType, (NumericType, DateType, BooleanType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return limit >= 0 and lookup.agg(_size(lookup)).first()[0] <= limit
 
 
 def broadcast_join(
@@ -70,9 +77,12 @@ def salted_join(
     """Shuffle join that spreads each of the busiest keys over all shuffle partitions.
 
     Only the lookup rows of those keys are repeated. A stream cannot be probed for busy keys, so
-    it relies on adaptive execution to split oversized partitions in each batch.
+    adaptive execution splits its oversized partitions in each batch instead.
     """
-    busy = [] if rows.isStreaming else _busy_fingerprints(rows, keys)
+    if rows.isStreaming:
+        # Spark splits a partition only if no aggregation shares the other side's shuffle.
+        return _join(rows, materialize(lookup, "stream-lookup"), keys, how)
+    busy = _busy_fingerprints(rows, keys)
     if not busy:
         return _join(rows, lookup, keys, how)
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -87,7 +97,8 @@ def salted_join(
 def _busy_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     probe = rows.select(*keys).sample(_PROBE_SHARE, seed=0)
     counts = probe.groupBy(F.xxhash64(*keys).alias("fingerprint")).count()
-    return [row.fingerprint for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+    repeated = counts.where(F.col("count") > 1).orderBy(F.desc("count"))
+    return [row.fingerprint for row in repeated.take(_SALTED_KEYS)]
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
@@ -96,6 +107,14 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _size(table: DataFrame) -> Column:
+    row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns))
+    for field in table.schema:
+        if not isinstance(field.dataType, (NumericType, DateType, BooleanType)):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
     if setting is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.components import connected_components
-from idcohort.operators.joins import skew_safe_join
+from idcohort.operators.joins import join_for
 from idcohort.params import DEFAULT_FRACTION, DEFAULT_ID_COL, DEFAULT_SEED, check_fraction
 from idcohort.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def sample_linked_ids(
     groups = nodes.groupBy("component").agg(
         F.min(id_col).alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = skew_safe_join(nodes, groups, ["component"])
+    linked = join_for(nodes)(nodes, groups, ["component"], "inner")
     return (
         pairs.select(id_col)
         .distinct()
@@ -52,8 +52,10 @@ def sample_linked_ids(
 
 
 def _without_hubs(pairs: DataFrame, hub_above: int) -> DataFrame:
-    links = pairs
-    for side in pairs.columns:
-        hubs = pairs.groupBy(side).count().where(F.col("count") > hub_above).select(side)
-        links = skew_safe_join(links, hubs, [side], "left_anti")
+    sides = pairs.columns
+    partners = pairs.groupingSets([[side] for side in sides], *sides).count()
+    hubs = materialize(partners.where(F.col("count") > hub_above), "hubs")
+    join, links = join_for(hubs), pairs
+    for side in sides:
+        links = join(links, hubs.select(side).dropna(), [side], "left_anti")
     return links

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
+from idcohort.functions.counting import floor_div
 from idcohort.functions.draw import draw_key
 from idcohort.operators.joins import skew_safe_join
 from idcohort.operators.running_totals import running_totals
@@ -15,7 +16,7 @@ from idcohort.sources.events import key_schema
 from idcohort.sources.scratch import materialize, scratch_folder
 from idcohort.sources.store import Store
 
-_WEEK = ["src", "dt", "target"]
+_WEEK = ["src", "dt"]
 
 
 def maintain_panel(
@@ -23,54 +24,53 @@ def maintain_panel(
 ) -> DataFrame:
     """Each source's panel in each of its weeks: ``src``, ``dt``, the ID and ``joined_dt``.
 
-    A week's target is one in ``one_in`` of its IDs, and at least one. Members who were seen that
-    week stay, even above the target. Vacancies go to other IDs in an order drawn anew each week.
+    A week's target is one in ``one_in`` of its IDs, rounded up. Members who were seen that week
+    stay, even above the target. Vacancies go to other IDs in an order drawn anew each week.
 
     A week depends on the one before, so there is one step per week, in which all sources advance
-    together. The events are read once. The steps touch only IDs that can ever join.
+    together. The events are read once. The steps touch only IDs that are among the first ``target``
+    of some week. No other ID ever joins: however many of those places staying members hold, the
+    rest of them are enough to fill the vacancies.
     """
     check_positive("one_in", one_in)
-    spark = events.sparkSession
+    spark, key = events.sparkSession, draw_key(id_col, seed, F.col("dt"))
     population = materialize(weekly_candidates(events, id_col), "weekly-ids")
-    target = F.call_function("div", F.count("*") + (one_in - 1), F.lit(one_in))
-    weeks = (
-        population.groupBy("src", "dt")
-        .agg(target.alias("target"))
-        .withColumn("step", F.row_number().over(Window.partitionBy("src").orderBy("dt")))
-    )
-    weeks = materialize(weeks, "panel-weeks")
+    target = floor_div(F.col("total") + (one_in - 1), one_in)
+    shortlists = running_totals(population, _WEEK, key, up_to=target, id_col=id_col)
+    shortlists = materialize(shortlists, "shortlists")
 
-    contenders = _contenders(skew_safe_join(population, weeks, ["src", "dt"]), seed, id_col)
+    contenders = _contenders(population, shortlists, id_col)
     by_step = Store(spark, scratch_folder(spark, "panel-contenders"), ("step",))
     by_step.write(contenders)
+    weeks = by_step.read(contenders.schema).groupBy("src", "step").count()
+    steps, largest_week = weeks.agg(F.max("step"), F.max("count")).first()
 
     schema = key_schema(id_col, events.schema[id_col].dataType)
     schema = schema.add("joined_dt", DateType()).add("step", IntegerType())
     panels = Store(spark, scratch_folder(spark, "panels"), ("step",))
-    for step in range(1, (weeks.agg(F.max("step")).first()[0] or 0) + 1):
-        week = by_step.read(contenders.schema, [(step,)])
-        previous = panels.read(schema, [(step - 1,)])
-        panels.write(_top_up(week, previous, seed, id_col).to(schema))
-    return panels.read(schema).select("src", "dt", id_col, "joined_dt")
-
+    for step in range(1, (steps or 0) + 1):
+        members = panels.read(schema, [(step - 1,)]).select("src", id_col, "joined_dt")
+        week = by_step.read(contenders.schema, [(step,)]).join(members, ["src", id_col], "left")
+        panels.write(_top_up(week, key, largest_week, id_col).to(schema))
+    return panels.read(schema).select(*_WEEK, id_col, "joined_dt")
 
-def _contenders(population: DataFrame, seed: int, id_col: str) -> DataFrame:
-    """All weeks of the IDs that are among the first ``target`` of some week of their source.
 
-    No other ID ever joins: however many of those places staying members hold, the rest of them
-    are enough to fill the vacancies.
-    """
-    key = draw_key(id_col, seed, F.col("dt"))
-    shortlists = running_totals(population, _WEEK, key, up_to=F.col("target"), id_col=id_col)
-    return population.join(shortlists, ["src", id_col], "left_semi")
+def _contenders(population: DataFrame, shortlists: DataFrame, id_col: str) -> DataFrame:
+    """All weeks of the IDs on any shortlist, with each week's ``target`` and ``step``."""
+    weeks = (
+        shortlists.groupBy(_WEEK)
+        .agg(F.count("*").alias("target"))
+        .withColumn("step", F.row_number().over(Window.partitionBy("src").orderBy("dt")))
+    )
+    return skew_safe_join(population.join(shortlists, ["src", id_col], "left_semi"), weeks, _WEEK)
 
 
-def _top_up(week: DataFrame, previous: DataFrame, seed: int, id_col: str) -> DataFrame:
-    week = week.join(previous.select("src", id_col, "joined_dt"), ["src", id_col], "left")
-    stays = F.col("joined_dt").isNotNull()
-    members_first = F.concat(F.when(stays, "0").otherwise("1"), draw_key(id_col, seed, F.col("dt")))
+def _top_up(week: DataFrame, key: Column, largest_week: int, id_col: str) -> DataFrame:
+    """Keep a week's staying members, who have a ``joined_dt``, and fill up to the target."""
+    stays = F.isnotnull("joined_dt")
+    members_first = F.concat(F.when(stays, "0").otherwise("1"), key)
     return (
-        running_totals(week, _WEEK, members_first, id_col=id_col)
+        running_totals(week, _WEEK, members_first, largest_group=largest_week, id_col=id_col)
         .where(stays | (F.col("running") <= F.col("target")))
         .withColumn("joined_dt", F.coalesce("joined_dt", "dt"))
     )

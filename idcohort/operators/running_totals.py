@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from idcohort.params import DEFAULT_ID_COL
 
 _SLICE_DIGITS = 3
+_ROWS_SORTED_WHOLE = 200_000
 
 
 def running_totals(
@@ -19,6 +20,7 @@ def running_totals(
     *,
     weight: Column | int = 1,
     up_to: Column | int | None = None,
+    largest_group: int | None = None,
     id_col: str = DEFAULT_ID_COL,
 ) -> DataFrame:
     """Order each group's IDs by ``key``, then by ID, and add up their ``weight``.
@@ -35,11 +37,28 @@ def running_totals(
         weight: A positive number per row.
         up_to: Keep only rows whose running total is at most this. It may use ``total`` and the
             group columns. Slices that start beyond it are never sorted.
+        largest_group: A bound on the rows of a group, if one is known. Small groups are not cut.
     """
     keyed = ids.withColumns({"_key": key, "_weight": F.lit(weight)})
+    if largest_group is not None and largest_group <= _ROWS_SORTED_WHOLE:
+        summed = _sum_whole(keyed, group, id_col)
+    else:
+        summed = _sum_in_slices(keyed, group, up_to, id_col)
+    kept = summed if up_to is None else summed.where(F.col("running") <= up_to)
+    return kept.select(*ids.columns, "running", "total")
+
+
+def _sum_whole(keyed: DataFrame, group: Sequence[str], id_col: str) -> DataFrame:
+    in_group, weights = Window.partitionBy(*group), F.sum("_weight")
+    in_order = in_group.orderBy("_key", id_col)
+    return keyed.withColumns({"running": weights.over(in_order), "total": weights.over(in_group)})
+
+
+def _sum_in_slices(
+    keyed: DataFrame, group: Sequence[str], up_to: Column | int | None, id_col: str
+) -> DataFrame:
     # A nullable join key would make Spark add a null check that hashes every event in the scan.
     keyed = keyed.withColumn("_slice", F.coalesce(F.left("_key", F.lit(_SLICE_DIGITS)), F.lit("")))
-
     in_group = Window.partitionBy(*group)
     slices = (
         keyed.groupBy(*group, "_slice")
@@ -47,13 +66,7 @@ def running_totals(
         .withColumn("_before", F.sum("_sum").over(in_group.orderBy("_slice")) - F.col("_sum"))
         .withColumn("total", F.sum("_sum").over(in_group))
     )
-    bound = F.col("total") if up_to is None else F.lit(up_to)
-    reached = slices.where(F.col("_before") < bound)
-
+    reached = slices if up_to is None else slices.where(F.col("_before") < up_to)
     in_slice = Window.partitionBy(*group, "_slice").orderBy("_key", id_col)
-    return (
-        keyed.join(reached, [*group, "_slice"])
-        .withColumn("running", F.col("_before") + F.sum("_weight").over(in_slice))
-        .where(F.col("running") <= bound)
-        .select(*ids.columns, "running", "total")
-    )
+    running = F.col("_before") + F.sum("_weight").over(in_slice)
+    return keyed.join(reached, [*group, "_slice"]).withColumn("running", running)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.extraction import keep_members
+from idcohort.operators.joins import skew_safe_join
 from idcohort.operators.selection import candidates, select_events, weekly_candidates
 from idcohort.params import DEFAULT_DRAW, DEFAULT_ID_COL, DateRange, Draw
 from idcohort.sources.scratch import materialize
@@ -60,3 +61,12 @@ def draw_from(population: DataFrame, draw: Draw, id_col: str = DEFAULT_ID_COL) -
         return in_order.sample(fraction=float(draw.fraction), seed=draw.seed)
     rotation = (F.col("src"), F.col("dt")) if draw.method == "rotating" else ()
     return population.where(is_drawn(id_col, draw.fraction, draw.seed, *rotation))
+
+
+def without_ids(
+    cohorts: DataFrame, excluded: DataFrame | None, id_col: str = DEFAULT_ID_COL
+) -> DataFrame:
+    """Take the IDs that ``excluded`` lists out of drawn cohorts. No other ID's fate changes."""
+    if excluded is None:
+        return cohorts
+    return skew_safe_join(cohorts, excluded.select(id_col).distinct(), [id_col], "left_anti")

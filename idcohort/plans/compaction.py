@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, check_positive
 from idcohort.sources.events import key_schema, read_events
+from idcohort.sources.files import list_names
 from idcohort.sources.rewrite import recover, rewrite
 from idcohort.sources.scratch import materialize
 from idcohort.sources.store import Store
@@ -26,7 +27,8 @@ def compact_cohorts(
 ) -> DataFrame:
     """Rewrite the store in place so that each cohort holds each of its non-null IDs once.
 
-    Returns each cohort's ``rows_before``, ``null_rows``, ``repeated_rows`` and ``rows_after``.
+    Returns each cohort's ``rows_before``, ``null_rows``, ``repeated_rows`` and ``rows_after``. A
+    cohort that has no such rows and no more than ``max_files`` files is left as it is.
 
     A stop loses no member: they are all saved before any folder changes, and the next run starts
     by appending what a stopped one saved. The repeats that this causes go with all the others.
@@ -45,9 +47,17 @@ def compact_cohorts(
         (F.count(id_col) - F.count_distinct(id_col)).alias("repeated_rows"),
     )
     before = materialize(before, "cohort-counts")
-    members = listed.dropna(subset=id_col).dropDuplicates(["src", "dt", id_col])
-    kept = rewrite(store, members, max_files=max_files, covers=store.partitions_of(before))
-    log.info("compacted %s to %d rows", cohort_path, kept)
+    unclean = before.where(F.col("null_rows") + F.col("repeated_rows") > 0)
+    due = set(store.partitions_of(unclean)) | {
+        cohort
+        for cohort in store.partitions_of(before)
+        if len(list_names(spark, store.folder(cohort))) > max_files
+    }
+    if due:
+        members = store.read(listed.schema, due).dropna(subset=id_col)
+        members = members.dropDuplicates(["src", "dt", id_col])
+        rewrite(store, members, max_files=max_files, covers=due)
+    log.info("rewrote %d cohorts of %s", len(due), cohort_path)
 
     after = store.read(listed.schema).groupBy("src", "dt").agg(F.count("*").alias("rows_after"))
     return before.join(after, ["src", "dt"], "left").fillna(0, "rows_after")

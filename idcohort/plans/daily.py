@@ -11,9 +11,9 @@ from itertools import product
 
 from pyspark.sql import SparkSession
 
-from idcohort.operators.cohorts import days_without_cohort, with_cohort_in_force
-from idcohort.operators.extraction import extract_history, extract_records
-from idcohort.operators.selection import storable
+from idcohort.operators.cohorts import days_without_cohort, member_roster, with_cohort_in_force
+from idcohort.operators.extraction import keep_members, keep_members_in_any_spelling
+from idcohort.operators.selection import select_events, storable
 from idcohort.params import (
     DEFAULT_ID_COL,
     DEFAULT_SEED,
@@ -41,6 +41,7 @@ def run_daily(
     days: Day | DateRange,
     *,
     all_sources: bool = False,
+    any_spelling: bool = False,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
     seed: int = DEFAULT_SEED,
@@ -48,13 +49,15 @@ def run_daily(
     """Store the records of a day, or of a range of days, for one cohort. Returns their number.
 
     The cohort is that of ``src`` dated ``cohort_date``. With ``all_sources``, its members are
-    followed through every source instead of their own.
+    followed through every source instead of their own. With ``any_spelling``, the case and padding
+    of device IDs are ignored, as a cohort of ``run_weekly_checked`` needs.
     """
     check_source(src)
     cohort_date, days = parse_day(cohort_date), DateRange.of(days)
     events = storable(read_events(spark, event_path, None if all_sources else src, id_col))
     cohort = read_cohort(spark, cohort_path, src, cohort_date, events.schema[id_col])
-    records = extract_records(events, cohort, days, id_col=id_col, seed=seed)
+    keep = keep_members_in_any_spelling if any_spelling else keep_members
+    records = keep(select_events(events, days), cohort, id_col, seed=seed)
 
     store = Store(spark, record_path)
     covers = product(store.sources() if all_sources else [src], days.days())
@@ -82,9 +85,9 @@ def run_daily_backfill(
     """
     events = storable(read_events(spark, event_path, id_col=id_col))
     cohorts = read_cohorts(spark, cohort_path, events.schema[id_col])
-    store = Store(spark, record_path)
-    covers = store.partitions_of(with_cohort_in_force(events, cohorts)) if mode == "replace" else ()
-    stored = store.write(extract_history(events, cohorts, id_col, seed), mode, covers=covers)
+    dated = with_cohort_in_force(events, cohorts)
+    records = member_roster(cohorts, id_col, seed).keep(dated)
+    stored = Store(spark, record_path).write(records, mode, covers=dated)
     log.info("stored %d records of all sources and days in %s", stored, record_path)
 
     skipped = days_without_cohort(events, cohorts)

@@ -11,11 +11,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idcohort.functions.dates import date_literal
+from idcohort.functions.dates import day_span, in_span
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import COHORT, cohort_sizes, listings
 from idcohort.operators.extraction import keep_members
-from idcohort.operators.joins import skew_safe_join
+from idcohort.operators.joins import join_for, skew_safe_join
 from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, DEFAULT_SEED, WriteMode
 from idcohort.plans.validation import check_daily_requests, check_weekly_requests, is_ok
 from idcohort.sources.cohorts import read_cohorts
@@ -25,8 +25,7 @@ from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_RANGE = ["src", "id_from", "id_to"]
-_WEEKLY_CALL = [*_RANGE, "frac", "salt"]
+_WEEKLY_CALL = ["src", "id_from", "id_to", "frac", "salt"]
 _DAILY_CALL = [*COHORT, "dt"]
 
 
@@ -46,31 +45,17 @@ def run_weekly_requests(
     """
     checked = check_weekly_requests(requests)
     calls = _distinct_calls(checked, _WEEKLY_CALL, target=["src", "id_to"])
-    store = Store(spark, cohort_path)
-    targets = store.partitions_of(calls.withColumnRenamed("id_to", "dt"))
-
-    first_day, last_day = calls.agg(F.min("id_from"), F.max("id_to")).first()
-    requested = F.col("src").isin({src for src, _ in targets})
-    requested &= F.col("dt").between(date_literal(first_day), date_literal(last_day))
-    events = read_events(spark, event_path, id_col=id_col).select(id_col, "src", "dt").dropna()
-    populations = (
-        skew_safe_join(events.where(requested), calls.select(_RANGE).distinct(), ["src"])
-        .where(F.col("dt").between(F.col("id_from"), F.col("id_to")))
-        .select(*_RANGE, id_col)
-        .distinct()
-    )
+    candidates = _candidates_per_call(read_events(spark, event_path, id_col=id_col), calls, id_col)
+
     # Drawn IDs keep a row each. All others of a call shrink to one row with a null ID.
-    drawn_id = F.when(is_drawn(id_col, F.col("frac"), F.col("salt")), F.col(id_col))
-    draws = (
-        skew_safe_join(populations, calls, _RANGE)
-        .groupBy(*_WEEKLY_CALL, "_stored", drawn_id.alias(id_col))
-        .agg(F.count("*").alias("ids"))
-    )
+    drawn_id = F.when(is_drawn(id_col, F.col("frac"), F.col("salt")), F.col(id_col)).alias(id_col)
+    draws = candidates.groupBy(*_WEEKLY_CALL, "_stored", drawn_id).agg(F.count("*").alias("ids"))
     draws = materialize(draws, "requested-draws")
 
     cohorts = draws.where("_stored").select(id_col, "src", F.col("id_to").alias("dt")).dropna()
-    stored = store.write(cohorts, mode, max_files=max_files, covers=targets)
-    log.info("stored %d IDs of %d cohorts in %s", stored, len(targets), cohort_path)
+    covers = calls.withColumnRenamed("id_to", "dt")
+    stored = Store(spark, cohort_path).write(cohorts, mode, max_files=max_files, covers=covers)
+    log.info("stored %d IDs of the requested cohorts in %s", stored, cohort_path)
 
     counts = draws.groupBy(_WEEKLY_CALL).agg(
         F.sum("ids").alias("ids_in"), F.count(id_col).alias("ids_kept")
@@ -98,20 +83,17 @@ def run_daily_requests(
     cohorts = read_cohorts(spark, cohort_path, events.schema[id_col])
     checked = materialize(check_daily_requests(requests, cohort_sizes(cohorts, id_col)), "requests")
     calls = _distinct_calls(checked, _DAILY_CALL, target=["src", "dt"])
-    store = Store(spark, record_path)
-    targets = store.partitions_of(calls)
+    join = join_for(calls)
 
-    requested = F.col("src").isin({src for src, _ in targets})
-    requested &= F.col("dt").isin([F.lit(day).cast("date") for day in {d for _, d in targets}])
-    per_call = skew_safe_join(events.where(requested), calls, ["src", "dt"])
-    needed = skew_safe_join(listings(cohorts, id_col), calls.select(COHORT), COHORT, "left_semi")
+    per_call = join(events.where(_requested(calls, "dt", "dt")), calls, ["src", "dt"], "inner")
+    needed = join(listings(cohorts, id_col), calls.select(COHORT), COHORT, "left_semi")
     found = keep_members(per_call, needed, id_col, also_by=COHORT, seed=seed)
     with staged(found, "requested-records") as records:
         winning = records.where("_stored").drop("_stored", "cohort_dt")
-        stored = store.write(winning, mode, covers=targets)
+        stored = Store(spark, record_path).write(winning, mode, covers=calls)
         counts = records.groupBy(_DAILY_CALL).agg(F.count("*").alias("records"))
         counts = materialize(counts, "request-counts")
-    log.info("stored %d records of %d days in %s", stored, len(targets), record_path)
+    log.info("stored %d records of the requested days in %s", stored, record_path)
 
     outcomes = checked.join(counts, _DAILY_CALL, "left")
     return outcomes.select("request_id", "status", _count("members"), _count("records"))
@@ -124,6 +106,24 @@ def _distinct_calls(checked: DataFrame, arguments: list[str], target: list[str])
     return calls.select(*arguments, (F.col("request_id") == last).alias("_stored"))
 
 
+def _requested(calls: DataFrame, first_day: str, last_day: str) -> Column:
+    """A filter that keeps the scan away from sources and dates that no call asks for."""
+    sources, span = calls.agg(F.collect_set("src"), day_span(first_day, last_day)).first()
+    return F.col("src").isin(sources) & in_span(span)
+
+
+def _candidates_per_call(events: DataFrame, calls: DataFrame, id_col: str) -> DataFrame:
+    """Each call with each ID of its source and range.
+
+    Events are reduced to an ID's set of days before they meet the calls, so the shuffle does not
+    grow with the number of calls. The set has at most one entry per calendar day.
+    """
+    requested = events.where(_requested(calls, "id_from", "id_to") & F.isnotnull(id_col))
+    ids = requested.groupBy("src", id_col).agg(F.collect_set("dt").alias("_days"))
+    in_range = F.exists("_days", lambda day: day.between(F.col("id_from"), F.col("id_to")))
+    return skew_safe_join(ids, calls, ["src"]).where(in_range).drop("_days")
+
+
 def _count(name: str) -> Column:
     """A count that is 0 for a valid call that found nothing, and null for an invalid call."""
     return F.when(is_ok(), F.coalesce(name, F.lit(0))).alias(name)

@@ -41,8 +41,7 @@ def run_two_window(
     read = read_source_folder if "/src=" in event_path else read_events
     events = read(spark, event_path, id_col=id_col)
     records = storable(sample_records(events, id_window, record_window, draw, id_col))
-    store = Store(spark, record_path)
-    covers = store.partitions_of(select_events(events, record_window)) if mode == "replace" else ()
-    stored = store.write(records, mode, max_files=max_files, covers=covers)
+    covers = storable(select_events(events, record_window))
+    stored = Store(spark, record_path).write(records, mode, max_files=max_files, covers=covers)
     log.info("stored %d records of %s in %s", stored, record_window, record_path)
     return stored

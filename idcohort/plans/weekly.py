@@ -1,7 +1,8 @@
 """The weekly stage: draw IDs and store them as a cohort dated with the last day of their range.
 
 ``mode`` and ``max_files`` are as in ``Store.write``. With ``replace``, a run stands for its own
-cohort even when it draws nobody, so it can be repeated safely.
+cohort even when it draws nobody, so it can be repeated safely. ``excluded`` lists IDs that must
+not enter a cohort, such as test handsets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from idcohort.functions.device_ids import clean_id, rejection_reason
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.joins import skew_safe_join
-from idcohort.operators.sampling import draw_from, sample_ids, sample_weekly
+from idcohort.operators.sampling import draw_from, sample_ids, sample_weekly, without_ids
 from idcohort.operators.selection import (
     by_week,
     id_sightings,
@@ -60,13 +61,15 @@ def run_weekly(
     window: DateRange,
     draw: Draw = DEFAULT_DRAW,
     *,
+    excluded: DataFrame | None = None,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
     max_files: int = DEFAULT_MAX_FILES,
 ) -> int:
     """Draw and store the cohort of one source. Returns its size."""
     check_source(src)
-    cohort = sample_ids(read_events(spark, event_path, src, id_col), window, draw, id_col=id_col)
+    drawn = sample_ids(read_events(spark, event_path, src, id_col), window, draw, id_col=id_col)
+    cohort = without_ids(drawn, excluded, id_col)
     return _store_cohort(cohort, cohort_path, src, window, mode, max_files)
 
 
@@ -151,10 +154,9 @@ def run_weekly_all_sources(
         .select(id_col, "src", "num_files")
         .distinct()
     )
-    store = Store(spark, cohort_path)
-    covers = store.partitions_of(tag_cohort(valid, window.end))
-    stored = store.write(tag_cohort(drawn, window.end), mode, max_files="num_files", covers=covers)
-    log.info("stored %d IDs of %d sources in %s", stored, len(covers), cohort_path)
+    cohorts, covers = tag_cohort(drawn, window.end), tag_cohort(valid, window.end)
+    stored = Store(spark, cohort_path).write(cohorts, mode, max_files="num_files", covers=covers)
+    log.info("stored %d IDs of all configured sources in %s", stored, cohort_path)
 
     sources = checked.join(events.select("src").distinct(), "src", "full")
     skipped = sources.select("src", "status").fillna("no_settings", "status").where(~is_ok())
@@ -168,16 +170,16 @@ def run_weekly_backfill(
     cohort_path: str,
     draw: Draw = DEFAULT_DRAW,
     *,
+    excluded: DataFrame | None = None,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
     max_files: int = DEFAULT_MAX_FILES,
 ) -> int:
     """Draw and store the cohorts of every source and Sunday-to-Saturday week in one pass."""
     events = storable(read_events(spark, event_path, id_col=id_col))
-    store = Store(spark, cohort_path)
-    covers = store.partitions_of(by_week(events, id_col)) if mode == "replace" else ()
-    cohorts = sample_weekly(events, draw, id_col)
-    stored = store.write(cohorts, mode, max_files=max_files, covers=covers)
+    cohorts = without_ids(sample_weekly(events, draw, id_col), excluded, id_col)
+    covers = by_week(events, id_col)
+    stored = Store(spark, cohort_path).write(cohorts, mode, max_files=max_files, covers=covers)
     log.info("stored %d IDs of all sources and weeks in %s", stored, cohort_path)
     return stored
 

@@ -17,7 +17,7 @@ from idcohort.operators.cohorts import (
     listings,
     members,
 )
-from idcohort.operators.joins import skew_safe_join
+from idcohort.operators.joins import join_for, skew_safe_join
 from idcohort.sources.scratch import materialize
 
 
@@ -106,7 +106,8 @@ def representativeness(
     distributions of its values, from 0 (alike) to 1 (disjoint). Null is a value of its own.
     """
     week = around_cohorts(events.dropna(subset="did"), cohorts, FOLLOWING_WEEK)
-    flagged = skew_safe_join(week, members(cohorts).withColumn("member", F.lit(1)), MEMBER, "left")
+    join = join_for(listings(cohorts))
+    flagged = join(week, members(cohorts).withColumn("member", F.lit(True)), MEMBER, "left")
     values = (
         flagged.select(*COHORT, "member", *[F.col(name).cast("string") for name in attributes])
         .unpivot([*COHORT, "member"], list(attributes), "attribute", "value")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from idcohort.functions.counting import sum_if
 from idcohort.functions.device_ids import ID_QUALITIES, id_quality
-from idcohort.operators.cohorts import MEMBER, listings, with_cohort_in_force
-from idcohort.operators.selection import records_per_id
+from idcohort.operators.extraction import extract_history
 
 
 def id_quality_by_delivery(events: DataFrame) -> DataFrame:
@@ -23,16 +22,14 @@ def id_quality_by_delivery(events: DataFrame) -> DataFrame:
 
 def late_arrivals(events: DataFrame, cohorts: DataFrame, longest_wait: int = 7) -> DataFrame:
     """How many of a source's sampled rows a daily run finds after waiting 0, 1, 2, ... days."""
-    delayed = with_cohort_in_force(events, cohorts).withColumn("delay", F.datediff("dt_log", "dt"))
-    sampled = records_per_id(delayed, "src", "cohort_dt", "delay").join(
-        listings(cohorts), MEMBER, "left_semi"
-    )
     in_time = F.col("delay") <= F.col("wait_days")
+    arrived, missed = sum_if(in_time, "records"), sum_if(~in_time, "records")
     return (
-        sampled.groupBy("src", "delay")
-        .agg(F.sum("records").alias("records"))
+        extract_history(events, cohorts)
+        .groupBy("src", F.datediff("dt_log", "dt").alias("delay"))
+        .agg(F.count("*").alias("records"))
         .withColumn("wait_days", F.explode(F.sequence(F.lit(0), F.lit(longest_wait))))
         .groupBy("src", "wait_days")
-        .agg(sum_if(in_time, "records").alias("arrived"), sum_if(~in_time, "records").alias("missed"))
+        .agg(arrived.alias("arrived"), missed.alias("missed"))
         .withColumn("completeness", F.col("arrived") / (F.col("arrived") + F.col("missed")))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idcohort.functions.counting import bit_set
 from idcohort.operators.cohorts import (
     COHORT,
     FOLLOWING_WEEK,
@@ -12,11 +13,11 @@ from idcohort.operators.cohorts import (
     around_cohorts,
     cohort_days,
     cohort_sizes,
-    listings,
+    member_roster,
     members,
 )
 from idcohort.operators.joins import skew_safe_join
-from idcohort.operators.selection import records_per_id
+from idcohort.operators.roster import Roster
 from idcohort.params import check_positive
 from idcohort.sources.scratch import materialize
 
@@ -45,7 +46,8 @@ def cross_source_reach(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     days = cohort_days(cohorts, FOLLOWING_WEEK).select("cohort_dt", "dt").distinct()
     following = skew_safe_join(events.withColumnRenamed("src", "event_src"), days, ["dt"])
     return (
-        records_per_id(following, "cohort_dt", "event_src")
+        Roster(cohorts)
+        .summarize(following, F.count("*").alias("records"), by=["cohort_dt", "event_src"])
         .join(members(cohorts), ["cohort_dt", "did"])
         .groupBy(*COHORT, "event_src")
         .agg(F.count("*").alias("reached"), F.sum("records").alias("records"))
@@ -64,21 +66,17 @@ def cross_source_reach(events: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def member_activity(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     """What each member did in its source in the week after the draw, silent members included."""
-    # One bit per day of the week counts distinct days without a shuffle of its own.
-    day_bit = F.call_function("shiftleft", F.lit(1), F.datediff("dt", "cohort_dt"))
-    per_app = (
-        around_cohorts(events, cohorts, FOLLOWING_WEEK)
-        .groupBy(*MEMBER, "app_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.bit_or(day_bit).alias("day_bits"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum("price").alias("price_sum"),
-        )
+    per_app = member_roster(cohorts).summarize(
+        around_cohorts(events, cohorts, FOLLOWING_WEEK),
+        F.count("*").alias("records"),
+        bit_set(F.datediff("dt", "cohort_dt")).alias("day_bits"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("price").alias("price_sum"),
+        by=["app_id"],
     )
     app_rank = F.when(F.isnotnull("app_id"), F.struct(-F.col("records"), "app_id"))
-    per_id = per_app.groupBy(MEMBER).agg(
+    active = per_app.groupBy(MEMBER).agg(
         F.sum("records").alias("records"),
         F.bit_count(F.bit_or("day_bits")).cast("bigint").alias("active_days"),
         F.min("first_ts").alias("first_ts"),
@@ -86,8 +84,6 @@ def member_activity(events: DataFrame, cohorts: DataFrame) -> DataFrame:
         F.sum("price_sum").cast(per_app.schema["price_sum"].dataType).alias("price_sum"),
         F.min(app_rank)["app_id"].alias("top_app_id"),
     )
-    # Where the cohorts are small, Spark moves this semi-join ahead of both aggregations.
-    active = per_id.join(listings(cohorts), MEMBER, "left_semi")
     return (
         members(cohorts)
         .join(active, MEMBER, "left")
@@ -116,4 +112,4 @@ def heavy_members(events: DataFrame, cohorts: DataFrame, top: int = 10) -> DataF
 
 
 def _records_per_member(following: DataFrame, cohorts: DataFrame, *by: str) -> DataFrame:
-    return records_per_id(following, *COHORT, *by).join(listings(cohorts), MEMBER, "left_semi")
+    return member_roster(cohorts).summarize(following, F.count("*").alias("records"), by=by)

@@ -13,22 +13,21 @@ from idcohort.sources.rewrite import recover, rewrite
 from idcohort.sources.scratch import staged
 from idcohort.sources.store import Store
 
-# Part of the stored layout: rows are looked for in the bucket that this number assigns them.
-_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows of ``schema``, unique by ``keys``, in folders by a hash of the first key.
 
     An upsert rewrites only the folders that hold a changed row. A large folder is read and
-    written by many tasks, so the number of folders does not limit parallelism.
+    written by many tasks, so ``buckets`` does not limit parallelism. More of them make a small
+    upsert cheaper. The number is part of the stored layout and must stay the same for a table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
+    buckets: int = 16
 
     def read(self) -> DataFrame:
         """The current rows; none before the first upsert."""
@@ -38,7 +37,7 @@ class KeyedTable:
         """Store the rows that ``changes`` derives from the current ones, replacing equal keys."""
         store = self._store
         recover(store, "replace")
-        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(_BUCKETS)).cast("int")
+        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")
         new_rows = changes(self.read()).to(self.schema).withColumn("bucket", bucket)
         with staged(new_rows, "upserts") as changed:
             touched = store.partitions_of(changed)

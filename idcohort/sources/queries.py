@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from idcohort.dataset import WEEK, Dataset
 from idcohort.operators.selection import storable
-from idcohort.params import DEFAULT_MAX_FILES
+from idcohort.plans.relayout import run_relayout
 
 
 def all_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,13 +47,11 @@ def days_after_appends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return days.agg(F.count("*").alias("records"), F.count_distinct("ping_id").alias("ping_ids"))
 
 
-def days_after_relayout(
-    spark: SparkSession, sf_dir: str, max_files: int = DEFAULT_MAX_FILES
-) -> DataFrame:
+def days_after_relayout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, spend and files per day once the event store is rewritten by source and event day."""
     data = Dataset(spark, sf_dir)
     store = data.new_store("events")
-    store.write(storable(data.events), max_files=max_files)
+    run_relayout(spark, data.event_path, store.path)
     stored = store.read(data.events.schema).withColumn("file", F.input_file_name())
     return stored.groupBy("src", "dt").agg(
         F.count("*").alias("records"),

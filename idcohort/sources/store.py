@@ -66,7 +66,7 @@ class Store:
         mode: WriteMode = "append",
         *,
         max_files: int | str | None = None,
-        covers: Iterable[Partition] = (),
+        covers: Iterable[Partition] | DataFrame = (),
     ) -> int:
         """Write ``rows`` and return their number, which is counted during the write.
 
@@ -76,14 +76,13 @@ class Store:
             max_files: Most data files that this write puts in one partition. Either a number, or
                 the name of a column that holds each partition's limit and is not stored. With None,
                 Spark splits large partitions and merges small ones to its advisory size.
-            covers: Partitions that a ``replace`` stands for. Those that receive no rows end up
-                empty instead of keeping what an earlier run stored.
+            covers: Partitions that a ``replace`` stands for, or rows that lie in them. Those that
+                receive no rows end up empty instead of keeping what an earlier run stored.
         """
         check_mode(mode)
-        covered = [self.folder(partition) for partition in covers] if mode == "replace" else []
-        files_before = {folder: list_names(self.spark, folder) for folder in covered}
-
         arranged = self._arrange(rows, max_files)
+        files_before = self._files_of(covers) if mode == "replace" else {}
+
         written = Observation()
         writer = arranged.observe(written, F.count("*").alias("rows")).write
         if max_files is not None:
@@ -95,12 +94,18 @@ class Store:
             .parquet(self.path)
         )
 
+        # New files get new names, so a folder with the same names has received nothing.
         for folder, files in files_before.items():
             if files and files == list_names(self.spark, folder):
                 nothing = no_rows(self.spark, arranged.drop(*self.partition_by).schema)
                 nothing.write.mode("overwrite").parquet(folder)
         return written.get["rows"]
 
+    def _files_of(self, partitions: Iterable[Partition] | DataFrame) -> dict[str, list[str]]:
+        if isinstance(partitions, DataFrame):
+            partitions = self.partitions_of(partitions)
+        return {folder: list_names(self.spark, folder) for folder in map(self.folder, partitions)}
+
     def _arrange(self, rows: DataFrame, max_files: int | str | None) -> DataFrame:
         """Shuffle rows to the writing tasks. A task writes one file per partition it holds."""
         if max_files is None:

@@ -1,18 +1,17 @@
 """Live tables that show a failing source or a silent member early.
 
-``cohorts`` is fixed for the life of a query, and ``interval`` is as in ``runner.start``.
+``cohorts`` is fixed for the life of a table object, and ``interval`` is as in ``runner.start``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from idcohort.operators.cohorts import MEMBER, listings, with_cohort_in_force
+from idcohort.operators.cohorts import member_roster, with_cohort_in_force
+from idcohort.operators.roster import Roster
 from idcohort.sources.files import join_path
 from idcohort.sources.keyed_table import KeyedTable
 from idcohort.sources.scratch import staged
@@ -26,7 +25,6 @@ _LAST_SEEN = (
 )
 
 
-@dataclass(frozen=True)
 class DailyCounts:
     """Sampled records, distinct active members and spend per source and day, in folders by day.
 
@@ -35,8 +33,12 @@ class DailyCounts:
     and all other days stay as they are. Both writes replace, so a repeated batch changes nothing.
     """
 
-    cohorts: DataFrame
-    path: str
+    def __init__(self, cohorts: DataFrame, path: str) -> None:
+        spark = cohorts.sparkSession
+        self._cohorts, self._roster = cohorts, member_roster(cohorts)
+        self._schema = StructType.fromDDL(_DAILY_COUNTS)
+        self._table = Store(spark, path, ("dt",))
+        self._member_days = Store(spark, join_path(path, "_members"), ("dt", "batch"))
 
     def start(
         self, events: DataFrame, progress_path: str, interval: str | None = None
@@ -46,23 +48,22 @@ class DailyCounts:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._table.read(StructType.fromDDL(_DAILY_COUNTS))
+        return self._table.read(self._schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Update the days that one batch of events touches."""
-        member_days = Store(batch.sparkSession, join_path(self.path, "_members"), ("dt", "batch"))
-        totals = (
-            with_cohort_in_force(batch, self.cohorts)
-            .groupBy(*MEMBER, "dt")
-            .agg(F.count("*").alias("records"), F.sum("price").alias("price_sum"))
-            .join(listings(self.cohorts), MEMBER, "left_semi")
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+        totals = self._roster.summarize(
+            with_cohort_in_force(batch, self._cohorts),
+            F.count("*").alias("records"),
+            F.sum("price").alias("price_sum"),
+            F.lit(batch_id).cast("bigint").alias("batch"),
+            by=["dt"],
         )
         with staged(totals, "member-days") as arrived:
-            member_days.write(arrived, "replace")
+            self._member_days.write(arrived, "replace")
             changed_days = self._table.partitions_of(arrived)
         counts = (
-            member_days.read(totals.schema, changed_days)
+            self._member_days.read(totals.schema, changed_days)
             .groupBy("src", "dt")
             .agg(
                 F.sum("records").alias("records"),
@@ -70,22 +71,19 @@ class DailyCounts:
                 F.sum("price_sum").alias("price_sum"),
             )
         )
-        self._table.write(counts.to(StructType.fromDDL(_DAILY_COUNTS)), "replace")
-
-    @property
-    def _table(self) -> Store:
-        return Store(self.cohorts.sparkSession, self.path, ("dt",))
+        self._table.write(counts.to(self._schema), "replace")
 
 
-@dataclass(frozen=True)
 class LastSeen:
     """Each sampled ID's number of events, its first and last time, and the source that saw it last.
 
     Each stored row notes the last batch merged into it, so a repeated batch is not counted twice.
     """
 
-    cohorts: DataFrame
-    path: str
+    def __init__(self, cohorts: DataFrame, path: str) -> None:
+        self._roster = Roster(cohorts)
+        schema = StructType.fromDDL(_LAST_SEEN)
+        self._table = KeyedTable(cohorts.sparkSession, path, schema, ("did",))
 
     def start(
         self, events: DataFrame, progress_path: str, interval: str | None = None
@@ -99,37 +97,30 @@ class LastSeen:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of events into the rows of its IDs."""
-        sightings = batch.dropna(subset="ts").select(
-            "did",
-            F.lit(1).alias("records"),
-            F.col("ts").alias("first_ts"),
-            F.col("ts").alias("last_ts"),
-            F.col("src").alias("last_src"),
+        arrived = self._roster.summarize(
+            batch.dropna(subset="ts"),
+            F.count("*").alias("records"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            by=[F.col("src").alias("last_src")],
         )
-        arrived = _combine(sightings).join(self.cohorts, "did", "left_semi")
-
-        def changes(stored: DataFrame) -> DataFrame:
-            # Arriving rows are those without a batch.
-            together = stored.unionByName(arrived, allowMissingColumns=True)
-            due = F.bool_or(F.isnull("batch")) & (F.count_if(F.col("batch") >= batch_id) == 0)
-            merged = _combine(together, due.alias("due"))
-            return merged.where("due").withColumn("batch", F.lit(batch_id))
-
-        self._table.upsert(changes)
-
-    @property
-    def _table(self) -> KeyedTable:
-        schema = StructType.fromDDL(_LAST_SEEN)
-        return KeyedTable(self.cohorts.sparkSession, self.path, schema, ("did",))
-
-
-def _combine(sightings: DataFrame, *more: Column) -> DataFrame:
-    """Merge each ID's summaries. Of several sources at the last moment, the smallest is kept."""
-    time_left = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_ts")
-    return sightings.groupBy("did").agg(
-        F.sum("records").alias("records"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.min(F.struct(time_left, "last_src"))["last_src"].alias("last_src"),
-        *more,
+        self._table.upsert(lambda stored: _merge_sightings(stored, arrived, batch_id))
+
+
+def _merge_sightings(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The new rows of the arriving IDs. Of several sources at the last moment, the smallest wins."""
+    # Arriving rows are those without a batch.
+    due = F.bool_or(F.isnull("batch")) & (F.count_if(F.col("batch") >= batch_id) == 0)
+    latest_first = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_ts")
+    return (
+        stored.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("did")
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.min(F.struct(latest_first, "last_src"))["last_src"].alias("last_src"),
+            F.when(due, batch_id).alias("batch"),
+        )
+        .dropna(subset="batch")
     )

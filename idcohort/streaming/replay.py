@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +26,7 @@ def replay(job: StreamJob, deliveries: Iterable[DataFrame], work_path: str) -> N
     spark, schema = deliveries[0].sparkSession, deliveries[0].schema
     inbox = join_path(work_path, "inbox")
     files_before = len(list_names(spark, inbox))
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
+    reduce(DataFrame.unionByName, deliveries).write.mode("append").parquet(inbox)
     new_files = len(list_names(spark, inbox)) - files_before
     events = read_arrivals(spark, inbox, schema, math.ceil(new_files / len(deliveries)))
     job(events, join_path(work_path, "progress")).awaitTermination()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from idcohort.functions.dates import within
 from idcohort.functions.draw import is_drawn
-from idcohort.operators.joins import skew_safe_join
+from idcohort.operators.joins import join_for
 from idcohort.params import (
     DEFAULT_FRACTION,
     DEFAULT_ID_COL,
@@ -64,13 +64,15 @@ class TwoWindowStream:
         with staged(drawn.withColumn("batch", this_batch), "drawn-rows") as rows:
             seen = rows.where(within(self.id_window)).select(*key, "batch").distinct()
             known = qualified.read(seen.schema).where(earlier)
-            qualified.write(seen.join(known, key, "left_anti"), "replace")
+            newcomers = qualified.write(seen.join(known, key, "left_anti"), "replace")
             new_ids = qualified.read(seen.schema, [(batch_id,)]).select(key)
             all_ids = known.select(key).union(new_ids)
+            join = join_for(all_ids)
 
             arrived = rows.where(within(self.record_window))
-            held = waiting.read(rows.schema).where(earlier).withColumn("batch", this_batch)
-            ready = skew_safe_join(arrived, all_ids, key, "left_semi")
-            released = skew_safe_join(held, new_ids, key, "left_semi")
-            records.write(ready.unionByName(released), "replace")
-            waiting.write(skew_safe_join(arrived, all_ids, key, "left_anti"), "replace")
+            ready = join(arrived, all_ids, key, "left_semi")
+            if newcomers:
+                held = waiting.read(rows.schema).where(earlier).withColumn("batch", this_batch)
+                ready = ready.unionByName(join(held, new_ids, key, "left_semi"))
+            records.write(ready, "replace")
+            waiting.write(join(arrived, all_ids, key, "left_anti"), "replace")
