@@ -80,7 +80,11 @@ def _count_per_step(prices: DataFrame, brackets: DataFrame) -> DataFrame:
     return (
         skew_safe_join(prices, brackets, ["src"])
         .groupBy("src", "target", "ids", unit.alias("unit"), step.alias("step"))
-        .agg(F.sum("records").alias("records"), F.min(price).alias("low"), F.max(price).alias("high"))
+        .agg(
+            F.sum("records").alias("records"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idcohort.dataset import Dataset
 from idcohort.estimates import bootstrap, raking, sketches, totals
-from idcohort.sources.scratch import materialize
+from idcohort.functions.device_ids import rejection_reason
 
 
 def daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -14,6 +14,12 @@ def daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.daily_totals(Dataset(spark, sf_dir).events)
 
 
+def required_fractions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fraction of real devices that each source and week needs for a 5% standard error."""
+    devices = Dataset(spark, sf_dir).events.where(rejection_reason("did").isNull())
+    return totals.required_fractions(devices, relative_error=0.05)
+
+
 def mean_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean prices per source and market from a 5% ID sample."""
     return totals.mean_price(Dataset(spark, sf_dir).events, by=("src", "market"))
@@ -32,8 +38,10 @@ def raking_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def population_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source's IDs per day and seven-day range, answered from stored daily sketches."""
-    daily = sketches.daily_id_sketches(Dataset(spark, sf_dir).events)
-    return sketches.population_sizes(materialize(daily, "daily-sketches"))
+    data = Dataset(spark, sf_dir)
+    daily, store = sketches.daily_id_sketches(data.events), data.new_store("sketches", ())
+    store.write(daily)
+    return sketches.population_sizes(store.read(daily.schema))
 
 
 def source_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

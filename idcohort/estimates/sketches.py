@@ -31,12 +31,12 @@ def population_sizes(sketches: DataFrame, days: int = 7) -> DataFrame:
     simply be appended to the stored ones.
     """
     check_positive("days", days)
-    own_day = F.col("age") == 0
+    own_day = F.when(F.col("age") == 0, F.col("sketch"))
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("src", F.date_add("dt", "age").alias("dt"))
         .agg(
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(own_day, F.col("sketch")))).alias("day_ids"),
+            F.hll_sketch_estimate(F.hll_union_agg(own_day)).alias("day_ids"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week_ids"),
         )
         .where(F.col("day_ids") > 0)
@@ -59,11 +59,11 @@ def source_overlap(events: DataFrame) -> DataFrame:
         F.col("src").alias("src_a"), F.explode("later").alias("src_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_ENTRIES))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return (
         pairs.join(sketches.toDF("src_a", "a"), "src_a")
         .join(sketches.toDF("src_b", "b"), "src_b")
-        .select("src_a", "src_b", either.alias("union_ids"), F.least(both, either).alias("shared_ids"))
+        .select("src_a", "src_b", either.alias("union_ids"), both.alias("shared_ids"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from idcohort.functions.counting import sum_if
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.joins import skew_safe_join
-from idcohort.operators.selection import records_per_id
+from idcohort.operators.selection import by_week, records_per_id
 from idcohort.params import DEFAULT_FRACTION, DEFAULT_SEED, check_fraction
 from idcohort.sources.scratch import materialize
 
@@ -40,6 +40,31 @@ def daily_totals(
     )
 
 
+def required_fractions(events: DataFrame, relative_error: float) -> DataFrame:
+    """The smallest fractions that estimate each source's weekly totals to a given precision.
+
+    ``for_ids`` and ``for_records`` keep the standard errors of those totals within
+    ``relative_error`` of them. At fraction f, a total's variance is (1 - f) / f times the sum of
+    each ID's squared part in it. ``design_effect`` is the factor by which uneven IDs raise that
+    variance for records.
+    """
+    if not 0 < relative_error < 1:
+        raise ValueError(f"relative_error must lie between 0 and 1, got {relative_error!r}")
+    ids = F.count("*")
+    design_effect = ids * F.sum(F.pow("records", 2)) / F.pow(F.sum("records"), 2)
+    return (
+        records_per_id(by_week(events), "src", "dt")
+        .groupBy("src", "dt")
+        .agg(
+            ids.alias("ids"),
+            F.sum("records").alias("records"),
+            design_effect.alias("design_effect"),
+            (1 / (1 + relative_error**2 * ids)).alias("for_ids"),
+            (1 / (1 + relative_error**2 * ids / design_effect)).alias("for_records"),
+        )
+    )
+
+
 def mean_price(
     events: DataFrame,
     by: Sequence[str],

@@ -28,7 +28,11 @@ def device_profiles(events: DataFrame, pings: DataFrame) -> DataFrame:
     counts = (
         observed.dropna(subset="value")
         .groupBy("did", "trait", "value")
-        .agg(F.count("*").alias("times"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+        .agg(
+            F.count("*").alias("times"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+        )
     )
     ranked = F.struct("times", "value")
     usual = [F.max(F.when(F.col("trait") == name, ranked))["value"].alias(name) for name in TRAITS]

@@ -47,7 +47,8 @@ def fit_logistic(
         if positives in (0, total):
             intercept = 0.0 if not total else math.inf if positives else -math.inf
             return LogisticModel(intercept, dict.fromkeys(features, 0.0))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(distinct)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        vectors = assembler.transform(distinct).withColumn("label", F.col(label).cast("double"))
         # MLlib averages the loss over the examples, so the penalty is divided by their number too.
         fitted = LogisticRegression(
             weightCol="copies",
@@ -55,6 +56,6 @@ def fit_logistic(
             standardization=False,
             tol=tolerance,
             maxIter=_MAX_ITERATIONS,
-        ).fit(vectors.withColumn("label", F.col(label).cast("double")))
+        ).fit(vectors)
     coefficients = fitted.coefficients.toArray().tolist()
     return LogisticModel(fitted.intercept, dict(zip(features, coefficients)))

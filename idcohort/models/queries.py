@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idcohort.dataset import NEXT_WEEK, SOURCE, WEEK, Dataset
+from idcohort.dataset import COHORT_SCHEMA, NEXT_WEEK, SOURCE, WEEK, Dataset
 from idcohort.models import abnormal, dropout, habits, propensity, resets
 from idcohort.operators.selection import select_events
+from idcohort.params import Draw
+from idcohort.plans.weekly import run_weekly_backfill
 
 
 def cohort_propensities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,6 +38,15 @@ def abnormal_id_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return abnormal.abnormal_id_scores(data.events, data.pings)
 
 
+def screened_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rotating cohorts of all weeks without the abnormal IDs, which some week would catch."""
+    data = Dataset(spark, sf_dir)
+    flagged = abnormal.abnormal_id_scores(data.events, data.pings).where("abnormal")
+    cohorts, draw = data.new_store("cohorts"), Draw(method="rotating")
+    run_weekly_backfill(spark, data.event_path, cohorts.path, draw, excluded=flagged)
+    return cohorts.read(COHORT_SCHEMA)
+
+
 def reset_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silent members with the new IDs that their devices most likely took."""
     data = Dataset(spark, sf_dir)

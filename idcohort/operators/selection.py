@@ -10,7 +10,7 @@ from idcohort.params import DEFAULT_ID_COL, DateRange, Day, parse_day
 
 
 def as_events(table: DataFrame, time_col: str, src_col: str | None = None) -> DataFrame:
-    """Give a table with its own time and source columns the ``dt`` and ``src`` of an event table."""
+    """Derive the ``dt`` and ``src`` of an event table from its own time and source columns."""
     events = table.withColumn("dt", F.col(time_col).cast("date"))
     return events if src_col is None else events.withColumn("src", F.col(src_col).cast("string"))
 

@@ -74,6 +74,12 @@ class DateRange:
         """Take a range as it is, and a single day as a range of one day."""
         return days if isinstance(days, cls) else cls(days, days)
 
+    @classmethod
+    def parse(cls, text: str) -> DateRange:
+        """Read ``start..end`` or a single day."""
+        start, dots, end = text.partition("..")
+        return cls(start, end if dots else start)
+
     def days(self) -> list[date]:
         """Every day of the range, in order."""
         return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]

@@ -10,6 +10,7 @@ from idcohort.dataset import (
     ALL_SOURCES_DAY,
     COHORT_SCHEMA,
     DAY,
+    MIXED_SPELLING_SOURCE,
     NEXT_WEEK,
     PING_SOURCE,
     PREVIOUS_WEEK,
@@ -22,7 +23,7 @@ from idcohort.functions.dates import within
 from idcohort.operators.extraction import keep_members
 from idcohort.operators.selection import select_events, storable
 from idcohort.params import DEFAULT_FRACTION, DEFAULT_ID_COL, DateRange, Day, Draw
-from idcohort.plans.daily import run_daily_backfill
+from idcohort.plans.daily import run_daily, run_daily_backfill
 from idcohort.plans.job import CohortJob
 from idcohort.plans.late_merge import run_late_merge
 from idcohort.plans.registry import MemberRegistry
@@ -36,6 +37,7 @@ from idcohort.plans.weekly import (
     run_weekly_on_folder,
 )
 from idcohort.sources.scratch import materialize, scratch_folder
+from idcohort.sources.store import Store
 
 
 def stored_weekly_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,11 +67,7 @@ def cohorts_of_configured_sources(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def cohort_of_checked_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A cohort of cleaned IDs from a source that mixes spellings; bad rows are quarantined."""
-    data = Dataset(spark, sf_dir)
-    cohorts, quarantine = data.new_store("cohorts"), data.new_store("quarantine")
-    run_weekly_checked(
-        spark, data.event_path, "bid_remnant", cohorts.path, quarantine.path, WEEK, Draw(0.2)
-    )
+    cohorts = _checked_cohort(Dataset(spark, sf_dir))
     return cohorts.read(StructType([*COHORT_SCHEMA, StructField("records", LongType())]))
 
 
@@ -110,6 +108,15 @@ def stored_records_of_all_sources(spark: SparkSession, sf_dir: str) -> DataFrame
     return _daily_stage(Dataset(spark, sf_dir), ALL_SOURCES_DAY, all_sources=True)
 
 
+def records_of_checked_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The following week's records of a cohort of cleaned IDs, however the events spell them."""
+    data = Dataset(spark, sf_dir)
+    cohorts, records = _checked_cohort(data), data.new_store("records")
+    job = (spark, data.event_path, MIXED_SPELLING_SOURCE, cohorts.path, records.path)
+    run_daily(*job, WEEK.end, NEXT_WEEK, any_spelling=True)
+    return records.read(data.events.schema)
+
+
 def backfilled_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole event history, each day extracted with the cohort then in force."""
     data = Dataset(spark, sf_dir)
@@ -183,6 +190,13 @@ def member_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registry.read()
 
 
+def _checked_cohort(data: Dataset) -> Store:
+    cohorts, quarantine = data.new_store("cohorts"), data.new_store("quarantine")
+    job = (data.spark, data.event_path, MIXED_SPELLING_SOURCE, cohorts.path, quarantine.path)
+    run_weekly_checked(*job, WEEK, Draw(0.2))
+    return cohorts
+
+
 def _daily_stage(data: Dataset, day: Day, all_sources: bool) -> DataFrame:
     cohorts, records = data.cohort_store(), data.new_store("records")
     job = CohortJob(data.spark, data.event_path, SOURCE, cohorts.path, records.path)

@@ -3,49 +3,71 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 
-from idcohort.params import DateRange, Day, check_positive, parse_day
-from idcohort.plans.job import CohortJob
+from pyspark.sql import SparkSession
+
+from idcohort.params import (
+    DEFAULT_ID_COL,
+    DEFAULT_SEED,
+    DateRange,
+    Day,
+    check_positive,
+    check_source,
+    parse_day,
+)
+from idcohort.plans.daily import run_daily
 from idcohort.sources.ledger import DayLedger
 
 log = logging.getLogger(__name__)
 
 
 def run_daily_resumable(
-    job: CohortJob,
+    spark: SparkSession,
+    event_path: str,
+    src: str,
+    cohort_path: str,
+    record_path: str,
     cohort_date: Day,
-    days: DateRange,
+    days: Day | DateRange,
     *,
     days_per_step: int = 1,
-    ledger: DayLedger | None = None,
-) -> list[date]:
-    """Extract those of ``days`` that are not finished yet, and return them.
-
-    A day is marked as finished only after its records are stored. Finished days are neither read
-    nor written again. Whatever an unfinished day holds is replaced, whichever mode ``job`` has.
+    id_col: str = DEFAULT_ID_COL,
+    seed: int = DEFAULT_SEED,
+) -> int:
+    """Run the daily job for those of ``days`` that are not finished. Returns the records stored.
 
-    Args:
-        days_per_step: Consecutive days that share one pass over the events. More days per step
-            mean fewer passes, and more work to redo after a stop.
-        ledger: Where finished days are recorded; by default inside the record store.
+    Finished days are neither read nor written again. Whatever an unfinished day holds is replaced.
+    ``days_per_step`` consecutive days share one pass over the events: more of them mean fewer
+    passes, and more work to redo after a stop.
     """
-    check_positive("days_per_step", days_per_step)
+    check_source(src)
     cohort_date = parse_day(cohort_date)
-    ledger = ledger or DayLedger(job.spark, job.record_path)
-    pending = [day for day in days.days() if not ledger.is_finished(job.src, day, cohort_date)]
-    log.info("%d days of %s are left to extract", len(pending), days)
+    job = (spark, event_path, src, cohort_path, record_path, cohort_date)
+
+    def extract(step: DateRange) -> int:
+        return run_daily(*job, step, id_col=id_col, mode="replace", seed=seed)
 
-    replacing = replace(job, mode="replace")
+    ledger = DayLedger(spark, record_path, src, cohort_date)
+    return finish_days(ledger, DateRange.of(days), days_per_step, extract)
+
+
+def finish_days(
+    ledger: DayLedger, days: DateRange, days_per_step: int, extract: Callable[[DateRange], int]
+) -> int:
+    """Call ``extract`` for the unfinished days, marking each step only once it has returned."""
+    check_positive("days_per_step", days_per_step)
+    pending = [day for day in days.days() if not ledger.is_finished(day)]
+    log.info("%d days of %s are left to extract", len(pending), days)
+    stored = 0
     for step in _steps(pending, days_per_step):
         for day in step:
-            ledger.mark_started(job.src, day)
-        replacing.run_daily(cohort_date, DateRange(step[0], step[-1]))
+            ledger.mark_started(day)
+        stored += extract(DateRange(step[0], step[-1]))
         for day in step:
-            ledger.mark_finished(job.src, day, cohort_date)
-    return pending
+            ledger.mark_finished(day)
+    return stored
 
 
 def _steps(days: list[date], longest: int) -> Iterator[list[date]]:

@@ -66,7 +66,7 @@ def retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cross_source_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each cohort every source sees, to judge extraction across sources."""
+    """How much of each cohort every source sees, to weigh up extraction across sources."""
     data = Dataset(spark, sf_dir)
     return follow_up.cross_source_reach(data.events, data.cohorts)
 

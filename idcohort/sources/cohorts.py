@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from idcohort.functions.dates import within
 from idcohort.sources.events import key_schema, require_columns
-from idcohort.sources.files import list_names
+from idcohort.sources.files import exists, list_names
 from idcohort.sources.store import Store
 
 
 def read_cohorts(spark: SparkSession, path: str, id_field: StructField) -> DataFrame:
     """Read all stored cohorts. ``id_field`` gives the name and type of the ID column."""
+    _require_id_column(spark, path, id_field.name)
     return Store(spark, path).read(key_schema(id_field.name, id_field.dataType))
 
 
@@ -25,9 +27,19 @@ def read_cohort(
     """Read one cohort, from its own folder if it has one. An absent cohort has no rows."""
     store = Store(spark, path)
     folder = store.folder((src, cohort_date))
-    if not list_names(spark, folder):
+    if not exists(spark, folder):
         cohorts = read_cohorts(spark, path, id_field)
         return cohorts.where((F.col("src") == src) & within(cohort_date))
-    # Under a declared schema, a cohort of another kind of ID would pass for all nulls.
-    require_columns(spark.read.parquet(folder), [id_field.name], f"the cohort {folder}")
+    _require_id_column(spark, folder, id_field.name)
     return store.read(key_schema(id_field.name, id_field.dataType), [(src, cohort_date)])
+
+
+def _require_id_column(spark: SparkSession, folder: str, id_col: str) -> None:
+    """Under a declared schema, cohorts of another kind of ID would pass for all nulls."""
+    if not list_names(spark, folder):
+        return
+    try:
+        require_columns(spark.read.parquet(folder), [id_col], f"the cohort folder {folder}")
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise

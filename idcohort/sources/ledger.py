@@ -12,7 +12,7 @@ from idcohort.sources.files import join_path, partition_name, read_text, write_t
 
 @dataclass(frozen=True)
 class DayLedger:
-    """One marker file per finished source and day, naming the cohort that was used.
+    """One marker file per finished day of a source, naming the cohort that was used.
 
     Markers live in a folder of the record store that Parquet readers skip. Data files cannot
     serve as markers: a finished day may have none, and an unfinished day may have some.
@@ -20,18 +20,21 @@ class DayLedger:
 
     spark: SparkSession
     record_path: str
+    src: str
+    cohort_date: date
 
-    def is_finished(self, src: str, day: date, cohort_date: date) -> bool:
+    def is_finished(self, day: date) -> bool:
         """Whether the day was last extracted, to the end, with this cohort."""
-        return read_text(self.spark, self._marker(src, day)) == cohort_date.isoformat()
+        return read_text(self.spark, self._marker(day)) == self.cohort_date.isoformat()
 
-    def mark_started(self, src: str, day: date) -> None:
+    def mark_started(self, day: date) -> None:
         """Withdraw an earlier marker before the day's records change."""
-        write_text(self.spark, self._marker(src, day), "started")
+        write_text(self.spark, self._marker(day), "started")
 
-    def mark_finished(self, src: str, day: date, cohort_date: date) -> None:
+    def mark_finished(self, day: date) -> None:
         """Record that the day's records are completely stored."""
-        write_text(self.spark, self._marker(src, day), cohort_date.isoformat())
+        write_text(self.spark, self._marker(day), self.cohort_date.isoformat())
 
-    def _marker(self, src: str, day: date) -> str:
-        return join_path(self.record_path, "_ledger", partition_name("src", src), day.isoformat())
+    def _marker(self, day: date) -> str:
+        source = partition_name("src", self.src)
+        return join_path(self.record_path, "_ledger", source, day.isoformat())

@@ -108,7 +108,7 @@ class LastSeen:
 
 
 def _merge_sightings(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The new rows of the arriving IDs. Of several sources at the last moment, the smallest wins."""
+    """The arriving IDs' new rows. Of several sources at the last moment, the smallest wins."""
     # Arriving rows are those without a batch.
     due = F.bool_or(F.isnull("batch")) & (F.count_if(F.col("batch") >= batch_id) == 0)
     latest_first = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_ts")
