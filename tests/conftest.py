@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from idcohort import Store
+from tests.helpers import Stop
 from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A session tuned for very many very small jobs."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -27,6 +41,18 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from tuples. The default columns are those of events and cohorts."""
+
+    def build(rows: list[tuple], columns: str = "did string, src string, dt date") -> DataFrame:
+        schema = StructType.fromDDL(columns)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return build
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options until the end of the test."""
@@ -51,6 +77,25 @@ def no_broadcast(configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request) -> None:
+    """Runs a test with and without broadcasts."""
+    if request.param == "shuffle":
+        request.getfixturevalue("no_broadcast")
+
+
+@pytest.fixture
+def stop_during_swap():
+    """A context in which a write dies with the old rows gone and the new ones not yet there."""
+    write = Store.write
+
+    def die(store: Store, rows: DataFrame, *_, **__) -> None:
+        write(store, rows.limit(0), "replace", covers=rows)
+        raise Stop
+
+    return partial(patch.object, Store, "write", die)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -91,6 +91,7 @@ _DATE_TEXTS = ["2018-09-08", "2018-09-15", "2018-09-18", "2018-09-22"] * 5 + [
     "2018-09-15 ",
     "２018-09-15",
 ]
+_ODD_PRICES = [None, Decimal("-999999.9999"), Decimal(0)]
 _FRACTIONS = [None, 0.0, -0.0, 0.3, 0.5, 1.0, 1.5, -0.1, float("nan"), float("inf")]
 
 
@@ -113,7 +114,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
 
     def keys(sources: list[str]) -> tuple:
         day = pick(_DAYS)
-        moment = datetime.combine(day, time(pick([0, 0, 9, 14, 22, 23]), pick([0, 30]), pick([0, 1])))
+        clock = time(pick([0, 0, 9, 14, 22, 23]), pick([0, 30]), pick([0, 1]))
+        moment = datetime.combine(day, clock)
         return (
             PLACEHOLDER_ID if rng.random() < 1 / 3 else pick(ids),
             pick(sources),
@@ -130,7 +132,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
             pick([None, -1, 1, 2, 3]),
             pick([None, "", "phone", "Phone", "tablet", "tv"]),
             pick([None, "", "north", "～", "\U0001f600"]),
-            pick([None, Decimal("-999999.9999"), Decimal(0), Decimal(rng.randrange(10**6)) / 10**4]),
+            pick([*_ODD_PRICES, Decimal(rng.randrange(10**6)) / 10**4]),
             pick([None, "", '{"cut off":\n']),
         )
 
@@ -139,6 +141,10 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         tags = pick([None, [], [None], ["park", "cafe", "park"]])
         return (rng.randrange(900), *keys(_PING_SOURCES), pick([None, 1]), geo, tags)
 
+    def call(number: int) -> tuple:
+        src = pick([*_SOURCES, None, "bid_main ", "x' or 'a'='a"])
+        return (number, src, pick(_DATE_TEXTS), pick(_DATE_TEXTS))
+
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rows + rng.choices(rows, k=len(rows) // 5)
 
@@ -152,7 +158,6 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         (None, "bid_remnant", date(2018, 9, 17)),
         ("stray", "no events", date(2018, 9, 29)),
     ]
-    callers = [*_SOURCES, None, "bid_main ", "x' or 'a'='a"]
     year = (datetime(1996, 1, 1), datetime(1997, 1, 1))
     weeks = (datetime(2024, 1, 8), datetime(2024, 1, 15), datetime(2024, 1, 22))
     numbers = [None, *range(-40, 80)]
@@ -168,13 +173,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
             ("o'feed", float("nan"), 1, 1),
             (_SOURCES[-1], 0.5, 1, 0),
         ],
-        "weekly_requests": [
-            (n, pick(callers), pick(_DATE_TEXTS), pick(_DATE_TEXTS), pick(_FRACTIONS), pick(numbers))
-            for n in range(150)
-        ],
-        "daily_requests": [
-            (n, pick(callers), pick(_DATE_TEXTS), pick(_DATE_TEXTS)) for n in range(150)
-        ],
+        "weekly_requests": [(*call(n), pick(_FRACTIONS), pick(numbers)) for n in range(150)],
+        "daily_requests": [call(n) for n in range(150)],
         "orders": [(pick(numbers), pick(["O", "O", "o", None]), around(*year)) for _ in range(400)],
         "events": with_repeats(
             [(n % 300, around(*weeks), pick(numbers), pick([None, "view"])) for n in range(500)]

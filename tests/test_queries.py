@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import inspect
-from importlib import import_module
-
 import pytest
 
+from idcohort.catalog import ready_made_queries
 from tests.comparison import assert_matches_sql, sql_file
 
-PACKAGES = ("sources", "operators", "plans", "reports", "estimates", "models", "streaming")
-QUERIES = [
-    function
-    for module in (import_module(f"idcohort.{package}.queries") for package in PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
+QUERIES = list(ready_made_queries().values())
 WITH_SQL = [query for query in QUERIES if sql_file(query).exists()]
 
 
