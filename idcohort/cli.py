@@ -79,6 +79,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "tables": (str, "the folder that holds the tables"),
 }
 _TABLE_OPTIONS = ("settings", "requests", "excluded")
+_NOT_OPTIONS = ("spark", "on_stored")
 _SHOWN_ROWS = 200
 
 
@@ -135,7 +136,7 @@ def _defaults(job: Callable) -> dict[str, Any]:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "draw":
             defaults |= asdict(parameter.default)
-        elif name != "spark":
+        elif name not in _NOT_OPTIONS:
             defaults[name] = parameter.default
     return defaults
 

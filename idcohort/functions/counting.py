@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SET_BITS = 64
+
 
 def sum_if(condition: Column, column: str) -> Column:
     """The sum of ``column`` over the rows that meet ``condition``: 0, not null, if none does."""
@@ -12,7 +14,7 @@ def sum_if(condition: Column, column: str) -> Column:
 
 
 def bit_set(number: Column) -> Column:
-    """An aggregate of the distinct numbers from 0 to 63, as the bits of one integer.
+    """An aggregate of the distinct numbers from 0 to under ``SET_BITS``, as the bits of one integer.
 
     ``bit_count`` of it is a distinct count that needs no shuffle of its own.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from idcohort.functions.device_ids import clean_id
 from idcohort.operators.cohorts import member_roster, with_cohort_in_force
+from idcohort.operators.copies import repeat_rows
 from idcohort.operators.joins import join_for
 from idcohort.operators.roster import Roster
 from idcohort.operators.selection import select_events
@@ -84,6 +85,4 @@ def repeat_per_listing(
     """
     listed = cohort.select(id_col, F.lit(1).alias("_listings"))
     counts = listed.groupBy(id_col).agg(F.sum("_listings").alias("_listings"))
-    matched = join_for(listed)(events, counts, [id_col], "inner")
-    copies = F.explode(F.sequence(F.lit(1), "_listings"))
-    return matched.withColumn("_copy", copies).drop("_listings", "_copy")
+    return repeat_rows(join_for(listed)(events, counts, [id_col], "inner"), "_listings")

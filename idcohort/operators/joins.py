@@ -72,17 +72,24 @@ def broadcast_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType,
+    only: Column | bool = True,
 ) -> DataFrame:
     """Shuffle join that spreads each of the busiest keys over all shuffle partitions.
 
     Only the lookup rows of those keys are repeated. A stream cannot be probed for busy keys, so
     adaptive execution splits its oversized partitions in each batch instead.
+
+    ``only`` is a costly filter on ``rows``. Given here, the probe applies it to its sample alone.
     """
+    probed, rows = rows, rows.where(F.lit(only))
     if rows.isStreaming:
         # Spark splits a partition only if no aggregation shares the other side's shuffle.
         return _join(rows, materialize(lookup, "stream-lookup"), keys, how)
-    busy = _busy_fingerprints(rows, keys)
+    busy = _busy_fingerprints(probed.sample(_PROBE_SHARE, seed=0).where(F.lit(only)), keys)
     if not busy:
         return _join(rows, lookup, keys, how)
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -94,8 +101,7 @@ def salted_join(
     return _join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _busy_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    probe = rows.select(*keys).sample(_PROBE_SHARE, seed=0)
+def _busy_fingerprints(probe: DataFrame, keys: Sequence[str]) -> list[int]:
     counts = probe.groupBy(F.xxhash64(*keys).alias("fingerprint")).count()
     repeated = counts.where(F.col("count") > 1).orderBy(F.desc("count"))
     return [row.fingerprint for row in repeated.take(_SALTED_KEYS)]

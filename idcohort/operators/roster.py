@@ -44,7 +44,8 @@ class Roster:
         """The events of listed IDs, unchanged."""
         if self._small:
             return broadcast_join(events, self._listed, self._keys, "left_semi")
-        return salted_join(self._narrow(events), self._listed.distinct(), self._keys, "left_semi")
+        members = self._listed.distinct()
+        return salted_join(events, members, self._keys, "left_semi", only=self._plausible)
 
     def summarize(
         self, events: DataFrame, *aggregates: Column, by: Sequence[Column | str] = ()
@@ -55,12 +56,9 @@ class Roster:
         """
         if self._small:
             return self.keep(events).groupBy(*self._keys, *by).agg(*aggregates)
-        summaries = self._narrow(events).groupBy(*self._keys, *by).agg(*aggregates)
+        summaries = events.where(self._plausible).groupBy(*self._keys, *by).agg(*aggregates)
         return summaries.join(self._listed.distinct(), self._keys, "left_semi")
 
-    def _narrow(self, events: DataFrame) -> DataFrame:
-        return events.dropna(subset=self._keys).where(self._plausible)
-
 
 def _ceiling_filter(listed: DataFrame, id_col: str, seed: int) -> Column:
     key = draw_key(id_col, seed)

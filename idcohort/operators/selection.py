@@ -26,6 +26,11 @@ def select_events(
     return events
 
 
+def select_deliveries(events: DataFrame, deliveries: Day | DateRange | None) -> DataFrame:
+    """Keep the rows delivered (``dt_log``) on the given days. None stands for all of them."""
+    return events if deliveries is None else events.where(within(deliveries, "dt_log"))
+
+
 def storable(rows: DataFrame) -> DataFrame:
     """Keep the rows whose source can name a folder, that is, is neither null nor empty."""
     return rows.where(F.col("src") != "")

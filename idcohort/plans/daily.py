@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from idcohort.operators.cohorts import days_without_cohort, member_roster, with_cohort_in_force
 from idcohort.operators.extraction import keep_members, keep_members_in_any_spelling
-from idcohort.operators.selection import select_events, storable
+from idcohort.operators.selection import select_deliveries, select_events, storable
 from idcohort.params import (
     DEFAULT_ID_COL,
     DEFAULT_SEED,
@@ -42,22 +42,29 @@ def run_daily(
     *,
     all_sources: bool = False,
     any_spelling: bool = False,
+    deliveries: Day | DateRange | None = None,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
     seed: int = DEFAULT_SEED,
 ) -> int:
     """Store the records of a day, or of a range of days, for one cohort. Returns their number.
 
-    The cohort is that of ``src`` dated ``cohort_date``. With ``all_sources``, its members are
-    followed through every source instead of their own. With ``any_spelling``, the case and padding
-    of device IDs are ignored, as a cohort of ``run_weekly_checked`` needs.
+    The cohort is that of ``src`` dated ``cohort_date``.
+
+    Args:
+        all_sources: Follow the members through every source instead of their own.
+        any_spelling: Ignore the case and padding of device IDs, as a cohort of
+            ``run_weekly_checked`` needs.
+        deliveries: Look only at these days of delivery (``dt_log``). In a store with folders by
+            delivery, any folder may hold a given day's events, so all are opened without it.
     """
     check_source(src)
     cohort_date, days = parse_day(cohort_date), DateRange.of(days)
     events = storable(read_events(spark, event_path, None if all_sources else src, id_col))
     cohort = read_cohort(spark, cohort_path, src, cohort_date, events.schema[id_col])
     keep = keep_members_in_any_spelling if any_spelling else keep_members
-    records = keep(select_events(events, days), cohort, id_col, seed=seed)
+    taken = select_deliveries(select_events(events, days), deliveries)
+    records = keep(taken, cohort, id_col, seed=seed)
 
     store = Store(spark, record_path)
     covers = product(store.sources() if all_sources else [src], days.days())

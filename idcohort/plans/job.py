@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import KW_ONLY, dataclass
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -40,10 +41,13 @@ class CohortJob:
     mode: WriteMode = "append"
     max_files: int = DEFAULT_MAX_FILES
 
-    def run_weekly(self, start: Day, end: Day, fraction: float = DEFAULT_FRACTION) -> int:
+    def run_weekly(
+        self, start: Day, end: Day, fraction: float = DEFAULT_FRACTION, **options: Any
+    ) -> int:
         """Store a fraction of the IDs seen from ``start`` to ``end`` as the cohort of ``end``.
 
-        The range may have any length, such as a month. Returns the cohort's size.
+        The range may have any length, such as a month. Returns the cohort's size. ``options`` are
+        the ``excluded`` and ``deliveries`` of ``weekly.run_weekly``.
         """
         return run_weekly(
             self.spark,
@@ -55,12 +59,15 @@ class CohortJob:
             id_col=self.id_col,
             mode=self.mode,
             max_files=self.max_files,
+            **options,
         )
 
-    def run_daily(
-        self, cohort_date: Day, days: Day | DateRange, *, all_sources: bool = False
-    ) -> int:
-        """Store a stored cohort's records of a day or a range of days. Returns their number."""
+    def run_daily(self, cohort_date: Day, days: Day | DateRange, **options: Any) -> int:
+        """Store a stored cohort's records of a day or a range of days. Returns their number.
+
+        ``options`` are the ``all_sources``, ``any_spelling`` and ``deliveries`` of
+        ``daily.run_daily``.
+        """
         return run_daily(
             self.spark,
             self.event_path,
@@ -69,8 +76,8 @@ class CohortJob:
             self.record_path,
             cohort_date,
             days,
-            all_sources=all_sources,
             id_col=self.id_col,
             mode=self.mode,
             seed=self.seed,
+            **options,
         )

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idcohort.functions.dates import within
+from idcohort.operators.copies import missing_copies
 from idcohort.operators.extraction import keep_members
-from idcohort.operators.selection import select_events, storable
+from idcohort.operators.selection import select_deliveries, select_events, storable
 from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED, DateRange, Day
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events, require_columns
@@ -48,11 +48,10 @@ def run_late_merge(
     store = Store(spark, record_path)
     with staged(keep_members(late, cohorts, id_col, also_by=["src"], seed=seed), "late") as wanted:
         stored = _delivered_late(store.read(wanted.schema, store.partitions_of(wanted)), deliveries)
-        added = store.write(wanted if stored.isEmpty() else wanted.exceptAll(stored))
+        added = store.write(wanted if stored.isEmpty() else missing_copies(wanted, stored))
     log.info("added %d late records of %s to %s", added, days, record_path)
     return added
 
 
 def _delivered_late(rows: DataFrame, deliveries: Day | DateRange | None) -> DataFrame:
-    late = rows.where(F.col("dt_log") > F.col("dt"))
-    return late if deliveries is None else late.where(within(deliveries, "dt_log"))
+    return select_deliveries(rows, deliveries).where(F.col("dt_log") > F.col("dt"))

@@ -16,6 +16,9 @@ from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Stands in for the day number of a null day, which would not join.
+_UNDATED = -(2**31)
+
 
 def run_relayout(
     spark: SparkSession,
@@ -35,11 +38,11 @@ def run_relayout(
     check_positive("max_files", max_files)
     check_positive("rows_per_file", rows_per_file)
     events = storable(read_events(spark, event_path, id_col=id_col))
-    # Wrapped in a struct, a null day joins like any other.
-    events = events.withColumn("_folder", F.struct("src", "dt"))
+    events = events.withColumn("_day", F.coalesce(F.unix_date("dt"), F.lit(_UNDATED)))
+    folder = ["src", "_day"]
     files = F.least(F.ceil(F.count("*") / rows_per_file), F.lit(max_files))
-    with staged(events.groupBy("_folder").agg(files.alias("_files")), "folder-sizes") as sizes:
-        sized = skew_safe_join(events, sizes, ["_folder"]).drop("_folder")
+    with staged(events.groupBy(folder).agg(files.alias("_files")), "folder-sizes") as sizes:
+        sized = skew_safe_join(events, sizes, folder).drop("_day")
         stored = Store(spark, store_path).write(sized, mode, max_files="_files")
     log.info("copied %d events to %s", stored, store_path)
     return stored

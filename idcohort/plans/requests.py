@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idcohort.functions.counting import SET_BITS, bit_set, floor_div
 from idcohort.functions.dates import day_span, in_span
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import COHORT, cohort_sizes, listings
@@ -115,13 +116,21 @@ def _requested(calls: DataFrame, first_day: str, last_day: str) -> Column:
 def _candidates_per_call(events: DataFrame, calls: DataFrame, id_col: str) -> DataFrame:
     """Each call with each ID of its source and range.
 
-    Events are reduced to an ID's set of days before they meet the calls, so the shuffle does not
-    grow with the number of calls. The set has at most one entry per calendar day.
+    An ID is shuffled with one bit for each range that it was seen in, so overlapping calls do not
+    multiply the shuffle.
     """
+    join = join_for(calls)
     requested = events.where(_requested(calls, "id_from", "id_to") & F.isnotnull(id_col))
-    ids = requested.groupBy("src", id_col).agg(F.collect_set("dt").alias("_days"))
-    in_range = F.exists("_days", lambda day: day.between(F.col("id_from"), F.col("id_to")))
-    return skew_safe_join(ids, calls, ["src"]).where(in_range).drop("_days")
+    number = F.dense_rank().over(Window.partitionBy("src").orderBy("id_from", "id_to"))
+    calls = calls.withColumns({"_word": floor_div(number, SET_BITS), "_bit": number % SET_BITS})
+    ranges = calls.select("src", "id_from", "id_to", "_word", "_bit").distinct()
+    ids = (
+        join(requested.select(id_col, "src", "dt"), ranges, ["src"], "inner")
+        .where(F.col("dt").between(F.col("id_from"), F.col("id_to")))
+        .groupBy("src", "_word", id_col)
+        .agg(bit_set(F.col("_bit")).alias("_seen_in"))
+    )
+    return join(ids, calls, ["src", "_word"], "inner").where(F.getbit("_seen_in", "_bit") == 1)
 
 
 def _count(name: str) -> Column:

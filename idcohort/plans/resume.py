@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -33,39 +34,35 @@ def run_daily_resumable(
     days: Day | DateRange,
     *,
     days_per_step: int = 1,
+    on_stored: Callable[[date], None] | None = None,
     id_col: str = DEFAULT_ID_COL,
     seed: int = DEFAULT_SEED,
 ) -> int:
     """Run the daily job for those of ``days`` that are not finished. Returns the records stored.
 
     Finished days are neither read nor written again. Whatever an unfinished day holds is replaced.
-    ``days_per_step`` consecutive days share one pass over the events: more of them mean fewer
-    passes, and more work to redo after a stop.
+
+    Args:
+        days_per_step: Consecutive days that share one pass over the events. More days per step
+            mean fewer passes, and more work to redo after a stop.
+        on_stored: Called with each day once its records are stored, for instance to check or
+            announce them. The day counts as finished only if the call returns.
     """
     check_source(src)
-    cohort_date = parse_day(cohort_date)
-    job = (spark, event_path, src, cohort_path, record_path, cohort_date)
-
-    def extract(step: DateRange) -> int:
-        return run_daily(*job, step, id_col=id_col, mode="replace", seed=seed)
-
-    ledger = DayLedger(spark, record_path, src, cohort_date)
-    return finish_days(ledger, DateRange.of(days), days_per_step, extract)
-
-
-def finish_days(
-    ledger: DayLedger, days: DateRange, days_per_step: int, extract: Callable[[DateRange], int]
-) -> int:
-    """Call ``extract`` for the unfinished days, marking each step only once it has returned."""
     check_positive("days_per_step", days_per_step)
-    pending = [day for day in days.days() if not ledger.is_finished(day)]
+    ledger = DayLedger(spark, record_path, src, parse_day(cohort_date))
+    pending = [day for day in DateRange.of(days).days() if not ledger.is_finished(day)]
     log.info("%d days of %s are left to extract", len(pending), days)
+
+    extract = partial(run_daily, spark, event_path, src, cohort_path, record_path, cohort_date)
     stored = 0
     for step in _steps(pending, days_per_step):
         for day in step:
             ledger.mark_started(day)
-        stored += extract(DateRange(step[0], step[-1]))
+        stored += extract(DateRange(step[0], step[-1]), id_col=id_col, mode="replace", seed=seed)
         for day in step:
+            if on_stored:
+                on_stored(day)
             ledger.mark_finished(day)
     return stored
 

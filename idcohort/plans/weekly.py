@@ -21,6 +21,7 @@ from idcohort.operators.selection import (
     by_week,
     id_sightings,
     records_per_id,
+    select_deliveries,
     select_events,
     storable,
     tag_cohort,
@@ -62,14 +63,18 @@ def run_weekly(
     draw: Draw = DEFAULT_DRAW,
     *,
     excluded: DataFrame | None = None,
+    deliveries: DateRange | None = None,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
     max_files: int = DEFAULT_MAX_FILES,
 ) -> int:
-    """Draw and store the cohort of one source. Returns its size."""
+    """Draw and store the cohort of one source. Returns its size.
+
+    ``deliveries`` narrows the run to some days of delivery, as in ``run_daily``.
+    """
     check_source(src)
-    drawn = sample_ids(read_events(spark, event_path, src, id_col), window, draw, id_col=id_col)
-    cohort = without_ids(drawn, excluded, id_col)
+    events = select_deliveries(read_events(spark, event_path, src, id_col), deliveries)
+    cohort = without_ids(sample_ids(events, window, draw, id_col=id_col), excluded, id_col)
     return _store_cohort(cohort, cohort_path, src, window, mode, max_files)
 
 

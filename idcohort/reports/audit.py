@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idcohort.operators.copies import count_copies
 from idcohort.operators.extraction import keep_members
 from idcohort.operators.selection import select_events
 from idcohort.params import DateRange, Day
@@ -24,16 +25,7 @@ def audit_records(
     """
     cohort = select_events(cohorts, cohort_date)
     expected = keep_members(select_events(events, days), cohort, also_by=["src"])
-
-    def whole_rows(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.select(F.struct(events.columns).alias("row"), F.lit(is_stored).alias("found"))
-
-    copies = (
-        whole_rows(expected, False)
-        .unionByName(whole_rows(select_events(stored, days), True))
-        .groupBy("row")
-        .agg(F.count_if(~F.col("found")).alias("expected"), F.count_if("found").alias("stored"))
-    )
+    copies = count_copies(expected, select_events(stored, days))
     shortfall = F.col("expected") - F.col("stored")
     return copies.groupBy("row.src", "row.dt").agg(
         F.sum("expected").alias("expected"),

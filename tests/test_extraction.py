@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from idcohort import extract_history, keep_members
 from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import days_without_cohort, with_cohort_in_force
+from idcohort.operators.copies import missing_copies
 from idcohort.operators.extraction import keep_members_in_any_spelling, repeat_per_listing
 from idcohort.operators.joins import fits_broadcast, skew_safe_join
 from idcohort.operators.roster import Roster
@@ -69,6 +70,14 @@ def test_repeated_listings_multiply_records_only_on_request(frame):
     assert rows_of(repeat_per_listing(events, cohort)) == {("a",): 6, ("",): 1}
 
 
+def test_masses_of_missing_copies_are_exact_and_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    expected = spark.range(100_002).select(F.lit("x").alias("did"))
+    missing = missing_copies(expected, expected.limit(1))
+    assert rows_of(missing.groupBy("did").count()) == {("x", 100_001): 1}
+    assert largest_task_share(missing) < 0.5
+
+
 def test_any_spelling_keeps_records_as_they_were_spelled(frame):
     events = frame([("ab",), ("AB",), ("ab ",), ("a b",), (None,)], "did string")
     records = keep_members_in_any_spelling(events, frame([("Ab",), ("ab",)], "did string"))

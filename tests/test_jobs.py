@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from tests.helpers import data_files, drawn, rows_of, sept
 
 IDS = [str(n) for n in range(40)]
 HALF = [did for did in IDS if drawn(0.5, 42, did)]
+WEEKLY_CALL = "request_id long, src string, id_from string, id_to string, frac double, salt int"
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +117,21 @@ def test_excluded_ids_stay_out(spark, frame, job, stored):
     assert stored(job.cohort_path) == rows(HALF[1:], "a", 15)
 
 
+def test_other_deliveries_are_not_opened(spark, frame, job, stored, tmp_path):
+    delivered = [("x", "a", sept(day), sept(day + 1)) for day in (10, 18)]
+    events = Store(spark, str(tmp_path / "events"), ("src", "dt_log"))
+    events.write(frame(delivered, "did string, src string, dt date, dt_log date"))
+    # Made up for the test: a later delivery whose file is deliberately corrupt.
+    broken = Path(events.folder(("a", sept(30))))
+    broken.mkdir()
+    (broken / "part.parquet").write_text("not Parquet")
+
+    job = replace(job, event_path=events.path)
+    job.run_weekly(sept(9), sept(15), 1, deliveries=DateRange(sept(9), sept(16)))
+    job.run_daily(sept(15), sept(18), deliveries=sept(19))
+    assert stored(job.record_path) == rows("x", "a", 18)
+
+
 def test_two_window_job_counts_what_it_stores(spark, job, stored):
     folder = str(Path(job.event_path, "src=b"))
     count = run_two_window(spark, folder, job.record_path, WEEK, NEXT_WEEK, Draw(0.5))
@@ -161,7 +178,7 @@ def test_last_valid_weekly_request_for_a_cohort_is_stored(spark, frame, job, sto
     calls = [(1, 1.0), (2, 0.5), (3, 7.0)]
     requests = frame(
         [(number, "a", "2018-09-09", "2018-09-15", share, None) for number, share in calls],
-        "request_id long, src string, id_from string, id_to string, frac double, salt int",
+        WEEKLY_CALL,
     )
     outcomes = run_weekly_requests(spark, job.event_path, requests, job.cohort_path)
     expected = [(1, "ok", 40, 40), (2, "ok", 40, len(HALF)), (3, "bad_fraction", None, None)]
@@ -169,6 +186,16 @@ def test_last_valid_weekly_request_for_a_cohort_is_stored(spark, frame, job, sto
     assert stored(job.cohort_path) == rows(HALF, "a", 15)
 
 
+def test_very_many_ranges_of_one_source_stay_apart(spark, frame, job):
+    ranges = list(combinations(range(1, 21), 2))
+    calls = [(n, "a", str(sept(a)), str(sept(b)), 0.0, 1) for n, (a, b) in enumerate(ranges)]
+    requests = frame(calls, WEEKLY_CALL)
+    outcomes = run_weekly_requests(spark, job.event_path, requests, job.cohort_path)
+    ids_by_day = {10: 40, 17: 40, 18: 41}
+    expected = [max(ids_by_day.get(day, 0) for day in range(a, b + 1)) for a, b in ranges]
+    assert [row.ids_in for row in sorted(outcomes.collect())] == expected
+
+
 def test_last_valid_daily_request_for_a_day_is_stored(spark, frame, job, stored):
     Store(spark, job.cohort_path).write(frame(list(rows(IDS, "a", 8) + rows(HALF, "a", 15))))
     calls = [(1, 15), (2, 8), (3, 15), (4, 1)]

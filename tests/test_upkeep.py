@@ -2,16 +2,16 @@
 
 from collections import Counter
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from idcohort import DateRange, Store
 from idcohort.dataset import COHORT_SCHEMA, NEXT_WEEK
 from idcohort.plans.compaction import compact_cohorts
-from idcohort.plans.daily import run_daily
 from idcohort.plans.late_merge import run_late_merge
 from idcohort.plans.registry import MemberRegistry
-from idcohort.plans.resume import finish_days, run_daily_resumable
+from idcohort.plans.resume import run_daily_resumable
 from idcohort.reports.audit import audit_records
 from idcohort.sources.ledger import DayLedger
 from tests.helpers import Stop, data_files, rows_of, sept
@@ -42,14 +42,12 @@ def test_restart_keeps_finished_days_and_replaces_the_rest(spark, frame, events,
     job = (spark, events.path, "a", cohorts.path, records.path, sept(15))
     ledger, days = DayLedger(spark, records.path, "a", sept(15)), DateRange(sept(16), sept(19))
 
-    def extract_and_die(step: DateRange) -> int:
-        stored = run_daily(*job, step)
-        if step.end == sept(18):
+    def die_midway(day) -> None:
+        if day == sept(18):
             raise Stop
-        return stored
 
     with pytest.raises(Stop):
-        finish_days(ledger, days, 1, extract_and_die)
+        run_daily_resumable(*job, days, on_stored=die_midway)
     assert [ledger.is_finished(day) for day in days.days()] == [True, True, False, False]
     finished, unfinished = (data_files(records.folder(("a", sept(day)))) for day in (16, 18))
 
@@ -62,10 +60,12 @@ def test_restart_keeps_finished_days_and_replaces_the_rest(spark, frame, events,
 
 
 def test_steps_skip_days_finished_with_the_same_cohort_only(spark, records):
-    ledger, steps = DayLedger(spark, records.path, "a", sept(15)), []
-    ledger.mark_finished(sept(17))
+    DayLedger(spark, records.path, "a", sept(15)).mark_finished(sept(17))
     DayLedger(spark, records.path, "a", sept(8)).mark_finished(sept(19))
-    finish_days(ledger, NEXT_WEEK, 3, lambda step: steps.append(step) or 0)
+    job = (spark, "events", "a", "cohorts", records.path, sept(15))
+    with patch("idcohort.plans.resume.run_daily", return_value=0) as run_daily:
+        run_daily_resumable(*job, NEXT_WEEK, days_per_step=3)
+    steps = [call.args[-1] for call in run_daily.call_args_list]
     assert [(step.start.day, step.end.day) for step in steps] == [(16, 16), (18, 20), (21, 22)]
 
 
