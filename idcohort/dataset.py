@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from idcohort.operators.selection import select_events, storable
-from idcohort.params import DEFAULT_ID_COL, DateRange, Draw
+from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, DateRange, Draw
 from idcohort.sources.events import key_schema, read_events
 from idcohort.sources.files import join_path
 from idcohort.sources.scratch import scratch_folder
@@ -84,11 +84,11 @@ class Dataset:
     def cohort_store(self) -> Store:
         """The cohorts laid out as the weekly job leaves them, by source and date."""
         store = self.new_store("cohorts")
-        store.write(storable(self.cohorts))
+        store.write(storable(self.cohorts), max_files=DEFAULT_MAX_FILES)
         return store
 
     def ping_store(self) -> Store:
         """The pings laid out as collectors deliver them, by source and day of delivery."""
         store = self.new_store("pings", ("src", "dt_log"))
-        store.write(storable(self.pings))
+        store.write(storable(self.pings), max_files=DEFAULT_MAX_FILES)
         return store

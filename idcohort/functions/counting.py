@@ -14,7 +14,7 @@ def sum_if(condition: Column, column: str) -> Column:
 
 
 def bit_set(number: Column) -> Column:
-    """An aggregate of the distinct numbers from 0 to under ``SET_BITS``, as the bits of one integer.
+    """An aggregate of distinct numbers from 0 to under ``SET_BITS``, as the bits of one integer.
 
     ``bit_count`` of it is a distinct count that needs no shuffle of its own.
     """

@@ -4,13 +4,12 @@ Placeholder IDs and dominant sources make that the normal case. A lookup table t
 be small is broadcast, so the rows stay where they are. A larger one is joined through a shuffle
 in which the busiest keys are salted.
 
-The broadcast limit is ``spark.sql.autoBroadcastJoinThreshold`` where the session sets it, and
-otherwise ``DEFAULT_BROADCAST_BYTES``. It applies to the size in memory, not that of the files.
+The session option ``spark.idcohort.broadcastBytes`` sets the limit. Unlike Spark's own threshold,
+which goes by estimates from file sizes, it applies to the measured size in memory.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from typing import Literal
 
@@ -19,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from idcohort.functions.dates import day_span, in_span
-from idcohort.functions.spread import slot
+from idcohort.functions.spread import shuffle_tasks, slot
 from idcohort.sources.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 Join = Callable[[DataFrame, DataFrame, Sequence[str], JoinType], DataFrame]
 
+BROADCAST_OPTION = "spark.idcohort.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # Memory that a broadcast hash table needs per row and per field, on top of any text.
@@ -61,7 +61,7 @@ def join_for(lookup: DataFrame) -> Join:
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure the table and compare its size with the broadcast limit."""
     limit = _broadcast_limit(lookup.sparkSession)
-    return limit >= 0 and lookup.agg(_size(lookup)).first()[0] <= limit
+    return limit > 0 and lookup.agg(_size(lookup)).first()[0] <= limit
 
 
 def broadcast_join(
@@ -92,7 +92,7 @@ def salted_join(
     busy = _busy_fingerprints(probed.sample(_PROBE_SHARE, seed=0).where(F.lit(only)), keys)
     if not busy:
         return _join(rows, lookup, keys, how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_tasks(rows.sparkSession)
     # Equal values of different types hash differently, so both sides hash the same types.
     is_busy = F.xxhash64(*[F.col(k).try_cast(rows.schema[k].dataType) for k in keys]).isin(busy)
     salted = rows.withColumn("_salt", F.when(is_busy, slot(ways)).otherwise(0))
@@ -122,8 +122,4 @@ def _size(table: DataFrame) -> Column:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
-    if setting is None:
-        return DEFAULT_BROADCAST_BYTES
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return int(spark.conf.get(BROADCAST_OPTION, str(DEFAULT_BROADCAST_BYTES)))

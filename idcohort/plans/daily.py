@@ -68,7 +68,7 @@ def run_daily(
 
     store = Store(spark, record_path)
     covers = product(store.sources() if all_sources else [src], days.days())
-    stored = store.write(records, mode, covers=covers)
+    stored = store.write(records, mode, few_partitions=True, covers=covers)
     if not stored and cohort.isEmpty():
         log.warning("%s holds no cohort of %r dated %s", cohort_path, src, cohort_date)
     log.info("stored %d records of %s in %s", stored, days, record_path)

@@ -122,7 +122,8 @@ def run_weekly_checked(
 
     unusable = taken.where(reason.isNotNull()).withColumn("reason", reason)
     days = [(src, day) for day in window.days()]
-    quarantined = Store(spark, quarantine_path).write(unusable, mode, covers=days)
+    quarantine = Store(spark, quarantine_path)
+    quarantined = quarantine.write(unusable, mode, few_partitions=True, covers=days)
     usable_rows = taken.count() - quarantined
     log.info("%d rows are usable, %d went to %s", usable_rows, quarantined, quarantine_path)
 

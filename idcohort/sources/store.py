@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from idcohort.functions.spread import slot
+from idcohort.functions.spread import shuffle_tasks, slot
 from idcohort.params import WriteMode, check_mode, check_positive
 from idcohort.sources.events import no_rows
 from idcohort.sources.files import exists, join_path, list_names, partition_name
@@ -18,6 +18,8 @@ from idcohort.sources.files import exists, join_path, list_names, partition_name
 Partition = tuple
 """The values that name one folder of a store, in the order of its partition columns."""
 
+_SHARING_TASKS = 16
+
 
 @dataclass(frozen=True)
 class Store:
@@ -66,6 +68,7 @@ class Store:
         mode: WriteMode = "append",
         *,
         max_files: int | str | None = None,
+        few_partitions: bool = False,
         covers: Iterable[Partition] | DataFrame = (),
     ) -> int:
         """Write ``rows`` and return their number, which is counted during the write.
@@ -76,11 +79,16 @@ class Store:
             max_files: Most data files that this write puts in one partition. Either a number, or
                 the name of a column that holds each partition's limit and is not stored. With None,
                 Spark splits large partitions and merges small ones to its advisory size.
+            few_partitions: Whether the rows lie in too few partitions to keep the cluster busy.
+                Several tasks then share a partition even before it reaches the advisory size.
             covers: Partitions that a ``replace`` stands for, or rows that lie in them. Those that
                 receive no rows end up empty instead of keeping what an earlier run stored.
         """
         check_mode(mode)
-        arranged = self._arrange(rows, max_files)
+        if max_files is None:
+            arranged = self._arrange_by_size(rows, few_partitions)
+        else:
+            arranged = self._arrange_within_limit(rows, max_files)
         files_before = self._files_of(covers) if mode == "replace" else {}
 
         written = Observation()
@@ -106,11 +114,17 @@ class Store:
             partitions = self.partitions_of(partitions)
         return {folder: list_names(self.spark, folder) for folder in map(self.folder, partitions)}
 
-    def _arrange(self, rows: DataFrame, max_files: int | str | None) -> DataFrame:
-        """Shuffle rows to the writing tasks. A task writes one file per partition it holds."""
-        if max_files is None:
+    def _arrange_by_size(self, rows: DataFrame, few_partitions: bool) -> DataFrame:
+        if not few_partitions:
             return rows.hint("rebalance", *self.partition_by)
+        shared = rows.withColumn("_slot", slot(_SHARING_TASKS))
+        return shared.hint("rebalance", *self.partition_by, "_slot").drop("_slot")
+
+    def _arrange_within_limit(self, rows: DataFrame, max_files: int | str) -> DataFrame:
+        """A task writes one file per partition it holds, so a partition goes to that many tasks."""
+        tasks = shuffle_tasks(self.spark)
         if isinstance(max_files, str):
-            return rows.repartition(*self.partition_by, slot(F.col(max_files))).drop(max_files)
+            arranged = rows.repartition(tasks, *self.partition_by, slot(F.col(max_files)))
+            return arranged.drop(max_files)
         check_positive("max_files", max_files)
-        return rows.repartition(*self.partition_by, slot(max_files))
+        return rows.repartition(tasks, *self.partition_by, slot(max_files))

@@ -71,7 +71,7 @@ class DailyCounts:
                 F.sum("price_sum").alias("price_sum"),
             )
         )
-        self._table.write(counts.to(self._schema), "replace")
+        self._table.write(counts.to(self._schema), "replace", max_files=1)
 
 
 class LastSeen:

@@ -64,7 +64,7 @@ class TwoWindowStream:
         with staged(drawn.withColumn("batch", this_batch), "drawn-rows") as rows:
             seen = rows.where(within(self.id_window)).select(*key, "batch").distinct()
             known = qualified.read(seen.schema).where(earlier)
-            newcomers = qualified.write(seen.join(known, key, "left_anti"), "replace")
+            newcomers = _replace_batch(qualified, seen.join(known, key, "left_anti"))
             new_ids = qualified.read(seen.schema, [(batch_id,)]).select(key)
             all_ids = known.select(key).union(new_ids)
             join = join_for(all_ids)
@@ -74,5 +74,9 @@ class TwoWindowStream:
             if newcomers:
                 held = waiting.read(rows.schema).where(earlier).withColumn("batch", this_batch)
                 ready = ready.unionByName(join(held, new_ids, key, "left_semi"))
-            records.write(ready, "replace")
-            waiting.write(join(arrived, all_ids, key, "left_anti"), "replace")
+            _replace_batch(records, ready)
+            _replace_batch(waiting, join(arrived, all_ids, key, "left_anti"))
+
+
+def _replace_batch(table: Store, rows: DataFrame) -> int:
+    return table.write(rows, "replace", few_partitions=True)

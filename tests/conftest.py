@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from idcohort import Store
+from idcohort.operators.joins import BROADCAST_OPTION
 from tests.helpers import Stop
 from tests.odd_tables import odd_rows, write_tables
 
@@ -74,7 +75,7 @@ def configure(spark):
 @pytest.fixture
 def no_broadcast(configure) -> None:
     """Makes every join take the way that it takes when no side is small."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_OPTION: 0})
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

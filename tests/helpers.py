@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import date
 from hashlib import md5
@@ -44,12 +45,16 @@ def data_files(folder: Path | str) -> set[Path]:
     return {f for f in files if not any(p[0] in "_." for p in f.relative_to(folder).parts)}
 
 
-def plan_of(table: DataFrame) -> str:
+def printed_by(function: Callable, *arguments: object) -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        table.explain("formatted")
+        function(*arguments)
     return printed.getvalue()
 
 
+def plan_of(table: DataFrame) -> str:
+    return printed_by(table.explain, "formatted")
+
+
 def largest_task_share(table: DataFrame) -> float:
     sizes = Counter(row[0] for row in table.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()

@@ -11,7 +11,7 @@ from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import days_without_cohort, with_cohort_in_force
 from idcohort.operators.copies import missing_copies
 from idcohort.operators.extraction import keep_members_in_any_spelling, repeat_per_listing
-from idcohort.operators.joins import fits_broadcast, skew_safe_join
+from idcohort.operators.joins import BROADCAST_OPTION, fits_broadcast, skew_safe_join
 from idcohort.operators.roster import Roster
 from tests.helpers import largest_task_share, plan_of, rows_of, sept, values_of
 
@@ -41,7 +41,7 @@ def test_a_dominant_member_is_spread_over_tasks(spark, configure, skewed):
 
 
 def test_broadcast_limit_applies_to_the_size_in_memory(frame, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    configure({BROADCAST_OPTION: 10_240})
     assert fits_broadcast(frame([("x",)] * 100, "did string"))
     assert not fits_broadcast(frame([("x" * 100,)] * 100, "did string"))
     assert not fits_broadcast(frame([("x",)] * 1000, "did string"))

@@ -79,6 +79,18 @@ def test_one_large_folder_is_written_by_several_tasks_within_the_file_limit(spar
     assert 1 < len(data_files(store.path)) <= 4
 
 
+@pytest.mark.parametrize("few_partitions", [False, True])
+def test_unlimited_files_follow_the_size(spark, configure, store, few_partitions):
+    if not few_partitions:
+        configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    for src, size in {"quiet": 16, "busy": 20_000}.items():
+        keys = [F.md5(F.col("id").cast("string")), F.lit(src), F.lit(sept(1))]
+        rows = spark.range(size, numPartitions=16).select(keys).toDF("did", "src", "dt")
+        store.write(rows, few_partitions=few_partitions)
+    assert len(data_files(store.folder(("quiet",)))) == 1
+    assert len(data_files(store.folder(("busy",)))) > 3
+
+
 def test_relayout_gives_more_files_to_busier_days(spark, store, tmp_path):
     day = F.when(F.col("id") % 100 == 0, F.lit(sept(1)))
     keys = [F.md5(F.col("id").cast("string")), F.lit("a"), day]

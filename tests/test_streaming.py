@@ -6,6 +6,7 @@ from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from idcohort import Draw, Store
 from idcohort.dataset import COHORT_SCHEMA, NEXT_WEEK, WEEK
@@ -13,7 +14,7 @@ from idcohort.streaming.monitoring import DailyCounts, LastSeen
 from idcohort.streaming.runner import read_arrivals
 from idcohort.streaming.sampling import start_daily_records, start_weekly_ids
 from idcohort.streaming.two_window import TwoWindowStream
-from tests.helpers import rows_of, sept
+from tests.helpers import data_files, printed_by, rows_of, sept
 
 
 @pytest.fixture
@@ -66,6 +67,21 @@ def test_daily_records_keep_their_own_repeats(spark, frame, run_each_batch_twice
     assert rows_of(Store(spark, output).read(COHORT_SCHEMA)) == {record: 3}
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_dominant_member_of_a_large_cohort_is_split(spark, configure, cohorts, output, tmp_path):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({f"spark.sql.adaptive.{size}": "10k" for size in sizes})
+    keys = {"did": F.lit("x"), "src": F.lit("a"), "dt": F.lit(sept(9))}
+    events = spark.range(40_000, numPartitions=8).withColumns(keys)
+    events.write.parquet(f"{tmp_path}/inbox")
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", events.schema)
+    query = start_daily_records(arrivals, f"{tmp_path}/progress", cohorts, output)
+    query.awaitTermination()
+    assert "skew=true" in printed_by(query.explain)
+    assert len(data_files(output)) > 1
+    assert spark.read.parquet(output).count() == 40_000
+
+
 def test_records_wait_until_their_id_qualifies(spark, frame, run_each_batch_twice, output):
     early = [("x", "a", sept(16))] * 2
     later = ("x", "", sept(22))
