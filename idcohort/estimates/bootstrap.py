@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +63,7 @@ def median_price_interval(
     is_open = F.col("low") < F.col("high")
     while not brackets.where(is_open).isEmpty():
         counts = _count_per_step(prices, brackets.where(is_open))
-        narrowed = counts.groupBy("src", "target").applyInPandas(choose_step, brackets.schema)
+        narrowed = counts.groupBy("src", "target").applyInArrow(choose_step, brackets.schema)
         brackets = materialize(narrowed.unionByName(brackets.where(~is_open)), "brackets")
 
     found = [F.max(F.when(F.col("target") == name, F.col("low"))).alias(name) for name in _TARGETS]
@@ -88,26 +88,27 @@ def _count_per_step(prices: DataFrame, brackets: DataFrame) -> DataFrame:
     )
 
 
-def _step_chooser(
-    confidence: float, resamples: int, seed: int
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _step_chooser(confidence: float, resamples: int, seed: int) -> Callable[[pa.Table], pa.Table]:
     levels = {"ci_low": (1 - confidence) / 2, "ci_high": (1 + confidence) / 2}
 
-    def choose_step(counts: pd.DataFrame) -> pd.DataFrame:
+    def choose_step(counts: pa.Table) -> pa.Table:
         """Narrow one bracket to the step that holds its target."""
-        table = counts.pivot(index="unit", columns="step", values="records").fillna(0)
-        units, target = len(table), counts["target"].iloc[0]
+        unit, step = (np.unique(counts[name], return_inverse=True)[1] for name in ("unit", "step"))
+        units, target = unit.max() + 1, counts["target"][0].as_py()
+        records = np.zeros((units, step.max() + 1))
+        records[unit, step] = counts["records"]
         if target in levels:
             # The same seed and sorted units give the same resamples in every pass.
-            picked = np.random.default_rng(abs(seed)).integers(units, size=(resamples, units))
-            picks = np.array([np.bincount(row, minlength=units) for row in picked], dtype=float)
+            generator = np.random.default_rng(abs(seed))
+            picked = (generator.integers(units, size=units) for _ in range(resamples))
+            copies = np.array([np.bincount(row, minlength=units) for row in picked], dtype=float)
         else:
-            picks = np.ones((1, units))
-        up_to_step = picks @ table.to_numpy(dtype=float).cumsum(axis=1)
+            copies = np.ones((1, units))
+        up_to_step = copies @ records.cumsum(axis=1)
         median_steps = (2 * up_to_step >= up_to_step[:, -1:]).argmax(axis=1)
         chosen = np.quantile(median_steps, levels.get(target, 0.5), method="inverted_cdf")
-        in_step = counts[counts["step"] == table.columns[chosen]]
-        bracket = in_step.iloc[:1][["src", "ids", "target"]]
-        return bracket.assign(low=in_step["low"].min(), high=in_step["high"].max())
+        in_step = counts.filter(step == chosen).group_by(["src", "ids", "target"])
+        bracket = in_step.aggregate([("low", "min"), ("high", "max")])
+        return bracket.rename_columns({"low_min": "low", "high_max": "high"})
 
     return choose_step

@@ -51,8 +51,9 @@ def _signals(events: DataFrame, pings: DataFrame) -> DataFrame:
     rows = events.select(*shared, "account_id").unionByName(located, allowMissingColumns=True)
     rows = rows.dropna(subset="did")
     # One row per ID and distinct value of each kind, so that a single scan yields all counts.
+    # Accounts and regions can share a grouping because no row has both.
     values = rows.withColumn("day", F.col("ts").cast("date")).groupingSets(
-        [["did", name] for name in ("day", "app_id", "account_id", "region")],
+        [["did", "day"], ["did", "app_id"], ["did", "account_id", "region"]],
         *("did", "day", "app_id", "account_id", "region"),
     )
     values = values.agg(

@@ -75,8 +75,9 @@ def match_resets(
     silent = telling.where(is_silent).join(sampled, "did", "left_semi")
 
     searches = _searches(silent, needed, max_gap_days)
-    groups = materialize(_successor_groups(telling.where(is_new), needed), "successor-groups")
-    hits = skew_safe_join(searches, groups, ["signature", "first_dt"])
+    groups = _successor_groups(telling.where(is_new), needed)
+    # Only rare signatures convince, so no key of this join is busy.
+    hits = searches.join(groups.hint("merge"), ["signature", "first_dt"])
     return _best_pairs(hits).where(F.col("probability") >= min_probability)
 
 

@@ -37,7 +37,8 @@ def compact_cohorts(
     store = Store(spark, cohort_path)
     recover(store, "append")
     if store.sources():
-        listed = read_events(spark, cohort_path, id_col=id_col)
+        # Some cohorts may have further columns, which a rewrite must not lose.
+        listed = read_events(spark, cohort_path, id_col=id_col, mergeSchema="true")
     else:
         listed = store.read(key_schema(id_col, StringType()), partitions=[])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from idcohort.operators.selection import select_deliveries, select_events, stora
 from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED, DateRange, Day
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events, require_columns
-from idcohort.sources.scratch import staged
 from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -44,11 +44,12 @@ def run_late_merge(
     require_columns(events, ["dt_log"], f"the event store {event_path}")
     cohorts = select_events(read_cohorts(spark, cohort_path, events.schema[id_col]), cohort_date)
     late = _delivered_late(select_events(events, days), deliveries)
+    wanted = keep_members(late, cohorts, id_col, also_by=["src"], seed=seed)
 
     store = Store(spark, record_path)
-    with staged(keep_members(late, cohorts, id_col, also_by=["src"], seed=seed), "late") as wanted:
-        stored = _delivered_late(store.read(wanted.schema, store.partitions_of(wanted)), deliveries)
-        added = store.write(wanted if stored.isEmpty() else missing_copies(wanted, stored))
+    extracted = store.read(wanted.schema, product(store.sources(), DateRange.of(days).days()))
+    stored = _delivered_late(extracted, deliveries)
+    added = store.write(wanted if stored.isEmpty() else missing_copies(wanted, stored))
     log.info("added %d late records of %s to %s", added, days, record_path)
     return added
 

@@ -21,7 +21,7 @@ from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, DEFAULT_SEED, Wri
 from idcohort.plans.validation import check_daily_requests, check_weekly_requests, is_ok
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events
-from idcohort.sources.scratch import materialize, staged
+from idcohort.sources.scratch import materialize
 from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -89,13 +89,11 @@ def run_daily_requests(
     per_call = join(events.where(_requested(calls, "dt", "dt")), calls, ["src", "dt"], "inner")
     needed = join(listings(cohorts, id_col), calls.select(COHORT), COHORT, "left_semi")
     found = keep_members(per_call, needed, id_col, also_by=COHORT, seed=seed)
-    with staged(found, "requested-records") as records:
-        winning = records.where("_stored").drop("_stored", "cohort_dt")
-        stored = Store(spark, record_path).write(winning, mode, covers=calls)
-        counts = records.groupBy(_DAILY_CALL).agg(F.count("*").alias("records"))
-        counts = materialize(counts, "request-counts")
+    winning = found.where("_stored").drop("_stored", "cohort_dt")
+    stored = Store(spark, record_path).write(winning, mode, covers=calls)
     log.info("stored %d records of the requested days in %s", stored, record_path)
 
+    counts = found.groupBy(_DAILY_CALL).agg(F.count("*").alias("records"))
     outcomes = checked.join(counts, _DAILY_CALL, "left")
     return outcomes.select("request_id", "status", _count("members"), _count("records"))
 

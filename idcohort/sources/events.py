@@ -20,18 +20,22 @@ log = logging.getLogger(__name__)
 
 
 def read_events(
-    spark: SparkSession, path: str, src: str | None = None, id_col: str = DEFAULT_ID_COL
+    spark: SparkSession,
+    path: str,
+    src: str | None = None,
+    id_col: str = DEFAULT_ID_COL,
+    **options: str,
 ) -> DataFrame:
-    """Read a store's events, either of all sources or of ``src`` alone.
+    """Read a store's events, of all sources or of ``src`` alone, with Parquet reader ``options``.
 
     If the source has a folder directly under ``path``, the rest of the store is not even listed.
     """
     if src is None:
-        return _read(spark, path, id_col)
+        return _read(spark, path, id_col, **options)
     folder = join_path(path, partition_name("src", src))
     if exists(spark, folder):
-        return _read(spark, folder, id_col, basePath=path)
-    return _read(spark, path, id_col).where(F.col("src") == src)
+        return _read(spark, folder, id_col, basePath=path, **options)
+    return _read(spark, path, id_col, **options).where(F.col("src") == src)
 
 
 def read_source_folder(spark: SparkSession, folder: str, id_col: str = DEFAULT_ID_COL) -> DataFrame:

@@ -17,6 +17,8 @@ from idcohort.streaming.replay import StreamJob, replay
 from idcohort.streaming.sampling import start_daily_records, start_weekly_ids
 from idcohort.streaming.two_window import TwoWindowStream
 
+_KEYS = ["did", "src", "dt", "dt_log"]
+
 
 def streamed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily extraction, run continuously with the cohort in force on each event's day."""
@@ -30,7 +32,7 @@ def streamed_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly cohorts that fill up while pings arrive."""
     data = Dataset(spark, sf_dir)
     cohorts = data.new_store("cohorts")
-    _run(partial(start_weekly_ids, cohort_path=cohorts.path), data.pings)
+    _run(partial(start_weekly_ids, cohort_path=cohorts.path), data.pings.select(_KEYS))
     return cohorts.read(COHORT_SCHEMA)
 
 
@@ -47,7 +49,7 @@ def live_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of sampled volume per source and day."""
     data = Dataset(spark, sf_dir)
     table = DailyCounts(data.cohorts, scratch_folder(spark, "daily-counts"))
-    _run(table.start, data.events)
+    _run(table.start, data.events.select(*_KEYS, "price"))
     return table.read()
 
 
@@ -55,7 +57,7 @@ def live_last_seen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of when and where each sampled ID was last seen."""
     data = Dataset(spark, sf_dir)
     table = LastSeen(data.cohorts, scratch_folder(spark, "last-seen"))
-    _run(table.start, data.events)
+    _run(table.start, data.events.select(*_KEYS, "ts"))
     return table.read()
 
 

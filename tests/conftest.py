@@ -18,16 +18,21 @@ from idcohort.operators.joins import BROADCAST_OPTION
 from tests.helpers import Stop
 from tests.odd_tables import odd_rows, write_tables
 
+_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session tuned for very many very small jobs."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.driver.extraJavaOptions", _JAVA_OPTIONS)
         .config("spark.driver.memory", "4g")
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")

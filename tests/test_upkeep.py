@@ -105,6 +105,13 @@ def test_compaction_rewrites_only_cohorts_that_need_it(spark, frame, cohorts):
     assert data_files(cohorts.path) == files
 
 
+def test_compaction_keeps_a_column_that_only_some_cohorts_have(spark, frame, cohorts):
+    counted = frame([("x", "b", sept(8), 3)] * 2, "did string, src string, dt date, records long")
+    cohorts.write(counted)
+    compact_cohorts(spark, cohorts.path)
+    assert rows_of(cohorts.read(counted.schema, [("b",)])) == {("x", "b", sept(8), 3): 1}
+
+
 def test_a_stopped_compaction_loses_no_member(spark, frame, cohorts, stop_during_swap):
     listed = [("member", "a", sept(15)), ("x", "0417", sept(8)), ("y", "0417", sept(8))]
     cohorts.write(frame(listed * 2))
