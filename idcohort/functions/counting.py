@@ -13,13 +13,17 @@ def sum_if(condition: Column, column: str) -> Column:
     return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
 
+def bit(number: Column) -> Column:
+    """The integer that has only the given one of its ``SET_BITS`` bits set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.cast("int"))
+
+
 def bit_set(number: Column) -> Column:
     """An aggregate of distinct numbers from 0 to under ``SET_BITS``, as the bits of one integer.
 
     ``bit_count`` of it is a distinct count that needs no shuffle of its own.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.cast("int"))
-    return F.coalesce(F.bit_or(bit), F.lit(0))
+    return F.coalesce(F.bit_or(bit(number)), F.lit(0))
 
 
 def floor_div(count: Column, divisor: int) -> Column:

@@ -91,7 +91,7 @@ def _weigh_traits(profiles: DataFrame) -> DataFrame:
         F.max(F.when(F.col("trait") == trait, F.log(kept / by_chance))).alias(f"{trait}_weight")
         for trait, kept in _KEPT_CHANCE.items()
     ]
-    counted = skew_safe_join(values, holders, [*_BLOCK, "trait", "value"])
+    counted = skew_safe_join(values, holders, ["value", "trait", *_BLOCK])
     return profiles.join(counted.groupBy("did").agg(*weights), "did")
 
 

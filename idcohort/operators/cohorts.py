@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from idcohort.operators.joins import skew_safe_join
 from idcohort.operators.roster import Roster
-from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED
+from idcohort.params import DEFAULT_ID_COL
 
 COHORT = ["src", "cohort_dt"]
-MEMBER = [*COHORT, DEFAULT_ID_COL]
+
+# The ID comes first because Spark sorts fastest when the first key tells rows apart.
+MEMBER = [DEFAULT_ID_COL, *COHORT]
 
 # Days counted from a cohort's date.
 DRAW_WEEK = range(-6, 1)
@@ -26,8 +28,8 @@ FOLLOWING_WEEK = range(1, 8)
 
 
 def listings(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
-    """The table's rows as ``src``, ``cohort_dt`` and ID, repeated and null IDs included."""
-    return cohorts.select("src", F.col("dt").alias("cohort_dt"), id_col)
+    """The table's rows as ID, ``src`` and ``cohort_dt``, repeated and null IDs included."""
+    return cohorts.select(id_col, "src", F.col("dt").alias("cohort_dt"))
 
 
 def members(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
@@ -35,11 +37,9 @@ def members(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
     return listings(cohorts, id_col).dropna().distinct()
 
 
-def member_roster(
-    cohorts: DataFrame, id_col: str = DEFAULT_ID_COL, seed: int = DEFAULT_SEED
-) -> Roster:
+def member_roster(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> Roster:
     """The members of each cohort, for events that name their cohort in ``cohort_dt``."""
-    return Roster(listings(cohorts, id_col), id_col, also_by=COHORT, seed=seed)
+    return Roster(listings(cohorts, id_col), id_col, also_by=COHORT)
 
 
 def cohort_sizes(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:

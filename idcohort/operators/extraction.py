@@ -14,7 +14,7 @@ from idcohort.operators.copies import repeat_rows
 from idcohort.operators.joins import join_for
 from idcohort.operators.roster import Roster
 from idcohort.operators.selection import select_events
-from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED, DateRange, Day
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day
 
 
 def keep_members(
@@ -23,21 +23,20 @@ def keep_members(
     id_col: str = DEFAULT_ID_COL,
     *,
     also_by: Sequence[str] = (),
-    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Keep the events whose ID the cohort lists. Listing an ID again adds no rows.
+    """Keep the events whose ID the cohort lists, with equal values of any ``also_by`` columns.
 
-    ``also_by`` and ``seed`` are as in ``Roster``.
+    Listing an ID again adds no rows.
     """
-    return Roster(cohort, id_col, also_by=also_by, seed=seed).keep(events)
+    return Roster(cohort, id_col, also_by=also_by).keep(events)
 
 
 def keep_members_in_any_spelling(
-    events: DataFrame, cohort: DataFrame, id_col: str = DEFAULT_ID_COL, *, seed: int = DEFAULT_SEED
+    events: DataFrame, cohort: DataFrame, id_col: str = DEFAULT_ID_COL
 ) -> DataFrame:
     """Keep the events whose device ID the cohort lists, ignoring case and padding."""
     standard = clean_id(id_col).alias("_standard_id")
-    roster = Roster(cohort.select(standard), "_standard_id", seed=seed)
+    roster = Roster(cohort.select(standard), "_standard_id")
     return roster.keep(events.select("*", standard)).drop("_standard_id")
 
 
@@ -47,17 +46,16 @@ def extract_records(
     days: Day | DateRange,
     src: str | None = None,
     id_col: str = DEFAULT_ID_COL,
-    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The members' records of a day or a range of days, in ``src`` or else in every source."""
-    return keep_members(select_events(events, days, src), cohort, id_col, seed=seed)
+    return keep_members(select_events(events, days, src), cohort, id_col)
 
 
 def extract_history(
-    events: DataFrame, cohorts: DataFrame, id_col: str = DEFAULT_ID_COL, seed: int = DEFAULT_SEED
+    events: DataFrame, cohorts: DataFrame, id_col: str = DEFAULT_ID_COL
 ) -> DataFrame:
     """The records whose ID is in their source's latest earlier cohort, with its ``cohort_dt``."""
-    return member_roster(cohorts, id_col, seed).keep(with_cohort_in_force(events, cohorts))
+    return member_roster(cohorts, id_col).keep(with_cohort_in_force(events, cohorts))
 
 
 def extract_from_stores(

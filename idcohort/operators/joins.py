@@ -25,7 +25,7 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 Join = Callable[[DataFrame, DataFrame, Sequence[str], JoinType], DataFrame]
 
 BROADCAST_OPTION = "spark.idcohort.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # Memory that a broadcast hash table needs per row and per field, on top of any text.
 _ROW_BYTES = 32
@@ -49,7 +49,7 @@ def skew_safe_join(
     if how in ("inner", "left_semi"):
         for key, span in zip(dates, spans):
             rows = rows.where(in_span(span, key))
-    join = broadcast_join if size <= _broadcast_limit(lookup.sparkSession) else salted_join
+    join = broadcast_join if size <= broadcast_limit(lookup.sparkSession) else salted_join
     return join(rows, lookup, keys, how)
 
 
@@ -60,10 +60,15 @@ def join_for(lookup: DataFrame) -> Join:
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure the table and compare its size with the broadcast limit."""
-    limit = _broadcast_limit(lookup.sparkSession)
+    limit = broadcast_limit(lookup.sparkSession)
     return limit > 0 and lookup.agg(_size(lookup)).first()[0] <= limit
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast table may take in memory."""
+    return int(spark.conf.get(BROADCAST_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType
 ) -> DataFrame:
@@ -72,24 +77,17 @@ def broadcast_join(
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: JoinType,
-    only: Column | bool = True,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType
 ) -> DataFrame:
     """Shuffle join that spreads each of the busiest keys over all shuffle partitions.
 
     Only the lookup rows of those keys are repeated. A stream cannot be probed for busy keys, so
     adaptive execution splits its oversized partitions in each batch instead.
-
-    ``only`` is a costly filter on ``rows``. Given here, the probe applies it to its sample alone.
     """
-    probed, rows = rows, rows.where(F.lit(only))
     if rows.isStreaming:
         # Spark splits a partition only if no aggregation shares the other side's shuffle.
         return _join(rows, materialize(lookup, "stream-lookup"), keys, how)
-    busy = _busy_fingerprints(probed.sample(_PROBE_SHARE, seed=0).where(F.lit(only)), keys)
+    busy = _busy_fingerprints(rows.sample(_PROBE_SHARE, seed=0), keys)
     if not busy:
         return _join(rows, lookup, keys, how)
     ways = shuffle_tasks(rows.sparkSession)
@@ -119,7 +117,3 @@ def _size(table: DataFrame) -> Column:
         if not isinstance(field.dataType, (NumericType, DateType, BooleanType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return F.coalesce(F.sum(row_bytes), F.lit(0))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_OPTION, str(DEFAULT_BROADCAST_BYTES)))

@@ -50,7 +50,7 @@ def maintain_panel(
     panels = Store(spark, scratch_folder(spark, "panels"), ("step",))
     for step in range(1, (steps or 0) + 1):
         members = panels.read(schema, [(step - 1,)]).select("src", id_col, "joined_dt")
-        week = by_step.read(contenders.schema, [(step,)]).join(members, ["src", id_col], "left")
+        week = by_step.read(contenders.schema, [(step,)]).join(members, [id_col, "src"], "left")
         panels.write(_top_up(week, key, largest_week, id_col).to(schema))
     return panels.read(schema).select(*_WEEK, id_col, "joined_dt")
 
@@ -62,7 +62,7 @@ def _contenders(population: DataFrame, shortlists: DataFrame, id_col: str) -> Da
         .agg(F.count("*").alias("target"))
         .withColumn("step", F.row_number().over(Window.partitionBy("src").orderBy("dt")))
     )
-    return skew_safe_join(population.join(shortlists, ["src", id_col], "left_semi"), weeks, _WEEK)
+    return skew_safe_join(population.join(shortlists, [id_col, "src"], "left_semi"), weeks, _WEEK)
 
 
 def _top_up(week: DataFrame, key: Column, largest_week: int, id_col: str) -> DataFrame:

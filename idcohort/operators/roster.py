@@ -5,47 +5,41 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from idcohort.functions.draw import draw_key
-from idcohort.operators.joins import broadcast_join, fits_broadcast, salted_join
-from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED
+from idcohort.operators.bloom import WORD_BYTES, BloomFilter
+from idcohort.operators.joins import broadcast_join, broadcast_limit, fits_broadcast, salted_join
+from idcohort.params import DEFAULT_ID_COL
 
-# Three quarters of all draw keys sort below this. A filter that passes more is not worth a hash.
-_WORTHWHILE_CEILING = "c"
+# Keys per word of the filter: what it is sized for, and where it lets a fifth of all others pass.
+_ROOMY = 4
+_CROWDED = 16
+
+_WORDS_ALWAYS_ALLOWED = 1024
 
 
 class Roster:
     """The IDs that a table lists, measured once. Repeated and null IDs make no difference.
 
-    A small roster is broadcast, so other IDs' events never reach a shuffle. A large one cannot be,
-    but no listed ID has a draw key above the highest among them. For a cohort that was hash-drawn
-    with ``seed``, that one comparison discards nearly all other events while scanning.
+    A small roster is broadcast, so other IDs' events never reach a shuffle. For a large one, a
+    Bloom filter within the broadcast limit discards nearly all of them while scanning, and an exact
+    join settles the rest.
 
-    Args:
-        also_by: Further columns that must be equal in an event and the row that lists its ID.
-        seed: The seed that the IDs were probably drawn with. It affects speed, never the result.
+    ``also_by`` names further columns that must be equal in an event and the row that lists its ID.
     """
 
     def __init__(
-        self,
-        listings: DataFrame,
-        id_col: str = DEFAULT_ID_COL,
-        *,
-        also_by: Sequence[str] = (),
-        seed: int = DEFAULT_SEED,
+        self, listings: DataFrame, id_col: str = DEFAULT_ID_COL, *, also_by: Sequence[str] = ()
     ) -> None:
-        self._keys = [*also_by, id_col]
+        self._keys = [id_col, *also_by]
         self._listed = listings.select(self._keys).dropna()
-        self._small = fits_broadcast(self._listed)
-        self._plausible = None if self._small else _ceiling_filter(self._listed, id_col, seed)
+        self._filter = None if fits_broadcast(self._listed) else _filter_of(self._listed, id_col)
 
     def keep(self, events: DataFrame) -> DataFrame:
         """The events of listed IDs, unchanged."""
-        if self._small:
+        if self._filter is None:
             return broadcast_join(events, self._listed, self._keys, "left_semi")
-        members = self._listed.distinct()
-        return salted_join(events, members, self._keys, "left_semi", only=self._plausible)
+        plausible = self._filter.screen(events)
+        return salted_join(plausible, self._listed.distinct(), self._keys, "left_semi")
 
     def summarize(
         self, events: DataFrame, *aggregates: Column, by: Sequence[Column | str] = ()
@@ -54,15 +48,15 @@ class Roster:
 
         A large roster is joined after the aggregation, when even the busiest ID has few rows left.
         """
-        if self._small:
+        if self._filter is None:
             return self.keep(events).groupBy(*self._keys, *by).agg(*aggregates)
-        summaries = events.where(self._plausible).groupBy(*self._keys, *by).agg(*aggregates)
+        summaries = self._filter.screen(events).groupBy(*self._keys, *by).agg(*aggregates)
         return summaries.join(self._listed.distinct(), self._keys, "left_semi")
 
 
-def _ceiling_filter(listed: DataFrame, id_col: str, seed: int) -> Column:
-    key = draw_key(id_col, seed)
-    ceiling = listed.agg(F.max(key)).first()[0]
-    if ceiling is None:
-        return F.lit(False)
-    return key <= ceiling if ceiling < _WORTHWHILE_CEILING else F.lit(True)
+def _filter_of(listed: DataFrame, id_col: str) -> BloomFilter:
+    """A filter of whole keys or, where they would crowd it, of the fewer distinct IDs alone."""
+    count = listed.count()
+    allowed = max(broadcast_limit(listed.sparkSession) // WORD_BYTES, _WORDS_ALWAYS_ALLOWED)
+    words = min(count // _ROOMY + 1, allowed)
+    return BloomFilter(listed if count <= _CROWDED * words else listed.select(id_col), words)

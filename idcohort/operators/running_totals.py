@@ -61,12 +61,12 @@ def _sum_in_slices(
     keyed = keyed.withColumn("_slice", F.coalesce(F.left("_key", F.lit(_SLICE_DIGITS)), F.lit("")))
     in_group = Window.partitionBy(*group)
     slices = (
-        keyed.groupBy(*group, "_slice")
+        keyed.groupBy("_slice", *group)
         .agg(F.sum("_weight").alias("_sum"))
         .withColumn("_before", F.sum("_sum").over(in_group.orderBy("_slice")) - F.col("_sum"))
         .withColumn("total", F.sum("_sum").over(in_group))
     )
     reached = slices if up_to is None else slices.where(F.col("_before") < up_to)
-    in_slice = Window.partitionBy(*group, "_slice").orderBy("_key", id_col)
+    in_slice = Window.partitionBy("_slice", *group).orderBy("_key", id_col)
     running = F.col("_before") + F.sum("_weight").over(in_slice)
-    return keyed.join(reached, [*group, "_slice"]).withColumn("running", running)
+    return keyed.join(reached, ["_slice", *group]).withColumn("running", running)

@@ -47,7 +47,7 @@ def sample_records(
     """
     ids = sample_ids(events.withColumn("src", F.lit("")), id_window, draw, id_col=id_col)
     members = materialize(ids.select(id_col), "drawn-ids")
-    return keep_members(select_events(events, record_window), members, id_col, seed=draw.seed)
+    return keep_members(select_events(events, record_window), members, id_col)
 
 
 def draw_from(population: DataFrame, draw: Draw, id_col: str = DEFAULT_ID_COL) -> DataFrame:

@@ -1,7 +1,7 @@
 """The daily stage: store the records that belong to the members of stored cohorts.
 
 ``mode`` is as in ``Store.write``. With ``replace``, a run stands for its own days even when it
-finds no records, so it can be repeated safely. ``seed`` is as in ``keep_members``.
+finds no records, so it can be repeated safely.
 """
 
 from __future__ import annotations
@@ -14,15 +14,7 @@ from pyspark.sql import SparkSession
 from idcohort.operators.cohorts import days_without_cohort, member_roster, with_cohort_in_force
 from idcohort.operators.extraction import keep_members, keep_members_in_any_spelling
 from idcohort.operators.selection import select_deliveries, select_events, storable
-from idcohort.params import (
-    DEFAULT_ID_COL,
-    DEFAULT_SEED,
-    DateRange,
-    Day,
-    WriteMode,
-    check_source,
-    parse_day,
-)
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day, WriteMode, check_source, parse_day
 from idcohort.plans.reporting import PartialRun, log_skipped
 from idcohort.sources.cohorts import read_cohort, read_cohorts
 from idcohort.sources.events import read_events
@@ -30,6 +22,8 @@ from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_FEW_DAYS = 7
+
 
 def run_daily(
     spark: SparkSession,
@@ -45,7 +39,6 @@ def run_daily(
     deliveries: Day | DateRange | None = None,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
-    seed: int = DEFAULT_SEED,
 ) -> int:
     """Store the records of a day, or of a range of days, for one cohort. Returns their number.
 
@@ -64,11 +57,12 @@ def run_daily(
     cohort = read_cohort(spark, cohort_path, src, cohort_date, events.schema[id_col])
     keep = keep_members_in_any_spelling if any_spelling else keep_members
     taken = select_deliveries(select_events(events, days), deliveries)
-    records = keep(taken, cohort, id_col, seed=seed)
+    records = keep(taken, cohort, id_col)
 
     store = Store(spark, record_path)
     covers = product(store.sources() if all_sources else [src], days.days())
-    stored = store.write(records, mode, few_partitions=True, covers=covers)
+    few_partitions = len(days.days()) <= (1 if all_sources else _FEW_DAYS)
+    stored = store.write(records, mode, few_partitions=few_partitions, covers=covers)
     if not stored and cohort.isEmpty():
         log.warning("%s holds no cohort of %r dated %s", cohort_path, src, cohort_date)
     log.info("stored %d records of %s in %s", stored, days, record_path)
@@ -83,7 +77,6 @@ def run_daily_backfill(
     *,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
-    seed: int = DEFAULT_SEED,
 ) -> PartialRun:
     """Extract all sources and days in one pass, each with the latest cohort stored before it.
 
@@ -93,7 +86,7 @@ def run_daily_backfill(
     events = storable(read_events(spark, event_path, id_col=id_col))
     cohorts = read_cohorts(spark, cohort_path, events.schema[id_col])
     dated = with_cohort_in_force(events, cohorts)
-    records = member_roster(cohorts, id_col, seed).keep(dated)
+    records = member_roster(cohorts, id_col).keep(dated)
     stored = Store(spark, record_path).write(records, mode, covers=dated)
     log.info("stored %d records of all sources and days in %s", stored, record_path)
 

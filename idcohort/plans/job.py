@@ -78,6 +78,5 @@ class CohortJob:
             days,
             id_col=self.id_col,
             mode=self.mode,
-            seed=self.seed,
             **options,
         )

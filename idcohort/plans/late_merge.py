@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idcohort.operators.copies import missing_copies
 from idcohort.operators.extraction import keep_members
 from idcohort.operators.selection import select_deliveries, select_events, storable
-from idcohort.params import DEFAULT_ID_COL, DEFAULT_SEED, DateRange, Day
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events, require_columns
 from idcohort.sources.store import Store
@@ -29,7 +29,6 @@ def run_late_merge(
     *,
     deliveries: Day | DateRange | None = None,
     id_col: str = DEFAULT_ID_COL,
-    seed: int = DEFAULT_SEED,
 ) -> int:
     """Store the records of ``days`` that came after their day and are not stored yet.
 
@@ -44,7 +43,7 @@ def run_late_merge(
     require_columns(events, ["dt_log"], f"the event store {event_path}")
     cohorts = select_events(read_cohorts(spark, cohort_path, events.schema[id_col]), cohort_date)
     late = _delivered_late(select_events(events, days), deliveries)
-    wanted = keep_members(late, cohorts, id_col, also_by=["src"], seed=seed)
+    wanted = keep_members(late, cohorts, id_col, also_by=["src"])
 
     store = Store(spark, record_path)
     extracted = store.read(wanted.schema, product(store.sources(), DateRange.of(days).days()))

@@ -17,7 +17,7 @@ from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import COHORT, cohort_sizes, listings
 from idcohort.operators.extraction import keep_members
 from idcohort.operators.joins import join_for
-from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, DEFAULT_SEED, WriteMode
+from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, WriteMode
 from idcohort.plans.validation import check_daily_requests, check_weekly_requests, is_ok
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events
@@ -74,7 +74,6 @@ def run_daily_requests(
     *,
     id_col: str = DEFAULT_ID_COL,
     mode: WriteMode = "append",
-    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Run daily calls of ``request_id``, ``src``, ``id_date`` and ``record_day``.
 
@@ -88,7 +87,7 @@ def run_daily_requests(
 
     per_call = join(events.where(_requested(calls, "dt", "dt")), calls, ["src", "dt"], "inner")
     needed = join(listings(cohorts, id_col), calls.select(COHORT), COHORT, "left_semi")
-    found = keep_members(per_call, needed, id_col, also_by=COHORT, seed=seed)
+    found = keep_members(per_call, needed, id_col, also_by=COHORT)
     winning = found.where("_stored").drop("_stored", "cohort_dt")
     stored = Store(spark, record_path).write(winning, mode, covers=calls)
     log.info("stored %d records of the requested days in %s", stored, record_path)

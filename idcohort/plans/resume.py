@@ -9,15 +9,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from idcohort.params import (
-    DEFAULT_ID_COL,
-    DEFAULT_SEED,
-    DateRange,
-    Day,
-    check_positive,
-    check_source,
-    parse_day,
-)
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day, check_positive, check_source, parse_day
 from idcohort.plans.daily import run_daily
 from idcohort.sources.ledger import DayLedger
 
@@ -36,7 +28,6 @@ def run_daily_resumable(
     days_per_step: int = 1,
     on_stored: Callable[[date], None] | None = None,
     id_col: str = DEFAULT_ID_COL,
-    seed: int = DEFAULT_SEED,
 ) -> int:
     """Run the daily job for those of ``days`` that are not finished. Returns the records stored.
 
@@ -59,7 +50,7 @@ def run_daily_resumable(
     for step in _steps(pending, days_per_step):
         for day in step:
             ledger.mark_started(day)
-        stored += extract(DateRange(step[0], step[-1]), id_col=id_col, mode="replace", seed=seed)
+        stored += extract(DateRange(step[0], step[-1]), id_col=id_col, mode="replace")
         for day in step:
             if on_stored:
                 on_stored(day)

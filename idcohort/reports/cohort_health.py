@@ -15,9 +15,9 @@ from idcohort.operators.cohorts import (
     around_cohorts,
     cohort_days,
     listings,
-    members,
+    member_roster,
 )
-from idcohort.operators.joins import join_for, skew_safe_join
+from idcohort.operators.joins import skew_safe_join
 from idcohort.sources.scratch import materialize
 
 
@@ -66,7 +66,7 @@ def coverage_gaps(events: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def turnover(cohorts: DataFrame) -> DataFrame:
     """Who stayed, entered and departed between each cohort and its source's previous one."""
-    listed_before = F.lag("dt").over(Window.partitionBy("src", "did").orderBy("dt"))
+    listed_before = F.lag("dt").over(Window.partitionBy("did", "src").orderBy("dt"))
     by_last_listing = (
         cohorts.select("src", "dt", "did")
         .distinct()
@@ -106,13 +106,13 @@ def representativeness(
     distributions of its values, from 0 (alike) to 1 (disjoint). Null is a value of its own.
     """
     week = around_cohorts(events.dropna(subset="did"), cohorts, FOLLOWING_WEEK)
-    join = join_for(listings(cohorts))
-    flagged = join(week, members(cohorts).withColumn("member", F.lit(True)), MEMBER, "left")
+    sampled = member_roster(cohorts).keep(week).withColumn("sampled", F.lit(True))
+    both = week.withColumn("sampled", F.lit(False)).unionByName(sampled)
     values = (
-        flagged.select(*COHORT, "member", *[F.col(name).cast("string") for name in attributes])
-        .unpivot([*COHORT, "member"], list(attributes), "attribute", "value")
+        both.select(*COHORT, "sampled", *[F.col(name).cast("string") for name in attributes])
+        .unpivot([*COHORT, "sampled"], list(attributes), "attribute", "value")
         .groupBy(*COHORT, "attribute", "value")
-        .agg(F.count("*").alias("full"), F.count("member").alias("sample"))
+        .agg(F.count_if(~F.col("sampled")).alias("full"), F.count_if("sampled").alias("sample"))
     )
     values = materialize(values.drop("value"), "value-counts")
 

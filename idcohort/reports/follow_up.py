@@ -48,7 +48,7 @@ def cross_source_reach(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     return (
         Roster(cohorts)
         .summarize(following, F.count("*").alias("records"), by=["cohort_dt", "event_src"])
-        .join(members(cohorts), ["cohort_dt", "did"])
+        .join(members(cohorts), ["did", "cohort_dt"])
         .groupBy(*COHORT, "event_src")
         .agg(F.count("*").alias("reached"), F.sum("records").alias("records"))
         .join(cohort_sizes(cohorts), COHORT)
@@ -88,7 +88,7 @@ def member_activity(events: DataFrame, cohorts: DataFrame) -> DataFrame:
         members(cohorts)
         .join(active, MEMBER, "left")
         .fillna(0, ["records", "active_days"])
-        .withColumnRenamed("cohort_dt", "dt")
+        .select("src", F.col("cohort_dt").alias("dt"), *active.drop(*COHORT).columns)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from idcohort.operators.extraction import extract_history
 from idcohort.operators.sampling import sample_weekly
 from idcohort.operators.selection import storable
-from idcohort.params import DEFAULT_DRAW, DEFAULT_ID_COL, DEFAULT_SEED, Draw
+from idcohort.params import DEFAULT_DRAW, DEFAULT_ID_COL, Draw
 from idcohort.sources.scratch import staged
 from idcohort.sources.store import Store
 from idcohort.streaming.runner import start
@@ -51,7 +51,6 @@ def start_daily_records(
     record_path: str,
     *,
     id_col: str = DEFAULT_ID_COL,
-    seed: int = DEFAULT_SEED,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Store each arriving event whose ID is in the cohort in force on the event's own day.
@@ -60,7 +59,7 @@ def start_daily_records(
     sink logs the files of each finished batch, and Spark's readers see only those. The record
     store should therefore not be shared with batch runs.
     """
-    records = extract_history(storable(events), cohorts, id_col, seed).drop("cohort_dt")
+    records = extract_history(storable(events), cohorts, id_col).drop("cohort_dt")
     writer = (
         records.hint("rebalance", "src", "dt")
         .writeStream.format("parquet")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idcohort import extract_history, keep_members
-from idcohort.functions.draw import is_drawn
+from idcohort.operators.bloom import BloomFilter
 from idcohort.operators.cohorts import days_without_cohort, with_cohort_in_force
 from idcohort.operators.copies import missing_copies
 from idcohort.operators.extraction import keep_members_in_any_spelling, repeat_per_listing
@@ -47,13 +47,22 @@ def test_broadcast_limit_applies_to_the_size_in_memory(frame, configure):
     assert not fits_broadcast(frame([("x",)] * 1000, "did string"))
 
 
+def test_bloom_filter_passes_every_key_and_few_others(spark):
+    keys = spark.range(4000).select(F.col("id").cast("int"))
+    passed = values_of(BloomFilter(keys, words=1000).screen(spark.range(104_000)), "id")
+    assert set(range(4000)) < passed and len(passed) < 4000 + 0.025 * 100_000
+
+
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("seed, filters_the_scan", [(7, True), (8, False)])
-def test_the_seed_of_a_large_cohort_changes_only_the_plan(spark, skewed, seed, filters_the_scan):
-    cohort = spark.createDataFrame(skewed.where(is_drawn("did", 0.1, 7)).toArrow())
-    records = keep_members(skewed, cohort, seed=seed)
-    assert ("md5" in plan_of(records)) == filters_the_scan
-    assert rows_of(records) == rows_of(cohort)
+@pytest.mark.parametrize("sources", [1, 40])
+def test_a_large_cohort_is_exact_however_crowded_its_filter(spark, skewed, sources):
+    number = F.col("id")
+    keys = [number % 500 * 9, F.floor(number / 500)]
+    cohorts = spark.range(500 * sources).select(keys).toDF("did", "src")
+    events = skewed.withColumn("src", F.explode(F.lit([0, 39, 40])))
+    records = keep_members(events, cohorts, also_by=["src"])
+    assert "bloom-filter" in plan_of(records)
+    assert rows_of(records) == rows_of(events.join(cohorts, ["did", "src"], "left_semi"))
 
 
 @pytest.mark.usefixtures("either_join")
