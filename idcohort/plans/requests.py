@@ -1,4 +1,4 @@
-"""Running a whole batch of unchecked job calls in one pass over the events.
+"""Running a whole batch of unchecked job calls together, however many there are.
 
 A call that is not valid gets a status, writes nothing and stops no other. Where several calls aim
 at the same folder, all are counted, and the one with the highest ``request_id`` is stored.
@@ -17,7 +17,7 @@ from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import COHORT, cohort_sizes, listings
 from idcohort.operators.extraction import keep_members
 from idcohort.operators.joins import join_for
-from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, WriteMode
+from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, WriteMode, check_apart
 from idcohort.plans.validation import check_daily_requests, check_weekly_requests, is_ok
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events
@@ -44,6 +44,7 @@ def run_weekly_requests(
 
     Returns each call's ``status``, its candidates ``ids_in`` and the drawn ``ids_kept``.
     """
+    check_apart(event_path, cohort_path)
     checked = check_weekly_requests(requests)
     calls = _distinct_calls(checked, _WEEKLY_CALL, target=["src", "id_to"])
     candidates = _candidates_per_call(read_events(spark, event_path, id_col=id_col), calls, id_col)
@@ -79,6 +80,7 @@ def run_daily_requests(
 
     Returns each call's ``status``, its cohort's ``members`` and the ``records`` found.
     """
+    check_apart(event_path, cohort_path, record_path)
     events = read_events(spark, event_path, id_col=id_col)
     cohorts = read_cohorts(spark, cohort_path, events.schema[id_col])
     checked = materialize(check_daily_requests(requests, cohort_sizes(cohorts, id_col)), "requests")

@@ -34,7 +34,10 @@ class KeyedTable:
         return self._store.read(self._stored_schema).drop("bucket")
 
     def upsert(self, changes: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the rows that ``changes`` derives from the current ones, replacing equal keys."""
+        """Store the rows that ``changes`` derives from the current ones, replacing equal keys.
+
+        If an earlier upsert was stopped, rows may be missing until this one has completed it.
+        """
         store = self._store
         recover(store, "replace")
         bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -18,6 +19,7 @@ from idcohort.sources.files import exists, join_path, list_names, partition_name
 Partition = tuple
 """The values that name one folder of a store, in the order of its partition columns."""
 
+# Tasks that may share a partition of less than the advisory size, where there are few partitions.
 _SHARING_TASKS = 16
 
 
@@ -92,15 +94,7 @@ class Store:
         files_before = self._files_of(covers) if mode == "replace" else {}
 
         written = Observation()
-        writer = arranged.observe(written, F.count("*").alias("rows")).write
-        if max_files is not None:
-            writer = writer.option("maxRecordsPerFile", 0)
-        (
-            writer.mode("overwrite" if mode == "replace" else "append")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+        self._save(arranged.observe(written, F.count("*").alias("rows")), mode, max_files)
 
         # New files get new names, so a folder with the same names has received nothing.
         for folder, files in files_before.items():
@@ -109,6 +103,19 @@ class Store:
                 nothing.write.mode("overwrite").parquet(folder)
         return written.get["rows"]
 
+    def _save(self, rows: DataFrame, mode: WriteMode, max_files: int | str | None) -> None:
+        writer = rows.write.partitionBy(*self.partition_by)
+        if max_files is not None:
+            writer = writer.option("maxRecordsPerFile", 0)
+        if mode == "replace":
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            # Appends share one work folder per attempt number. Without a number of its own, this
+            # one would also publish the files that a killed run left there.
+            attempt = 1 + secrets.randbelow(2**31 - 1)
+            writer = writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path)
+
     def _files_of(self, partitions: Iterable[Partition] | DataFrame) -> dict[str, list[str]]:
         if isinstance(partitions, DataFrame):
             partitions = self.partitions_of(partitions)

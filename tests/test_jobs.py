@@ -92,6 +92,8 @@ def test_an_absent_cohort_gives_no_records_and_a_warning(job, caplog):
         lambda job: job.run_daily("last week", sept(18)),
         lambda job: replace(job, src="").run_weekly(sept(9), sept(15)),
         lambda job: replace(job, id_col="user").run_daily(sept(15), sept(18)),
+        lambda job: replace(job, cohort_path=job.event_path).run_weekly(sept(9), sept(15)),
+        lambda job: replace(job, record_path=job.cohort_path).run_daily(sept(15), sept(18)),
         lambda job: replace(job, mode="merge").run_weekly(sept(9), sept(15)),
         lambda job: replace(job, max_files=0).run_weekly(sept(9), sept(15)),
     ],

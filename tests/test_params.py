@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from idcohort.params import DateRange, Draw, parse_day
+from idcohort.params import DateRange, Draw, check_apart, parse_day
 from tests.helpers import sept
 
 BAD_DAYS = ["", "2018-9-15", "20180915", "2018-02-30", "2018-09-15 ", "2018-W37-6", "0000-01-01"]
@@ -30,6 +30,13 @@ def test_range_reads_back_from_its_text(text):
     assert str(DateRange.parse(text)) == text
 
 
+def test_a_store_may_lie_beside_another_but_not_in_it():
+    check_apart("/data/events", "/data/events_sample")
+    for overlapping in ("/data/events/", "/data/events/src=a", "/data"):
+        with pytest.raises(ValueError, match="folder of its own"):
+            check_apart("/data/events", overlapping)
+
+
 def test_range_needs_an_end_after_the_dots():
     with pytest.raises(ValueError):
         DateRange.parse("2018-09-09..")

@@ -64,6 +64,13 @@ def test_append_keeps_earlier_files(frame, store):
     assert rows_of(store.read(COHORT_SCHEMA)) == Counter(rows * 2)
 
 
+def test_append_does_not_publish_what_a_killed_run_left_uncommitted(frame, store):
+    finished_task = f"{store.path}/_temporary/0/task_1_0000_m_000000"
+    frame([("left over", "a", sept(1))]).write.partitionBy("src", "dt").parquet(finished_task)
+    store.write(frame([("new", "a", sept(1))]))
+    assert values_of(store.read(COHORT_SCHEMA)) == {"new"}
+
+
 def test_replace_changes_only_what_it_writes_or_covers(frame, store):
     store.write(frame([("old", "a", sept(day)) for day in (1, 2, 3)]))
     untouched = data_files(store.folder(("a", sept(3))))
