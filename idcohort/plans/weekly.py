@@ -199,7 +199,7 @@ def run_weekly_backfill(
 def _store_cohort(
     cohort: DataFrame, path: str, src: str, window: DateRange, mode: WriteMode, max_files: int
 ) -> int:
-    store = Store(cohort.sparkSession, path)
-    stored = store.write(cohort, mode, max_files=max_files, covers=[(src, window.end)])
+    store, covers = Store(cohort.sparkSession, path), [(src, window.end)]
+    stored = store.write(cohort, mode, max_files=max_files, few_partitions=True, covers=covers)
     log.info("stored %d IDs of %r, drawn from %s, in %s", stored, src, window, path)
     return stored

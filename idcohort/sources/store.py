@@ -82,7 +82,7 @@ class Store:
                 the name of a column that holds each partition's limit and is not stored. With None,
                 Spark splits large partitions and merges small ones to its advisory size.
             few_partitions: Whether the rows lie in too few partitions to keep the cluster busy.
-                Several tasks then share a partition even before it reaches the advisory size.
+                The number of tasks then follows the amount of data, not the number of partitions.
             covers: Partitions that a ``replace`` stands for, or rows that lie in them. Those that
                 receive no rows end up empty instead of keeping what an earlier run stored.
         """
@@ -90,7 +90,7 @@ class Store:
         if max_files is None:
             arranged = self._arrange_by_size(rows, few_partitions)
         else:
-            arranged = self._arrange_within_limit(rows, max_files)
+            arranged = self._arrange_within_limit(rows, max_files, few_partitions)
         files_before = self._files_of(covers) if mode == "replace" else {}
 
         written = Observation()
@@ -127,11 +127,15 @@ class Store:
         shared = rows.withColumn("_slot", slot(_SHARING_TASKS))
         return shared.hint("rebalance", *self.partition_by, "_slot").drop("_slot")
 
-    def _arrange_within_limit(self, rows: DataFrame, max_files: int | str) -> DataFrame:
+    def _arrange_within_limit(
+        self, rows: DataFrame, max_files: int | str, few_partitions: bool
+    ) -> DataFrame:
         """A task writes one file per partition it holds, so a partition goes to that many tasks."""
-        tasks = shuffle_tasks(self.spark)
-        if isinstance(max_files, str):
-            arranged = rows.repartition(tasks, *self.partition_by, slot(F.col(max_files)))
-            return arranged.drop(max_files)
-        check_positive("max_files", max_files)
-        return rows.repartition(tasks, *self.partition_by, slot(max_files))
+        per_partition = isinstance(max_files, str)
+        if not per_partition:
+            check_positive("max_files", max_files)
+        keys = [*self.partition_by, slot(F.col(max_files) if per_partition else max_files)]
+        # Given no number, Spark merges small tasks, and one would open all the folders in turn.
+        tasks = [] if few_partitions else [shuffle_tasks(self.spark)]
+        arranged = rows.repartition(*tasks, *keys)
+        return arranged.drop(max_files) if per_partition else arranged

@@ -1,6 +1,7 @@
 """Models against exact fits, held-out truth and planted cases."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from idcohort.functions.device_ids import PLACEHOLDER_ID, clean_id
 from idcohort.models import queries
 from idcohort.models.abnormal import abnormal_id_scores
 from idcohort.models.dropout import predict_dropout
+from idcohort.models.habits import habit_segments
 from idcohort.models.logistic import fit_logistic
 from idcohort.models.resets import match_resets
 from idcohort.operators.queries import rotating_cohorts
@@ -93,6 +95,16 @@ def test_habit_segments_put_ids_with_their_nearest_centre(spark, any_tables):
     assert np.mean(nearest == segments) >= 0.98
 
 
+@pytest.mark.parametrize("different", [1, 3, 4])
+def test_rare_profiles_fill_the_segments_that_a_dominant_one_leaves(frame, different):
+    hours = [0] * 500 + [4 * part for part in range(different)]
+    rows = [(str(n), datetime(2018, 9, 9, hour)) for n, hour in enumerate(hours)]
+    events = frame(rows, "did string, ts timestamp_ntz")
+    ids, centres = habit_segments(events, cohorts=events)
+    assert values_of(ids, "segment") == set(range(different))
+    assert sorted(centres, reverse=True) == [tuple(row) for row in np.eye(6)[:different]]
+
+
 def test_placeholder_and_test_handsets_are_abnormal_and_few_others(spark, large_tables):
     ranking = """SELECT did FROM device_events WHERE length(did) = 36
         GROUP BY did ORDER BY count(*) DESC LIMIT 4"""
