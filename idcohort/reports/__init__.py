@@ -1,5 +1,5 @@
 """Exact reports on deliveries, draws, cohorts and their members.
 
-They expect the ID column to be called ``did``. Events are reduced to one row per ID before they
-meet a cohort wherever the report allows it, so that a busy ID never weighs on a join.
+They expect the ID column to be called ``did``. Reports on members go through a ``Roster``, so the
+events of other IDs are discarded while scanning and a busy ID never weighs on one task.
 """
