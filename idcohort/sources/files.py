@@ -23,6 +23,12 @@ def join_path(parent: str, *names: str) -> str:
     return "/".join([parent.rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path's full spelling: absolute, with its file system, and without ``.`` or ``..``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -49,9 +55,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small marker file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
 
 
 class OwnFolder:
