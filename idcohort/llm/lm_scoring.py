@@ -30,7 +30,7 @@ from idcohort.llm.support.tasks import (
 from idcohort.llm.vocabulary import Vocabulary, token_hashes
 from idcohort.llm.window_network import WindowNetwork
 
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.25
 _TOKENS_PER_PACKET = 4096
 _WINDOWS_PER_STEP = 1024
 
