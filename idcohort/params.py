@@ -6,7 +6,6 @@ import re
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from itertools import permutations
 from numbers import Integral, Real
 from typing import Literal, get_args
 
@@ -51,13 +50,6 @@ def check_positive(name: str, value: int) -> None:
         raise ValueError(f"{name} must be a whole number of at least 1, got {value!r}")
 
 
-def check_apart(*paths: str) -> None:
-    """Reject paths of which one is, or lies in, another. A job could overwrite its own input."""
-    for inner, outer in permutations(paths, 2):
-        if f"{inner}/".startswith(f"{outer.rstrip('/')}/"):
-            raise ValueError(f"each store needs a folder of its own, but {inner} lies in {outer}")
-
-
 def check_mode(mode: str) -> None:
     """Reject an unknown write mode."""
     if mode not in get_args(WriteMode):

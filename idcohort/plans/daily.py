@@ -14,18 +14,11 @@ from pyspark.sql import SparkSession
 from idcohort.operators.cohorts import days_without_cohort, member_roster, with_cohort_in_force
 from idcohort.operators.extraction import keep_members, keep_members_in_any_spelling
 from idcohort.operators.selection import select_deliveries, select_events, storable
-from idcohort.params import (
-    DEFAULT_ID_COL,
-    DateRange,
-    Day,
-    WriteMode,
-    check_apart,
-    check_source,
-    parse_day,
-)
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day, WriteMode, check_source, parse_day
 from idcohort.plans.reporting import PartialRun, log_skipped
 from idcohort.sources.cohorts import read_cohort, read_cohorts
 from idcohort.sources.events import read_events
+from idcohort.sources.files import check_apart
 from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -60,7 +53,7 @@ def run_daily(
         deliveries: Look only at these days of delivery (``dt_log``). In a store with folders by
             delivery, any folder may hold a given day's events, so all are opened without it.
     """
-    check_apart(event_path, cohort_path, record_path)
+    check_apart(spark, event_path, cohort_path, record_path)
     check_source(src)
     cohort_date, days = parse_day(cohort_date), DateRange.of(days)
     events = storable(read_events(spark, event_path, None if all_sources else src, id_col))
@@ -93,7 +86,7 @@ def run_daily_backfill(
     Records also store that cohort's date as ``cohort_dt``. Days that no cohort precedes are
     skipped, and are returned with their number of records.
     """
-    check_apart(event_path, cohort_path, record_path)
+    check_apart(spark, event_path, cohort_path, record_path)
     events = storable(read_events(spark, event_path, id_col=id_col))
     cohorts = read_cohorts(spark, cohort_path, events.schema[id_col])
     dated = with_cohort_in_force(events, cohorts)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from idcohort.operators.copies import missing_copies
 from idcohort.operators.extraction import keep_members
 from idcohort.operators.selection import select_deliveries, select_events, storable
-from idcohort.params import DEFAULT_ID_COL, DateRange, Day, check_apart
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events, require_columns
+from idcohort.sources.files import check_apart
 from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def run_late_merge(
     three times and is stored once is added twice. The job only ever appends. Repeating it adds
     nothing, and repeating a run that stopped halfway adds the rest. Returns the rows added.
     """
-    check_apart(event_path, cohort_path, record_path)
+    check_apart(spark, event_path, cohort_path, record_path)
     events = storable(read_events(spark, event_path, id_col=id_col))
     require_columns(events, ["dt_log"], f"the event store {event_path}")
     cohorts = select_events(read_cohorts(spark, cohort_path, events.schema[id_col]), cohort_date)

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 
 from idcohort.operators.joins import skew_safe_join
 from idcohort.operators.selection import storable
-from idcohort.params import (
-    DEFAULT_ID_COL,
-    DEFAULT_MAX_FILES,
-    WriteMode,
-    check_apart,
-    check_positive,
-)
+from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, WriteMode, check_positive
 from idcohort.sources.events import read_events
+from idcohort.sources.files import check_apart
 from idcohort.sources.scratch import staged
 from idcohort.sources.store import Store
 
@@ -41,7 +36,7 @@ def run_relayout(
     Each day is counted first and gets one file per ``rows_per_file``, up to ``max_files``. A busy
     day is thus written by many tasks, and a quiet one is not scattered over many small files.
     """
-    check_apart(event_path, store_path)
+    check_apart(spark, event_path, store_path)
     check_positive("max_files", max_files)
     check_positive("rows_per_file", rows_per_file)
     events = storable(read_events(spark, event_path, id_col=id_col))

@@ -17,10 +17,11 @@ from idcohort.functions.draw import is_drawn
 from idcohort.operators.cohorts import COHORT, cohort_sizes, listings
 from idcohort.operators.extraction import keep_members
 from idcohort.operators.joins import join_for
-from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, WriteMode, check_apart
+from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, WriteMode
 from idcohort.plans.validation import check_daily_requests, check_weekly_requests, is_ok
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events
+from idcohort.sources.files import check_apart
 from idcohort.sources.scratch import materialize
 from idcohort.sources.store import Store
 
@@ -44,7 +45,7 @@ def run_weekly_requests(
 
     Returns each call's ``status``, its candidates ``ids_in`` and the drawn ``ids_kept``.
     """
-    check_apart(event_path, cohort_path)
+    check_apart(spark, event_path, cohort_path)
     checked = check_weekly_requests(requests)
     calls = _distinct_calls(checked, _WEEKLY_CALL, target=["src", "id_to"])
     candidates = _candidates_per_call(read_events(spark, event_path, id_col=id_col), calls, id_col)
@@ -80,7 +81,7 @@ def run_daily_requests(
 
     Returns each call's ``status``, its cohort's ``members`` and the ``records`` found.
     """
-    check_apart(event_path, cohort_path, record_path)
+    check_apart(spark, event_path, cohort_path, record_path)
     events = read_events(spark, event_path, id_col=id_col)
     cohorts = read_cohorts(spark, cohort_path, events.schema[id_col])
     checked = materialize(check_daily_requests(requests, cohort_sizes(cohorts, id_col)), "requests")

@@ -9,16 +9,9 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from idcohort.params import (
-    DEFAULT_ID_COL,
-    DateRange,
-    Day,
-    check_apart,
-    check_positive,
-    check_source,
-    parse_day,
-)
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day, check_positive, check_source, parse_day
 from idcohort.plans.daily import run_daily
+from idcohort.sources.files import check_apart
 from idcohort.sources.ledger import DayLedger
 
 log = logging.getLogger(__name__)
@@ -47,7 +40,7 @@ def run_daily_resumable(
         on_stored: Called with each day once its records are stored, for instance to check or
             announce them. The day counts as finished only if the call returns.
     """
-    check_apart(event_path, cohort_path, record_path)
+    check_apart(spark, event_path, cohort_path, record_path)
     check_source(src)
     check_positive("days_per_step", days_per_step)
     ledger = DayLedger(spark, record_path, src, parse_day(cohort_date))

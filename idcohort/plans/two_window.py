@@ -15,9 +15,9 @@ from idcohort.params import (
     DateRange,
     Draw,
     WriteMode,
-    check_apart,
 )
 from idcohort.sources.events import read_events, read_source_folder
+from idcohort.sources.files import check_apart
 from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def run_two_window(
 
     ``event_path`` is a whole store or one source's ``src=`` folder in it.
     """
-    check_apart(event_path, record_path)
+    check_apart(spark, event_path, record_path)
     read = read_source_folder if "/src=" in event_path else read_events
     events = read(spark, event_path, id_col=id_col)
     records = storable(sample_records(events, id_window, record_window, draw, id_col))

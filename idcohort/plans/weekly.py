@@ -33,13 +33,13 @@ from idcohort.params import (
     DateRange,
     Draw,
     WriteMode,
-    check_apart,
     check_positive,
     check_source,
 )
 from idcohort.plans.reporting import PartialRun, log_skipped
 from idcohort.plans.validation import check_settings, is_ok
 from idcohort.sources.events import read_events, read_source_folder, split_source_folder
+from idcohort.sources.files import check_apart
 from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def run_weekly(
 
     ``deliveries`` narrows the run to some days of delivery, as in ``run_daily``.
     """
-    check_apart(event_path, cohort_path)
+    check_apart(spark, event_path, cohort_path)
     check_source(src)
     events = select_deliveries(read_events(spark, event_path, src, id_col), deliveries)
     cohort = without_ids(sample_ids(events, window, draw, id_col=id_col), excluded, id_col)
@@ -92,7 +92,7 @@ def run_weekly_on_folder(
     max_files: int = DEFAULT_MAX_FILES,
 ) -> int:
     """Draw and store the cohort of the source whose ``src=`` folder is given. Returns its size."""
-    check_apart(source_folder, cohort_path)
+    check_apart(spark, source_folder, cohort_path)
     _, src = split_source_folder(source_folder)
     events = read_source_folder(spark, source_folder, id_col)
     cohort = sample_ids(events, window, draw, id_col=id_col)
@@ -118,7 +118,7 @@ def run_weekly_checked(
     a tenth of all records into the sample. The cohort also stores each ID's number of ``records``.
     Quarantined rows are unchanged but for an added ``reason``.
     """
-    check_apart(event_path, cohort_path, quarantine_path)
+    check_apart(spark, event_path, cohort_path, quarantine_path)
     check_source(src)
     check_positive("max_files", max_files)
     taken = select_events(read_events(spark, event_path, src, id_col), window)
@@ -154,7 +154,7 @@ def run_weekly_all_sources(
     means the default. Sources with invalid settings or none are skipped, and are returned with the
     reason as ``status``.
     """
-    check_apart(event_path, cohort_path)
+    check_apart(spark, event_path, cohort_path)
     events = select_events(read_events(spark, event_path, id_col=id_col), window)
     checked = check_settings(settings)
     valid = checked.where(is_ok()).drop("status")
@@ -187,7 +187,7 @@ def run_weekly_backfill(
     max_files: int = DEFAULT_MAX_FILES,
 ) -> int:
     """Draw and store the cohorts of every source and Sunday-to-Saturday week in one pass."""
-    check_apart(event_path, cohort_path)
+    check_apart(spark, event_path, cohort_path)
     events = storable(read_events(spark, event_path, id_col=id_col))
     cohorts = without_ids(sample_weekly(events, draw, id_col), excluded, id_col)
     covers = by_week(events, id_col)

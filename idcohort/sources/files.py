@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import closing
+from itertools import permutations
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def check_apart(spark: SparkSession, *paths: str) -> None:
+    """Reject paths of which one is, or lies in, another. A job could overwrite its own input.
+
+    Spelling makes no difference: URIs, relative paths, ``..`` and local links are resolved first.
+    """
+    for inner, outer in permutations([_resolved(spark, path) for path in paths], 2):
+        if f"{inner}/".startswith(f"{outer.rstrip('/')}/"):
+            raise ValueError(f"each store needs a folder of its own, but {inner} lies in {outer}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -82,6 +94,15 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._location)
 
 
+def _resolved(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    if uri.getScheme() == "file":
+        return os.path.realpath(uri.getPath())
+    # A port may be spelled out or left to its default.
+    return f"{uri.getScheme()}://{uri.getHost() or uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,7 @@
 """The weekly and daily jobs through real folders. All IDs are made up for the tests."""
 
 import logging
+import os
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
@@ -104,6 +105,17 @@ def test_bad_arguments_write_nothing(job, tmp_path, call):
     assert not list(tmp_path.iterdir())
 
 
+def test_no_spelling_of_the_event_store_passes_as_an_output(job, tmp_path):
+    events = Path(job.event_path)
+    (tmp_path / "link").symlink_to(events)
+    files = data_files(events)
+    spellings = [events.as_uri(), os.path.relpath(events), f"{events}-other/../{events.name}"]
+    for spelling in [*spellings, f"{tmp_path}/link"]:
+        with pytest.raises(ValueError, match="folder of its own"):
+            replace(job, record_path=spelling, mode="replace").run_daily(sept(15), sept(18))
+    assert data_files(events) == files
+
+
 def test_a_cohort_of_another_kind_of_id_is_an_error(spark, frame, job):
     accounts = frame([(1, "a", sept(15))], "account_id long, src string, dt date")
     Store(spark, job.cohort_path).write(accounts)

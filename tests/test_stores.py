@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from idcohort import Store, read_events, read_source_folder
 from idcohort.dataset import COHORT_SCHEMA
 from idcohort.plans.relayout import run_relayout
+from idcohort.sources.files import check_apart
 from idcohort.sources.keyed_table import KeyedTable
 from idcohort.sources.queries import days_after_relayout
 from idcohort.sources.scratch import materialize, staged
@@ -38,6 +39,13 @@ def test_stores_can_be_named_by_uri(spark, frame, tmp_path):
     assert rows_of(read_events(spark, tmp_path.as_uri(), "7")) == {("x", "7", sept(1)): 1}
 
 
+def test_a_store_may_lie_beside_another_but_not_in_it(spark):
+    check_apart(spark, "/data/events", "/data/events_sample")
+    for overlapping in ("/data/events/", "/data/events/src=a", "/data"):
+        with pytest.raises(ValueError, match="folder of its own"):
+            check_apart(spark, "/data/events", overlapping)
+
+
 def test_days_stored_as_text_are_read_as_dates(spark, frame, store):
     rows = [("x", "a", "2018-09-01"), ("y", "a", "soon")]
     frame(rows, "did string, src string, dt string").write.parquet(store.path)
