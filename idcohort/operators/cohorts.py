@@ -10,12 +10,16 @@ instead would compare each event with every cohort its ID was ever in.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idcohort.operators.joins import skew_safe_join
+from idcohort.functions.dates import date_literal
+from idcohort.operators.joins import join_for, skew_safe_join
 from idcohort.operators.roster import Roster
 from idcohort.params import DEFAULT_ID_COL
+from idcohort.sources.scratch import materialize
 
 COHORT = ["src", "cohort_dt"]
 
@@ -66,16 +70,45 @@ def around_cohorts(events: DataFrame, cohorts: DataFrame, offsets: range) -> Dat
     return skew_safe_join(events, cohort_days(cohorts, offsets), ["src", "dt"])
 
 
+class CohortCalendar:
+    """Each source's sorted cohort dates, computed and measured once."""
+
+    def __init__(self, cohorts: DataFrame) -> None:
+        dates = cohorts.groupBy("src").agg(F.sort_array(F.collect_set("dt")).alias("_dates"))
+        self._dates = materialize(dates, "calendar")
+        self._join = join_for(self._dates)
+
+    def with_cohort_in_force(self, events: DataFrame) -> DataFrame:
+        """Add ``cohort_dt``, the date of the source's latest cohort before the event's day.
+
+        Events that no cohort precedes are left out. The date is found by binary search.
+        """
+
+        def advance(position: Column, bit: Column) -> Column:
+            ahead = position + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get("_dates", ahead) < F.col("dt"), ahead).otherwise(position)
+
+        bits = F.sequence(F.log2(F.size("_dates")).cast("int"), F.lit(0))
+        calendars = self._dates.withColumn("_bits", bits)
+        dated = self._join(events, calendars, ["src"], "inner").where(F.col("dt") > F.get("_dates", 0))
+        found = F.get("_dates", F.aggregate("_bits", F.lit(0), advance))
+        # A date that could be null would make Spark repeat the search for a check before each join.
+        in_force = F.coalesce(found, date_literal(date.min))
+        return dated.withColumn("cohort_dt", in_force).drop("_dates", "_bits")
+
+
 def with_cohort_in_force(events: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Add ``cohort_dt``, the date of the source's latest cohort before the event's day.
+    """``CohortCalendar.with_cohort_in_force``, for a calendar that is used only once."""
+    return CohortCalendar(cohorts).with_cohort_in_force(events)
 
-    Events that no cohort precedes are left out. The date is looked up by position in its source's
-    calendar, so the cost per event does not grow with the number of cohorts.
-    """
-    age = F.datediff("dt", F.get("_calendar", 0))
-    in_force = F.get("_calendar", F.least(age, F.size("_calendar")) - 1)
-    dated = skew_safe_join(events, _calendars(cohorts), ["src"]).where(age > 0)
-    return dated.withColumn("cohort_dt", in_force).drop("_calendar")
+
+def cohorts_named_in(rows: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The cohorts that ``rows`` name by ``src`` and ``cohort_dt``, by a filter that prunes folders."""
+    named = rows.select("src", F.col("cohort_dt").cast("string")).distinct().collect()
+    sources, days = ({cohort[part] for cohort in named} for part in (0, 1))
+    pruning = F.col("src").isin(sources) & F.col("dt").isin([F.lit(d).cast("date") for d in days])
+    exact = F.concat_ws(" ", "dt", "src").isin([f"{day} {src}" for src, day in named])
+    return cohorts.where(pruning & exact)
 
 
 def days_without_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -84,14 +117,3 @@ def days_without_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     firsts = cohorts.groupBy("src").agg(F.min("dt").alias("first_cohort"))
     too_early = F.col("dt") <= F.coalesce("first_cohort", "dt")
     return days.join(firsts, "src", "left").where(too_early).drop("first_cohort")
-
-
-def _calendars(cohorts: DataFrame) -> DataFrame:
-    """Per source, the cohort in force from the day after its first to the day after its last."""
-
-    def term(cohort_date: Column, position: Column) -> Column:
-        days_to_next = F.datediff(F.get("dates", position + 1), cohort_date)
-        return F.array_repeat(cohort_date, F.coalesce(days_to_next, F.lit(1)))
-
-    dates = cohorts.groupBy("src").agg(F.sort_array(F.collect_set("dt")).alias("dates"))
-    return dates.select("src", F.flatten(F.transform("dates", term)).alias("_calendar"))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
 from idcohort.params import DEFAULT_ID_COL
-from idcohort.sources.keyed_table import KeyedTable
+from idcohort.sources.files import exists, join_path, write_text
+from idcohort.sources.merging_table import MergingTable
 
 _DEVICE_ID = StructField(DEFAULT_ID_COL, StringType())
 
 
 class MemberRegistry:
-    """One stored row per source and ID, holding the set of its cohort dates.
+    """One row per source and ID, holding the set of its cohort dates.
 
     A set rather than a counter is stored because uniting sets gives the same result whatever the
     order of loads and however often one is repeated. It has at most one entry per calendar day.
@@ -23,21 +24,20 @@ class MemberRegistry:
         self._id_col = id_field.name
         schema = StructType().add("src", StringType()).add(id_field)
         schema = schema.add("cohort_dates", ArrayType(DateType()))
-        self._table = KeyedTable(spark, path, schema, ("src", self._id_col))
+        self._table = MergingTable(spark, path, schema, self._unite)
 
     def load(self, cohorts: DataFrame) -> None:
-        """Insert the new members of ``cohorts`` and update the known ones."""
-        keys = ["src", self._id_col]
-        listed = cohorts.dropna(subset=[*keys, "dt"])
-        arriving = listed.groupBy(keys).agg(F.collect_set("dt").alias("new_dates"))
-
-        def changes(stored: DataFrame) -> DataFrame:
-            known = F.coalesce("cohort_dates", F.array())
-            united = F.sort_array(F.array_union(known, "new_dates"))
-            both = arriving.join(stored, keys, "left")
-            return both.where(F.size(united) > F.size(known)).withColumn("cohort_dates", united)
-
-        self._table.upsert(changes)
+        """Insert the new members of ``cohorts`` and update the known ones.
+
+        This costs the load, not the registry. A replay is known by its checksum and writes nothing.
+        """
+        listed = cohorts.select("src", self._id_col, "dt").dropna()
+        checksum = F.sum(F.xxhash64(*listed.columns).cast("decimal(38,0)"))
+        count, total = listed.agg(F.count("*"), checksum).first()
+        spark, marker = self._table.spark, join_path(self._table.path, "_loads", f"{count}_{total}")
+        if count and not exists(spark, marker):
+            self._table.upsert(listed.withColumn("cohort_dates", F.array("dt")).drop("dt"))
+            write_text(spark, marker, "")
 
     def read(self) -> DataFrame:
         """Each source and ID with its ``first_dt``, ``last_dt`` and number of ``cohorts``."""
@@ -48,3 +48,7 @@ class MemberRegistry:
             F.array_max("cohort_dates").alias("last_dt"),
             F.size("cohort_dates").cast("bigint").alias("cohorts"),
         )
+
+    def _unite(self, rows: DataFrame) -> DataFrame:
+        dates = rows.withColumn("dt", F.explode("cohort_dates")).groupBy("src", self._id_col)
+        return dates.agg(F.collect_set("dt").alias("cohort_dates"))

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from idcohort.operators.cohorts import member_roster, with_cohort_in_force
+from idcohort.operators.cohorts import CohortCalendar, cohorts_named_in, member_roster
 from idcohort.operators.roster import Roster
 from idcohort.sources.files import join_path
-from idcohort.sources.keyed_table import KeyedTable
+from idcohort.sources.merging_table import MergingTable
 from idcohort.sources.scratch import staged
 from idcohort.sources.store import Store
 from idcohort.streaming.runner import start
 
 _DAILY_COUNTS = "src string, dt date, records long, active_members long, price_sum decimal(20,4)"
 _LAST_SEEN = (
-    "did string, records long, first_ts timestamp_ntz, last_ts timestamp_ntz, last_src string,"
-    " batch long"
+    "did string, records long, first_ts timestamp_ntz, last_ts timestamp_ntz, last_src string"
 )
 
 
@@ -35,7 +34,7 @@ class DailyCounts:
 
     def __init__(self, cohorts: DataFrame, path: str) -> None:
         spark = cohorts.sparkSession
-        self._cohorts, self._roster = cohorts, member_roster(cohorts)
+        self._cohorts, self._calendar = cohorts, CohortCalendar(cohorts)
         self._schema = StructType.fromDDL(_DAILY_COUNTS)
         self._table = Store(spark, path, ("dt",))
         self._member_days = Store(spark, join_path(path, "_members"), ("dt", "batch"))
@@ -51,9 +50,10 @@ class DailyCounts:
         return self._table.read(self._schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Update the days that one batch of events touches."""
-        totals = self._roster.summarize(
-            with_cohort_in_force(batch, self._cohorts),
+        """Update the days that one batch of events touches, reading only their cohorts."""
+        dated = self._calendar.with_cohort_in_force(batch)
+        totals = member_roster(cohorts_named_in(dated, self._cohorts)).summarize(
+            dated,
             F.count("*").alias("records"),
             F.sum("price").alias("price_sum"),
             F.lit(batch_id).cast("bigint").alias("batch"),
@@ -77,13 +77,13 @@ class DailyCounts:
 class LastSeen:
     """Each sampled ID's number of events, its first and last time, and the source that saw it last.
 
-    Each stored row notes the last batch merged into it, so a repeated batch is not counted twice.
+    A batch stores only its own IDs, under its number, so a repeated batch is not counted twice.
     """
 
     def __init__(self, cohorts: DataFrame, path: str) -> None:
         self._roster = Roster(cohorts)
         schema = StructType.fromDDL(_LAST_SEEN)
-        self._table = KeyedTable(cohorts.sparkSession, path, schema, ("did",))
+        self._table = MergingTable(cohorts.sparkSession, path, schema, _merge_sightings)
 
     def start(
         self, events: DataFrame, progress_path: str, interval: str | None = None
@@ -93,7 +93,7 @@ class LastSeen:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._table.read().drop("batch")
+        return self._table.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of events into the rows of its IDs."""
@@ -104,23 +104,15 @@ class LastSeen:
             F.max("ts").alias("last_ts"),
             by=[F.col("src").alias("last_src")],
         )
-        self._table.upsert(lambda stored: _merge_sightings(stored, arrived, batch_id))
+        self._table.upsert(arrived, batch_id)
 
 
-def _merge_sightings(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The arriving IDs' new rows. Of several sources at the last moment, the smallest wins."""
-    # Arriving rows are those without a batch.
-    due = F.bool_or(F.isnull("batch")) & (F.count_if(F.col("batch") >= batch_id) == 0)
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per ID. Of several sources at the last moment, the smallest wins."""
     latest_first = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_ts")
-    return (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("did")
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min(F.struct(latest_first, "last_src"))["last_src"].alias("last_src"),
-            F.when(due, batch_id).alias("batch"),
-        )
-        .dropna(subset="batch")
+    return sightings.groupBy("did").agg(
+        F.sum("records").alias("records"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min(F.struct(latest_first, "last_src"))["last_src"].alias("last_src"),
     )
