@@ -6,11 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, check_positive
-from idcohort.sources.events import key_schema, read_events
-from idcohort.sources.files import list_names
 from idcohort.sources.rewrite import recover, rewrite
 from idcohort.sources.scratch import materialize
 from idcohort.sources.store import Store
@@ -31,29 +28,22 @@ def compact_cohorts(
     cohort that has no such rows and no more than ``max_files`` files is left as it is.
 
     A stop loses no member: they are all saved before any folder changes, and the next run starts
-    by appending what a stopped one saved. The repeats that this causes go with all the others.
+    by restoring them. Until then, other jobs refuse the store.
     """
     check_positive("max_files", max_files)
     store = Store(spark, cohort_path)
-    recover(store, "append")
-    if store.sources():
-        # Some cohorts may have further columns, which a rewrite must not lose.
-        listed = read_events(spark, cohort_path, id_col=id_col, mergeSchema="true")
-    else:
-        listed = store.read(key_schema(id_col, StringType()), partitions=[])
-
+    recover(store, max_files)
+    listed = store.read_all(id_col)
+    file = F.col("_metadata.file_path") if store.sources() else F.lit("")
     before = listed.groupBy("src", "dt").agg(
         F.count("*").alias("rows_before"),
         F.count_if(F.isnull(id_col)).alias("null_rows"),
         (F.count(id_col) - F.count_distinct(id_col)).alias("repeated_rows"),
+        F.count_distinct(file).alias("files"),
     )
     before = materialize(before, "cohort-counts")
-    unclean = before.where(F.col("null_rows") + F.col("repeated_rows") > 0)
-    due = set(store.partitions_of(unclean)) | {
-        cohort
-        for cohort in store.partitions_of(before)
-        if len(list_names(spark, store.folder(cohort))) > max_files
-    }
+    unclean = F.col("null_rows") + F.col("repeated_rows") > 0
+    due = store.partitions_of(before.where(unclean | (F.col("files") > max_files)))
     if due:
         members = store.read(listed.schema, due).dropna(subset=id_col)
         members = members.dropDuplicates(["src", "dt", id_col])
@@ -61,4 +51,4 @@ def compact_cohorts(
     log.info("rewrote %d cohorts of %s", len(due), cohort_path)
 
     after = store.read(listed.schema).groupBy("src", "dt").agg(F.count("*").alias("rows_after"))
-    return before.join(after, ["src", "dt"], "left").fillna(0, "rows_after")
+    return before.drop("files").join(after, ["src", "dt"], "left").fillna(0, "rows_after")

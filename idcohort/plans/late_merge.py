@@ -41,10 +41,10 @@ def run_late_merge(
     nothing, and repeating a run that stopped halfway adds the rest. Returns the rows added.
     """
     check_apart(spark, event_path, cohort_path, record_path)
-    events = storable(read_events(spark, event_path, id_col=id_col))
+    events = storable(read_events(spark, event_path, id_col=id_col, days=days))
     require_columns(events, ["dt_log"], f"the event store {event_path}")
     cohorts = select_events(read_cohorts(spark, cohort_path, events.schema[id_col]), cohort_date)
-    late = _delivered_late(select_events(events, days), deliveries)
+    late = _delivered_late(events, deliveries)
     wanted = keep_members(late, cohorts, id_col, also_by=["src"])
 
     store = Store(spark, record_path)

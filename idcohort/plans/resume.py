@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from idcohort.params import DEFAULT_ID_COL, DateRange, Day, check_positive, check_source, parse_day
 from idcohort.plans.daily import run_daily
+from idcohort.sources.cohorts import cohort_exists
 from idcohort.sources.files import check_apart
 from idcohort.sources.ledger import DayLedger
 
@@ -33,6 +34,7 @@ def run_daily_resumable(
     """Run the daily job for those of ``days`` that are not finished. Returns the records stored.
 
     Finished days are neither read nor written again. Whatever an unfinished day holds is replaced.
+    Days that were run before their cohort existed are run again once it does.
 
     Args:
         days_per_step: Consecutive days that share one pass over the events. More days per step
@@ -43,7 +45,9 @@ def run_daily_resumable(
     check_apart(spark, event_path, cohort_path, record_path)
     check_source(src)
     check_positive("days_per_step", days_per_step)
-    ledger = DayLedger(spark, record_path, src, parse_day(cohort_date))
+    cohort_date = parse_day(cohort_date)
+    drawn = cohort_exists(spark, cohort_path, src, cohort_date)
+    ledger = DayLedger(spark, record_path, src, cohort_date, drawn)
     pending = [day for day in DateRange.of(days).days() if not ledger.is_finished(day)]
     log.info("%d days of %s are left to extract", len(pending), days)
 

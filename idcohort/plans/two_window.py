@@ -41,7 +41,8 @@ def run_two_window(
     """
     check_apart(spark, event_path, record_path)
     read = read_source_folder if "/src=" in event_path else read_events
-    events = read(spark, event_path, id_col=id_col)
+    ends = [id_window.start, id_window.end, record_window.start, record_window.end]
+    events = read(spark, event_path, id_col=id_col, days=DateRange(min(ends), max(ends)))
     records = storable(sample_records(events, id_window, record_window, draw, id_col))
     covers = storable(select_events(events, record_window))
     stored = Store(spark, record_path).write(records, mode, max_files=max_files, covers=covers)

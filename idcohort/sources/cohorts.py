@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from idcohort.functions.dates import within
 from idcohort.sources.events import key_schema, require_columns
@@ -34,6 +34,14 @@ def read_cohort(
     return store.read(key_schema(id_field.name, id_field.dataType), [(src, cohort_date)])
 
 
+def cohort_exists(spark: SparkSession, path: str, src: str, cohort_date: date) -> bool:
+    """Whether the store holds any row of a cohort."""
+    store = Store(spark, path)
+    own = [(src, cohort_date)] if store.sources() else None
+    listed = store.read(StructType.fromDDL("src string, dt date"), own)
+    return not listed.where((F.col("src") == src) & within(cohort_date)).isEmpty()
+
+
 def _require_id_column(spark: SparkSession, folder: str, id_col: str) -> None:
     """Under a declared schema, cohorts of another kind of ID would pass for all nulls."""
     if not list_names(spark, folder):

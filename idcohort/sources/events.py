@@ -1,7 +1,8 @@
 """Readers of event stores.
 
 An event table has an ID column, a source ``src`` and a day ``dt``. The last two may be stored in
-the files or exist only as folder names. All other columns are payload and pass through unchanged.
+the files or exist only as folder names, and ``dt`` may be a date or yyyy-MM-dd text. All other
+columns are payload and pass through unchanged.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructField, StructType
 
-from idcohort.params import DEFAULT_ID_COL
+from idcohort.functions.dates import strict_date
+from idcohort.operators.selection import select_deliveries, select_events
+from idcohort.params import DEFAULT_ID_COL, DateRange, Day
 from idcohort.sources.files import exists, join_path, partition_name
+from idcohort.sources.saved_copies import require_whole
 
 log = logging.getLogger(__name__)
 
@@ -24,31 +28,42 @@ def read_events(
     path: str,
     src: str | None = None,
     id_col: str = DEFAULT_ID_COL,
+    *,
+    days: Day | DateRange | None = None,
+    deliveries: Day | DateRange | None = None,
     **options: str,
 ) -> DataFrame:
     """Read a store's events, of all sources or of ``src`` alone, with Parquet reader ``options``.
 
     If the source has a folder directly under ``path``, the rest of the store is not even listed.
+    ``days`` and ``deliveries`` select by ``dt`` and ``dt_log``. Select days here rather than later,
+    so that the scan is pruned even where ``dt`` is stored as text.
     """
-    if src is None:
-        return _read(spark, path, id_col, **options)
     folder = join_path(path, partition_name("src", src))
-    if exists(spark, folder):
-        return _read(spark, folder, id_col, basePath=path, **options)
-    return _read(spark, path, id_col, **options).where(F.col("src") == src)
+    if src is not None and exists(spark, folder):
+        events = _read(spark, folder, id_col, basePath=path, **options)
+    else:
+        events = select_events(_read(spark, path, id_col, **options), src=src)
+    return _dated(select_deliveries(events, deliveries), days, path)
 
 
-def read_source_folder(spark: SparkSession, folder: str, id_col: str = DEFAULT_ID_COL) -> DataFrame:
+def read_source_folder(
+    spark: SparkSession,
+    folder: str,
+    id_col: str = DEFAULT_ID_COL,
+    *,
+    days: Day | DateRange | None = None,
+) -> DataFrame:
     """Read ``.../src=<source>`` or a folder below it, taking ``src`` from the path.
 
     A source that has delivered nothing has no folder, so it reads as no rows. A store that does
-    not exist is an error.
+    not exist is an error. ``days`` is as in ``read_events``.
     """
     store, _ = split_source_folder(folder)
     if not exists(spark, folder) and exists(spark, store):
         log.warning("%s does not exist; reading it as a source without events", folder)
         return no_rows(spark, key_schema(id_col, StringType()))
-    return _read(spark, folder, id_col, basePath=store)
+    return _dated(_read(spark, folder, id_col, basePath=store), days, folder)
 
 
 def split_source_folder(folder: str) -> tuple[str, str]:
@@ -78,6 +93,7 @@ def require_columns(table: DataFrame, names: list[str], what: str) -> None:
 
 
 def _read(spark: SparkSession, path: str, id_col: str, **options: str) -> DataFrame:
+    require_whole(spark, options.get("basePath", path))
     events = spark.read.options(**options).parquet(path)
     require_columns(events, [id_col, "src", "dt"], f"the event store {path}")
     if not isinstance(events.schema["src"].dataType, StringType):
@@ -86,4 +102,34 @@ def _read(spark: SparkSession, path: str, id_col: str, **options: str) -> DataFr
             [StructField("src", StringType()) if f.name == "src" else f for f in events.schema]
         )
         events = spark.read.options(**options).schema(schema).parquet(path)
-    return events.withColumn("dt", F.col("dt").try_cast("date"))
+    return events
+
+
+def _dated(events: DataFrame, days: Day | DateRange | None, path: str) -> DataFrame:
+    """The events of ``days``, with ``dt`` as a date."""
+    stored = events.schema["dt"].dataType
+    if isinstance(stored, NumericType):
+        raise ValueError(f"dt must be a date or yyyy-MM-dd text, but {path} holds numbers")
+    if isinstance(stored, StringType):
+        events, days = _select_text_days(events, days, path), None
+    return select_events(events.withColumn("dt", F.col("dt").try_cast("date")), days)
+
+
+def _select_text_days(events: DataFrame, days: Day | DateRange | None, path: str) -> DataFrame:
+    """Select by the text itself, and fail at once if days are written in another form.
+
+    Checked are the selected rows and those that begin with one of their years but sort outside its
+    days, such as 20180915. File statistics skip the rest, unless nothing at all is selected.
+    """
+    text, selected, checked = F.col("dt"), events, events
+    if days is not None:
+        span = DateRange.of(days)
+        suspect = text.between(span.start.isoformat(), span.end.isoformat())
+        selected = events.where(suspect)
+        for year in {f"{span.start.year:04}", f"{span.end.year:04}"}:
+            suspect |= text.startswith(year) & ~text.between(f"{year}-01-01", f"{year}-12-31")
+        checked = events if selected.isEmpty() else events.where(suspect)
+    malformed = checked.where(text.isNotNull() & strict_date("dt").isNull()).select("dt").first()
+    if malformed:
+        raise ValueError(f"dt must be a date or yyyy-MM-dd text, but {path} holds {malformed.dt!r}")
+    return selected

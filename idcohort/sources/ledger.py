@@ -16,16 +16,20 @@ class DayLedger:
 
     Markers live in a folder of the record store that Parquet readers skip. Data files cannot
     serve as markers: a finished day may have none, and an unfinished day may have some.
+
+    A day that was finished while its cohort did not exist counts only until the cohort does.
     """
 
     spark: SparkSession
     record_path: str
     src: str
     cohort_date: date
+    cohort_exists: bool = True
 
     def is_finished(self, day: date) -> bool:
         """Whether the day was last extracted, to the end, with this cohort."""
-        return read_text(self.spark, self._marker(day)) == self.cohort_date.isoformat()
+        noted = read_text(self.spark, self._marker(day))
+        return noted in (self.cohort_date.isoformat(), self._note)
 
     def mark_started(self, day: date) -> None:
         """Withdraw an earlier marker before the day's records change."""
@@ -33,7 +37,11 @@ class DayLedger:
 
     def mark_finished(self, day: date) -> None:
         """Record that the day's records are completely stored."""
-        write_text(self.spark, self._marker(day), self.cohort_date.isoformat())
+        write_text(self.spark, self._marker(day), self._note)
+
+    @property
+    def _note(self) -> str:
+        return self.cohort_date.isoformat() + ("" if self.cohort_exists else " absent")
 
     def _marker(self, day: date) -> str:
         source = partition_name("src", self.src)

@@ -3,24 +3,22 @@
 Spark swaps a partition in two steps, and a stop between them leaves the partition missing. That
 is harmless when a rerun can compute the rows again, but here the store is their only origin. The
 new rows are therefore saved inside the store's folder first and kept until the swap is over.
+Meanwhile all other readers and writers of the store fail.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from idcohort.params import WriteMode
-from idcohort.sources.files import OwnFolder, join_path, list_names, read_text, write_text
+from idcohort.sources.saved_copies import new_copy, pending_copies, set_pending
 from idcohort.sources.store import Partition, Store
 
 log = logging.getLogger(__name__)
 
-_COPIES = "_rewrites"
-_STATE = "_state"
-
 
 def rewrite(
     store: Store,
@@ -30,28 +28,24 @@ def rewrite(
     covers: Iterable[Partition] = (),
 ) -> int:
     """Replace partitions like ``Store.write``, such that ``recover`` can mend a stopped run."""
-    spark = store.spark
-    copy = OwnFolder(spark, join_path(store.path, _COPIES), "copy")
-    state = join_path(copy.path, _STATE)
+    spark, unguarded = store.spark, replace(store, guarded=False)
+    copy = new_copy(spark, store.path)
     rows.write.mode("append").parquet(copy.path)
-    write_text(spark, state, "pending")
+    set_pending(spark, copy.path, True)
     saved = spark.read.schema(rows.schema).parquet(copy.path)
-    written = store.write(saved, "replace", max_files=max_files, covers=covers)
-    write_text(spark, state, "applied")
+    written = unguarded.write(saved, "replace", max_files=max_files, covers=covers)
+    set_pending(spark, copy.path, False)
     copy.remove()
     return written
 
 
-def recover(store: Store, mode: WriteMode) -> None:
+def recover(store: Store, max_files: int | None = None) -> None:
     """Write back the rows that stopped rewrites had saved. Call it before reading for a rewrite.
 
     The saved copies belong to earlier runs, so they are marked as applied and left in place.
     """
-    spark = store.spark
-    for name in list_names(spark, join_path(store.path, _COPIES)):
-        copy = join_path(store.path, _COPIES, name)
-        state = join_path(copy, _STATE)
-        if read_text(spark, state) == "pending":
-            store.write(spark.read.parquet(copy), mode)
-            write_text(spark, state, "applied")
-            log.warning("recovered a stopped rewrite; %s is no longer needed", copy)
+    spark, unguarded = store.spark, replace(store, guarded=False)
+    for copy in pending_copies(spark, store.path):
+        unguarded.write(spark.read.parquet(copy), "replace", max_files=max_files)
+        set_pending(spark, copy, False)
+        log.warning("recovered a stopped rewrite; %s is no longer needed", copy)

@@ -9,31 +9,43 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from idcohort.functions.spread import shuffle_tasks, slot
 from idcohort.params import WriteMode, check_mode, check_positive
-from idcohort.sources.events import no_rows
+from idcohort.sources.events import key_schema, no_rows, read_events
 from idcohort.sources.files import exists, join_path, list_names, partition_name
+from idcohort.sources.saved_copies import require_whole
 
 Partition = tuple
 """The values that name one folder of a store, in the order of its partition columns."""
 
-# Tasks that may share a partition of less than the advisory size, where there are few partitions.
+# Tasks that may share a partition of less than the advisory size.
 _SHARING_TASKS = 16
 
 
+def arrange_by_size(rows: DataFrame, partition_by: Iterable[str]) -> DataFrame:
+    """Shuffle rows for a partitioned write, so that tasks get about the advisory size each.
+
+    Spark splits a partition only by its compressed bytes, and masses of identical rows have almost
+    none. Each partition therefore starts out in several shares, which Spark merges if they are tiny.
+    """
+    shared = rows.withColumn("_slot", slot(_SHARING_TASKS))
+    return shared.hint("rebalance", *partition_by, "_slot").drop("_slot")
+
+
 @dataclass(frozen=True)
 class Store:
     """A Parquet folder with one subfolder per value of the ``partition_by`` columns.
 
     A folder name cannot tell empty text from null: both come back as null. A store takes one
-    writer at a time.
+    writer at a time. While it is ``guarded``, reads and writes fail if a rewrite has not finished.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ("src", "dt")
+    guarded: bool = True
 
     def folder(self, partition: Partition) -> str:
         """The path of a partition. With fewer values than columns, that of a parent folder."""
@@ -55,6 +67,7 @@ class Store:
         The schema types the folder names, orders the columns and lets an absent or empty store
         read as no rows.
         """
+        self._guard()
         reader, folders = self.spark.read.schema(schema), [self.path]
         if partitions is not None:
             reader = reader.option("basePath", self.path)
@@ -64,6 +77,14 @@ class Store:
             return no_rows(self.spark, schema)
         return reader.parquet(*present).to(schema.toNullable())
 
+    def read_all(self, id_col: str) -> DataFrame:
+        """Read a store by source and day with every column that any of its files has."""
+        if self.sources():
+            return read_events(self.spark, self.path, id_col=id_col, mergeSchema="true")
+        if list_names(self.spark, self.path):
+            raise ValueError(f"{self.path} is not a store with folders by src and dt")
+        return self.read(key_schema(id_col, StringType()), partitions=[])
+
     def write(
         self,
         rows: DataFrame,
@@ -82,13 +103,14 @@ class Store:
                 the name of a column that holds each partition's limit and is not stored. With None,
                 Spark splits large partitions and merges small ones to its advisory size.
             few_partitions: Whether the rows lie in too few partitions to keep the cluster busy.
-                The number of tasks then follows the amount of data, not the number of partitions.
+                Within ``max_files``, the number of tasks then follows the amount of data.
             covers: Partitions that a ``replace`` stands for, or rows that lie in them. Those that
                 receive no rows end up empty instead of keeping what an earlier run stored.
         """
         check_mode(mode)
+        self._guard()
         if max_files is None:
-            arranged = self._arrange_by_size(rows, few_partitions)
+            arranged = arrange_by_size(rows, self.partition_by)
         else:
             arranged = self._arrange_within_limit(rows, max_files, few_partitions)
         files_before = self._files_of(covers) if mode == "replace" else {}
@@ -103,6 +125,10 @@ class Store:
                 nothing.write.mode("overwrite").parquet(folder)
         return written.get["rows"]
 
+    def _guard(self) -> None:
+        if self.guarded:
+            require_whole(self.spark, self.path)
+
     def _save(self, rows: DataFrame, mode: WriteMode, max_files: int | str | None) -> None:
         writer = rows.write.partitionBy(*self.partition_by)
         if max_files is not None:
@@ -121,12 +147,6 @@ class Store:
             partitions = self.partitions_of(partitions)
         return {folder: list_names(self.spark, folder) for folder in map(self.folder, partitions)}
 
-    def _arrange_by_size(self, rows: DataFrame, few_partitions: bool) -> DataFrame:
-        if not few_partitions:
-            return rows.hint("rebalance", *self.partition_by)
-        shared = rows.withColumn("_slot", slot(_SHARING_TASKS))
-        return shared.hint("rebalance", *self.partition_by, "_slot").drop("_slot")
-
     def _arrange_within_limit(
         self, rows: DataFrame, max_files: int | str, few_partitions: bool
     ) -> DataFrame:

@@ -9,11 +9,13 @@ import pytest
 from idcohort import DateRange, Store
 from idcohort.dataset import COHORT_SCHEMA, NEXT_WEEK
 from idcohort.plans.compaction import compact_cohorts
+from idcohort.plans.daily import run_daily
 from idcohort.plans.late_merge import run_late_merge
 from idcohort.plans.registry import MemberRegistry
 from idcohort.plans.resume import run_daily_resumable
 from idcohort.reports.audit import audit_records
 from idcohort.sources.ledger import DayLedger
+from idcohort.sources.saved_copies import StoppedRewrite
 from tests.helpers import Stop, data_files, rows_of, sept
 
 DELIVERED = "did string, src string, dt date, dt_log date, note string"
@@ -59,6 +61,17 @@ def test_restart_keeps_finished_days_and_replaces_the_rest(spark, frame, events,
     assert data_files(records.path) == files
 
 
+def test_days_run_before_their_cohort_existed_are_filled_later(spark, frame, events, records, tmp_path):
+    events.write(frame([("member", "a", sept(16))]))
+    cohorts, days = Store(spark, str(tmp_path / "cohorts")), DateRange(sept(16), sept(17))
+    extracted = []
+    job = (spark, events.path, "a", cohorts.path, records.path, sept(15), days)
+    run = partial(run_daily_resumable, *job, days_per_step=2, on_stored=extracted.append)
+    assert (run(), run()) == (0, 0) and extracted == days.days()
+    cohorts.write(frame([("member", "a", sept(15))]))
+    assert (run(), run()) == (1, 0) and extracted == days.days() * 2
+
+
 def test_steps_skip_days_finished_with_the_same_cohort_only(spark, records):
     DayLedger(spark, records.path, "a", sept(15)).mark_finished(sept(17))
     DayLedger(spark, records.path, "a", sept(8)).mark_finished(sept(19))
@@ -121,6 +134,25 @@ def test_a_stopped_compaction_loses_no_member(spark, frame, cohorts, stop_during
     assert rows_of(cohorts.read(COHORT_SCHEMA)) == Counter(listed)
 
 
+def test_jobs_refuse_a_store_whose_compaction_stopped(
+    spark, frame, events, cohorts, records, stop_during_swap
+):
+    events.write(frame([("member", "a", sept(16))]))
+    job = (spark, events.path, "a", cohorts.path, records.path, sept(15), sept(16))
+    run_daily(*job)
+    cohorts.write(frame([("member", "a", sept(15))]))
+    with stop_during_swap(), pytest.raises(Stop):
+        compact_cohorts(spark, cohorts.path)
+
+    with pytest.raises(StoppedRewrite):
+        run_daily(*job, mode="replace")
+    with pytest.raises(StoppedRewrite):
+        cohorts.write(frame([("late", "a", sept(15))]))
+    assert records.read(COHORT_SCHEMA).count() == 1
+    compact_cohorts(spark, cohorts.path)
+    assert run_daily(*job, mode="replace") == 1
+
+
 def test_a_replayed_registry_load_touches_no_file(spark, frame, tmp_path):
     registry = MemberRegistry(spark, str(tmp_path))
     older = frame([("x", "a", sept(8)), ("x", "a", sept(8)), (None, "a", sept(8))])
