@@ -10,7 +10,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from typing import Any, get_args
+from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,7 @@ from idcohort.params import DEFAULT_DRAW, DateRange, Draw, DrawMethod, WriteMode
 from idcohort.plans import compaction, daily, late_merge, relayout, requests, resume, weekly
 from idcohort.plans.reporting import PartialRun
 from idcohort.plans.two_window import run_two_window
+from idcohort.sources.files import exists
 
 
 def run_query(spark: SparkSession, name: str, tables: str) -> DataFrame:
@@ -80,26 +81,27 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
 }
 _TABLE_OPTIONS = ("settings", "requests", "excluded")
 _NOT_OPTIONS = ("spark", "on_stored")
-_SHOWN_ROWS = 200
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A bad argument ends it with status 2 before anything is written."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
-    command, output = arguments.pop("command"), arguments.pop("output")
+    command, output = arguments.pop("command"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("idcohort").setLevel(logging.INFO)
     try:
-        _report(_run(command, arguments), output)
+        _report(_run(command, arguments, output), output)
     except ValueError as error:
         parser.exit(2, f"{parser.prog} {command}: error: {error}\n")
 
 
-def _run(command: str, arguments: dict[str, Any]) -> object:
+def _run(command: str, arguments: dict[str, Any], output: str | None) -> object:
     if "fraction" in arguments:
         arguments["draw"] = Draw(**{name: arguments.pop(name) for name in asdict(DEFAULT_DRAW)})
     spark = SparkSession.builder.appName(f"idcohort {command}").getOrCreate()
+    if output is not None and exists(spark, output):
+        raise ValueError(f"the output folder {output} exists already")
     for name in _TABLE_OPTIONS:
         if arguments.get(name) is not None:
             arguments[name] = spark.read.parquet(arguments[name])
@@ -107,15 +109,12 @@ def _run(command: str, arguments: dict[str, Any]) -> object:
 
 
 def _report(result: object, output: str | None) -> None:
-    if isinstance(result, PartialRun):
-        print(result.rows_written)
-        result = result.skipped
-    if not isinstance(result, DataFrame):
-        print(result)
-    elif output:
+    if isinstance(result, DataFrame):
         result.write.parquet(output)
+    elif isinstance(result, PartialRun):
+        print(result.rows_written, result.report_path, sep="\n")
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        print(result)
 
 
 def _parser() -> ArgumentParser:
@@ -126,7 +125,8 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         for option, default in _defaults(job).items():
             _add_option(command, option, default)
-        command.add_argument("--output", help="a new folder for the table that the job returns")
+        if get_type_hints(job)["return"] is DataFrame:
+            command.add_argument("--output", required=True, help="a new folder for the job's table")
     return parser
 
 

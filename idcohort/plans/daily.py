@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 
 from idcohort.operators.cohorts import days_without_cohort, member_roster, with_cohort_in_force
 from idcohort.operators.extraction import keep_members, keep_members_in_any_spelling
-from idcohort.operators.selection import select_deliveries, select_events, storable
+from idcohort.operators.selection import storable
 from idcohort.params import DEFAULT_ID_COL, DateRange, Day, WriteMode, check_source, parse_day
-from idcohort.plans.reporting import PartialRun, log_skipped
+from idcohort.plans.reporting import PartialRun, report_skipped
 from idcohort.sources.cohorts import read_cohort, read_cohorts
 from idcohort.sources.events import read_events
 from idcohort.sources.files import check_apart
@@ -23,9 +23,6 @@ from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# A run of up to this many days of one source writes too few folders to keep a cluster busy.
-_FEW_DAYS = 7
-
 
 def run_daily(
     spark: SparkSession,
@@ -56,16 +53,15 @@ def run_daily(
     check_apart(spark, event_path, cohort_path, record_path)
     check_source(src)
     cohort_date, days = parse_day(cohort_date), DateRange.of(days)
-    events = storable(read_events(spark, event_path, None if all_sources else src, id_col))
+    followed = None if all_sources else src
+    events = read_events(spark, event_path, followed, id_col, days=days, deliveries=deliveries)
     cohort = read_cohort(spark, cohort_path, src, cohort_date, events.schema[id_col])
     keep = keep_members_in_any_spelling if any_spelling else keep_members
-    taken = select_deliveries(select_events(events, days), deliveries)
-    records = keep(taken, cohort, id_col)
+    records = keep(storable(events), cohort, id_col)
 
     store = Store(spark, record_path)
     covers = product(store.sources() if all_sources else [src], days.days())
-    few_partitions = len(days.days()) <= (1 if all_sources else _FEW_DAYS)
-    stored = store.write(records, mode, few_partitions=few_partitions, covers=covers)
+    stored = store.write(records, mode, covers=covers)
     if not stored and cohort.isEmpty():
         log.warning("%s holds no cohort of %r dated %s", cohort_path, src, cohort_date)
     log.info("stored %d records of %s in %s", stored, days, record_path)
@@ -84,7 +80,7 @@ def run_daily_backfill(
     """Extract all sources and days in one pass, each with the latest cohort stored before it.
 
     Records also store that cohort's date as ``cohort_dt``. Days that no cohort precedes are
-    skipped, and are returned with their number of records.
+    skipped. All of them are listed with their number of records in a report beside the records.
     """
     check_apart(spark, event_path, cohort_path, record_path)
     events = storable(read_events(spark, event_path, id_col=id_col))
@@ -95,5 +91,4 @@ def run_daily_backfill(
     log.info("stored %d records of all sources and days in %s", stored, record_path)
 
     skipped = days_without_cohort(events, cohorts)
-    log_skipped("days without an earlier cohort", skipped)
-    return PartialRun(stored, skipped)
+    return report_skipped("days without an earlier cohort", skipped, record_path, stored)

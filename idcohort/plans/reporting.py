@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
+from idcohort.sources.files import OwnFolder, join_path
 
-_LOGGED_ROWS = 50
+log = logging.getLogger(__name__)
 
 
 class PartialRun(NamedTuple):
@@ -17,12 +18,16 @@ class PartialRun(NamedTuple):
 
     rows_written: int
     skipped: DataFrame
-
-
-def log_skipped(what: str, skipped: DataFrame) -> None:
-    """Warn about the rows of ``skipped``, spelling out as many as a log line can carry."""
-    rows = skipped.orderBy(skipped.columns).take(_LOGGED_ROWS + 1)
-    if rows:
-        listed = "; ".join(" ".join(map(str, row)) for row in rows[:_LOGGED_ROWS])
-        more = "; and more" if len(rows) > _LOGGED_ROWS else ""
-        log.warning("skipped %s (%s): %s%s", what, ", ".join(skipped.columns), listed, more)
+    report_path: str
+
+
+def report_skipped(what: str, skipped: DataFrame, store_path: str, written: int) -> PartialRun:
+    """Keep all of ``skipped`` in a new folder under the store's ``_skipped``, and log its size."""
+    spark = skipped.sparkSession
+    label = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}"
+    path = OwnFolder(spark, join_path(store_path, "_skipped"), label).path
+    skipped.write.mode("append").parquet(path)
+    report = spark.read.schema(skipped.schema).parquet(path)
+    if count := report.count():
+        log.warning("skipped %d %s; they are listed in %s", count, what, path)
+    return PartialRun(written, report, path)

@@ -22,7 +22,7 @@ from idcohort.plans.validation import check_daily_requests, check_weekly_request
 from idcohort.sources.cohorts import read_cohorts
 from idcohort.sources.events import read_events
 from idcohort.sources.files import check_apart
-from idcohort.sources.scratch import materialize
+from idcohort.sources.scratch import materialize, staged
 from idcohort.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -90,12 +90,13 @@ def run_daily_requests(
 
     per_call = join(events.where(_requested(calls, "dt", "dt")), calls, ["src", "dt"], "inner")
     needed = join(listings(cohorts, id_col), calls.select(COHORT), COHORT, "left_semi")
-    found = keep_members(per_call, needed, id_col, also_by=COHORT)
-    winning = found.where("_stored").drop("_stored", "cohort_dt")
-    stored = Store(spark, record_path).write(winning, mode, covers=calls)
+    with staged(keep_members(per_call, needed, id_col, also_by=COHORT), "found") as found:
+        winning = found.where("_stored").drop("_stored", "cohort_dt")
+        stored = Store(spark, record_path).write(winning, mode, covers=calls)
+        counts = found.groupBy(_DAILY_CALL).agg(F.count("*").alias("records"))
+        counts = materialize(counts, "record-counts")
     log.info("stored %d records of the requested days in %s", stored, record_path)
 
-    counts = found.groupBy(_DAILY_CALL).agg(F.count("*").alias("records"))
     outcomes = checked.join(counts, _DAILY_CALL, "left")
     return outcomes.select("request_id", "status", _count("members"), _count("records"))
 

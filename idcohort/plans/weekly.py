@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from idcohort.functions.device_ids import clean_id, rejection_reason
@@ -21,8 +21,6 @@ from idcohort.operators.selection import (
     by_week,
     id_sightings,
     records_per_id,
-    select_deliveries,
-    select_events,
     storable,
     tag_cohort,
 )
@@ -36,7 +34,7 @@ from idcohort.params import (
     check_positive,
     check_source,
 )
-from idcohort.plans.reporting import PartialRun, log_skipped
+from idcohort.plans.reporting import PartialRun, report_skipped
 from idcohort.plans.validation import check_settings, is_ok
 from idcohort.sources.events import read_events, read_source_folder, split_source_folder
 from idcohort.sources.files import check_apart
@@ -75,7 +73,7 @@ def run_weekly(
     """
     check_apart(spark, event_path, cohort_path)
     check_source(src)
-    events = select_deliveries(read_events(spark, event_path, src, id_col), deliveries)
+    events = read_events(spark, event_path, src, id_col, days=window, deliveries=deliveries)
     cohort = without_ids(sample_ids(events, window, draw, id_col=id_col), excluded, id_col)
     return _store_cohort(cohort, cohort_path, src, window, mode, max_files)
 
@@ -94,7 +92,7 @@ def run_weekly_on_folder(
     """Draw and store the cohort of the source whose ``src=`` folder is given. Returns its size."""
     check_apart(spark, source_folder, cohort_path)
     _, src = split_source_folder(source_folder)
-    events = read_source_folder(spark, source_folder, id_col)
+    events = read_source_folder(spark, source_folder, id_col, days=window)
     cohort = sample_ids(events, window, draw, id_col=id_col)
     return _store_cohort(cohort, cohort_path, src, window, mode, max_files)
 
@@ -121,14 +119,16 @@ def run_weekly_checked(
     check_apart(spark, event_path, cohort_path, quarantine_path)
     check_source(src)
     check_positive("max_files", max_files)
-    taken = select_events(read_events(spark, event_path, src, id_col), window)
+    taken = read_events(spark, event_path, src, id_col, days=window)
     reason = rejection_reason(id_col)
 
-    unusable = taken.where(reason.isNotNull()).withColumn("reason", reason)
+    scanned = Observation()
+    counted = taken.observe(scanned, F.count("*").alias("rows"))
+    unusable = counted.where(reason.isNotNull()).withColumn("reason", reason)
     days = [(src, day) for day in window.days()]
-    quarantine = Store(spark, quarantine_path)
-    quarantined = quarantine.write(unusable, mode, few_partitions=True, covers=days)
-    usable_rows = taken.count() - quarantined
+    quarantined = Store(spark, quarantine_path).write(unusable, mode, covers=days)
+    # Spark drops a stage that yields no rows from the plan, and its observation with it.
+    usable_rows = scanned.get["rows"] - quarantined if quarantined else taken.count()
     log.info("%d rows are usable, %d went to %s", usable_rows, quarantined, quarantine_path)
 
     usable = taken.where(reason.isNull()).withColumn(id_col, clean_id(id_col))
@@ -151,11 +151,11 @@ def run_weekly_all_sources(
     """Draw and store the cohorts of all configured sources in one pass over the events.
 
     ``settings`` has one row per ``src``, with ``frac``, ``salt`` and ``num_files``, where null
-    means the default. Sources with invalid settings or none are skipped, and are returned with the
-    reason as ``status``.
+    means the default. Sources with invalid settings or none are skipped. All of them are listed,
+    with the reason as ``status``, in a report beside the cohorts.
     """
     check_apart(spark, event_path, cohort_path)
-    events = select_events(read_events(spark, event_path, id_col=id_col), window)
+    events = read_events(spark, event_path, id_col=id_col, days=window)
     checked = check_settings(settings)
     valid = checked.where(is_ok()).drop("status")
 
@@ -171,8 +171,7 @@ def run_weekly_all_sources(
 
     sources = checked.join(events.select("src").distinct(), "src", "full")
     skipped = sources.select("src", "status").fillna("no_settings", "status").where(~is_ok())
-    log_skipped("sources", skipped)
-    return PartialRun(stored, skipped)
+    return report_skipped("sources", skipped, cohort_path, stored)
 
 
 def run_weekly_backfill(

@@ -52,3 +52,13 @@ def test_bad_options_end_with_a_message(stores, tmp_path, capsys, options, messa
 def test_query_writes_its_whole_result(spark, tables, tmp_path):
     main(["query", "--name=reports.turnover", f"--tables={tables}", f"--output={tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(turnover(spark, tables))
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("output, message", [([], "--output"), (["--output=."], "exists already")])
+def test_a_job_whose_table_would_be_lost_does_not_start(tables, tmp_path, capsys, output, message):
+    inputs = [f"--event-path={tables}/device_events.parquet", f"--cohort-path={tmp_path}/cohorts"]
+    with pytest.raises(SystemExit) as ended:
+        main(["weekly-requests", *inputs, f"--requests={tables}/weekly_requests.parquet", *output])
+    assert ended.value.code == 2 and message in capsys.readouterr().err
+    assert not (tmp_path / "cohorts").exists()

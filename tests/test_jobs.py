@@ -20,7 +20,7 @@ from idcohort.plans.weekly import (
     run_weekly_backfill,
     run_weekly_checked,
 )
-from tests.helpers import data_files, drawn, rows_of, sept
+from tests.helpers import data_files, drawn, rows_of, sept, values_of
 
 IDS = [str(n) for n in range(40)]
 HALF = [did for did in IDS if drawn(0.5, 42, did)]
@@ -188,6 +188,18 @@ def test_backfills_replace_earlier_runs_and_report_days_without_a_cohort(spark,
     assert set(rows_of(run.skipped)) == {("a", sept(10), 41), ("b", sept(10), 41)}
 
 
+def test_reports_of_skipped_work_are_stored_whole(spark, frame, job, tmp_path, caplog):
+    events, sources = str(tmp_path / "events"), [f"source {n}" for n in range(120)]
+    frame(list(rows("x", sources, 10))).write.parquet(events)
+    settings = frame([], "src string, frac double, salt int, num_files int")
+    for run in (
+        run_weekly_all_sources(spark, events, settings, job.cohort_path, WEEK),
+        run_daily_backfill(spark, events, job.cohort_path, job.record_path),
+    ):
+        assert values_of(spark.read.parquet(run.report_path), "src") == set(sources)
+        assert any("skipped 120" in line and run.report_path in line for line in caplog.messages)
+
+
 def test_last_valid_weekly_request_for_a_cohort_is_stored(spark, frame, job, stored):
     calls = [(1, 1.0), (2, 0.5), (3, 7.0)]
     requests = frame(
