@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from idcohort.operators.selection import select_events, storable
@@ -87,8 +88,14 @@ class Dataset:
         store.write(storable(self.cohorts), max_files=DEFAULT_MAX_FILES)
         return store
 
+    def event_store(self) -> Store:
+        """The events laid out as collectors deliver them, by year, source and day of delivery."""
+        store = self.new_store("events", ("year", "src", "dt_log"))
+        store.write(storable(self.events).withColumn("year", F.year("dt_log")))
+        return store
+
     def ping_store(self) -> Store:
         """The pings laid out as collectors deliver them, by source and day of delivery."""
         store = self.new_store("pings", ("src", "dt_log"))
-        store.write(storable(self.pings), max_files=DEFAULT_MAX_FILES)
+        store.write(storable(self.pings))
         return store

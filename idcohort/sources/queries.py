@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from idcohort.dataset import WEEK, Dataset
 from idcohort.operators.selection import storable
-from idcohort.params import DEFAULT_MAX_FILES
 from idcohort.plans.relayout import run_relayout
 
 
@@ -25,10 +24,8 @@ def pings_of_source_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 def delivery_folder_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each folder holds of a store whose year, source and delivery day are only in paths."""
     data = Dataset(spark, sf_dir)
-    events = storable(data.events).withColumn("year", F.year("dt_log"))
-    store = data.new_store("events", ("year", "src", "dt_log"))
-    store.write(events, max_files=DEFAULT_MAX_FILES)
-    folders = store.read(events.schema).groupBy("src", "dt_log", F.col("year").alias("log_year"))
+    stored = data.event_store().read(data.events.withColumn("year", F.year("dt_log")).schema)
+    folders = stored.groupBy("src", "dt_log", F.col("year").alias("log_year"))
     return folders.agg(
         F.count("*").alias("records"),
         F.count_distinct("did").alias("ids"),
@@ -43,7 +40,7 @@ def days_after_appends(spark: SparkSession, sf_dir: str) -> DataFrame:
     pings, store = storable(data.pings), data.new_store("pings")
     delivered, cut = F.col("dt_log"), F.lit(WEEK.end)
     for batch in (delivered <= cut, delivered > cut, delivered == cut):
-        store.write(pings.where(batch), max_files=DEFAULT_MAX_FILES)
+        store.write(pings.where(batch))
     days = store.read(pings.schema).groupBy("src", "dt")
     return days.agg(F.count("*").alias("records"), F.count_distinct("ping_id").alias("ping_ids"))
 

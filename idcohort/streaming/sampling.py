@@ -10,7 +10,7 @@ from idcohort.operators.sampling import sample_weekly
 from idcohort.operators.selection import storable
 from idcohort.params import DEFAULT_DRAW, DEFAULT_ID_COL, Draw
 from idcohort.sources.scratch import staged
-from idcohort.sources.store import Store
+from idcohort.sources.store import Store, arrange_by_size
 from idcohort.streaming.runner import start
 
 
@@ -61,7 +61,7 @@ def start_daily_records(
     """
     records = extract_history(storable(events), cohorts, id_col).drop("cohort_dt")
     writer = (
-        records.hint("rebalance", "src", "dt")
+        arrange_by_size(records, ["src", "dt"])
         .writeStream.format("parquet")
         .partitionBy("src", "dt")
         .option("path", record_path)

@@ -2,20 +2,25 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from idcohort import Store, read_events, read_source_folder
-from idcohort.dataset import COHORT_SCHEMA
+from idcohort.dataset import COHORT_SCHEMA, WEEK
 from idcohort.plans.relayout import run_relayout
-from idcohort.sources.files import check_apart
-from idcohort.sources.keyed_table import KeyedTable
+from idcohort.plans.weekly import run_weekly
+from idcohort.sources.files import check_apart, write_text
+from idcohort.sources.merging_table import MergingTable
 from idcohort.sources.queries import days_after_relayout
-from idcohort.sources.scratch import materialize, staged
+from idcohort.sources.scratch import materialize, scratch_folder, staged
 from tests.comparison import assert_matches_sql
-from tests.helpers import Stop, data_files, rows_of, sept, values_of
+from tests.helpers import Stop, data_files, plan_of, rows_of, sept, values_of
 
+TOTALS = "key long, total long"
+TEXT_DAYS = "did string, src string, dt string"
 ODD_SOURCES = ["0417", "1e3", "2018-09-15", "o'feed", "trial a=b/2", "50%2F*", "Main", "main"]
 
 
@@ -46,10 +51,30 @@ def test_a_store_may_lie_beside_another_but_not_in_it(spark):
             check_apart(spark, "/data/events", overlapping)
 
 
-def test_days_stored_as_text_are_read_as_dates(spark, frame, store):
-    rows = [("x", "a", "2018-09-01"), ("y", "a", "soon")]
-    frame(rows, "did string, src string, dt string").write.parquet(store.path)
-    assert values_of(read_events(spark, store.path), "dt") == {sept(1), None}
+def test_days_stored_as_text_are_selected_in_the_scan_and_read_as_dates(spark, frame, store):
+    rows = [("x", "a", day) for day in ("2018-09-01", "2018-09-10", None)]
+    frame(rows, TEXT_DAYS).write.parquet(store.path)
+    assert values_of(read_events(spark, store.path), "dt") == {sept(1), sept(10), None}
+    week = read_events(spark, store.path, "a", days=WEEK)
+    assert values_of(week, "dt") == {sept(10)}
+    bounds = "GreaterThanOrEqual(dt,2018-09-09)", "LessThanOrEqual(dt,2018-09-15)"
+    assert all(bound in plan_of(week) for bound in bounds)
+
+
+@pytest.mark.parametrize(
+    "days", [["20180910"], ["10/09/2018"], ["2018-09-10", "2018/09/11"], ["2018-09-10 08:00"]]
+)
+def test_days_in_another_form_stop_a_job_before_it_writes(spark, frame, store, tmp_path, days):
+    frame([("x", "a", day) for day in days], TEXT_DAYS).write.parquet(store.path)
+    with pytest.raises(ValueError, match=f"yyyy-MM-dd.*{days[-1]}"):
+        run_weekly(spark, store.path, "a", f"{tmp_path}/cohorts", WEEK, mode="replace")
+    assert not (tmp_path / "cohorts").exists()
+
+
+def test_day_folders_named_by_numbers_are_refused(spark, frame, store):
+    store.write(frame([("x", "a", "20180910")], TEXT_DAYS))
+    with pytest.raises(ValueError, match="yyyy-MM-dd"):
+        read_events(spark, store.path)
 
 
 def test_a_missing_key_column_is_named(spark, frame, store):
@@ -94,18 +119,24 @@ def test_one_large_folder_is_written_by_several_tasks_within_the_file_limit(spar
     assert 1 < len(data_files(store.path)) <= 4
 
 
-@pytest.mark.parametrize("few_partitions", [False, True])
-def test_unlimited_files_follow_the_size(spark, configure, store, few_partitions):
-    if not few_partitions:
-        configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+@pytest.mark.parametrize("advisory_size", ["100k", "64m"])
+def test_unlimited_files_follow_the_size(spark, configure, store, advisory_size):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory_size})
     for src, size in {"quiet": 16, "busy": 20_000}.items():
         keys = [F.md5(F.col("id").cast("string")), F.lit(src), F.lit(sept(1))]
         rows = spark.range(size, numPartitions=16).select(keys).toDF("did", "src", "dt")
-        store.write(rows, few_partitions=few_partitions)
+        store.write(rows)
     assert len(data_files(store.folder(("quiet",)))) == 1
     assert len(data_files(store.folder(("busy",)))) > 3
 
 
+def test_a_mass_of_identical_rows_is_written_by_several_tasks(spark, store):
+    keys = [F.lit("x"), F.lit("a"), F.lit(sept(1))]
+    store.write(spark.range(400_000, numPartitions=16).select(keys).toDF("did", "src", "dt"))
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(store.path)]
+    assert sum(sizes) == 400_000 and max(sizes) <= 200_000
+
+
 def test_relayout_gives_more_files_to_busier_days(spark, store, tmp_path):
     day = F.when(F.col("id") % 100 == 0, F.lit(sept(1)))
     keys = [F.md5(F.col("id").cast("string")), F.lit("a"), day]
@@ -127,25 +158,50 @@ def test_relayout_keeps_every_days_rows(spark, odd_tables):
 
 @pytest.fixture
 def table(spark, frame, store):
-    rows = frame([(n, "old") for n in range(100)], "key long, value string")
-    table = KeyedTable(spark, store.path, rows.schema, ("key",), buckets=4)
-    table.upsert(lambda _: rows)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    rows = frame([(n, 1) for n in range(100)], TOTALS)
+    table = MergingTable(spark, store.path, rows.schema, add_up, fan_in=3)
+    table.upsert(rows, batch_id=0)
     return table
 
 
-def test_upsert_rewrites_only_the_bucket_of_a_changed_key(frame, table):
+def test_an_upsert_stores_only_its_own_keys_and_a_replay_nothing(frame, table):
+    earlier, batch = data_files(table.path), frame([(n, 1) for n in range(60)], TOTALS)
+    table.upsert(batch, batch_id=1)
     files = data_files(table.path)
-    table.upsert(lambda _: frame([(7, "new")], "key long, value string"))
-    assert rows_of(table.read()) == {(n, "new" if n == 7 else "old"): 1 for n in range(100)}
-    assert len({file.parent for file in files ^ data_files(table.path)}) == 1
+    assert earlier < files and sum(pq.read_metadata(f).num_rows for f in files - earlier) == 60
+    table.upsert(batch, batch_id=1)
+    assert data_files(table.path) == files
+    assert rows_of(table.read()) == {(n, 1 + (n < 60)): 1 for n in range(100)}
+
+
+def test_many_upserts_leave_few_folders_to_read(frame, table):
+    for _ in range(18):
+        table.upsert(frame([(0, 1)], TOTALS))
+    assert rows_of(table.read()) == {(n, 1 if n else 19): 1 for n in range(100)}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert len(table.obsolete_folders()) == 16
+
+
+def test_an_upsert_that_stops_at_the_last_moment_loses_and_doubles_nothing(frame, table):
+    def die_writing(spark, path: str, text: str) -> None:
+        write_text(spark, path, text[:5])
+        raise Stop
+
+    with patch("idcohort.sources.merging_table.write_text", die_writing), pytest.raises(Stop):
+        table.upsert(frame([(7, 1)], TOTALS), batch_id=1)
+    assert rows_of(table.read()) == {(n, 1): 1 for n in range(100)}
+    table.upsert(frame([(7, 1)], TOTALS), batch_id=1)
+    assert rows_of(table.read()) == {(n, 1 + (n == 7)): 1 for n in range(100)}
 
 
-def test_upsert_that_stops_during_the_swap_loses_no_row(frame, table, stop_during_swap):
-    with stop_during_swap(), pytest.raises(Stop):
-        table.upsert(lambda _: frame([(7, "new")], "key long, value string"))
-    assert table.read().count() < 100
-    table.upsert(lambda _: frame([(100, "new")], "key long, value string"))
-    assert rows_of(table.read()) == {(n, "new" if n in (7, 100) else "old"): 1 for n in range(101)}
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "numbers")
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
