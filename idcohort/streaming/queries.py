@@ -39,10 +39,10 @@ def streamed_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def streamed_two_window_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-window sample when most records arrive before the week that qualifies their IDs."""
     data = Dataset(spark, sf_dir)
-    records, draw = data.new_store("records", ("batch",)), TWO_WINDOW_DRAW
-    job = TwoWindowStream(records.path, PREVIOUS_WEEK, WEEK, draw.fraction, draw.seed)
+    record_path, draw = scratch_folder(spark, "records"), TWO_WINDOW_DRAW
+    job = TwoWindowStream(record_path, PREVIOUS_WEEK, WEEK, draw.fraction, draw.seed)
     _run(job.start, data.events)
-    return records.read(data.events.schema)
+    return job.read(spark, data.events.schema)
 
 
 def live_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

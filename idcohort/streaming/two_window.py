@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from idcohort.functions.dates import within
 from idcohort.functions.draw import is_drawn
-from idcohort.operators.joins import join_for
+from idcohort.operators.joins import Join, join_for
 from idcohort.params import (
     DEFAULT_FRACTION,
     DEFAULT_ID_COL,
     DEFAULT_SEED,
     DateRange,
     check_fraction,
+    check_positive,
 )
-from idcohort.sources.files import join_path
+from idcohort.sources.files import join_path, read_text, write_text
 from idcohort.sources.scratch import staged
-from idcohort.sources.store import Store
+from idcohort.sources.store import Partition, Store
 from idcohort.streaming.runner import start
 
+# A folder name cannot tell an empty source from a null one, so the records say which it was.
+_EMPTY_SOURCE = "_empty_src"
+
 
 @dataclass(frozen=True)
 class TwoWindowStream:
     """Stores the records of ``record_window`` whose ID is drawn and is seen in ``id_window``.
 
     The draw depends on the ID alone, so rows of other IDs are discarded on arrival. A drawn ID's
-    records wait in a side table until the ID is seen in the first window.
+    records wait, in ``buckets`` folders by its hash, until the ID is seen in the first window. An
+    index of waiting IDs tells which folders hold a newly qualified one. Only those are opened. They
+    are then retired, and their other rows move on, so no released record is ever read again.
 
-    Every table has one folder per ``batch``. A batch reads those of earlier batches and replaces
-    its own, so running it again gives the same result.
+    Records lie in folders by ``src``, ``dt`` and ``batch``. A batch reads what earlier batches
+    stored and replaces its own folders, so running it again gives the same result.
     """
 
     record_path: str
@@ -41,9 +49,11 @@ class TwoWindowStream:
     fraction: float = DEFAULT_FRACTION
     seed: int = DEFAULT_SEED
     id_col: str = DEFAULT_ID_COL
+    buckets: int = 16
 
     def __post_init__(self) -> None:
         check_fraction(self.fraction)
+        check_positive("buckets", self.buckets)
 
     def start(
         self, events: DataFrame, progress_path: str, interval: str | None = None
@@ -53,30 +63,64 @@ class TwoWindowStream:
         drawn = events.where(in_windows & is_drawn(self.id_col, self.fraction, self.seed))
         return start(drawn.writeStream.foreachBatch(self.process), progress_path, interval)
 
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The stored records, given the events' schema. Filters on source and day prune folders."""
+        flagged = StructType([*schema, StructField(_EMPTY_SOURCE, BooleanType())])
+        stored = self._records(spark).read(flagged)
+        unnamed = stored.where(F.isnull("src")).withColumn("src", F.when(F.col(_EMPTY_SOURCE), ""))
+        return stored.where(F.isnotnull("src")).union(unnamed).drop(_EMPTY_SOURCE)
+
     def process(self, drawn: DataFrame, batch_id: int) -> None:
         """Handle one batch of rows of drawn IDs."""
-        spark, key = drawn.sparkSession, [self.id_col]
-        records = Store(spark, self.record_path, ("batch",))
-        waiting = Store(spark, join_path(self.record_path, "_waiting"), ("batch",))
-        qualified = Store(spark, join_path(self.record_path, "_qualified"), ("batch",))
-        earlier, this_batch = F.col("batch") < batch_id, F.lit(batch_id).cast("bigint")
-
-        with staged(drawn.withColumn("batch", this_batch), "drawn-rows") as rows:
-            seen = rows.where(within(self.id_window)).select(*key, "batch").distinct()
-            known = qualified.read(seen.schema).where(earlier)
-            newcomers = _replace_batch(qualified, seen.join(known, key, "left_anti"))
-            new_ids = qualified.read(seen.schema, [(batch_id,)]).select(key)
-            all_ids = known.select(key).union(new_ids)
-            join = join_for(all_ids)
-
-            arrived = rows.where(within(self.record_window))
-            ready = join(arrived, all_ids, key, "left_semi")
-            if newcomers:
-                held = waiting.read(rows.schema).where(earlier).withColumn("batch", this_batch)
-                ready = ready.unionByName(join(held, new_ids, key, "left_semi"))
-            _replace_batch(records, ready)
-            _replace_batch(waiting, join(arrived, all_ids, key, "left_anti"))
-
-
-def _replace_batch(table: Store, rows: DataFrame) -> int:
-    return table.write(rows, "replace", few_partitions=True)
+        key, qualified = [self.id_col], self._side_table(drawn.sparkSession, "_qualified")
+        with staged(drawn.withColumn("batch", F.lit(batch_id).cast("long")), "drawn-rows") as rows:
+            ids = rows.select(*key, "batch").distinct()
+            join = join_for(ids)
+            earlier = qualified.read(ids.schema).where(F.col("batch") < batch_id)
+            seen = rows.where(within(self.id_window)).select(ids.columns)
+            sightings = join(earlier, ids.select(key), key, "left_semi").union(seen)
+            since = sightings.groupBy(key).agg(F.min("batch").alias("batch"))
+            with staged(since, "qualified-ids") as known:
+                newcomers = known.where(F.col("batch") == batch_id)
+                any_new = qualified.write(newcomers, "replace") > 0
+                self._release(rows, known.select(key), join, batch_id, any_new)
+
+    def _release(
+        self, rows: DataFrame, qualified: DataFrame, join: Join, batch_id: int, any_new: bool
+    ) -> None:
+        """Store the new and waiting records of the batch's ``qualified`` IDs. The others wait."""
+        spark, key = rows.sparkSession, [self.id_col]
+        waiting = self._side_table(spark, "_waiting", "_bucket")
+        index = self._side_table(spark, "_waiting_ids")
+        bucket = F.pmod(F.xxhash64(self.id_col), F.lit(self.buckets))
+        arrived = rows.where(within(self.record_window)).withColumn("_bucket", bucket)
+        entries = arrived.select(*key, "batch", "_bucket").schema
+
+        live = self._live_folders(spark, batch_id)
+        listed = index.read(entries, {folder[:1] for folder in live if any_new})
+        opened = live.intersection(waiting.partitions_of(join(listed, qualified, key, "left_semi")))
+        held = waiting.read(arrived.schema, opened).withColumn("batch", F.lit(batch_id))
+        pending = arrived.unionByName(held)
+
+        ready = join(pending, qualified, key, "left_semi").drop("_bucket")
+        self._records(spark).write(ready.withColumn(_EMPTY_SOURCE, F.col("src") == ""), "replace")
+        live -= opened
+        if waiting.write(join(pending, qualified, key, "left_anti"), "replace"):
+            left = waiting.read(entries, [(batch_id,)])
+            index.write(left.distinct(), "replace")
+            live.update(waiting.partitions_of(left))
+        write_text(spark, self._marker(batch_id), json.dumps(sorted(live)))
+
+    def _live_folders(self, spark: SparkSession, batch_id: int) -> set[Partition]:
+        """The folders of waiting records that no batch before this one has retired."""
+        notes = (read_text(spark, self._marker(earlier)) for earlier in reversed(range(batch_id)))
+        return set(map(tuple, json.loads(next(filter(None, notes), "[]"))))
+
+    def _marker(self, batch_id: int) -> str:
+        return join_path(self.record_path, "_live", str(batch_id))
+
+    def _records(self, spark: SparkSession) -> Store:
+        return Store(spark, self.record_path, ("src", "dt", "batch"))
+
+    def _side_table(self, spark: SparkSession, name: str, *subfolders: str) -> Store:
+        return Store(spark, join_path(self.record_path, name), ("batch", *subfolders))

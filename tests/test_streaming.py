@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from idcohort.streaming.monitoring import DailyCounts, LastSeen
 from idcohort.streaming.runner import read_arrivals
 from idcohort.streaming.sampling import start_daily_records, start_weekly_ids
 from idcohort.streaming.two_window import TwoWindowStream
-from tests.helpers import data_files, printed_by, rows_of, sept
+from tests.helpers import data_files, printed_by, rows_of, sept, values_of
 
 
 @pytest.fixture
@@ -85,13 +86,47 @@ def test_a_dominant_member_of_a_large_cohort_is_split(spark, configure, cohorts,
 def test_records_wait_until_their_id_qualifies(spark, frame, run_each_batch_twice, output):
     early = [("x", "a", sept(16))] * 2
     later = ("x", "", sept(22))
+    job = TwoWindowStream(output, WEEK, NEXT_WEEK, fraction=1)
     run_each_batch_twice(
-        TwoWindowStream(output, WEEK, NEXT_WEEK, fraction=1).start,
+        job.start,
         frame([*early, ("never qualifies", "a", sept(16))]),
         frame([("x", "a", sept(9)), ("x", "b", sept(10))]),
         frame([("x", "a", sept(15)), later]),
     )
-    assert rows_of(Store(spark, output, ("batch",)).read(COHORT_SCHEMA)) == Counter([*early, later])
+    assert rows_of(job.read(spark, COHORT_SCHEMA)) == Counter([*early, later])
+    assert data_files(Store(spark, output).folder(("a", sept(16))))
+
+
+def test_released_records_are_never_read_again(spark, frame, output):
+    job = TwoWindowStream(output, WEEK, NEXT_WEEK, fraction=1, buckets=4)
+    records, read, reopened = [(str(n), "a", sept(16)) for n in range(1, 21)], Store.read, []
+
+    def watched_read(store, schema, partitions=None):
+        rows = read(store, schema, partitions)
+        if store.path.endswith("_waiting"):
+            reopened.extend(map(int, values_of(rows)))
+        return rows
+
+    job.process(frame(records), 0)
+    for number in range(1, 21):
+        reopened.clear()
+        with patch.object(Store, "read", watched_read):
+            job.process(frame([(str(number), "a", sept(9))]), number)
+        assert min(reopened) == number and len(set(reopened)) < 10
+    assert rows_of(job.read(spark, COHORT_SCHEMA)) == Counter(records)
+
+
+def test_daily_counts_read_only_the_cohorts_in_force(spark, frame, output, tmp_path):
+    store = Store(spark, str(tmp_path / "cohorts"))
+    store.write(frame([("x", src, sept(day)) for src in "ab" for day in (1, 8, 15)]))
+    table = DailyCounts(store.read(COHORT_SCHEMA), output)
+    in_force = data_files(store.folder(("a", sept(8)))) | data_files(store.folder(("b", sept(15))))
+    # Made up for the test: all other cohorts become unreadable once the calendar is built.
+    for file in data_files(store.path) - in_force:
+        file.write_text("not Parquet")
+    events = [("x", "a", sept(9), None), ("x", "b", sept(16), None)]
+    table.process(frame(events, "did string, src string, dt date, price decimal(10,4)"), 0)
+    assert rows_of(table.read()) == {("a", sept(9), 1, 1, None): 1, ("b", sept(16), 1, 1, None): 1}
 
 
 def test_daily_counts_take_late_events(frame, run_each_batch_twice, cohorts, output):
