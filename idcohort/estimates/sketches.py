@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idcohort.operators.selection import by_week, records_per_id
@@ -14,6 +14,8 @@ from idcohort.sources.scratch import materialize
 # 2**14 entries give distinct counts a relative standard error of about 0.8%.
 _LOG_ENTRIES = 14
 
+_SOURCES_PER_BLOCK = 32
+
 # A frequent-items sketch of k counters overcounts by at most 3.5/k of all rows.
 _COUNTERS_PER_SHARE = 35
 
@@ -46,7 +48,8 @@ def population_sizes(sketches: DataFrame, days: int = 7) -> DataFrame:
 def source_overlap(events: DataFrame) -> DataFrame:
     """Estimate the IDs in either and in both of each two sources, from one theta sketch each.
 
-    IDs are never paired or shuffled. Only the sketches are, one row per source.
+    IDs are never paired or shuffled. Only the sketches are: sources are hashed into blocks, and
+    each pair of blocks is a key of the join.
     """
     sketches = (
         events.dropna(subset="did")
@@ -54,15 +57,16 @@ def source_overlap(events: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(_id_hash(), _LOG_ENTRIES).alias("sketch"))
     )
     sketches = materialize(sketches, "source-sketches")
-    later = Window.orderBy("src").rowsBetween(1, Window.unboundedFollowing)
-    pairs = sketches.select("src", F.collect_list("src").over(later).alias("later")).select(
-        F.col("src").alias("src_a"), F.explode("later").alias("src_b")
-    )
+    blocks = sketches.count() // _SOURCES_PER_BLOCK + 1
+    own = F.pmod(F.xxhash64("src"), F.lit(blocks)).cast("int")
+    offered = sketches.select("src", "sketch", own, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    firsts = offered.toDF("src_a", "a", "block_a", "block_b")
+    seconds = offered.toDF("src_b", "b", "block_b", "block_a")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_ENTRIES))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return (
-        pairs.join(sketches.toDF("src_a", "a"), "src_a")
-        .join(sketches.toDF("src_b", "b"), "src_b")
+        firsts.join(seconds.hint("shuffle_hash"), ["block_a", "block_b"])
+        .where(F.col("src_a") < F.col("src_b"))
         .select("src_a", "src_b", either.alias("union_ids"), both.alias("shared_ids"))
     )
 

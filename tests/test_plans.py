@@ -1,14 +1,19 @@
 """The properties of the physical plans that decide how the two stages scale."""
 
 import re
+from datetime import date
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from idcohort import Store, extract_records, read_events, sample_ids
 from idcohort.dataset import WEEK
-from idcohort.operators.cohorts import FOLLOWING_WEEK, around_cohorts
+from idcohort.estimates.sketches import source_overlap
+from idcohort.operators.cohorts import FOLLOWING_WEEK, around_cohorts, with_cohort_in_force
+from idcohort.operators.joins import BROADCAST_OPTION
 from idcohort.reports.follow_up import heavy_members
-from tests.helpers import plan_of, sept
+from tests.helpers import plan_of, sept, values_of
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +69,18 @@ def test_reports_read_only_the_days_around_their_cohorts(events, cohort):
 
 def test_top_members_are_cut_down_before_they_are_ranked(events, cohort):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(heavy_members(events, cohort)))
+
+
+def test_a_cohort_in_the_far_future_keeps_the_calendar_tiny(frame, configure, events):
+    configure({BROADCAST_OPTION: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    dated = with_cohort_in_force(events, frame([("x", "a", sept(8)), ("x", "a", date.max)]))
+    assert "Exchange" not in steps(plan_of(dated))
+    assert values_of(dated, "cohort_dt") == {sept(8)}
+
+
+def test_sources_are_paired_in_many_tasks(spark):
+    names = [(F.col("id") % count).cast("string") for count in (7, 100)]
+    pairs = source_overlap(spark.range(700).select(names).toDF("did", "src"))
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(pairs))
+    expected = combinations(sorted(map(str, range(100))), 2)
+    assert sorted(pairs.collect()) == [(a, b, 7, 7) for a, b in expected]
