@@ -1,19 +1,21 @@
 """A confidence interval for the median price, by resampling whole IDs.
 
-Resamples are never laid out as rows. The median and both ends of the interval are each found by
-narrowing a price bracket: Spark counts the records per resampling unit in 256 steps of the
-bracket, and that bounded table tells in which step every resample's median lies. Each pass costs
-one aggregation of the sample, whatever the number of resamples, and two or three passes arrive at
-an exact price.
+Resampled records are never laid out as rows. The median and both ends of the interval are each
+found by narrowing a price bracket: every resample's records are counted in 256 steps of the
+bracket, which tells in which step its median lies. A few passes arrive at an exact price.
+
+A source's IDs are hashed into blocks. A seeded multinomial splits each resample's picks among the
+blocks, and each block draws its share from its own IDs. That is the exact bootstrap at every size,
+and no task holds more than a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idcohort.functions.draw import is_drawn
@@ -22,9 +24,10 @@ from idcohort.params import DEFAULT_FRACTION, DEFAULT_SEED, check_fraction, chec
 from idcohort.sources.scratch import materialize
 
 _MIN_IDS = 30
-_MAX_UNITS = 4096
+_IDS_PER_BLOCK = 2048
 _STEPS = 256
 _TARGETS = ("median_price", "ci_low", "ci_high")
+_BRACKET = ["src", "target"]
 
 
 def median_price_interval(
@@ -37,10 +40,8 @@ def median_price_interval(
 ) -> DataFrame:
     """Each source's exact lower median of the drawn IDs' prices, with a percentile interval.
 
-    Sources with under 30 drawn IDs get no interval. Up to 4,096 IDs, the unit of resampling is the
-    ID. Beyond that, whole IDs are dealt at random into 4,096 pools and the pools are resampled,
-    which has the same variance (Chamandy et al., "Estimating uncertainty for massive data
-    streams", 2012) and keeps every record in play.
+    A resample picks as many IDs as the source has, with replacement, each with all its records.
+    Sources with under 30 drawn IDs get no interval.
     """
     check_fraction(fraction)
     check_fraction(confidence)
@@ -58,57 +59,98 @@ def median_price_interval(
     )
     wanted = F.when(F.col("ids") >= _MIN_IDS, F.lit(list(_TARGETS))).otherwise(F.lit([_TARGETS[0]]))
     brackets = materialize(sources.withColumn("target", F.explode(wanted)), "brackets")
+    picks = materialize(_picks_per_block(prices, sources, resamples, seed), "picks")
 
-    choose_step = _step_chooser(confidence, resamples, seed)
     is_open = F.col("low") < F.col("high")
     while not brackets.where(is_open).isEmpty():
-        counts = _count_per_step(prices, brackets.where(is_open))
-        narrowed = counts.groupBy("src", "target").applyInArrow(choose_step, brackets.schema)
+        stepped = _in_steps(prices, brackets.where(is_open))
+        needed = picks.join(brackets.where(is_open), "src", "left_semi")
+        chosen = _chosen_steps(_resampled_counts(stepped, needed, seed), confidence)
+        steps = stepped.groupBy(*_BRACKET, "step", "ids").agg(
+            F.min("price").alias("low"), F.max("price").alias("high")
+        )
+        narrowed = steps.join(chosen, [*_BRACKET, "step"]).drop("step")
         brackets = materialize(narrowed.unionByName(brackets.where(~is_open)), "brackets")
 
     found = [F.max(F.when(F.col("target") == name, F.col("low"))).alias(name) for name in _TARGETS]
     return brackets.groupBy("src", "ids").agg(*found)
 
 
-def _count_per_step(prices: DataFrame, brackets: DataFrame) -> DataFrame:
-    """Records per bracket, unit and step. One more step on each side takes all outside prices."""
+def _in_blocks(prices: DataFrame, sources: DataFrame) -> DataFrame:
+    blocks = F.ceil(F.col("ids") / _IDS_PER_BLOCK)
+    joined = skew_safe_join(prices, sources, ["src"])
+    return joined.withColumn("block", F.pmod(F.xxhash64("did"), blocks))
+
+
+def _in_steps(prices: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Each price with its step of each bracket. One more step on each side takes all others."""
     price, low, high = F.col("price"), F.col("low"), F.col("high")
     inside = F.floor((price - low).cast("double") / (high - low).cast("double") * (_STEPS - 1))
     step = F.when(price < low, -1).when(price > high, _STEPS).otherwise(inside)
-    own = F.xxhash64("did")
-    unit = F.when(F.col("ids") <= _MAX_UNITS, own).otherwise(F.pmod(own, F.lit(_MAX_UNITS)))
+    return _in_blocks(prices, brackets).withColumn("step", step)
+
+
+def _picks_per_block(prices: DataFrame, sources: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """How many of each resample's ``picks`` fall on each block, as a chain of binomial draws."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_left = 0
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            if not ids_left:
+                ids_left, picks_left = block["ids"], np.full(resamples, block["ids"])
+                generator = np.random.default_rng(abs(seed))
+            picks = generator.binomial(picks_left, block["size"] / ids_left)
+            ids_left, picks_left = ids_left - block["size"], picks_left - picks
+            yield pa.record_batch({"src": [block["src"]], "block": [block["block"]], "picks": [picks]})
+
+    blocks = _in_blocks(prices, sources).groupBy("src", "ids", "block")
+    sizes = blocks.agg(F.count_distinct("did").alias("size"))
+    in_order = sizes.repartition("src").sortWithinPartitions("src", "block")
+    return in_order.mapInArrow(split, "src string, block long, picks array<long>")
+
+
+def _resampled_counts(stepped: DataFrame, picks: DataFrame, seed: int) -> DataFrame:
+    """The ``records`` per bracket, ``resample`` and step. The median's one resample is the sample."""
+
+    def count(key: tuple, ids: pa.Table, shares: pa.Table) -> pa.Table:
+        # The same seed and sorted IDs give the same resamples in every pass.
+        names, owners = np.unique(ids["did"], return_inverse=True)
+        generator, size = np.random.default_rng([abs(seed), 1 + key[1].as_py()]), len(names)
+        drawn = (generator.integers(size, size=share) for share in shares["picks"][0].as_py())
+        copies = np.array([np.bincount(picked, minlength=size) for picked in drawn], float)
+        counted, targets = [], ids["target"].to_numpy()
+        for target in set(targets):
+            own = targets == target
+            steps, places = np.unique(ids["step"].filter(own), return_inverse=True)
+            records = np.zeros((size, len(steps)))
+            records[owners[own], places] = ids["records"].filter(own)
+            totals = (np.ones((1, size)) if target == _TARGETS[0] else copies) @ records
+            for step, column in zip(steps, totals.T.astype(np.int64)):
+                counted.append({"src": key[0], "target": target, "step": step, "records": column})
+        return pa.Table.from_pylist(counted)
+
+    per_id = stepped.groupBy(*_BRACKET, "block", "did", "step").agg(F.sum("records").alias("records"))
     return (
-        skew_safe_join(prices, brackets, ["src"])
-        .groupBy("src", "target", "ids", unit.alias("unit"), step.alias("step"))
-        .agg(
-            F.sum("records").alias("records"),
-            F.min(price).alias("low"),
-            F.max(price).alias("high"),
-        )
+        per_id.groupBy("src", "block")
+        .cogroup(picks.groupBy("src", "block"))
+        .applyInArrow(count, "src string, target string, step long, records array<long>")
+        .select(*_BRACKET, "step", F.posexplode("records").alias("resample", "records"))
+        .groupBy(*_BRACKET, "resample", "step")
+        .agg(F.sum("records").alias("records"))
     )
 
 
-def _step_chooser(confidence: float, resamples: int, seed: int) -> Callable[[pa.Table], pa.Table]:
-    levels = {"ci_low": (1 - confidence) / 2, "ci_high": (1 + confidence) / 2}
-
-    def choose_step(counts: pa.Table) -> pa.Table:
-        """Narrow one bracket to the step that holds its target."""
-        unit, step = (np.unique(counts[name], return_inverse=True)[1] for name in ("unit", "step"))
-        units, target = unit.max() + 1, counts["target"][0].as_py()
-        records = np.zeros((units, step.max() + 1))
-        records[unit, step] = counts["records"]
-        if target in levels:
-            # The same seed and sorted units give the same resamples in every pass.
-            generator = np.random.default_rng(abs(seed))
-            picked = (generator.integers(units, size=units) for _ in range(resamples))
-            copies = np.array([np.bincount(row, minlength=units) for row in picked], dtype=float)
-        else:
-            copies = np.ones((1, units))
-        up_to_step = copies @ records.cumsum(axis=1)
-        median_steps = (2 * up_to_step >= up_to_step[:, -1:]).argmax(axis=1)
-        chosen = np.quantile(median_steps, levels.get(target, 0.5), method="inverted_cdf")
-        in_step = counts.filter(step == chosen).group_by(["src", "ids", "target"])
-        bracket = in_step.aggregate([("low", "min"), ("high", "max")])
-        return bracket.rename_columns({"low_min": "low", "high_max": "high"})
-
-    return choose_step
+def _chosen_steps(counts: DataFrame, confidence: float) -> DataFrame:
+    """Per bracket, the step that holds its target: a percentile of the resamples' median steps."""
+    resample, records = Window.partitionBy(*_BRACKET, "resample"), F.sum("records")
+    reached = 2 * records.over(resample.orderBy("step")) >= records.over(resample)
+    medians = (
+        counts.withColumn("reached", reached)
+        .where("reached")
+        .groupBy(*_BRACKET, "resample")
+        .agg(F.min("step").alias("step"))
+    )
+    level = F.when(F.col("target") == "ci_low", (1 - confidence) / 2).otherwise((1 + confidence) / 2)
+    rank = F.greatest(F.ceil(level * F.count("*")), F.lit(1)).cast("int")
+    step = F.element_at(F.sort_array(F.collect_list("step")), rank)
+    return medians.groupBy(_BRACKET).agg(step.alias("step"))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -124,15 +125,19 @@ def test_median_intervals_agree_with_plain_resampling(spark, folder):
         assert_interval_fits(row, sales[row.src])
 
 
-def test_pooling_very_many_ids_keeps_the_interval(spark):
-    owner = F.floor(F.sqrt(F.col("id") * 4000))
-    price = F.pmod(F.xxhash64(owner), 10**6) / 10**3 + F.pmod(F.xxhash64("id"), 10**4) / 10**4
-    events = spark.range(40_000).select(
-        owner.cast("string").alias("did"), price.cast("decimal(10,4)").alias("price")
-    )
-    row = median_price_interval(events.withColumn("src", F.lit("a")), fraction=1).first()
-    assert row.ids > 10_000
-    assert_interval_fits(row, events.collect())
+def test_whole_ids_are_resampled_at_every_size(frame):
+    generator, sales = np.random.default_rng(0), {}
+    for src, ids, busiest in [("a", 30, 2), ("b", 800, 2), ("c", 12_000, 2), ("d", 12_000, 12_000)]:
+        owners = np.repeat(np.arange(ids), [busiest, *generator.integers(1, 4, ids - 1)])
+        levels = np.append(0, generator.integers(10**7, size=ids - 1))
+        prices = levels[owners] + generator.integers(10**4, size=len(owners))
+        sales[src] = [(str(did), Decimal(int(p)) / 10**4) for did, p in zip(owners, prices)]
+    rows = [(src, *sale) for src in sales for sale in sales[src]]
+    events = frame(rows, "src string, did string, price decimal(10,4)")
+    intervals = median_price_interval(events, fraction=1).collect()
+    assert len(intervals) == len(sales)
+    for row in intervals:
+        assert_interval_fits(row, sales[row.src])
 
 
 def rake_member_by_member(folder: str, sweeps: int) -> list[tuple]:
@@ -161,5 +166,5 @@ def test_raking_equals_rescaling_each_member(spark, any_tables):
 def test_raking_too_many_cells_for_one_task(spark, odd_tables):
     data = Dataset(spark, odd_tables)
     margins = ("device_type", "market")
-    weights = raking_weights(data.events, data.cohorts, margins, sweeps=2, cells_per_task=1)
-    assert_same_rows(weights.collect(), rake_member_by_member(odd_tables, sweeps=2))
+    weights = raking_weights(data.events, data.cohorts, margins, cells_per_task=1)
+    assert_same_rows(weights.collect(), rake_member_by_member(odd_tables, sweeps=20))
