@@ -23,21 +23,25 @@ def device_profiles(events: DataFrame, pings: DataFrame) -> DataFrame:
 
     Spellings of an ID are unified first, or the second one would look like a new device. IDs that
     name no device are left out. A trait that a device never showed is null.
+
+    Every row counts for the traits. One whose day is missing or not credible does not move the
+    dates; a device that has only such rows is dated by their delivery.
     """
-    observed = _observations(events, pings).unpivot(["did", "dt"], list(TRAITS), "trait", "value")
-    counts = (
-        observed.dropna(subset="value")
-        .groupBy("did", "trait", "value")
-        .agg(
-            F.count("*").alias("times"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-        )
+    observed = _observations(events, pings)
+    observed = observed.unpivot(["did", "dt", "dt_log"], list(TRAITS), "trait", "value")
+    counts = observed.groupBy("did", "trait", "value").agg(
+        F.count("*").alias("times"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.min("dt_log").alias("first_delivery"),
+        F.max("dt_log").alias("last_delivery"),
     )
-    ranked = F.struct("times", "value")
+    ranked = F.when(F.isnotnull("value"), F.struct("times", "value"))
     usual = [F.max(F.when(F.col("trait") == name, ranked))["value"].alias(name) for name in TRAITS]
     return counts.groupBy("did").agg(
-        F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"), *usual
+        F.coalesce(F.min("first_dt"), F.min("first_delivery")).alias("first_dt"),
+        F.coalesce(F.max("last_dt"), F.max("last_delivery")).alias("last_dt"),
+        *usual,
     )
 
 
@@ -54,6 +58,7 @@ def _observations(events: DataFrame, pings: DataFrame) -> DataFrame:
     credible = F.datediff("dt_log", "dt").between(*_CREDIBLE_DELAY)
     return (
         from_events.unionByName(from_pings, allowMissingColumns=True)
-        .where(credible & rejection_reason("did").isNull())
-        .select(clean_id("did").alias("did"), "dt", *[F.col(t).cast("string") for t in TRAITS])
+        .where(rejection_reason("did").isNull())
+        .withColumns({"did": clean_id("did"), "dt": F.when(credible, F.col("dt"))})
+        .withColumns({trait: F.col(trait).cast("string") for trait in TRAITS})
     )

@@ -73,9 +73,9 @@ def _settle(ids: DataFrame, centres: list[Centre], wanted: int) -> tuple[Column,
             continue
         staying = ids.agg(F.avg((_nearest(means) == segment).cast("int"))).first()[0]
         if len(means) == len(centres) and staying >= _SETTLED_SHARE:
-            break
+            return segment, means
         centres = means
-    return segment, means
+    raise RuntimeError(f"the segments did not settle in {_MAX_ITERATIONS} passes; try another seed")
 
 
 def _nearest(centres: list[Centre]) -> Column:

@@ -1,8 +1,8 @@
 """Matching members that fell silent to the new IDs under which their devices carry on.
 
-A successor has the same device type and market and first appears within days of the member's last
-event. Each further trait that the two share is weighed as in Fellegi and Sunter's record linkage
-(1969): the rarer the value, the stronger the evidence.
+A successor first appears within days of the member's last event, and has the same device type and
+market as far as both are known. Each further trait that the two share is weighed as in Fellegi and
+Sunter's record linkage (1969): the rarer the value, the stronger the evidence.
 
 Comparing each silent member with each new ID would be quadratic. But a pair's evidence depends
 only on which traits it shares, and a member can work that out for every combination without
@@ -22,7 +22,7 @@ from idcohort.functions.dates import date_literal
 from idcohort.functions.device_ids import clean_id
 from idcohort.models.device_profiles import device_profiles
 from idcohort.operators.joins import skew_safe_join
-from idcohort.params import check_positive
+from idcohort.params import Day, check_positive, parse_day
 from idcohort.sources.scratch import materialize
 
 _BLOCK = ["device_type", "market"]
@@ -33,12 +33,15 @@ _KEPT_CHANCE = {"account": 0.9, "home": 0.65, "app": 0.65, "source": 0.7, "day_p
 # Many devices never show these. Not showing one says nothing, unlike showing another value.
 _OFTEN_UNKNOWN = ("account", "home")
 
+_USUAL_END_QUANTILE = 0.95
+
 
 def match_resets(
     events: DataFrame,
     pings: DataFrame,
     cohorts: DataFrame,
     *,
+    as_of: Day | None = None,
     max_gap_days: int = 3,
     reset_share: float = 0.1,
     min_probability: float = 0.5,
@@ -49,50 +52,91 @@ def match_resets(
     the ``probability`` of the match.
 
     Args:
-        max_gap_days: Longest pause between the two IDs. A member counts as silent once the data
-            extends further than this beyond its last event.
+        as_of: The day up to which the events are complete. By default it is the last day of all
+            but the latest twentieth of the devices, which a few wrong clocks cannot move.
+        max_gap_days: Longest pause between the two IDs. A member counts as silent if ``as_of``
+            lies further than this beyond its last event.
         reset_share: The assumed share of silent members that live on under a new ID.
         min_probability: Matches that are less likely are not reported.
     """
     check_positive("max_gap_days", max_gap_days)
     if not (0 < reset_share < 1 and 0 < min_probability < 1):
         raise ValueError("reset_share and min_probability must lie strictly between 0 and 1")
-    profiles = materialize(device_profiles(events, pings).dropna(subset=_BLOCK), "profiles")
-    start, end = map(date_literal, profiles.agg(F.min("first_dt"), F.max("last_dt")).first())
-    is_new = F.col("first_dt") > start
-    is_silent = F.datediff(end, "last_dt") > max_gap_days
-
-    # Before any trait is compared, each new ID of the block and period is an equally good guess.
-    rivals = F.count_if(is_new) * (max_gap_days + 1) / (F.datediff(end, start) + 1)
-    prior = _log_odds(reset_share) - F.log(F.greatest(rivals, F.lit(1.0)))
-    blocks = profiles.groupBy(_BLOCK).agg(prior.alias("prior"), F.count("*").alias("devices"))
-    weighed = materialize(_weigh_traits(skew_safe_join(profiles, blocks, _BLOCK)), "weighed")
+    profiles = materialize(device_profiles(events, pings), "profiles")
+    end = _usual_end(profiles) if as_of is None else date_literal(parse_day(as_of))
+    weighed = _with_priors(_weigh_traits(_in_blocks(profiles)), profiles, max_gap_days, reset_share)
 
     needed = _log_odds(min_probability)
-    best_case = sum((F.greatest(f"{t}_weight", F.lit(0.0)) for t in _KEPT_CHANCE), F.col("prior"))
-    telling = weighed.where(best_case >= needed)
+    weights = [F.greatest(f"{trait}_weight", F.lit(0.0)) for trait in _KEPT_CHANCE]
+    best_case = sum(weights, F.greatest("prior_as_old", "prior_as_new"))
+    telling = materialize(weighed.where(best_case >= needed), "weighed")
     sampled = cohorts.select(clean_id("did").alias("did"))
-    silent = telling.where(is_silent).join(sampled, "did", "left_semi")
+    silent = telling.where(F.datediff(end, "last_dt") > max_gap_days).join(sampled, "did", "semi")
 
-    searches = _searches(silent, needed, max_gap_days)
-    groups = _successor_groups(telling.where(is_new), needed)
+    searches = _searches(silent.withColumnRenamed("prior_as_old", "prior"), needed, max_gap_days)
+    groups = _successor_groups(telling.withColumnRenamed("prior_as_new", "prior"), needed)
     # Only rare signatures convince, so no key of this join is busy.
     hits = searches.join(groups.hint("merge"), ["signature", "first_dt"])
     return _best_pairs(hits).where(F.col("probability") >= min_probability)
 
 
+def _usual_end(profiles: DataFrame) -> Column:
+    day = profiles.agg(F.floor(F.percentile(F.unix_date("last_dt"), _USUAL_END_QUANTILE))).first()[0]
+    return F.date_from_unix_date(F.lit(day))
+
+
+def _in_blocks(profiles: DataFrame) -> DataFrame:
+    """Each device once per ``block``: its device type and market, either of which may be ignored.
+
+    Two devices are compared in the block of the values that both have.
+    """
+    for name in _BLOCK:
+        choices = F.array_distinct(F.array(name, F.lit(None)))
+        profiles = profiles.withColumn(f"block_{name}", F.explode(choices))
+    block = F.struct(*[F.col(f"block_{name}").alias(name) for name in _BLOCK])
+    return profiles.withColumn("block", block).drop(*[f"block_{name}" for name in _BLOCK])
+
+
+def _with_priors(
+    devices: DataFrame, profiles: DataFrame, max_gap_days: int, reset_share: float
+) -> DataFrame:
+    """Add the log-odds of a match before any trait is compared.
+
+    For a silent device, each ID that is new to its block on the days concerned is an equally good
+    guess: ``prior_as_old``. A new ID has at least the rivals of its own first day, so nobody's
+    prior for it exceeds ``prior_as_new``.
+    """
+
+    def prior(rivals: Column) -> Column:
+        return _log_odds(reset_share) - F.log(F.greatest(rivals, F.lit(1)))
+
+    arrivals = _in_blocks(profiles).groupBy("block", "first_dt").agg(F.count("*").alias("same_day"))
+    pause = F.explode(F.sequence(F.lit(0), F.lit(max_gap_days)))
+    following = (
+        arrivals.withColumn("pause", pause)
+        .groupBy("block", F.date_sub("first_dt", "pause").alias("last_dt"))
+        .agg(F.sum("same_day").alias("following"))
+    )
+    counted = skew_safe_join(devices, arrivals, ["block", "first_dt"], "left")
+    counted = skew_safe_join(counted, following, ["block", "last_dt"], "left")
+    priors = {"prior_as_old": prior(F.col("following")), "prior_as_new": prior(F.col("same_day"))}
+    return counted.withColumns(priors)
+
+
 def _weigh_traits(profiles: DataFrame) -> DataFrame:
     """Add ``<trait>_weight``, the evidence in another device of the block sharing the value."""
-    values = profiles.unpivot(["did", *_BLOCK, "devices"], list(_KEPT_CHANCE), "trait", "value")
+    values = profiles.unpivot(["did", "block"], list(_KEPT_CHANCE), "trait", "value")
     values = values.dropna(subset="value")
-    holders = values.groupBy(*_BLOCK, "trait", "value").agg(F.count("*").alias("holders"))
+    holders = values.groupBy("block", "trait", "value").agg(F.count("*").alias("holders"))
+    sizes = profiles.groupBy("block").agg(F.count("*").alias("devices"))
+    holders = materialize(skew_safe_join(holders, sizes, ["block"]), "trait-counts")
     by_chance = F.col("holders") / F.col("devices")
     weights = [
         F.max(F.when(F.col("trait") == trait, F.log(kept / by_chance))).alias(f"{trait}_weight")
         for trait, kept in _KEPT_CHANCE.items()
     ]
-    counted = skew_safe_join(values, holders, ["value", "trait", *_BLOCK])
-    return profiles.join(counted.groupBy("did").agg(*weights), "did")
+    counted = skew_safe_join(values, holders, ["value", "trait", "block"])
+    return profiles.join(counted.groupBy("did", "block").agg(*weights), ["did", "block"])
 
 
 def _successor_groups(new_ids: DataFrame, needed: float) -> DataFrame:
@@ -108,6 +152,8 @@ def _successor_groups(new_ids: DataFrame, needed: float) -> DataFrame:
         ]
         for trait in _KEPT_CHANCE
     }
+    for name in _BLOCK:
+        fits[name] = [_term("unknown", F.when(F.isnull(name), 0.0)), _term("any", F.lit(0.0))]
     groups = _signatures(new_ids, fits, needed).groupBy("signature", "first_dt")
     return groups.agg(F.count("*").alias("ties"), F.min("did").alias("new_did"))
 
@@ -120,6 +166,10 @@ def _searches(silent: DataFrame, needed: float, max_gap_days: int) -> DataFrame:
         wanted[trait] = [_term(_same(trait), F.col(f"{trait}_weight")), _term("any", differs)]
         if trait in _OFTEN_UNKNOWN:
             wanted[trait].append(_term("unknown", F.when(F.isnotnull(trait), 0.0)))
+    for name in _BLOCK:
+        # In a block that ignores a value of the member, only successors that lack one qualify.
+        ignored = F.isnotnull(name) & F.isnull(f"block.{name}")
+        wanted[name] = [_term(F.when(ignored, "unknown").otherwise("any"), F.lit(0.0))]
     # A successor is younger than the member, which rules out the member itself and any cycle.
     earliest = F.greatest("last_dt", F.date_add("first_dt", 1))
     first_days = F.explode(F.sequence(earliest, F.date_add("last_dt", max_gap_days)))
@@ -138,7 +188,7 @@ def _signatures(ids: DataFrame, terms: dict[str, list[Column]], needed: float) -
         "did",
         "first_dt",
         "last_dt",
-        F.xxhash64(*_BLOCK, *texts.values()).alias("signature"),
+        F.xxhash64("block", *texts.values()).alias("signature"),
         F.exp(log_odds).alias("odds"),
         F.concat_ws(",", *shared).alias("shared"),
     )

@@ -1,7 +1,7 @@
 """Models against exact fits, held-out truth and planted cases."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -163,6 +163,57 @@ def test_planted_resets_are_traced(spark, large_tables):
     assert right >= 0.97 * len(answered) and right >= 0.7 * len(successors)
 
 
+def test_members_that_leave_for_good_are_rarely_matched(spark, large_tables):
+    choosing = """
+        SELECT did FROM device_events
+        WHERE did IN (SELECT did FROM id_cohorts) AND did SIMILAR TO '[0-9a-f-]{36}'
+        GROUP BY did
+        HAVING count(*) < 500 AND bool_or(dt = '2018-09-19') AND bool_or(dt = '2018-09-27')"""
+    # Made up for the test: these members leave after the 19th and have no successor.
+    leavers = {did for did, in sql_rows(choosing, large_tables)}
+    gone = clean_id("did").isin(leavers) & (F.col("dt") > F.lit(sept(19)))
+    data = Dataset(spark, large_tables)
+    events, pings = (table.where(~gone.eqNullSafe(True)) for table in (data.events, data.pings))
+    matched = values_of(match_resets(events, pings, data.cohorts), "old_did")
+    assert len(leavers) > 200 and len(matched & leavers) < 0.02 * len(leavers)
+
+
+def test_an_unrelated_old_or_future_row_changes_no_match(spark, tables):
+    data = Dataset(spark, tables)
+
+    def pairs(events) -> set:
+        return {row[:2] for row in match_resets(events, data.pings, data.cohorts).collect()}
+
+    # Made up for the test: two devices with one event each, a year early and a year late.
+    events = data.events
+    for year in (2017, 2019):
+        day, did = F.lit(date(year, 9, 1)), F.lit(f"{year}{PLACEHOLDER_ID[4:]}")
+        events = events.union(data.events.limit(1).withColumns({"did": did, "dt": day, "dt_log": day}))
+    assert pairs(events) == pairs(data.events) != set()
+
+
+def test_a_missing_market_and_a_doubtful_day_do_not_hide_a_reset(spark, frame, tables):
+    # Made up for the test: three pairs of IDs, each with an account and an app of its own.
+    markets, ids = ["x", None, None, "x", "x", "y"], [f"{n + 1}{PLACEHOLDER_ID[1:]}" for n in range(6)]
+    rows = []
+    for n, (did, market) in enumerate(zip(ids, markets)):
+        day, own = sept(10 + n % 2), -1 - n // 2
+        rows += [(did, day, day, "phone", market, None, own), (did, None, day, None, None, own, own)]
+    columns = "did string, dt date, dt_log date, device_type string, market string"
+    planted = frame(rows, f"{columns}, account_id long, app_id long")
+    data = Dataset(spark, tables)
+    events = data.events.unionByName(planted, allowMissingColumns=True)
+    matches = match_resets(events, data.pings, planted).collect()
+    assert {row[:2] for row in matches} == {(ids[0], ids[1]), (ids[2], ids[3])}
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, tables, monkeypatch):
+    monkeypatch.setattr("idcohort.models.habits._SETTLED_SHARE", 2)
+    monkeypatch.setattr("idcohort.models.habits._MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        queries.habit_segments(spark, tables)
+
+
 def test_reset_matches_are_one_to_one_and_in_order(spark, any_tables):
     listing = "SELECT lower(trim(did, ' ')) FROM id_cohorts"
     matches = queries.reset_matches(spark, any_tables).collect()
