@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from idcohort.catalog import ready_made_queries
 from idcohort.params import DEFAULT_DRAW, DateRange, Draw, DrawMethod, WriteMode, parse_day
 from idcohort.plans import compaction, daily, late_merge, relayout, requests, resume, weekly
+from idcohort.plans.erasure import erase_ids
+from idcohort.plans.fraction_change import change_fractions
 from idcohort.plans.reporting import PartialRun
 from idcohort.plans.two_window import run_two_window
 from idcohort.sources.files import exists
@@ -44,6 +46,8 @@ COMMANDS = {
     "late-merge": late_merge.run_late_merge,
     "two-window": run_two_window,
     "compact": compaction.compact_cohorts,
+    "erase": erase_ids,
+    "change-fraction": change_fractions,
     "relayout": relayout.run_relayout,
     "query": run_query,
 }
@@ -64,6 +68,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "deliveries": (DateRange.parse, "look only at this day of delivery, or FROM..TO"),
     "cohort_date": (parse_day, "the last day of the window that the cohort was drawn from"),
     "fraction": (float, "the share of IDs to keep, from 0 to 1"),
+    "stored_fraction": (float, "the share of IDs that the stores hold now"),
     "seed": (int, "the number that makes a draw repeatable"),
     "method": (str, " or ".join(get_args(DrawMethod))),
     "mode": (str, " or ".join(get_args(WriteMode))),
@@ -76,10 +81,11 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "settings": (str, "Parquet table of src, frac, salt and num_files"),
     "requests": (str, "Parquet table of job calls"),
     "excluded": (str, "Parquet table of IDs that must not be drawn"),
+    "opted_out": (str, "Parquet table of IDs to erase"),
     "name": (str, "the query, such as reports.retention"),
     "tables": (str, "the folder that holds the tables"),
 }
-_TABLE_OPTIONS = ("settings", "requests", "excluded")
+_TABLE_OPTIONS = ("settings", "requests", "excluded", "opted_out")
 _NOT_OPTIONS = ("spark", "on_stored")
 
 

@@ -22,6 +22,7 @@ from idcohort.sources.store import Store
 
 SOURCE = "bid_main"
 MIXED_SPELLING_SOURCE = "bid_remnant"
+TRIAL_SOURCE = "trial a=b/2"
 PING_SOURCE = "geo_sdk"
 PREVIOUS_WEEK = DateRange("2018-09-02", "2018-09-08")
 WEEK = DateRange("2018-09-09", "2018-09-15")

@@ -15,6 +15,7 @@ from idcohort.dataset import (
     PING_SOURCE,
     PREVIOUS_WEEK,
     SOURCE,
+    TRIAL_SOURCE,
     TWO_WINDOW_DRAW,
     WEEK,
     Dataset,
@@ -24,6 +25,7 @@ from idcohort.operators.extraction import keep_members
 from idcohort.operators.selection import select_events, storable
 from idcohort.params import DEFAULT_FRACTION, DEFAULT_ID_COL, DateRange, Day, Draw
 from idcohort.plans.daily import run_daily, run_daily_backfill
+from idcohort.plans.fraction_change import change_fractions, records_of_following_weeks
 from idcohort.plans.job import CohortJob
 from idcohort.plans.late_merge import run_late_merge
 from idcohort.plans.registry import MemberRegistry
@@ -36,6 +38,7 @@ from idcohort.plans.weekly import (
     run_weekly_checked,
     run_weekly_on_folder,
 )
+from idcohort.sources.files import exists
 from idcohort.sources.scratch import materialize, scratch_folder
 from idcohort.sources.store import Store
 
@@ -160,6 +163,18 @@ def records_of_weekly_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _both_stages(Dataset(spark, sf_dir), WEEK, DAY)
 
 
+def records_from_store_root(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both stages for two sources, on one year of a store whose folders go by day of delivery."""
+    data = Dataset(spark, sf_dir)
+    year = data.event_store().folder((WEEK.end.year,))
+    cohorts, records = data.new_store("cohorts"), data.new_store("records")
+    for src in (SOURCE, TRIAL_SOURCE) if exists(spark, year) else ():
+        job = CohortJob(spark, year, src, cohorts.path, records.path)
+        job.run_weekly(WEEK.start, WEEK.end)
+        job.run_daily(WEEK.end, DAY)
+    return records.read(data.events.schema)
+
+
 def records_of_monthly_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both stages by the month: September's cohort serves every day of October."""
     september = DateRange("2018-09-01", "2018-09-30")
@@ -190,6 +205,16 @@ def member_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registry.read()
 
 
+def cohorts_after_fraction_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cohort's size and records as a 10% sample goes over to each source's own fraction."""
+    data, first = Dataset(spark, sf_dir), Draw(0.1)
+    cohorts, records = data.new_store("cohorts"), data.new_store("records")
+    run_weekly_backfill(spark, data.event_path, cohorts.path, first)
+    records.write(records_of_following_weeks(data.events, cohorts.read(COHORT_SCHEMA)))
+    settings, stores = data.table("source_settings"), (cohorts.path, records.path)
+    return change_fractions(spark, data.event_path, settings, *stores, first.fraction)
+
+
 def _checked_cohort(data: Dataset) -> Store:
     cohorts, quarantine = data.new_store("cohorts"), data.new_store("quarantine")
     job = (data.spark, data.event_path, MIXED_SPELLING_SOURCE, cohorts.path, quarantine.path)

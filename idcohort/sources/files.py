@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = frozenset("\"#%'*/:=?[\\]^{\x7f") | {chr(code) for code in range(1, 32)}
 
+_WORK_FOLDERS = ("_temporary", ".spark-staging-")
+
 
 def partition_name(column: str, value: object) -> str:
     """The name that Spark gives the folder of rows whose ``column`` holds ``value``."""
@@ -49,11 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """A folder's entries without hidden and bookkeeping files; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [name for name in _entries(spark, path) if not name.startswith(("_", "."))]
+
+
+def unfinished_writes(spark: SparkSession, path: str) -> list[str]:
+    """The work folders that killed writes of Spark have left under ``path``."""
+    return [join_path(path, name) for name in _entries(spark, path) if name.startswith(_WORK_FOLDERS)]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -94,6 +97,13 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._location)
 
 
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def _resolved(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     uri = file_system.makeQualified(location).toUri()
