@@ -101,7 +101,8 @@ def _picks_per_block(prices: DataFrame, sources: DataFrame, resamples: int, seed
                 generator = np.random.default_rng(abs(seed))
             picks = generator.binomial(picks_left, block["size"] / ids_left)
             ids_left, picks_left = ids_left - block["size"], picks_left - picks
-            yield pa.record_batch({"src": [block["src"]], "block": [block["block"]], "picks": [picks]})
+            share = {"src": block["src"], "block": block["block"], "picks": picks}
+            yield pa.RecordBatch.from_pylist([share])
 
     blocks = _in_blocks(prices, sources).groupBy("src", "ids", "block")
     sizes = blocks.agg(F.count_distinct("did").alias("size"))
@@ -110,7 +111,7 @@ def _picks_per_block(prices: DataFrame, sources: DataFrame, resamples: int, seed
 
 
 def _resampled_counts(stepped: DataFrame, picks: DataFrame, seed: int) -> DataFrame:
-    """The ``records`` per bracket, ``resample`` and step. The median's one resample is the sample."""
+    """The ``records`` per bracket, ``resample`` and step. The median has just the sample."""
 
     def count(key: tuple, ids: pa.Table, shares: pa.Table) -> pa.Table:
         # The same seed and sorted IDs give the same resamples in every pass.
@@ -129,9 +130,10 @@ def _resampled_counts(stepped: DataFrame, picks: DataFrame, seed: int) -> DataFr
                 counted.append({"src": key[0], "target": target, "step": step, "records": column})
         return pa.Table.from_pylist(counted)
 
-    per_id = stepped.groupBy(*_BRACKET, "block", "did", "step").agg(F.sum("records").alias("records"))
     return (
-        per_id.groupBy("src", "block")
+        stepped.groupBy(*_BRACKET, "block", "did", "step")
+        .agg(F.sum("records").alias("records"))
+        .groupBy("src", "block")
         .cogroup(picks.groupBy("src", "block"))
         .applyInArrow(count, "src string, target string, step long, records array<long>")
         .select(*_BRACKET, "step", F.posexplode("records").alias("resample", "records"))
@@ -150,7 +152,7 @@ def _chosen_steps(counts: DataFrame, confidence: float) -> DataFrame:
         .groupBy(*_BRACKET, "resample")
         .agg(F.min("step").alias("step"))
     )
-    level = F.when(F.col("target") == "ci_low", (1 - confidence) / 2).otherwise((1 + confidence) / 2)
+    level = (1 + F.when(F.col("target") == "ci_low", -confidence).otherwise(confidence)) / 2
     rank = F.greatest(F.ceil(level * F.count("*")), F.lit(1)).cast("int")
     step = F.element_at(F.sort_array(F.collect_list("step")), rank)
     return medians.groupBy(_BRACKET).agg(step.alias("step"))

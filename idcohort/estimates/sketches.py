@@ -59,7 +59,8 @@ def source_overlap(events: DataFrame) -> DataFrame:
     sketches = materialize(sketches, "source-sketches")
     blocks = sketches.count() // _SOURCES_PER_BLOCK + 1
     own = F.pmod(F.xxhash64("src"), F.lit(blocks)).cast("int")
-    offered = sketches.select("src", "sketch", own, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    offered = sketches.select("src", "sketch", own, other)
     firsts = offered.toDF("src_a", "a", "block_a", "block_b")
     seconds = offered.toDF("src_b", "b", "block_b", "block_a")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_ENTRIES))

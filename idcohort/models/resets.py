@@ -81,8 +81,8 @@ def match_resets(
 
 
 def _usual_end(profiles: DataFrame) -> Column:
-    day = profiles.agg(F.floor(F.percentile(F.unix_date("last_dt"), _USUAL_END_QUANTILE))).first()[0]
-    return F.date_from_unix_date(F.lit(day))
+    day = F.floor(F.percentile(F.unix_date("last_dt"), _USUAL_END_QUANTILE))
+    return F.date_from_unix_date(F.lit(profiles.agg(day).first()[0]))
 
 
 def _in_blocks(profiles: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ class CohortCalendar:
 
         bits = F.sequence(F.log2(F.size("_dates")).cast("int"), F.lit(0))
         calendars = self._dates.withColumn("_bits", bits)
-        dated = self._join(events, calendars, ["src"], "inner").where(F.col("dt") > F.get("_dates", 0))
+        joined = self._join(events, calendars, ["src"], "inner")
+        dated = joined.where(F.col("dt") > F.get("_dates", 0))
         found = F.get("_dates", F.aggregate("_bits", F.lit(0), advance))
         # A date that could be null would make Spark repeat the search for a check before each join.
         in_force = F.coalesce(found, date_literal(date.min))
@@ -103,7 +104,7 @@ def with_cohort_in_force(events: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 
 def cohorts_named_in(rows: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """The cohorts that ``rows`` name by ``src`` and ``cohort_dt``, by a filter that prunes folders."""
+    """The cohorts that ``rows`` name by ``src`` and ``cohort_dt``. No others are read."""
     named = rows.select("src", F.col("cohort_dt").cast("string")).distinct().collect()
     sources, days = ({cohort[part] for cohort in named} for part in (0, 1))
     pruning = F.col("src").isin(sources) & F.col("dt").isin([F.lit(d).cast("date") for d in days])

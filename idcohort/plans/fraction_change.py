@@ -51,8 +51,8 @@ def change_fractions(
 ) -> DataFrame:
     """Bring weekly cohorts and their following weeks' records to each source's new fraction.
 
-    ``settings`` has one row per ``src`` with its new ``frac``, where null means the default. Sources
-    with no row or an impossible fraction keep ``stored_fraction``, and their files are not touched.
+    ``settings`` has one row per ``src`` with its new ``frac``, where null means the default.
+    Sources with no row or an impossible fraction keep ``stored_fraction`` and their files.
     Afterwards both stores equal those of a fresh run. The events are read only for sources whose
     fraction rises. Repeating the change, also after a stop, loses and doubles nothing.
 
@@ -66,17 +66,18 @@ def change_fractions(
     recover(records)
     before = materialize(_sizes(cohorts, records, "before", id_col), "sizes")
 
-    fraction = F.coalesce("frac", F.lit(DEFAULT_FRACTION))
-    wanted = storable(settings).select("src", fraction.alias("_fraction")).where(fraction.between(0, 1))
-    lowered = wanted.where(F.col("_fraction") < stored_fraction)
-    raised = wanted.where(F.col("_fraction") > stored_fraction)
+    fraction = F.col("_fraction")
+    wanted = settings.select("src", F.coalesce("frac", F.lit(DEFAULT_FRACTION)).alias("_fraction"))
+    valid = storable(wanted).where(fraction.between(0, 1))
+    lowered = valid.where(fraction < stored_fraction)
+    raised = valid.where(fraction > stored_fraction)
     if not lowered.isEmpty():
         _lower(cohorts, lowered, seed, id_col, max_files)
         _lower(records, lowered, seed, id_col, None)
     if sources := [row.src for row in raised.collect()]:
         events = read_events(spark, event_path, id_col=id_col).where(F.col("src").isin(sources))
         undrawn = events.where(~is_drawn(id_col, stored_fraction, seed))
-        added = skew_safe_join(undrawn, raised, ["src"]).where(is_drawn(id_col, F.col("_fraction"), seed))
+        added = skew_safe_join(undrawn, raised, ["src"]).where(is_drawn(id_col, fraction, seed))
         _add(cohorts, records, added.drop("_fraction"), id_col, max_files)
 
     after = _sizes(cohorts, records, "after", id_col)
@@ -93,12 +94,15 @@ def records_of_following_weeks(
     return member_roster(cohorts, id_col).keep(dated).drop("cohort_dt")
 
 
-def _lower(store: Store, fractions: DataFrame, seed: int, id_col: str, max_files: int | None) -> None:
+def _lower(
+    store: Store, fractions: DataFrame, seed: int, id_col: str, max_files: int | None
+) -> None:
     join = join_for(fractions)
 
     def mark(rows: DataFrame) -> DataFrame:
         undrawn = F.when(~is_drawn(id_col, F.col("_fraction"), seed), F.col(id_col))
-        return join(rows, fractions, ["src"], "left").withColumn(REMOVED_ID, undrawn).drop("_fraction")
+        joined = join(rows, fractions, ["src"], "left")
+        return joined.withColumn(REMOVED_ID, undrawn).drop("_fraction")
 
     remove_rows(store, mark, id_col, max_files)
 
@@ -113,7 +117,8 @@ def _add(cohorts: Store, records: Store, events: DataFrame, id_col: str, max_fil
         wanted = records_of_following_weeks(added, members, id_col)
         nearby = records.read(added.schema, records.partitions_of(wanted))
         stored = records_of_following_weeks(nearby, members, id_col)
-        log.info("added %d members and %d records", ids, records.write(missing_copies(wanted, stored)))
+        rows = records.write(missing_copies(wanted, stored))
+    log.info("added %d members and %d records", ids, rows)
 
 
 def _sizes(cohorts: Store, records: Store, moment: str, id_col: str) -> DataFrame:

@@ -56,7 +56,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def unfinished_writes(spark: SparkSession, path: str) -> list[str]:
     """The work folders that killed writes of Spark have left under ``path``."""
-    return [join_path(path, name) for name in _entries(spark, path) if name.startswith(_WORK_FOLDERS)]
+    names = _entries(spark, path)
+    return [join_path(path, name) for name in names if name.startswith(_WORK_FOLDERS)]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -41,7 +41,7 @@ class MergingTable:
         return self._merged(self._rows_in(self._state().folders))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, wholly or, if stopped, not at all. A ``batch_id`` that is not new is ignored."""
+        """Add rows, wholly or, if stopped, not at all. An old ``batch_id`` is ignored."""
         state = self._state()
         if batch_id is not None and batch_id <= state.last_batch:
             return
@@ -66,8 +66,9 @@ class MergingTable:
         """The later of two markers that take turns, so that a half-written one loses nothing."""
         states = [_State(0, -1, [])]
         for number in (0, 1):
+            noted = read_text(self.spark, self._marker(number))
             with suppress(json.JSONDecodeError):
-                states.append(_State(*json.loads(read_text(self.spark, self._marker(number)) or "")))
+                states.append(_State(*json.loads(noted or "")))
         return max(states)
 
     def _marker(self, number: int) -> str:

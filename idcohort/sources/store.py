@@ -28,7 +28,7 @@ def arrange_by_size(rows: DataFrame, partition_by: Iterable[str]) -> DataFrame:
     """Shuffle rows for a partitioned write, so that tasks get about the advisory size each.
 
     Spark splits a partition only by its compressed bytes, and masses of identical rows have almost
-    none. Each partition therefore starts out in several shares, which Spark merges if they are tiny.
+    none. So each partition starts out in several shares, which Spark merges if they are tiny.
     """
     shared = rows.withColumn("_slot", slot(_SHARING_TASKS))
     return shared.hint("rebalance", *partition_by, "_slot").drop("_slot")

@@ -188,17 +188,20 @@ def test_an_unrelated_old_or_future_row_changes_no_match(spark, tables):
     events = data.events
     for year in (2017, 2019):
         day, did = F.lit(date(year, 9, 1)), F.lit(f"{year}{PLACEHOLDER_ID[4:]}")
-        events = events.union(data.events.limit(1).withColumns({"did": did, "dt": day, "dt_log": day}))
+        stray = data.events.limit(1).withColumns({"did": did, "dt": day, "dt_log": day})
+        events = events.union(stray)
     assert pairs(events) == pairs(data.events) != set()
 
 
 def test_a_missing_market_and_a_doubtful_day_do_not_hide_a_reset(spark, frame, tables):
     # Made up for the test: three pairs of IDs, each with an account and an app of its own.
-    markets, ids = ["x", None, None, "x", "x", "y"], [f"{n + 1}{PLACEHOLDER_ID[1:]}" for n in range(6)]
+    markets = ["x", None, None, "x", "x", "y"]
+    ids = [f"{n + 1}{PLACEHOLDER_ID[1:]}" for n in range(6)]
     rows = []
     for n, (did, market) in enumerate(zip(ids, markets)):
         day, own = sept(10 + n % 2), -1 - n // 2
-        rows += [(did, day, day, "phone", market, None, own), (did, None, day, None, None, own, own)]
+        rows.append((did, day, day, "phone", market, None, own))
+        rows.append((did, None, day, None, None, own, own))
     columns = "did string, dt date, dt_log date, device_type string, market string"
     planted = frame(rows, f"{columns}, account_id long, app_id long")
     data = Dataset(spark, tables)

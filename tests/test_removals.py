@@ -1,4 +1,4 @@
-"""Erasing devices and changing the fraction of stored samples. All IDs are made up for the tests."""
+"""Erasing devices and changing a stored fraction. All IDs are made up for the tests."""
 
 from collections import Counter
 from functools import partial
@@ -57,7 +57,7 @@ def test_a_stopped_erasure_is_completed_by_a_rerun(stores, erase, stop_during_sw
     assert_erased(stores, tmp_path)
 
 
-def test_erasure_names_leftovers_that_hold_the_device(spark, frame, stores, erase, stop_during_swap):
+def test_leftovers_that_hold_the_device_are_named(spark, frame, stores, erase, stop_during_swap):
     stores[0].write(frame(LEAVING))
     with stop_during_swap(), pytest.raises(Stop):
         compact_cohorts(spark, stores[0].path)
@@ -67,7 +67,7 @@ def test_erasure_names_leftovers_that_hold_the_device(spark, frame, stores, eras
 
 
 def sample(fractions: dict[str, float], *days: int) -> list[tuple]:
-    chosen = [(did, src) for src, share in fractions.items() for did in IDS if drawn(share, 42, did)]
+    chosen = [(did, src) for src in fractions for did in IDS if drawn(fractions[src], 42, did)]
     return [(did, src, sept(day)) for did, src in chosen for day in days]
 
 
@@ -79,7 +79,8 @@ def change(spark, frame, stores, tmp_path):
 
     def run(fractions: dict[str, float]):
         settings = frame(list(fractions.items()), "src string, frac double")
-        return change_fractions(spark, f"{tmp_path}/events", settings, *[s.path for s in stores], 0.5)
+        paths = [store.path for store in stores]
+        return change_fractions(spark, f"{tmp_path}/events", settings, *paths, 0.5)
 
     return run
 

@@ -61,7 +61,7 @@ def test_restart_keeps_finished_days_and_replaces_the_rest(spark, frame, events,
     assert data_files(records.path) == files
 
 
-def test_days_run_before_their_cohort_existed_are_filled_later(spark, frame, events, records, tmp_path):
+def test_days_run_before_their_cohort_are_filled_later(spark, frame, events, records, tmp_path):
     events.write(frame([("member", "a", sept(16))]))
     cohorts, days = Store(spark, str(tmp_path / "cohorts")), DateRange(sept(16), sept(17))
     extracted = []
