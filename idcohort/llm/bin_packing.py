@@ -1,4 +1,4 @@
-"""Best-fit decreasing, and a lower bound that can prove its result optimal, as one task runs them."""
+"""Best-fit decreasing, and a lower bound that can prove it optimal, as one task runs them."""
 
 from __future__ import annotations
 

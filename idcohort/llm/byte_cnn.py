@@ -29,7 +29,7 @@ _TRAINING_BATCH = 128
 
 @dataclass(frozen=True)
 class Windows:
-    """Byte windows as rows of ``content``, with the text each is from and how many bytes it adds."""
+    """Byte windows as rows of ``content``, with the text each is from and the bytes it adds."""
 
     content: np.ndarray
     rows: np.ndarray

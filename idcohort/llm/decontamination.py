@@ -101,7 +101,8 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
     index = checkpoint(_benchmark_windows(benchmark, window), "benchmark-windows")
     widths = [row.width for row in index.select("width").distinct().collect()] or [window]
     windows = _windows(_canonical(texts), F.explode(F.lit(sorted(widths))))
-    probes = windows.select("key", "start", "hash", F.slice("words", "start", "width").alias("seen"))
+    seen = F.slice("words", "start", "width").alias("seen")
+    probes = windows.select("key", "start", "hash", seen)
     hits = probes.join(F.broadcast(index) if fits_broadcast(index) else index, "hash")
 
     covered = F.array_distinct(F.flatten(F.collect_set("covered")))

@@ -44,7 +44,7 @@ class StableHashing:
 
     @classmethod
     def tuned(cls, min_cosine: float, recall: float, rows: int, seed: int) -> StableHashing:
-        """Enough projections to part ``rows`` unrelated vectors, and enough tables for ``recall``."""
+        """Enough projections to part ``rows`` unrelated vectors, and tables for ``recall``."""
         width = _CELL_RATIO * math.sqrt(max(2 - 2 * min_cosine, 1e-6))
         unrelated = _collision_chance(width / math.sqrt(2))
         needed = math.log(_UNRELATED_PER_BUCKET / max(rows, 1)) / math.log(min(unrelated, 0.5))
@@ -184,7 +184,8 @@ class _Search:
             .repartition("tile")
             .sortWithinPartitions("tile")
         )
-        return checkpoint(tiles.mapInArrow(self._check, "node long, root long, links long"), "links")
+        checked = tiles.mapInArrow(self._check, "node long, root long, links long")
+        return checkpoint(checked, "links")
 
     def _check(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile", _ROWS_PER_STEP):
@@ -209,7 +210,9 @@ class _Search:
             pairs.append(np.stack([a[wanted], b[wanted]]))
         return np.concatenate(pairs, axis=1)
 
-    def _first_meetings(self, pairs: np.ndarray, units: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    def _first_meetings(
+        self, pairs: np.ndarray, units: np.ndarray, tables: np.ndarray
+    ) -> np.ndarray:
         """The pairs that share no bucket in an earlier table, so that each link counts once."""
         involved = np.bincount(pairs.ravel(), minlength=len(units)) > 0
         codes = np.zeros((self.hashing.tables, len(units)), np.int64)
@@ -221,7 +224,7 @@ class _Search:
 
 
 def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` rows, the first row that the links from ``a`` to ``b`` connect it to."""
+    """For each of ``count`` rows, the first row that links from ``a`` to ``b`` connect it to."""
     roots = np.arange(count)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))

@@ -70,15 +70,17 @@ def _lines(docs: DataFrame, long_line: int | None) -> DataFrame:
 
     filled = F.filter(F.transform(F.split("text", "\n"), numbered), lambda at: at["content"] != "")
     is_long = F.lit(False) if long_line is None else F.length("at.content") >= long_line
-    return docs.select("key", "id", F.posexplode(filled).alias("ordinal", "at")).select(
-        "key", "id", "ordinal", "at.number", is_long.alias("long"), digest("at.content").alias("line")
+    return (
+        docs.select("key", "id", F.posexplode(filled).alias("ordinal", "at"))
+        .select("*", "at.number", is_long.alias("long"), digest("at.content").alias("line"))
+        .drop("at")
     )
 
 
 def _segments(lines: DataFrame, min_lines: int) -> DataFrame:
     """The unbroken stretches of repeated lines that can hold a run. Equal ones share a ``seq``."""
-    repeated = lines.groupBy("line").count().where(F.col("count") > 1)
-    ids = checkpoint(repeated.select("line", F.monotonically_increasing_id().alias("symbol")), "ids")
+    repeated = lines.groupBy("line").count().where(F.col("count") > 1).drop("count")
+    ids = checkpoint(repeated.withColumn("symbol", F.monotonically_increasing_id()), "line-ids")
     coded = salted_join(lines, ids, ["line"], "inner").drop("line").distinct()
     gaps = F.col("ordinal") - F.row_number().over(Window.partitionBy("key").orderBy("ordinal"))
     return (
@@ -92,7 +94,7 @@ def _segments(lines: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _later_runs(segments: DataFrame, min_lines: int) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of each shortest run that is not the first of its kind."""
+    """The ``first_line`` and ``last_line`` of each shortest run that also occurs earlier."""
     distinct = segments.groupBy("seq", F.col("lines.symbol").alias("symbols")).agg(
         F.min("place").alias("place")
     )

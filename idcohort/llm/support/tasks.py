@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -33,7 +34,7 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = join_path(scratch_folder(spark, "library"), f"{package.name}-modules.zip")
+        path = join_path(scratch_folder(spark, "library"), f"{package.name}-{uuid4().hex}.zip")
         write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(qualified(spark, path))
     _supplied.add(spark.sparkContext)

@@ -20,7 +20,7 @@ _WANTED_STEPS = 256
 
 @dataclass(frozen=True)
 class TokenTree:
-    """Per token, ``depths`` decisions from ``firsts`` on: at which ``nodes``, and which ``turns``."""
+    """Per token, ``depths`` decisions from ``firsts`` on: their ``nodes`` and ``turns``."""
 
     firsts: np.ndarray
     depths: np.ndarray

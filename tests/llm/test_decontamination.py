@@ -34,7 +34,7 @@ def test_copies_and_consistent_refills_are_caught(frame, benchmark):
     cases = {
         f"Some text. {ORIGINAL}? More text.": ([1], False),
         ORIGINAL.upper().replace(" ", "!!\n"): ([1], False),
-        QUESTION.format("Raj", "2,500.5", "miles", "Zoë", "Raj", "two", "miles", "Zoë"): ([1], True),
+        QUESTION.format("Raj", "2,500.5", "ft", "Zoë", "Raj", "two", "ft", "Zoë"): ([1], True),
         QUESTION.format("Raj", 5, "miles", "Ann", "Bob", 7, "hours", "Eve"): ([], False),
         QUESTION.format("Raj", 5, "miles", "Raj", "Raj", 7, "miles", "Raj"): ([], False),
         " ".join(words[20:30]): ([2], False),
@@ -55,9 +55,10 @@ def test_rows_of_numbers_match_only_verbatim(frame):
 
 def test_odd_rows(frame, benchmark):
     leaking = [(7, f"{prose(1, 200_000)} {ORIGINAL}"), *[(None, prose("unnumbered", 15))] * 2]
-    docs = with_clashing_columns(frame(odd_documents() + leaking, TEXTS), "contaminated", "item_ids")
+    rows = odd_documents() + leaking
+    docs = with_clashing_columns(frame(rows, TEXTS), "contaminated", "item_ids")
     result = flag_contamination(docs, with_clashing_columns(benchmark)).collect()
-    assert_passed_through(result, odd_documents() + leaking)
+    assert_passed_through(result, rows)
     assert_passed_through([row for row in result if row.contaminated], leaking)
     assert_passed_through(decontaminate(docs, benchmark).collect(), odd_documents())
 

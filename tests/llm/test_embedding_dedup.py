@@ -26,7 +26,8 @@ def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> n
 @pytest.mark.parametrize("rows", [100, 10**6])
 def test_recall_at_the_threshold_holds_for_any_table_size(rows):
     random = np.random.default_rng(0)
-    hashing, vectors = StableHashing.tuned(0.93, 0.99, rows, 0), unit(random.normal(size=(3000, 64)))
+    hashing = StableHashing.tuned(0.93, 0.99, rows, seed=0)
+    vectors = unit(random.normal(size=(3000, 64)))
     codes = hashing.codes(vectors)
     assert (codes == hashing.codes(turned(vectors, 0.93, random))).any(axis=1).mean() > 0.98
     assert (codes[1:] == codes[:-1]).mean() * rows < 50

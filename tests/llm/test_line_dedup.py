@@ -39,7 +39,7 @@ def test_suffixes_their_common_prefixes_and_intervals_are_exact(frame, configure
     sequences += [sequences[0], [2] * 8, [2] * 27, [2, 9] * 11, [2, 9] * 10 + [9], []]
     table = suffix_array(frame(list(enumerate(sequences)), "seq int, symbols array<long>"))
 
-    ordered = sorted((s[pos:], seq, pos) for seq, s in enumerate(sequences) for pos in range(len(s)))
+    ordered = sorted((s[at:], seq, at) for seq, s in enumerate(sequences) for at in range(len(s)))
     shared = [0] + [len(commonprefix([a[0], b[0]])) for a, b in zip(ordered, ordered[1:])]
     expected = [(rank, seq, pos, shared[rank]) for rank, (_, seq, pos) in enumerate(ordered)]
     assert sorted(table.select("rank", "seq", "pos", "lcp").collect()) == expected

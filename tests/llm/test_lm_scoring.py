@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from idcohort.dataset import Dataset
 from idcohort.llm import queries, score_documents, train_masked_model
@@ -16,7 +17,7 @@ from idcohort.llm.window_network import WindowNetwork
 from tests.llm.corpora import TEXTS, assert_passed_through, odd_documents, with_clashing_columns
 
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|\S")
-SMALL = {"vocabulary_size": 25, "rare_cells": 64, "mask_share": 1.0, "waves": 2, "lot_windows": 5000}
+SMALL = {"vocabulary_size": 25, "rare_cells": 64, "mask_share": 1, "waves": 2, "lot_windows": 5000}
 
 
 def counting(seed: int) -> str:
@@ -73,7 +74,7 @@ def test_every_token_of_the_corpus_is_counted(model):
 
 def test_held_out_tokens_are_predicted_from_either_side(model):
     numbers = model.vocabulary.numbers(token_hashes(pa.array([counting(1000)]))[0])[:60]
-    windows = np.lib.stride_tricks.sliding_window_view(numbers, 5)
+    windows = sliding_window_view(numbers, 5)
     right = model.network.log_probabilities(windows).mean()
     assert right > math.log(0.8)
     for side in (slice(0, 2), slice(3, 5)):
@@ -99,7 +100,7 @@ def test_odd_rows_score_as_the_sum_over_their_own_tokens(frame, model):
             continue
         numbers = model.vocabulary.numbers(hashes)
         padded = np.pad(numbers, 2, constant_values=model.network.blank)
-        scores = model.network.log_probabilities(np.lib.stride_tricks.sliding_window_view(padded, 5))
+        scores = model.network.log_probabilities(sliding_window_view(padded, 5))
         total = math.fsum(scores) + math.fsum(model.vocabulary.log_shares(hashes, numbers))
         assert row.pseudo_log_likelihood == pytest.approx(total, rel=1e-4)
         assert row.pseudo_perplexity == pytest.approx(math.exp(-total / len(hashes)), rel=1e-3)

@@ -19,8 +19,8 @@ ROWS = 48_000
 
 def moves(spark, changed: ShardTree) -> Counter:
     """How many keys go from which shard of ``TREE`` to which of another tree."""
-    shards = [tree.shard_of(F.col("id")) for tree in (TREE, changed)]
-    return Counter(tuple(row) for row in spark.range(ROWS).select(shards).collect() if row[0] != row[1])
+    shards = spark.range(ROWS).select([tree.shard_of(F.col("id")) for tree in (TREE, changed)])
+    return Counter((old, new) for old, new in shards.collect() if old != new)
 
 
 def reweighted(number: int, weight: float) -> ShardTree:

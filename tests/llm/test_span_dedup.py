@@ -37,7 +37,8 @@ def removals(texts: list[str | None], size: int) -> list[tuple[list, bytes]]:
         for at in range(len(text) - size + 1):
             if counts[hash(text[at : at + size])] > 1:
                 kept[at : at + size] = bytes(size)
-        runs = [list(run) for stays, run in groupby(range(len(text)), kept.__getitem__) if not stays]
+        stretches = groupby(range(len(text)), kept.__getitem__)
+        runs = [list(run) for stays, run in stretches if not stays]
         results.append(([(run[0], run[-1] + 1) for run in runs], bytes(compress(text, kept))))
     return results
 
@@ -80,7 +81,8 @@ def test_overlapping_periodic_and_crowded_repeats(frame, size, bucket_rows):
     texts = ["".join(fragment() for _ in range(random.randint(0, 5))) for _ in range(90)]
     rows = list(enumerate([*texts, *texts[:1] * 40, "q" * size, "r" * (size + 1)]))
     docs = frame(rows, TEXTS).repartition(3)
-    assert_exact(remove_repeated_spans(docs, min_bytes=size, bucket_rows=bucket_rows).collect(), size)
+    result = remove_repeated_spans(docs, min_bytes=size, bucket_rows=bucket_rows)
+    assert_exact(result.collect(), size)
 
 
 def test_odd_rows_and_the_exact_length(frame):
