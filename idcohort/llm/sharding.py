@@ -4,6 +4,10 @@ A row descends the tree. At each level every child draws a number from the row's
 name, scaled by its weight, and the best draw wins (weighted rendezvous hashing; see Weil et al.,
 "CRUSH", SC 2006). A child's draw does not depend on its siblings. So when weights change, rows
 move only into subtrees that got heavier or out of subtrees that got lighter.
+
+Draws are exponential waiting times, and the earliest wins. A shard that is out of service keeps its
+weight in the tree, but holds up its rack and region until one of their other shards comes. That
+leaves every other shard's total wait as it was, so only the rows of that one shard move.
 """
 
 from __future__ import annotations
@@ -18,17 +22,18 @@ from pyspark.sql import functions as F
 
 from idcohort.llm.support.frames import constant, number_rows, spare_name, uniform
 
-_CHILDREN = "array<array<struct<node:int,name:string,weight:double>>>"
+_CHILDREN = "array<array<struct<node:int,name:string,weight:double,gaps:boolean>>>"
 
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. It gets rows in proportion to its ``weight``; 0 drains it."""
+    """A leaf of the tree. While ``in_service``, it gets rows in proportion to its ``weight``."""
 
     number: int
     region: str
     rack: str
     weight: float = 1.0
+    in_service: bool = True
 
 
 class ShardTree:
@@ -36,50 +41,70 @@ class ShardTree:
 
     def __init__(self, shards: Iterable[Shard]) -> None:
         self.shards = tuple(shards)
-        weights = [shard.weight for shard in self.shards]
         if len({shard.number for shard in self.shards}) < len(self.shards):
             raise ValueError("shard numbers must be unique")
-        if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
-            raise ValueError("weights must be finite and not negative, and one must be positive")
+        if not all(0 <= shard.weight < math.inf for shard in self.shards):
+            raise ValueError("weights must be finite and not negative")
+        if not any(shard.weight for shard in self.shards if shard.in_service):
+            raise ValueError("the weights of the shards in service add up to nothing")
 
     @classmethod
     def regular(cls, count: int, racks_per_region: int = 2, shards_per_rack: int = 4) -> ShardTree:
         """Equal shards 0 to ``count`` - 1, filling one rack and one region after another.
 
-        A shard that opens a new region takes rows only into itself. One that joins a region draws
-        rows into that region, some of which land on its neighbours there.
+        The last region's free places are out of service, so one more shard always takes rows only
+        into itself.
         """
-        racks = [number // shards_per_rack for number in range(count)]
+        places = count + -count % (racks_per_region * shards_per_rack)
+        racks = [number // shards_per_rack for number in range(places)]
         return cls(
-            Shard(number, f"region-{rack // racks_per_region}", f"rack-{rack}")
-            for number, rack in enumerate(racks)
+            Shard(n, f"region-{rack // racks_per_region}", f"rack-{rack}", in_service=n < count)
+            for n, rack in enumerate(racks)
         )
 
     def shard_of(self, key: Column, seed: int = 0) -> Column:
         """The shard number for a key. Keys count by their text, and null is a key of its own."""
         hashed = F.xxhash64(F.lit(seed), key.cast("string"))
+        levels = [constant(level, _CHILDREN) for level in self._levels()]
+
+        def wait(child: Column) -> Column:
+            return -F.log(uniform(hashed, child["name"])) / child["weight"]
+
+        def winner(depth: int, parent: Column) -> Column:
+            def arrival(child: Column) -> Column:
+                late = F.when(child["gaps"], delay(depth + 1, child["node"])).otherwise(0.0)
+                return F.struct((wait(child) + late).alias("wait"), child["node"].alias("node"))
+
+            return F.array_min(F.transform(F.get(levels[depth], parent), arrival))
 
-        def draw(child: Column) -> Column:
-            wait = -F.log(uniform(hashed, child["name"])) / child["weight"]
-            return F.struct(wait.alias("wait"), child["node"].alias("node"))
+        def delay(depth: int, parent: Column) -> Column:
+            if depth == len(levels):
+                return F.lit(math.inf)
+            earliest = F.array_min(F.transform(F.get(levels[depth], parent), wait))
+            return winner(depth, parent)["wait"] - earliest
 
         node = F.lit(0)
-        for level in self._levels():
-            node = F.array_min(F.transform(F.get(constant(level, _CHILDREN), node), draw))["node"]
+        for depth in range(len(levels)):
+            node = winner(depth, node)["node"]
         return node
 
     def _levels(self) -> list[list[list[dict]]]:
         """Per level and node, its children. ``node`` is an index one level down, or the shard."""
         levels, parents = [], {(): 0}
         for depth in (1, 2, 3):
-            weights: dict[tuple, float] = defaultdict(float)
+            subtrees: dict[tuple, list[Shard]] = defaultdict(list)
             for shard in self.shards:
                 if shard.weight:
-                    weights[(shard.region, shard.rack, shard.number)[:depth]] += shard.weight
-            nodes = {path: path[2] if depth == 3 else n for n, path in enumerate(weights)}
+                    subtrees[(shard.region, shard.rack, shard.number)[:depth]].append(shard)
+            nodes = {path: path[2] if depth == 3 else n for n, path in enumerate(subtrees)}
             children: list[list[dict]] = [[] for _ in parents]
-            for path, weight in weights.items():
-                child = {"node": nodes[path], "name": "/".join(map(str, path)), "weight": weight}
+            for path, leaves in subtrees.items():
+                child = {
+                    "node": nodes[path],
+                    "name": "/".join(map(str, path)),
+                    "weight": math.fsum(leaf.weight for leaf in leaves),
+                    "gaps": not all(leaf.in_service for leaf in leaves),
+                }
                 children[parents[path[:-1]]].append(child)
             levels.append(children)
             parents = nodes
@@ -124,8 +149,8 @@ def write_shards(
     in slot order.
     """
     sharded = assign_shards(rows, tree, key_col=key_col, seed=seed)
-    ordered = sharded.orderBy("shard", _shuffled_order(key_col, seed), key_col)
-    ordered.write.partitionBy("shard").parquet(path)
+    order = ["shard", _shuffled_order(key_col, seed), key_col, F.spark_partition_id()]
+    sharded.orderBy(order).write.partitionBy("shard").parquet(path)
 
 
 def _shuffled_order(key_col: str, seed: int) -> Column:

@@ -99,7 +99,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()
     of the ranges are broadcast: at most one per shuffle partition plus one per group. Groups must
     therefore be few, like shards, and their columns hold no nulls.
     """
-    ticked = rows.orderBy(*group, *order).withColumn("number", F.monotonically_increasing_id())
+    # The partition that a row is read in breaks ties, so that a mass of equal rows is split too.
+    in_order = rows.orderBy(*group, *order, F.spark_partition_id())
+    ticked = in_order.withColumn("number", F.monotonically_increasing_id())
     ordered = checkpoint(ticked, "ordered").withColumn("part", F.shiftright("number", _ROW_BITS))
     ranges = ordered.groupBy("part", *group).agg(
         F.count("*").alias("size"), F.min("number").alias("first")

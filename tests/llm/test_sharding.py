@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from idcohort.dataset import Dataset
 from idcohort.llm import Shard, ShardTree, assign_shards, assign_slots, queries, write_shards
-from tests.helpers import data_files, plan_of
+from tests.helpers import data_files, largest_task_share, plan_of
 from tests.llm.corpora import TEXTS, assert_passed_through, odd_documents, with_clashing_columns
 
 TREE = ShardTree.regular(24)
 ROWS = 48_000
 
 
-def moves(spark, changed: ShardTree) -> Counter:
-    """How many keys go from which shard of ``TREE`` to which of another tree."""
-    shards = spark.range(ROWS).select([tree.shard_of(F.col("id")) for tree in (TREE, changed)])
+def moves(spark, changed: ShardTree, first: ShardTree = TREE) -> Counter:
+    """How many keys go from which shard of the first tree to which of the changed one."""
+    shards = spark.range(ROWS).select([tree.shard_of(F.col("id")) for tree in (first, changed)])
     return Counter((old, new) for old, new in shards.collect() if old != new)
 
 
@@ -42,10 +42,17 @@ def test_shares_follow_the_weights_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(sharded) and "from_json" not in plan_of(sharded)
 
 
-def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    moved = moves(spark, ShardTree.regular(25))
-    assert {new for _, new in moved} == {24}
-    assert moved.total() == pytest.approx(ROWS / 25, rel=0.1)
+@pytest.mark.parametrize("count", [1, 4, 23, 24, 25])
+def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, count):
+    moved = moves(spark, ShardTree.regular(count + 1), ShardTree.regular(count))
+    assert {new for _, new in moved} == {count}
+    assert moved.total() == pytest.approx(ROWS / (count + 1), rel=0.1)
+
+
+def test_a_shard_out_of_service_spreads_its_rows_evenly_over_all_others(spark):
+    moved = moves(spark, ShardTree(replace(s, in_service=s.number != 13) for s in TREE.shards))
+    expected = {(13, number): ROWS / 24 / 23 for number in range(24) if number != 13}
+    assert moved == pytest.approx(expected, rel=0.4)
 
 
 def test_rows_move_only_into_subtrees_that_got_heavier(spark):
@@ -78,6 +85,14 @@ def test_odd_rows(frame):
     assert len({(row.doc_id, row.shard) for row in result}) == len({row.doc_id for row in result})
 
 
+def test_a_mass_of_null_keys_is_numbered_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(8000, numPartitions=8).select(F.lit(None).cast("long").alias("doc_id"))
+    placed = assign_slots(assign_shards(rows, TREE))
+    assert_gapless(placed.collect())
+    assert largest_task_share(placed) < 0.5
+
+
 def test_many_tasks_write_a_shard_in_slot_order(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows, tree = spark.range(3000).toDF("doc_id"), ShardTree.regular(2)
