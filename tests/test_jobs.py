@@ -146,6 +146,22 @@ def test_other_deliveries_are_not_opened(spark, frame, job, stored, tmp_path):
     assert stored(job.record_path) == rows("x", "a", 18)
 
 
+@pytest.mark.parametrize("root", ["", "/year=2018"])
+def test_both_stages_from_the_root_of_a_delivery_store(spark, frame, job, stored, tmp_path, root):
+    days = [(10, 9), (18, 18), (18, 30)]
+    delivered = [("x", src, sept(day), sept(log), 2018) for src in "ab" for day, log in days]
+    events = Store(spark, str(tmp_path / "events"), ("year", "src", "dt_log"))
+    events.write(frame(delivered, "did string, src string, dt date, dt_log date, year int"))
+    # Made up for the test: the other source's files are deliberately corrupt.
+    for file in data_files(events.folder((2018, "b"))):
+        file.write_text("not Parquet")
+
+    job = replace(job, event_path=events.path + root)
+    job.run_weekly(sept(9), sept(15), 1)
+    job.run_daily(sept(15), sept(18))
+    assert stored(job.record_path) == rows("xx", "a", 18)
+
+
 def test_two_window_job_counts_what_it_stores(spark, job, stored):
     folder = str(Path(job.event_path, "src=b"))
     count = run_two_window(spark, folder, job.record_path, WEEK, NEXT_WEEK, Draw(0.5))
