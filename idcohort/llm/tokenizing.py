@@ -6,6 +6,8 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,16 @@ TOKEN = np.dtype("<u4")
 """How a token is stored in the binary ``ids`` columns."""
 
 _PORTION_BYTES = 8 << 20
-_CACHED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
+_CACHED_WORDS = 1_000_000
+_LONGEST_CACHED = 40
 
-# A tokenizer takes a shortcut only if that leaves its ids for this text as they are.
-_PROBE = " The cat's  paws,\ttwelve unreadable words:\r\n\nété 3.50 (ΟΔΟΣ) 東京 the end. "
+# Latin letters that stay letters in lower case.
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_MARKS = tuple(punctuation)
+
+# A tokenizer takes the shortcuts only if they leave its ids for this text as they are.
+_PROBE = f" The cat's  paws,\tunreadable camelCase:\r\n\nÉté?! 3.50 (ΟΔΟΣ) 東京 {_LETTERS} "
+_PROBE += " ".join(f"end{mark}s" for mark in _MARKS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -79,54 +86,71 @@ def tokenize_pieces(
 class Encoder:
     """Gives the ids that a tokenizer gives, without special tokens, padding or truncation.
 
-    If the tokenizer drops white space, no token crosses it. Each distinct word is then encoded
-    once and remembered, and plain lower-case words skip normalising and splitting.
+    If the tokenizer drops white space, no token crosses it, and texts are encoded word by word.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        by_word = b"".join(self._encode_words(pa.array(_PROBE.split())).to_pylist())
-        self.works_by_word = by_word == self._encode_text(_PROBE)
+        self._words = _WordIds(self._tokenizer)
+        by_word = b"".join(self._words[word] for word in _PROBE.split())
+        self.works_by_word = by_word == _ids(self._tokenizer, _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets that bound them."""
         if self.works_by_word:
-            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-            data, bounds = text_buffer(self._look_up(words.flatten()))
+            words = pc.ascii_split_whitespace(texts)
+            coded = words.flatten().dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            ids = pa.array(list(map(self._words.__getitem__, distinct)), pa.large_binary())
+            data, bounds = text_buffer(ids.take(coded.indices))
             bounds = bounds[words.offsets.to_numpy()]
         else:
-            data, bounds = text_buffer(pa.array(map(self._encode_text, texts.to_pylist())))
+            ids = pa.array([_ids(self._tokenizer, text) for text in texts.to_pylist()])
+            data, bounds = text_buffer(ids)
         return data.view(TOKEN), bounds // TOKEN.itemsize
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        # Words are listed as they first appeared, so a full cache keeps the common ones.
-        self._words, self._ids = coded.dictionary[:_CACHED_WORDS], ids[:_CACHED_WORDS]
-        return ids.take(coded.indices[known:])
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
-        strings = words.to_numpy(zero_copy_only=False)
-        ids, counts = [], []
-        for tokens in map(self._tokenizer.model.tokenize, strings[plain]):
-            ids += [token.id for token in tokens]
-            counts.append(len(tokens))
-        others = strings[~plain].tolist()
-        for first in range(0, len(others), _WORDS_PER_CALL):
-            some = others[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            counts += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
-        plain_first = binary_array(np.array(ids, TOKEN), np.cumsum([0, *counts]) * TOKEN.itemsize)
-        return plain_first.take(np.argsort(np.argsort(~plain, kind="stable"), kind="stable"))
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
+
+class _WordIds(dict):
+    """The ids of any word. The first words met, which include the common ones, are remembered.
+
+    Normalising and splitting take most of a tokenizer's time. Letters up to the word's end or its
+    first mark skip both: they are spelled one by one, and go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = {ord(letter): _spelling(tokenizer, letter) for letter in _LETTERS}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._letters = "" if any(token[:1].isalpha() for token in added) else _LETTERS
+
+    def __missing__(self, word: str) -> bytes:
+        rest = word.lstrip(self._letters)
+        if word and not rest:
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        elif rest != word and rest.startswith(_MARKS):
+            ids = self[word.removesuffix(rest)] + self[rest]
+        else:
+            ids = _ids(self._tokenizer, word)
+        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED:
+            self[word] = ids
+        return ids
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
+
+
+def _spelling(tokenizer: Tokenizer, text: str) -> str:
+    """A text as it reaches the tokenizer's model."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return text
+    return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
 
 @lru_cache(maxsize=1)

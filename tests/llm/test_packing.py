@@ -20,7 +20,7 @@ from idcohort.llm.tokenizing import TOKEN, Encoder
 from tests.llm.corpora import TEXTS, assert_passed_through, odd_documents, with_clashing_columns
 
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = [*"aZé'sΣJ\u030c\u0301 \t\n\x1c\x85\u00a0\u20281.,\0🙂İ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé'sΣJ\u030c\u0301 \t\n\x1c\x85\u00a0\u20281.,\0🙂İß!?", "the", "<|endoftext|>"]
 
 
 def expected_pieces(rows: list) -> list[tuple]:
@@ -77,7 +77,8 @@ def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, drawn):
     lengths = np.array([value % capacity + 1 for value in drawn], int)
     bins, offsets = best_fit_decreasing(lengths, capacity)
     bound = lower_bound(np.bincount(lengths, minlength=capacity + 1))
-    assert lengths.sum() / capacity <= bound <= fewest_bins(list(lengths), capacity) <= len(set(bins))
+    optimum = fewest_bins(list(lengths), capacity)
+    assert lengths.sum() / capacity <= bound <= optimum <= len(set(bins))
 
     loads = []
     for length in sorted(lengths, reverse=True):
