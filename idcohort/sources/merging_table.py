@@ -27,13 +27,14 @@ class MergingTable:
 
     Each upsert stores its rows in a new folder and changes no earlier file. Every ``fan_in``-th
     also takes in the folders since the last such one, every ``fan_in``-th of those does the same,
-    and so on. So a row is rewritten, and a reader opens folders, only logarithmically often.
+    and so on. So a row is rewritten, and a reader opens folders, only logarithmically often. A table
+    whose keys each arrive once needs no ``merge``.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None = None
     fan_in: int = 8
 
     def read(self) -> DataFrame:
@@ -81,4 +82,4 @@ class MergingTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows).to(self.schema)
+        return (self.merge(rows) if self.merge else rows).to(self.schema)

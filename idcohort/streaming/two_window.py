@@ -22,6 +22,7 @@ from idcohort.params import (
     check_positive,
 )
 from idcohort.sources.files import join_path, read_text, write_text
+from idcohort.sources.merging_table import MergingTable
 from idcohort.sources.scratch import staged
 from idcohort.sources.store import Partition, Store
 from idcohort.streaming.runner import start
@@ -72,17 +73,19 @@ class TwoWindowStream:
 
     def process(self, drawn: DataFrame, batch_id: int) -> None:
         """Handle one batch of rows of drawn IDs."""
-        key, qualified = [self.id_col], self._side_table(drawn.sparkSession, "_qualified")
+        key, id_path = [self.id_col], join_path(self.record_path, "_qualified")
         with staged(drawn.withColumn("batch", F.lit(batch_id).cast("long")), "drawn-rows") as rows:
             ids = rows.select(*key, "batch").distinct()
             join = join_for(ids)
-            earlier = qualified.read(ids.schema).where(F.col("batch") < batch_id)
+            qualified = MergingTable(rows.sparkSession, id_path, ids.schema)
+            earlier = qualified.read().where(F.col("batch") < batch_id)
             seen = rows.where(within(self.id_window)).select(ids.columns)
             sightings = join(earlier, ids.select(key), key, "left_semi").union(seen)
             since = sightings.groupBy(key).agg(F.min("batch").alias("batch"))
             with staged(since, "qualified-ids") as known:
                 newcomers = known.where(F.col("batch") == batch_id)
-                any_new = qualified.write(newcomers, "replace") > 0
+                if any_new := not newcomers.isEmpty():
+                    qualified.upsert(newcomers, batch_id)
                 self._release(rows, known.select(key), join, batch_id, any_new)
 
     def _release(
