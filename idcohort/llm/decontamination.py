@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idcohort.llm.support.frames import checkpoint, digest, with_results
-from idcohort.operators.joins import fits_broadcast, skew_safe_join
+from idcohort.operators.bloom import WORD_BYTES, BloomFilter
+from idcohort.operators.joins import broadcast_limit, fits_broadcast, salted_join, skew_safe_join
 
 # A token is a word, a number, or a percent, degree or currency sign. Punctuation is skipped.
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}|[%°\p{Sc}]"
@@ -35,6 +36,7 @@ UNITS = """
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
 _SHORTEST_ITEM = 5
+_SMALLEST_FILTER = 1024
 
 
 def flag_contamination(
@@ -102,8 +104,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
     widths = [row.width for row in index.select("width").distinct().collect()] or [window]
     windows = _windows(_canonical(texts), F.explode(F.lit(sorted(widths))))
     seen = F.slice("words", "start", "width").alias("seen")
-    probes = windows.select("key", "start", "hash", seen)
-    hits = probes.join(F.broadcast(index) if fits_broadcast(index) else index, "hash")
+    hits = _matching(windows.select("key", "start", "hash", seen), index)
 
     covered = F.array_distinct(F.flatten(F.collect_set("covered")))
     items = (
@@ -120,6 +121,15 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
     return checkpoint(leaks, "leaks")
 
 
+def _matching(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join windows by ``hash``. Only those that may match a benchmark window are ever shuffled."""
+    if fits_broadcast(index):
+        return probes.join(F.broadcast(index), "hash")
+    allowed = max(broadcast_limit(index.sparkSession) // WORD_BYTES, _SMALLEST_FILTER)
+    bloom = BloomFilter(index.select("hash"), words=min(index.count() + 1, allowed))
+    return salted_join(checkpoint(bloom.screen(probes), "windows"), index, ["hash"], "inner")
+
+
 def _canonical(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``words``, its hashed tokens, and ``template``, with placeholders."""
 

@@ -92,7 +92,8 @@ def filter_by_language(
 ) -> DataFrame:
     """The rows, unchanged, that score ``min_score`` in one of ``languages`` (default: any learned).
 
-    Texts that ``identify_language`` leaves undetermined always go.
+    Texts that ``identify_language`` leaves undetermined always go. The model knows only its own
+    languages, so teach it the unwanted ones too.
     """
     wanted = [name for name in model.languages if languages is None or name in languages]
     name = spare_name(docs, "guess")
