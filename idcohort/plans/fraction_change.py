@@ -54,7 +54,8 @@ def change_fractions(
     ``settings`` has one row per ``src`` with its new ``frac``, where null means the default.
     Sources with no row or an impossible fraction keep ``stored_fraction`` and their files.
     Afterwards both stores equal those of a fresh run. The events are read only for sources whose
-    fraction rises. Repeating the change, also after a stop, loses and doubles nothing.
+    fraction rises. Repeating the change, also after a stop, loses and doubles nothing. Cohorts
+    that were not drawn with this ``seed`` and fraction are refused.
 
     Returns each cohort's ``ids_before``, ``ids_after``, ``records_before`` and ``records_after``.
     """
@@ -69,6 +70,7 @@ def change_fractions(
     fraction = F.col("_fraction")
     wanted = settings.select("src", F.coalesce("frac", F.lit(DEFAULT_FRACTION)).alias("_fraction"))
     valid = storable(wanted).where(fraction.between(0, 1))
+    _require_drawn(cohorts, valid, stored_fraction, seed, id_col)
     lowered = valid.where(fraction < stored_fraction)
     raised = valid.where(fraction > stored_fraction)
     if not lowered.isEmpty():
@@ -94,6 +96,16 @@ def records_of_following_weeks(
     return member_roster(cohorts, id_col).keep(dated).drop("cohort_dt")
 
 
+def _require_drawn(
+    cohorts: Store, fractions: DataFrame, stored_fraction: float, seed: int, id_col: str
+) -> None:
+    """Under another seed or method, lowering would remove nearly all of a sample."""
+    changing = skew_safe_join(cohorts.read_all(id_col), fractions, ["src"])
+    widest = F.greatest("_fraction", F.lit(stored_fraction))
+    if not changing.where(~is_drawn(id_col, widest, seed)).isEmpty():
+        raise ValueError(f"{cohorts.path} is not a hash draw of {stored_fraction} with seed {seed}")
+
+
 def _lower(
     store: Store, fractions: DataFrame, seed: int, id_col: str, max_files: int | None
 ) -> None:

@@ -27,8 +27,8 @@ class MergingTable:
 
     Each upsert stores its rows in a new folder and changes no earlier file. Every ``fan_in``-th
     also takes in the folders since the last such one, every ``fan_in``-th of those does the same,
-    and so on. So a row is rewritten, and a reader opens folders, only logarithmically often. A table
-    whose keys each arrive once needs no ``merge``.
+    and so on. So a row is rewritten, and a reader opens folders, only logarithmically often.
+    A table whose keys each arrive once needs no ``merge``.
     """
 
     spark: SparkSession

@@ -106,3 +106,11 @@ def test_lowering_needs_no_events_and_survives_a_stop(stores, change, stop_durin
         change({"a": 0.0, "b": 0.2})
     change({"a": 0.0, "b": 0.2})
     assert_fresh(stores, {"b": 0.2, "c": 0.5})
+
+
+def test_a_sample_of_another_draw_is_not_changed(frame, stores, change, tmp_path):
+    stores[0].write(frame([(did, "b", sept(8)) for did in IDS if drawn(0.5, 7, did)]))
+    files = data_files(tmp_path)
+    with pytest.raises(ValueError, match="not a hash draw"):
+        change({"b": 0.2})
+    assert data_files(tmp_path) == files
