@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from idcohort.llm.suffix_array import lcp_intervals, suffix_array
 from idcohort.llm.support.frames import checkpoint, digest, precedence, with_results
-from idcohort.operators.joins import salted_join
+from idcohort.operators.joins import salted_join, skew_safe_join
 
 _PADDING = " \t\r\f\v"
 
@@ -59,7 +59,7 @@ def remove_repeated_lines(
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("number")).alias("removed"))
     )
-    return with_results(docs, key, checkpoint(removed, "removed-lines"), outputs)
+    return with_results(docs, key, checkpoint(removed, "removed-lines"), outputs, skew_safe_join)
 
 
 def _lines(docs: DataFrame, long_line: int | None) -> DataFrame:
