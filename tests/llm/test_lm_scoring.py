@@ -88,6 +88,12 @@ def test_the_model_ignores_order_and_partitioning(frame, model):
     assert np.array_equal(other.network.weights, model.network.weights)
 
 
+def test_averaging_in_a_deeper_tree_gives_the_same_model(frame, model, monkeypatch):
+    monkeypatch.setattr("idcohort.llm.lm_scoring._FAN_IN", 2)
+    other = train_masked_model(frame(CORPUS, TEXTS), **SMALL)
+    assert np.allclose(other.network.weights, model.network.weights, atol=1e-3)
+
+
 def test_odd_rows_score_as_the_sum_over_their_own_tokens(frame, model):
     rows = [*odd_documents(), (9, counting(2000))]
     docs = with_clashing_columns(frame(rows, TEXTS), "n_tokens").coalesce(1)
