@@ -34,7 +34,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A text that loses no line, such as a null or empty one, stays as it is. Rows that agree in ID
     and text get the same result.
     """
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     untouched = F.size("removed_lines") == 0
     cleaned = llm.remove_repeated_lines(packed).where(untouched | F.col("text").rlike(r"\S"))
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
