@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from idcohort.llm.support.frames import checkpoint, digest, union_all, with_results
-from idcohort.llm.support.tasks import portions, run_bounds, ship_library, whole_groups
+from idcohort.llm.support.tasks import portions, run_bounds, prepare_workers, whole_groups
 from idcohort.operators.components import connected_components
 from idcohort.operators.joins import salted_join, skew_safe_join
 
@@ -98,7 +98,7 @@ def embedding_groups(
             "kept": F.coalesce(component == F.col(id_col), F.lit(False)),
         }
 
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     vector, label = F.col(vector_col), F.lit(0) if label_col is None else F.col(label_col)
     is_single = isinstance(embeddings.select(vector).schema[0].dataType.elementType, FloatType)
     vector = vector if is_single else vector.cast("array<double>")

@@ -21,8 +21,8 @@ from idcohort.llm.support.hashing import mixed
 from idcohort.llm.support.tasks import (
     binary_array,
     map_texts,
+    prepare_workers,
     run_bounds,
-    ship_library,
     text_buffer,
     text_portions,
     utf8,
@@ -116,7 +116,7 @@ def train_masked_model(
     sizes = vocabulary_size, rare_cells, reach, width, waves, lot_windows
     if min(sizes) < 1 or not 0 < mask_share <= 1:
         raise ValueError("all sizes must be positive, and mask_share must lie in (0, 1]")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(utf8(text_col).alias("text"))
     vocabulary = Vocabulary.count(texts, vocabulary_size, rare_cells)
     model = MaskedModel(vocabulary, WindowNetwork.untrained(vocabulary.counts, reach, width, seed))

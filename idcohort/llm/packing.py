@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from idcohort.llm.bin_packing import best_fit_decreasing, lower_bound
 from idcohort.llm.support.frames import checkpoint, number_rows, spare_name, union_all, with_results
-from idcohort.llm.support.tasks import ship_library
+from idcohort.llm.support.tasks import prepare_workers
 
 _PLACED = (
     "key long, length long, sequence_id long, offset long, "
@@ -44,7 +44,7 @@ def pack_pieces(
     """
     if min(max_tokens, partition_rows) < 1:
         raise ValueError("max_tokens and partition_rows must be positive")
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     key = spare_name(pieces, "key")
     keyed = checkpoint(pieces.withColumn(key, F.monotonically_increasing_id()), "pieces")
     items = keyed.select(F.col(key).alias("key"), F.col("length").cast("long"), "doc_id", "piece")

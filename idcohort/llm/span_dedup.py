@@ -26,7 +26,7 @@ from idcohort.llm.suffix_sort import Suffixes
 from idcohort.llm.support.frames import checkpoint, digest, with_outputs, with_results
 from idcohort.llm.support.tasks import (
     run_bounds,
-    ship_library,
+    prepare_workers,
     text_buffer,
     text_portions,
     utf8,
@@ -69,7 +69,7 @@ def remove_repeated_spans(
     """
     if min_bytes < 1 or bucket_rows < 1:
         raise ValueError("min_bytes and bucket_rows must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     key, text = digest(id_col, text_col), utf8(text_col)
     anchor_sizes = sorted({max(1, min_bytes // 4), max(1, min_bytes * 7 // 8), min_bytes})
     spans = _Search(min_bytes, anchor_sizes, bucket_rows).repeated_spans(

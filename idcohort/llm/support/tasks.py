@@ -21,10 +21,24 @@ from idcohort.sources.scratch import scratch_folder
 
 PORTION_BYTES = 1 << 20
 
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Python tasks: send the library, and have Arrow batches be small.
+
+    Spark's usual batches of 64 MB stay allocated in the JVM and in every Python worker, outside the
+    heap that the executor was sized for. A limit that the session has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without installing it. It is sent once per application."""
     if spark.sparkContext in _supplied:
         return
@@ -54,7 +68,7 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_portions(texts)])
 
-    ship_library(spark)
+    prepare_workers(spark)
     # The mark keeps the optimiser from running the function again for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 from string import punctuation
 from struct import pack
@@ -19,18 +19,19 @@ from tokenizers import Tokenizer
 
 from idcohort.llm.support.tasks import (
     binary_array,
+    prepare_workers,
     ranges,
-    ship_library,
     text_buffer,
     text_portions,
 )
+from idcohort.llm.support.word_cache import WordCache
 
 TOKEN = np.dtype("<u4")
 """How a token is stored in the binary ``ids`` columns."""
 
-_PORTION_BYTES = 8 << 20
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED = 40
+_CACHED_WORDS = 1 << 19
+_CACHED_ENDINGS = 4096
+_LONGEST_ENDING = 16
 
 # Latin letters that stay letters in lower case.
 _LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
@@ -71,12 +72,12 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for rows in text_portions(batch["text"], _PORTION_BYTES):
+            for rows in text_portions(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield _pieces(batch["doc_id"][rows], *ended, max_tokens)
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = F.make_valid_utf8(F.coalesce(F.col(text_col), F.lit("")))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
@@ -93,8 +94,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._words = _WordIds(self._tokenizer)
-        by_word = b"".join(self._words[word] for word in _PROBE.split())
+        self._words = WordCache(_WordEncoder(self._tokenizer).encode, _CACHED_WORDS)
+        by_word = b"".join(self._words.get(pa.array(_PROBE.split())).to_pylist())
         self.works_by_word = by_word == _ids(self._tokenizer, _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +103,7 @@ class Encoder:
         if self.works_by_word:
             words = pc.ascii_split_whitespace(texts)
             coded = words.flatten().dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            ids = pa.array(list(map(self._words.__getitem__, distinct)), pa.large_binary())
-            data, bounds = text_buffer(ids.take(coded.indices))
+            data, bounds = text_buffer(self._words.get(coded.dictionary).take(coded.indices))
             bounds = bounds[words.offsets.to_numpy()]
         else:
             ids = pa.array([_ids(self._tokenizer, text) for text in texts.to_pylist()])
@@ -112,32 +111,27 @@ class Encoder:
         return data.view(TOKEN), bounds // TOKEN.itemsize
 
 
-class _WordIds(dict):
-    """The ids of any word. The first words met, which include the common ones, are remembered.
+class _WordEncoder:
+    """Encodes single words.
 
     Normalising and splitting take most of a tokenizer's time. Letters up to the word's end or its
     first mark skip both: they are spelled one by one, and go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._ending = lru_cache(_CACHED_ENDINGS)(partial(_ids, tokenizer))
         self._spellings = {ord(letter): _spelling(tokenizer, letter) for letter in _LETTERS}
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._letters = "" if any(token[:1].isalpha() for token in added) else _LETTERS
 
-    def __missing__(self, word: str) -> bytes:
+    def encode(self, word: str) -> bytes:
+        """The word's ids."""
         rest = word.lstrip(self._letters)
-        if word and not rest:
-            tokens = self._model.tokenize(word.translate(self._spellings))
-            ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        elif rest != word and rest.startswith(_MARKS):
-            ids = self[word.removesuffix(rest)] + self[rest]
-        else:
-            ids = _ids(self._tokenizer, word)
-        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED:
-            self[word] = ids
-        return ids
+        if rest and not (rest.startswith(_MARKS) and len(rest) <= _LONGEST_ENDING):
+            return _ids(self._tokenizer, word)
+        tokens = self._tokenize(word.removesuffix(rest).translate(self._spellings))
+        return pack(f"<{len(tokens)}I", *[token.id for token in tokens]) + self._ending(rest)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> bytes:

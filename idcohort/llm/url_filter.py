@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from idcohort.llm.support.frames import constant, with_outputs
-from idcohort.llm.support.tasks import ship_library
+from idcohort.llm.support.tasks import prepare_workers
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _RULES = "array<struct<host:string,path:string,verdict:string>>"
@@ -100,7 +100,7 @@ def judge_urls(
             **{field.name: hits[field.name] for field in _HITS},
         }
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     url = F.coalesce(F.col(url_col), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
     found = F.struct(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ _KINDS = bytes(
     for byte in (bytes([code]) for code in range(256))
 )
 _HASHED_BYTES = 1 << 16
+_PORTIONS_PER_COUNT = 32
 
 # Added to the count of every cell of rare tokens, so that unseen tokens keep a chance.
 _PSEUDO_COUNT = 0.1
@@ -89,6 +91,7 @@ class Vocabulary:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"] for batch in batches if len(batch)):
-        hashes = np.concatenate([token_hashes(texts[rows])[0] for rows in text_portions(texts)])
-        yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["token", "count"])
+    texts = (batch["text"][rows] for batch in batches for rows in text_portions(batch["text"]))
+    while hashes := [token_hashes(some)[0] for some in islice(texts, _PORTIONS_PER_COUNT)]:
+        counted = np.unique(np.concatenate(hashes), return_counts=True)
+        yield pa.record_batch(list(counted), ["token", "count"])

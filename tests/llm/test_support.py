@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from idcohort.llm.support.frames import checkpoint, digest, number_rows
 from idcohort.llm.support.hashing import PrefixHashes
-from idcohort.llm.support.tasks import binary_array, text_buffer, text_portions, whole_groups
+from idcohort.llm.support.tasks import (
+    binary_array,
+    prepare_workers,
+    text_buffer,
+    text_portions,
+    whole_groups,
+)
+from idcohort.llm.support.word_cache import WordCache
 from tests.helpers import largest_task_share
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -38,6 +45,15 @@ def test_portions_of_texts_survive_the_trip_through_a_buffer(values):
     assert [value for portion in portions for value in portion.to_pylist()] == values
 
 
+@repeatable
+@given(st.lists(st.lists(st.text("aé\0", max_size=30))))
+def test_the_word_cache_never_changes_a_value(lookups):
+    cache = WordCache(lambda word: word.encode() * 2 + b"!", slots=5)
+    for words in lookups * 2:
+        values = cache.get(pa.array(words, pa.string())).to_pylist()
+        assert values == [word.encode() * 2 + b"!" for word in words]
+
+
 def test_equal_substrings_hash_alike_in_any_buffer():
     first, second = (PrefixHashes(np.frombuffer(data, np.uint8)) for data in (b"banana", b"xxnan"))
     hashes = first.of_all(3)
@@ -59,8 +75,18 @@ def test_a_dominant_group_is_numbered_in_order_by_many_tasks(spark, configure):
 
 
 def test_a_checkpoint_leaves_the_session_as_it_was_even_after_an_error(spark, configure):
-    option = "spark.sql.execution.arrow.maxBytesPerBatch"
-    configure({option: "3m"})
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    configure({option: "false"})
     with pytest.raises(PySparkException):
         checkpoint(spark.range(1).select(F.col("id") / 0), "failing")
-    assert spark.conf.get(option) == "3m"
+    assert spark.conf.get(option) == "false"
+
+
+def test_a_sessions_own_batch_size_is_respected(spark, configure):
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({option: "20m"})
+    prepare_workers(spark)
+    assert spark.conf.get(option) == "20m"
+    spark.conf.unset(option)
+    prepare_workers(spark)
+    assert int(spark.conf.get(option)) < 8 << 20
