@@ -18,6 +18,7 @@ from idcohort.operators.joins import skew_safe_join
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_LEAST_WEIGHT = 0.001
 
 
 @dataclass(frozen=True)
@@ -28,12 +29,17 @@ class LanguageModel:
     network: ByteCnn | None = None
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """Per text, the ``language`` with the best mean probability over its windows: ``score``."""
+        """Per text, the ``language`` with the best mean probability over its windows: ``score``.
+
+        A window counts by its bytes and by how much it favours one language over another, so that
+        tables or boilerplate, which suit all alike, do not drown out the prose around them.
+        """
         data, bounds = text_buffer(texts)
         votes = np.zeros((len(texts), 1 + len(self.languages)))
         for windows in cut_windows(data, bounds, self.network.reach) if self.network else ():
-            weighted = self.network.probabilities(windows.content) * windows.sizes[:, None]
-            np.add.at(votes[:, 1:], windows.rows, weighted)
+            probabilities = self.network.probabilities(windows.content)
+            weights = windows.sizes * (np.ptp(probabilities, axis=1) ** 2 + _LEAST_WEIGHT)
+            np.add.at(votes[:, 1:], windows.rows, probabilities * weights[:, None])
         languages = pa.array([UNDETERMINED, *self.languages]).take(votes.argmax(axis=1))
         scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
         return pa.StructArray.from_arrays([languages, scores], ["language", "score"])

@@ -94,6 +94,14 @@ def test_filter_keeps_confident_texts_of_the_wanted_languages(frame, model):
     assert_passed_through(kept.collect(), rows[:2])
 
 
+def test_what_all_languages_share_does_not_drown_out_the_prose(frame):
+    table = "12 345 6789 " * 40
+    labelled = [(lang, f"{text} {table}") for lang, text in LABELLED if lang in ALPHABETS]
+    model = train_language_model(frame(labelled, "lang string, text string"), steps=100)
+    guess = model.predict(pa.array([prose("new", 60, ALPHABETS["bb"]) + table * 5]))[0].as_py()
+    assert guess["language"] == "bb" and guess["score"] > 0.8
+
+
 def test_without_labels_no_language_is_known(frame):
     docs = frame([(None, "some text")], "lang string, text string")
     assert identify_language(docs, train_language_model(docs)).first()[2:] == ("und", 0)
