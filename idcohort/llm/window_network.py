@@ -11,12 +11,16 @@ import heapq
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 
 from idcohort.llm.support.tasks import ranges
 
 _SMALLEST_BATCH, _LARGEST_BATCH = 32, 1024
 _WANTED_STEPS = 256
 
+# No decision counts as less likely than e^-20, which keeps the product along a path finite.
+_LOWEST_MARGIN = -20
+
 
 @dataclass(frozen=True)
 class TokenTree:
@@ -45,8 +49,7 @@ class TokenTree:
         places = np.stack(climb, axis=1)
         below_root = parents[places] >= 0
         depths, places = below_root.sum(axis=1), places[below_root]
-        nodes = parents[places].astype(np.int32)
-        return cls(np.cumsum(depths) - depths, depths, nodes, turns[places], log_odds)
+        return cls(np.cumsum(depths) - depths, depths, parents[places], turns[places], log_odds)
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,10 @@ class WindowNetwork:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Per window of token numbers, the log-probability of its middle given the others."""
         *_, margins, firsts = self._forward(windows)
-        surprises = np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0)
-        return -np.add.reduceat(surprises, firsts) if len(margins) else np.zeros(len(windows))
+        if not len(margins):
+            return np.zeros(len(windows))
+        inverses = 1 + np.exp(-np.maximum(margins, _LOWEST_MARGIN))
+        return -np.log(np.multiply.reduceat(inverses, firsts, dtype=float))
 
     def trained(self, windows: np.ndarray, rate: float) -> WindowNetwork:
         """A copy after one pass of Adagrad over ``windows``, with one step size per row."""
@@ -104,7 +109,7 @@ class WindowNetwork:
 
         rows = np.concatenate([context.ravel(), np.arange(layer.start, layer.stop), nodes])
         terms = np.concatenate([by_input, inputs.T @ by_unit, by_node])
-        touched, places = np.unique(rows, return_inverse=True)
+        places, touched = pd.factorize(rows)
         sums = np.bincount((places[:, None] * width + np.arange(width)).ravel(), terms.ravel())
         return touched, sums.reshape(-1, width).astype(np.float32)
 
@@ -117,8 +122,9 @@ class WindowNetwork:
         inputs = self.weights.take(context, 0).reshape(len(windows), -1)
         hidden = np.tanh(inputs @ self.weights[self._hidden_rows])
         hidden[:, -1] = 1
-        depths = self.tree.depths[targets]
-        steps = ranges(self.tree.firsts[targets], depths)
-        nodes, turns = self.tree.nodes[steps] + self._hidden_rows.stop, self.tree.turns[steps]
+        depths = self.tree.depths.take(targets)
+        steps = ranges(self.tree.firsts.take(targets), depths)
+        nodes = self.tree.nodes.take(steps) + self._hidden_rows.stop
+        turns = self.tree.turns.take(steps)
         logits = np.einsum("ij,ij->i", np.repeat(hidden, depths, 0), self.weights.take(nodes, 0))
         return context, inputs, hidden, nodes, turns, turns * logits, np.cumsum(depths) - depths
