@@ -25,8 +25,8 @@ from idcohort.llm.anchors import find_stretches
 from idcohort.llm.suffix_sort import Suffixes
 from idcohort.llm.support.frames import checkpoint, digest, with_outputs, with_results
 from idcohort.llm.support.tasks import (
-    run_bounds,
     prepare_workers,
+    run_bounds,
     text_buffer,
     text_portions,
     utf8,
