@@ -24,7 +24,7 @@ class MemberRegistry:
         self._id_col = id_field.name
         schema = StructType().add("src", StringType()).add(id_field)
         schema = schema.add("cohort_dates", ArrayType(DateType()))
-        self._table = MergingTable(spark, path, schema, self._unite)
+        self.table = MergingTable(spark, path, schema, self._unite)
 
     def load(self, cohorts: DataFrame) -> None:
         """Insert the new members of ``cohorts`` and update the known ones.
@@ -34,14 +34,14 @@ class MemberRegistry:
         listed = cohorts.select("src", self._id_col, "dt").dropna()
         checksum = F.sum(F.xxhash64(*listed.columns).cast("decimal(38,0)"))
         count, total = listed.agg(F.count("*"), checksum).first()
-        spark, marker = self._table.spark, join_path(self._table.path, "_loads", f"{count}_{total}")
+        spark, marker = self.table.spark, join_path(self.table.path, "_loads", f"{count}_{total}")
         if count and not exists(spark, marker):
-            self._table.upsert(listed.withColumn("cohort_dates", F.array("dt")).drop("dt"))
+            self.table.upsert(listed.withColumn("cohort_dates", F.array("dt")).drop("dt"))
             write_text(spark, marker, "")
 
     def read(self) -> DataFrame:
         """Each source and ID with its ``first_dt``, ``last_dt`` and number of ``cohorts``."""
-        return self._table.read().select(
+        return self.table.read().select(
             "src",
             self._id_col,
             F.array_min("cohort_dates").alias("first_dt"),

@@ -83,7 +83,7 @@ class LastSeen:
     def __init__(self, cohorts: DataFrame, path: str) -> None:
         self._roster = Roster(cohorts)
         schema = StructType.fromDDL(_LAST_SEEN)
-        self._table = MergingTable(cohorts.sparkSession, path, schema, _merge_sightings)
+        self.table = MergingTable(cohorts.sparkSession, path, schema, _merge_sightings)
 
     def start(
         self, events: DataFrame, progress_path: str, interval: str | None = None
@@ -93,7 +93,7 @@ class LastSeen:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._table.read()
+        return self.table.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of events into the rows of its IDs."""
@@ -104,7 +104,7 @@ class LastSeen:
             F.max("ts").alias("last_ts"),
             by=[F.col("src").alias("last_src")],
         )
-        self._table.upsert(arrived, batch_id)
+        self.table.upsert(arrived, batch_id)
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:

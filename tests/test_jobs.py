@@ -249,3 +249,4 @@ def test_last_valid_daily_request_for_a_day_is_stored(spark, frame, job, stored)
     counts = {1: len(HALF), 2: 40, 3: len(HALF), 4: None}
     assert dict(outcomes.select("request_id", "records").collect()) == counts
     assert stored(job.record_path) == rows(HALF, "a", 18)
+    assert not any(job.event_path in file for file in outcomes.inputFiles())
