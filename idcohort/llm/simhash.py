@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from idcohort.functions.spread import shuffle_tasks
-from idcohort.llm.support.frames import checkpoint, constant, digest, precedence, with_results
+from idcohort.llm.support.frames import (
+    checkpoint,
+    constant,
+    digest,
+    precedence,
+    union_all,
+    with_results,
+)
 from idcohort.llm.support.tasks import PORTION_BYTES, map_texts, utf8
 from idcohort.operators.components import connected_components
 from idcohort.operators.joins import salted_join
@@ -31,6 +38,10 @@ _WHITE_SPACE = re.compile(rb"\s|\Z")
 _LARGEST_DISTANCE = 4
 _HUBS_PER_TASK = 1_000_000
 
+# The variants of many fingerprints are shuffled a share at a time, to need less disk at once.
+_FINGERPRINTS_PER_PASS = 2_000_000
+_MOST_PASSES = 16
+
 
 def simhash_groups(
     docs: DataFrame,
@@ -106,30 +117,38 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {_LARGEST_DISTANCE} bits")
-    half = max_distance // 2
-    inner_ball, outer_ball = _flips(half), _flips(max_distance - half)
-    hub_tasks = fingerprints.count() * len(inner_ball) // _HUBS_PER_TASK
+    count = fingerprints.count()
+    passes = min(count // _FINGERPRINTS_PER_PASS + 1, _MOST_PASSES)
+    hub_tasks = count * len(_flips(max_distance // 2)) // (passes * _HUBS_PER_TASK)
     tasks = max(shuffle_tasks(fingerprints.sparkSession), hub_tasks)
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    parts = (_meetings(spread, max_distance, tasks, turn, passes) for turn in range(passes))
+    return union_all(checkpoint(links, "links") for links in parts)
 
-    def emit(ball: list[int]) -> DataFrame:
-        return spread.withColumn("flip", F.explode(constant(ball, "array<long>")))
 
-    own, flip = F.col("fingerprint"), F.col("flip")
+def _meetings(
+    fingerprints: DataFrame, max_distance: int, tasks: int, turn: int, passes: int
+) -> DataFrame:
+    """The links that are made at the variants of one pass."""
+    half, own, flip = max_distance // 2, F.col("fingerprint"), F.col("flip")
     variant, is_inner = own.bitwiseXOR(flip), F.bit_count(flip) <= half
+
+    def emit(radius: int) -> DataFrame:
+        ball = fingerprints.withColumn("flip", F.explode(constant(_flips(radius), "array<long>")))
+        needed = ball.where(is_inner | (own.bitwiseAND(flip) == flip))
+        return needed.where(F.pmod(F.xxhash64(variant), F.lit(passes)) == turn)
+
     hubs = (
-        emit(inner_ball)
+        emit(half)
         .repartition(tasks, variant)
         .groupBy(variant.alias("variant"))
         .agg(F.min(own).alias("hub"))
     )
-    visitors = emit(outer_ball).where(is_inner | (own.bitwiseAND(flip) == flip))
+    visitors = emit(max_distance - half).repartition(tasks, variant)
     distance = F.bit_count(own.bitwiseXOR(F.col("hub")))
     # Closer pairs also meet at inner variants, so the outermost ones skip them.
     verified = distance.between(F.when(is_inner, 1).otherwise(max_distance), max_distance)
-    met = visitors.repartition(tasks, variant).join(
-        hubs.hint("shuffle_hash"), (variant == F.col("variant")) & verified
-    )
+    met = visitors.join(hubs.hint("shuffle_hash"), (variant == F.col("variant")) & verified)
     return met.select(F.least(own, "hub").alias("a"), F.greatest(own, "hub").alias("b")).distinct()
 
 
@@ -146,7 +165,7 @@ def _leaders(members: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct ``fingerprint``, the ``leader``: ID and key of its group's first document."""
     firsts = members.groupBy("fingerprint").agg(F.min(precedence("id", "key")).alias("first"))
     firsts = checkpoint(firsts, "distinct-fingerprints")
-    links = checkpoint(fingerprint_links(firsts, max_distance), "links")
+    links = fingerprint_links(firsts, max_distance)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = checkpoint(firsts.join(components, "fingerprint"), "linked-fingerprints")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))

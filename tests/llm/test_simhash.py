@@ -44,7 +44,8 @@ def distance(a: int, b: int) -> int:
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4])
-def test_links_connect_exactly_the_fingerprints_within_the_distance(frame, max_distance):
+def test_links_connect_exactly_those_within_the_distance(frame, monkeypatch, max_distance):
+    monkeypatch.setattr("idcohort.llm.simhash._FINGERPRINTS_PER_PASS", 200)
     random, values = Random(max_distance), set()
     for centre in [0, 2**64 - 1, *(random.getrandbits(64) for _ in range(150))]:
         flips = (random.sample(range(64), random.randint(1, 5)) for _ in range(2))
