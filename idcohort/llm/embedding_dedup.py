@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from idcohort.llm.support.frames import checkpoint, digest, union_all, with_results
-from idcohort.llm.support.tasks import portions, run_bounds, prepare_workers, whole_groups
+from idcohort.llm.support.tasks import portions, prepare_workers, run_bounds, whole_groups
 from idcohort.operators.components import connected_components
 from idcohort.operators.joins import salted_join, skew_safe_join
 
 # A cell is this many times as wide as the largest distance that links.
 _CELL_RATIO = 4.0
-_FEWEST_PROJECTIONS = 8
-_UNRELATED_PER_BUCKET = 8
+_FEWEST_PROJECTIONS = 6
+
+# A matrix product checks a bucket of this size at little more than the cost of shuffling it.
+_UNRELATED_PER_BUCKET = 32
 
 _ROWS_PER_PRODUCT = 128
 _ROWS_PER_STEP = 4096
@@ -52,12 +54,13 @@ class StableHashing:
         miss = 1 - _collision_chance(_CELL_RATIO) ** projections
         return cls(math.ceil(math.log(1 - recall) / math.log(miss)), projections, width, seed)
 
-    def codes(self, units: np.ndarray) -> np.ndarray:
-        """Per unit vector and table, a number that stands for its cells."""
-        count = self.tables * self.projections
-        directions, shifts, factors = _projections(self.seed, units.shape[1], count)
+    def codes(self, units: np.ndarray, tables: range) -> np.ndarray:
+        """Per unit vector and one of ``tables``, a number that stands for its cells."""
+        drawn = _projections(self.seed, units.shape[1], self.tables * self.projections)
+        own = slice(tables.start * self.projections, tables.stop * self.projections)
+        directions, shifts, factors = (values[..., own] for values in drawn)
         cells = np.floor(_on_grid(units) @ directions / self.width + shifts).astype(np.int64)
-        return (cells * factors).reshape(len(units), self.tables, -1).sum(axis=2)
+        return (cells * factors).reshape(len(units), len(tables), self.projections).sum(axis=2)
 
 
 def embedding_groups(
@@ -147,23 +150,21 @@ class _Search:
 
     def findings(self, nodes: DataFrame, tables_per_pass: int) -> DataFrame:
         """Rows of a ``node``, a ``root`` it is connected to, and some of its ``links``."""
+        tables = range(self.hashing.tables)
+        passes = (tables[first : first + tables_per_pass] for first in tables[::tables_per_pass])
+        return union_all(self._one_pass(nodes, some) for some in passes)
 
+    def _one_pass(self, nodes: DataFrame, tables: range) -> DataFrame:
         def codes(vectors: pa.Array) -> pa.Array:
-            found = np.zeros((len(vectors), self.hashing.tables), np.int64)
+            found = np.zeros((len(vectors), len(tables)), np.int64)
             for rows, units in _unit_vectors(vectors):
                 for first in range(0, len(rows), _ROWS_PER_STEP):
                     step = slice(first, first + _ROWS_PER_STEP)
-                    found[rows[step]] = self.hashing.codes(units[step])
-            offsets = np.arange(len(vectors) + 1) * self.hashing.tables
-            return pa.ListArray.from_arrays(offsets, found.ravel())
-
-        coded = nodes.withColumn("codes", F.arrow_udf(codes, "array<long>")("vector"))
-        firsts = range(0, self.hashing.tables, tables_per_pass)
-        return union_all(self._one_pass(coded, first, tables_per_pass) for first in firsts)
+                    found[rows[step]] = self.hashing.codes(units[step], tables)
+            return pa.ListArray.from_arrays(np.arange(len(found) + 1) * len(tables), found.ravel())
 
-    def _one_pass(self, coded: DataFrame, first: int, tables: int) -> DataFrame:
-        table = F.col("pos") + first
-        entries = coded.select("*", F.posexplode(F.slice("codes", first + 1, tables))).select(
+        table, coded = F.col("pos") + tables.start, F.arrow_udf(codes, "array<long>")("vector")
+        entries = nodes.select("*", F.posexplode(coded)).select(
             "node",
             "copies",
             "vector",
@@ -215,9 +216,9 @@ class _Search:
     ) -> np.ndarray:
         """The pairs that share no bucket in an earlier table, so that each link counts once."""
         involved = np.bincount(pairs.ravel(), minlength=len(units)) > 0
-        codes = np.zeros((self.hashing.tables, len(units)), np.int64)
-        if involved.any():
-            codes[:, involved] = self.hashing.codes(units[involved]).T
+        earlier = range(tables[involved].max(initial=0))
+        codes = np.zeros((len(earlier), len(units)), np.int64)
+        codes[:, involved] = self.hashing.codes(units[involved], earlier).T
         for table, code in enumerate(codes):
             pairs = pairs[:, (tables[pairs[0]] <= table) | (code[pairs[0]] != code[pairs[1]])]
         return pairs

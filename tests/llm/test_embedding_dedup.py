@@ -28,13 +28,15 @@ def test_recall_at_the_threshold_holds_for_any_table_size(rows):
     random = np.random.default_rng(0)
     hashing = StableHashing.tuned(0.93, 0.99, rows, seed=0)
     vectors = unit(random.normal(size=(3000, 64)))
-    codes = hashing.codes(vectors)
-    assert (codes == hashing.codes(turned(vectors, 0.93, random))).any(axis=1).mean() > 0.98
+    tables, near = range(hashing.tables), turned(vectors, 0.93, random)
+    codes = hashing.codes(vectors, tables)
+    assert np.array_equal(hashing.codes(vectors[:7], range(2, 5)), codes[:7, 2:5])
+    assert (codes == hashing.codes(near, tables)).any(axis=1).mean() > 0.98
     assert (codes[1:] == codes[:-1]).mean() * rows < 50
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("options", [{}, {"block_rows": 16, "shuffle_bytes": 2_000_000}])
+@pytest.mark.parametrize("options", [{}, {"block_rows": 16, "shuffle_bytes": 800_000}])
 def test_links_and_groups_equal_brute_force(frame, options):
     random = np.random.default_rng(1)
     plain = unit(random.normal(size=(150, 32)))
