@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from idcohort.functions.spread import shuffle_tasks
 from idcohort.llm.support.frames import checkpoint, number_rows, union_all
 
 
@@ -68,6 +69,9 @@ def _doubled(suffixes: DataFrame, width: int) -> DataFrame:
     A suffix's ``path`` lists the names it got so far, and paths sort as the named prefixes do. It
     stays ``open`` until its name is unique or covers all of it. A closed suffix is carried along
     only while an open one may still look it up.
+
+    One pair of names may begin a large share of all suffixes, as a common header does. So suffixes
+    are salted by their sequence, and each new name is sent to just the salts that bear its pair.
     """
     in_sequence = Window.partitionBy("seq").orderBy("pos")
 
@@ -77,18 +81,18 @@ def _doubled(suffixes: DataFrame, width: int) -> DataFrame:
     paired = suffixes.withColumns(
         {"head": F.element_at("path", -1), "tail": at(width, "path"), "needed": at(-width, "open")}
     )
+    salt = F.pmod(F.hash("seq"), F.lit(shuffle_tasks(suffixes.sparkSession)))
+    unnamed = paired.where("open").withColumn("salt", salt)
     names = (
-        paired.where("open")
-        .groupBy("head", "tail")
-        .agg(F.count("*").alias("bearers"))
+        unnamed.groupBy("head", "tail")
+        .agg(F.count("*").alias("bearers"), F.collect_set("salt").alias("salts"))
         .orderBy("head", "tail")
         .withColumn("name", F.monotonically_increasing_id())
+        .withColumn("salt", F.explode("salts"))
     )
     still_open = (F.col("bearers") > 1) & (F.col("remaining") > 2 * width)
-    renamed = (
-        paired.where("open")
-        .join(names, ["head", "tail"])
-        .withColumns({"path": F.array_append("path", F.col("name")), "open": still_open})
+    renamed = unnamed.join(names, ["head", "tail", "salt"]).withColumns(
+        {"path": F.array_append("path", F.col("name")), "open": still_open}
     )
     carried = paired.where(~F.col("open") & F.col("needed"))
     return renamed.select(suffixes.columns).unionByName(carried.select(suffixes.columns))

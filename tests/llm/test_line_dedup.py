@@ -3,11 +3,14 @@
 from collections import Counter
 from os.path import commonprefix
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from idcohort.llm import remove_repeated_lines
 from idcohort.llm.suffix_array import lcp_intervals, suffix_array
+from idcohort.llm.support.frames import checkpoint
+from tests.helpers import largest_task_share
 from tests.llm.corpora import TEXTS, assert_extras_kept, odd_documents, with_clashing_columns
 
 
@@ -53,6 +56,16 @@ def test_suffixes_their_common_prefixes_and_intervals_are_exact(frame, configure
     assert set(map(tuple, lcp_intervals(table, [1, 5]).collect())) == intervals
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_pair_that_begins_most_suffixes_is_named_in_many_tasks(frame, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sequences = frame([(n, [0, 0, 0, n]) for n in range(1, 400)], "seq int, symbols array<long>")
+    with patch("idcohort.llm.suffix_array.checkpoint", wraps=checkpoint) as steps:
+        assert suffix_array(sequences).count() == 4 * 399
+    first_doubling = steps.call_args_list[1].args[0]
+    assert largest_task_share(first_doubling) < 0.4
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("min_lines", [1, 3])
 def test_later_runs_go_as_in_a_plain_scan(frame, min_lines):
