@@ -191,14 +191,17 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _consistent_passages(hits: DataFrame) -> DataFrame:
-    """Gather the hits that align a text with an item in the same way, and check their slots."""
+    """Gather the hits that align a text with an item in the same way, and check their slots.
+
+    A passage holds each of the item's windows once at most, however often the row is repeated.
+    """
 
     def filling(slot: Column) -> Column:
         seen = F.get("seen", slot["offset"])
         return F.struct(slot["kind"].alias("kind"), slot["value"].alias("old"), seen.alias("new"))
 
     def gathered(values: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(values))))
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(values))))
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
