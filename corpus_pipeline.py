@@ -8,6 +8,7 @@ Its result is written as Parquet and read again, so a lost executor costs part o
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,24 @@ from pyspark.sql import functions as F
 
 from idcohort import llm
 from idcohort.dataset import Dataset
+from idcohort.llm.language_id import has_letter
 from idcohort.llm.queries import TOKENIZER
 from idcohort.llm.support.frames import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the ``lang`` labels, and drop texts that are in none of them.
 
-    Null, empty and letterless texts go. An unlabelled text is judged like any other; but if no text
-    has a label, no language is known and nothing stays. Repeated rows stay or go together.
+    Null, empty and letterless texts go. An unlabelled text is judged like any other. If no text has
+    a label, there is nothing to judge by, and all others stay. Repeated rows stay or go together.
     """
-    return llm.filter_by_language(docs, llm.train_language_model(docs))
+    model = llm.train_language_model(docs)
+    if not model.languages:
+        log.warning("no text has a language label; dropping only those without a letter")
+        return docs.where(has_letter("text"))
+    return llm.filter_by_language(docs, model)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

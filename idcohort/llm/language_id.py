@@ -17,7 +17,6 @@ from idcohort.operators.joins import skew_safe_join
 
 UNDETERMINED = "und"
 
-_LETTER = r"\p{L}"
 _LEAST_WEIGHT = 0.001
 
 
@@ -108,8 +107,13 @@ def filter_by_language(
     return guessed.where(accepted).drop(name)
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text can be in any language at all; null for a null text."""
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def _guess(spark: SparkSession, model: LanguageModel, text_col: str) -> Column:
-    lettered = F.when(F.col(text_col).rlike(_LETTER), F.col(text_col))
+    lettered = F.when(has_letter(text_col), F.col(text_col))
     return map_texts(spark, model.predict, utf8(lettered), "language string, score double")
 
 
@@ -119,7 +123,7 @@ def _sample(labelled: DataFrame, rows: int, excerpt_bytes: int, seed: int) -> pa
     sized = skew_safe_join(known, known.groupBy("lang").count(), ["lang"])
     slack = F.greatest(F.octet_length("text") - excerpt_bytes, F.lit(0))
     start = (uniform(F.lit(seed + 1), "text") * slack).cast("int") + 1
-    turns = sized.where(F.col("text").rlike(_LETTER)).select(
+    turns = sized.where(has_letter("text")).select(
         (uniform(F.lit(seed), "text") * F.col("count")).alias("turn"),
         F.col("lang").cast("string"),
         utf8("text").substr(start, F.lit(excerpt_bytes)).alias("excerpt"),

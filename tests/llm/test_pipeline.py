@@ -51,6 +51,13 @@ def test_every_stages_decisions_reach_the_sequences(spark, documents, folder):
         assert np.frombuffer(packed[doc_id], TOKEN).tolist() == [*tokenizer.encode(text).ids, 0]
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, frame, folder):
+    texts = [prose(1, 50), "東京", "12345 ???", "", None]
+    docs = frame([(n, text, None, None, None) for n, text in enumerate(texts)], DOCUMENTS)
+    kept = STAGES["language_id"](spark, docs, folder).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1]
+
+
 def test_line_removal_recounts_characters_and_drops_emptied_texts(spark, documents, folder):
     docs = documents([(1, "a\nb"), (2, "a\nb\n"), (3, "é\na\nb")])
     result = STAGES["line_dedup"](spark, docs, folder).select("doc_id", "text", "n_chars")
