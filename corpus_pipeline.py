@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, recount ``n_chars``, and drop texts left with nothing.
+    """Delete later copies of lines, recount ``n_chars``, and drop texts left with nothing.
 
     A text that loses no line, such as a null or empty one, stays as it is. Rows that agree in ID
     and text get the same result.

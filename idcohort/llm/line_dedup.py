@@ -22,14 +22,17 @@ def remove_repeated_lines(
     docs: DataFrame,
     *,
     min_lines: int = 2,
-    long_line: int | None = 200,
+    long_line: int | None = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts earlier in the corpus.
+    """Delete every line and every run of lines that also occurs earlier in the corpus.
 
-    A single line counts as such a run if it has ``long_line`` characters; pass None to turn that
-    off. Lines end at a line feed and are compared without the white space around them. Blank lines
+    A run has ``min_lines`` or more lines. A line outside such a run goes if it has ``long_line``
+    characters. By default all have, since boilerplate is often one short line between unique ones;
+    pass a larger length to spare shorter lines, or None to delete only runs.
+
+    Lines end at a line feed and are compared without the white space around them. Blank lines
     neither count nor interrupt a run, and go with a run that they lie in. Runs never cross
     documents, but may repeat within one. The first occurrence of every line always stays.
 

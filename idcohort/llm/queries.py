@@ -33,7 +33,7 @@ URL_RULES = (
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text without the runs of lines that occur earlier, and the numbers of those lines."""
+    """Every text without the lines that occur earlier, and the numbers of those lines."""
     cleaned = remove_repeated_lines(_texts(spark, folder))
     return cleaned.withColumn("n_removed_lines", F.size("removed_lines"))
 

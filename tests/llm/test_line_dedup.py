@@ -77,7 +77,16 @@ def test_later_runs_go_as_in_a_plain_scan(frame, min_lines):
     assert outcomes(result) == without_later_runs(rows, min_lines, 10)
 
 
-def test_odd_rows(frame):
+def test_short_lines_between_unique_ones_stay_only_once(frame):
+    rows = [(n, f"above {n}\nnotice\nbelow {n}") for n in range(12)]
+    rows += [(20, "twice\nown"), (21, "other\n twice"), (22, "a\nb"), (23, "a\n\nb\nrest")]
+    result = remove_repeated_lines(frame(rows, TEXTS)).collect()
+    changed = {row.doc_id: row.text for row in result if row.removed_lines}
+    assert changed == {n: f"above {n}\nbelow {n}" for n in range(1, 12)} | {21: "other", 23: "rest"}
+
+
+@pytest.mark.parametrize("long_line, lone", [(200, {}), (1, {22: [0, 2]})])
+def test_odd_rows(frame, long_line, lone):
     many = "\n".join(f"line {number}" for number in range(60_000))
     rows = [
         *odd_documents(),
@@ -87,8 +96,8 @@ def test_odd_rows(frame):
         (22, "head\nother\nfoot"),
     ]
     docs = with_clashing_columns(frame(rows, TEXTS), "removed_lines")
-    result = remove_repeated_lines(docs).collect()
-    assert outcomes(result) == without_later_runs(rows, 2, 200)
+    result = remove_repeated_lines(docs, long_line=long_line).collect()
+    assert outcomes(result) == without_later_runs(rows, 2, long_line)
     changed = {row.doc_id: row.removed_lines for row in result if row.removed_lines}
-    assert changed == {None: [0, 1], 21: [60_000, 60_001, 60_002]}
+    assert changed == {None: [0, 1], 21: [60_000, 60_001, 60_002], **lone}
     assert_extras_kept(result)
