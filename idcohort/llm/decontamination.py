@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idcohort.llm.support.frames import checkpoint, digest, with_results
+from idcohort.llm.support.frames import checkpoint, constant, digest, with_results
 from idcohort.operators.bloom import WORD_BYTES, BloomFilter
 from idcohort.operators.joins import broadcast_limit, fits_broadcast, salted_join, skew_safe_join
 
@@ -54,9 +54,13 @@ def flag_contamination(
     all tokens of a shorter item. A window matches in one of two ways:
 
     - Verbatim, apart from case, spacing and punctuation.
-    - By template, if at most half of it is placeholders. Any capitalised word counts as a name.
-      Over the whole matched passage, a value of the item must always be replaced by the same
-      value, and different names must stay different.
+    - By template. Any capitalised word counts as a name. Over the whole matched passage, a value
+      of the item must always be replaced by the same value, and different names must stay
+      different.
+
+    Placeholders alone would match any table or title. So a template window that is mostly
+    placeholders is widened until it holds half a window of fixed words. An item with fewer matches
+    as a whole, if a name or unit is unchanged for each fixed word that it lacks.
 
     Adds or replaces ``contaminated``, ``item_ids`` (sorted, without null), ``matched_tokens`` (the
     most of any one item) and ``reparameterised`` (a matched slot holds another value). Other
@@ -101,8 +105,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
     if not _SHORTEST_ITEM <= window <= min_tokens:
         raise ValueError(f"the window must hold between {_SHORTEST_ITEM} and min_tokens tokens")
     index = checkpoint(_benchmark_windows(benchmark, window), "benchmark-windows")
-    widths = [row.width for row in index.select("width").distinct().collect()] or [window]
-    windows = _windows(_canonical(texts), F.explode(F.lit(sorted(widths))))
+    windows = _text_windows(texts, index, window)
     seen = F.slice("words", "start", "width").alias("seen")
     hits = _matching(windows.select("key", "start", "hash", seen), index)
 
@@ -155,20 +158,88 @@ def _canonical(texts: DataFrame) -> DataFrame:
     )
 
 
-def _windows(canonical: DataFrame, width: Column) -> DataFrame:
-    """Two rows per window, with the ``hash`` of its words (``verbatim``) and of its template."""
-    last = F.size("words") - F.col("width") + 1
+def _sweep(verbatim: bool, width: Column, first: Column, last: Column) -> Column:
+    """The windows of one kind and width that start from ``first`` to ``last``, counted from 1."""
+    fields = {"verbatim": F.lit(verbatim), "width": width, "first": first, "last": last}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _with_sweeps(canonical: DataFrame, widths: list[Column]) -> DataFrame:
+    """Add ``sweeps`` over all windows of these widths, by their words and by their template."""
+    sweeps = [
+        _sweep(verbatim, width, F.lit(1), F.size("words") - width + 1)
+        for width in widths
+        for verbatim in (True, False)
+    ]
+    return canonical.withColumn("sweeps", F.array(*sweeps))
+
+
+def _with_wide_sweeps(swept: DataFrame, window: int, widths: Column, wholes: Column) -> DataFrame:
+    """Add sweeps over the stretches that are mostly placeholders; ordinary prose gets none.
+
+    Windows of ``widths`` hold just half a window of fixed words, and begin or end with one.
+    Windows of ``wholes``, the lengths of whole items, hold fewer.
+    """
+    needed, end = (window + 1) // 2, F.size("template") + 1
+
+    def place_if_fixed(token: Column, offset: Column) -> Column:
+        return F.when(~token.isin(_NUMBER, _NAME, _UNIT), offset + 1)
+
+    def stretch(before: Column, number: Column) -> Column:
+        first, last, after = (F.get("fixed", number + step) for step in (1, needed, needed + 1))
+
+        def widened(width: Column) -> Column:
+            def at(start: Column) -> Column:
+                inside = (start > before) & (start + width <= after)
+                fits = inside & (last < end) & (width > last - first)
+                return F.when(fits, _sweep(False, width, start, start))
+
+            return F.array_distinct(F.array(at(first), at(last - width + 1)))
+
+        def whole(width: Column) -> Column:
+            return _sweep(False, width, before + 1, F.least(first, last - width))
+
+        sweeps = F.concat(F.flatten(F.transform(widths, widened)), F.transform(wholes, whole))
+        filled = F.filter(sweeps, lambda sweep: sweep["first"] <= sweep["last"])
+        return F.when(after - before - 1 > window, filled)
+
+    places = F.array_compact(F.transform("template", place_if_fixed))
+    wide = F.flatten(F.array_compact(F.transform("fixed", stretch)))
+    return (
+        swept.withColumn("fixed", F.concat(F.lit([0]), places, F.array_repeat(end, needed + 1)))
+        .withColumn("sweeps", F.concat("sweeps", wide))
+        .drop("fixed")
+    )
+
+
+def _windows(swept: DataFrame) -> DataFrame:
+    """One row per window, with the ``hash`` of its words (``verbatim``) or of its template."""
+    starts = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
     source = F.when(F.col("verbatim"), F.col("words")).otherwise(F.col("template"))
+    # From a plain inline the optimiser would infer a filter that tokenises each text again.
     return (
-        canonical.withColumn("width", width)
-        .withColumn("verbatim", F.explode(F.lit([True, False])))
-        .withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
+        swept.select("*", F.inline_outer("sweeps"))
+        .withColumn("start", F.explode(starts))
         .withColumn("hash", F.xxhash64("verbatim", F.slice(source, "start", "width")))
+        .drop("sweeps", "first", "last")
     )
 
 
+def _text_windows(texts: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """The texts' windows of every shape that occurs in the index."""
+    shapes = sorted(index.select("width", F.col("lacking") > 0).distinct().collect())
+    narrow = sorted({width for width, _ in shapes if width <= window}) or [window]
+    widths = [width for width, whole in shapes if width > window and not whole]
+    wholes = [width for width, whole in shapes if width > window and whole]
+    swept = _with_sweeps(_canonical(texts), [F.lit(width) for width in narrow])
+    if widths or wholes:
+        lists = (constant(some, "array<int>") for some in (widths, wholes))
+        swept = _with_wide_sweeps(swept, window, *lists)
+    return _windows(swept)
+
+
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items' windows, each with the ``slots`` that a match has to fill."""
+    """The items' windows, with the ``slots`` to fill and how many fixed words are ``lacking``."""
 
     def slot(offset: Column) -> Column:
         place = F.col("start") + offset - 1
@@ -181,11 +252,15 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select(digest("item_id", "text").alias("item"), "item_id", "text").distinct()
     width = F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(_SHORTEST_ITEM))
     slots = F.filter(F.transform(F.sequence(F.lit(0), F.col("width") - 1), slot), is_open)
-    telling = F.col("verbatim") | F.size("slots").between(1, F.col("width") / 2)
+    size, needed = F.size("words"), F.ceil(F.least("width", F.lit(window)) / 2)
+    wider = F.sequence(F.lit(window + 1), F.greatest(size, F.lit(window + 1)))
+    whole = F.filter(F.array(size), lambda tokens: tokens > window)
+    telling = (F.col("lacking") <= 0) | (F.col("width") == size)
     return (
-        _windows(_canonical(items), width)
-        .withColumns({"slots": slots, "item_tokens": F.size("words"), "item_start": F.col("start")})
-        .where(telling)
+        _windows(_with_wide_sweeps(_with_sweeps(_canonical(items), [width]), window, wider, whole))
+        .withColumns({"slots": slots, "item_tokens": size, "item_start": F.col("start")})
+        .withColumn("lacking", needed - (F.col("width") - F.size("slots")))
+        .where(F.col("verbatim") | ((F.size("slots") > 0) & telling))
         .drop("words", "template", "start")
     )
 
@@ -206,12 +281,18 @@ def _consistent_passages(hits: DataFrame) -> DataFrame:
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
+    def unchanged_word(slot: Column) -> Column:
+        return (slot["kind"] != _NUMBER) & (slot["value"] == F.get("seen", slot["offset"]))
+
+    telling = F.size(F.filter("slots", unchanged_word)) >= F.col("lacking")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
     passages = hits.groupBy("key", "item", "item_id", "item_tokens", "verbatim", shift).agg(
-        gathered(places).alias("covered"), gathered(F.transform("slots", filling)).alias("fillings")
+        gathered(places).alias("covered"),
+        gathered(F.transform("slots", filling)).alias("fillings"),
+        F.bool_and(telling).alias("telling"),
     )
     names = F.filter("fillings", lambda filled: filled["kind"] == _NAME)
     consistent = passages.where(all_differ(F.col("fillings.old")) & all_differ(names["new"]))
     refilled = F.exists("fillings", lambda filled: filled["old"] != filled["new"])
-    return consistent.withColumn("refilled", refilled)
+    return consistent.where("telling").withColumn("refilled", refilled)

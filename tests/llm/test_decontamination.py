@@ -47,6 +47,35 @@ def test_copies_and_consistent_refills_are_caught(frame, benchmark):
     assert all(row.contaminated == bool(row.item_ids) for row in result)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_refills_of_items_that_are_mostly_slots_are_caught(frame):
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes."
+    series = "{} {} {} {} {} {} has a smaller sum than {} {} {} {} {} {} {}"
+    items = [
+        race.format("Tom", 5, 30, "Ann", 8, 40) + " Who is faster?",
+        series.format(*range(13)),
+        "Add 1 kg, 2 kg, 3 kg and 4 kg.",
+        "What is 12 plus 30?",
+    ]
+    cases = {
+        race.format("Tom", 6, 31, "Ann", 9, 41) + " Who is faster?": [0],
+        f"so {race.format('Raj', 6, 31, 'Eve', 9, 41)} they rest": [0],
+        race.format("Raj", 6, 31, "Raj", 9, 41) + " Who is faster?": [],
+        "Tom swims 6 km in 31 minutes. Ann rows 9 km in 41 minutes. Who is faster?": [],
+        f"77 78 {series.format(*range(50, 63))} 79": [1],
+        "first this: Add 9 kg, 8 kg, 7 kg and 6 kg. Then rest": [2],
+        "Buy 9 ft, 8 ft, 7 ft and 6 ft.": [],
+        "What is 7 plus 9?": [3],
+        "Postage is 7 plus 9": [],
+        "": [],
+        None: [],
+    }
+    docs, benchmark = frame(list(enumerate(cases)), TEXTS), frame(list(enumerate(items)), ITEMS)
+    result = sorted(flag_contamination(docs, benchmark).collect())
+    assert {row.text: row.item_ids for row in result} == cases
+    assert [row.matched_tokens for row in result if row.reparameterised] == [17, 14, 18, 10, 5]
+
+
 def test_rows_of_numbers_match_only_verbatim(frame):
     table = " ".join(map(str, range(20)))
     docs = frame([(1, table), (2, " ".join(map(str, range(50, 70))))], TEXTS)
