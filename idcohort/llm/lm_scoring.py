@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idcohort.llm.support.frames import checkpoint, with_outputs
+from idcohort.llm.support.frames import checkpoint, digest, with_results
 from idcohort.llm.support.hashing import mixed
 from idcohort.llm.support.tasks import (
     binary_array,
@@ -27,8 +27,9 @@ from idcohort.llm.support.tasks import (
     text_portions,
     utf8,
 )
-from idcohort.llm.vocabulary import Vocabulary, token_hashes
+from idcohort.llm.vocabulary import Vocabulary, token_counts, token_hashes
 from idcohort.llm.window_network import WindowNetwork
+from idcohort.operators.joins import skew_safe_join
 
 _LEARNING_RATE = 0.25
 _TOKENS_PER_PACKET = 4096
@@ -39,13 +40,24 @@ _CHUNKS = 16
 _FAN_IN = 64
 _AVERAGES = "lot long, chunk long, windows long, weights binary"
 
+# The count of a token that training never saw, so that it keeps a chance.
+_UNSEEN_COUNT = 0.1
+
+# Logarithms are added as whole multiples of this, so that their order does not change the sum.
+_LOG_STEP = 2.0**-24
+
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The network predicts a token's number; counts tell the rare tokens that share one apart."""
+    """The network predicts a token's number; counts tell the rare tokens that share one apart.
+
+    ``token_counts`` grows with the corpus, so it stays a table, which lasts until the application
+    ends. Tasks get the model without it.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    token_counts: DataFrame | None = None
 
     @property
     def number_type(self) -> np.dtype:
@@ -53,16 +65,19 @@ class MaskedModel:
         return np.min_scalar_type(self.network.blank)
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """Per text, its number of ``tokens`` and the ``total`` of their log-probabilities."""
+        """Per text, its number of ``tokens``, the network's ``total`` and its ``rare`` tokens."""
         hashes, bounds = token_hashes(texts)
         numbers = self.vocabulary.numbers(hashes)
         windows, places, rows = self._windows(numbers, bounds)
-        scores = self.vocabulary.log_shares(hashes, numbers)
+        scores = np.empty(len(hashes))
         for first in range(0, len(hashes), _WINDOWS_PER_STEP):
             step = slice(first, first + _WINDOWS_PER_STEP)
-            scores[step] += self.network.log_probabilities(windows[places[step]])
+            scores[step] = self.network.log_probabilities(windows[places[step]])
         totals = np.bincount(rows, scores, len(texts)).astype(float)
-        return pa.StructArray.from_arrays([np.diff(bounds), totals], ["tokens", "total"])
+        rare = np.flatnonzero(numbers == len(self.vocabulary.hashes))
+        lists = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), hashes[rare])
+        fields = [np.diff(bounds), totals, lists]
+        return pa.StructArray.from_arrays(fields, ["tokens", "total", "rare"])
 
     def masked_windows(self, texts: pa.Array, share: float) -> pa.Array:
         """Packets of the windows around a ``share`` of each text's tokens, chosen by its hash."""
@@ -89,7 +104,6 @@ def train_masked_model(
     docs: DataFrame,
     *,
     vocabulary_size: int = 32_768,
-    rare_cells: int = 1 << 20,
     reach: int = 2,
     width: int = 16,
     mask_share: float = 0.15,
@@ -101,8 +115,8 @@ def train_masked_model(
     """Count every token of the corpus, then train once on a masked share of every text.
 
     Args:
-        vocabulary_size: The most frequent tokens, which the network tells apart.
-        rare_cells: The counters that all other tokens are hashed into.
+        vocabulary_size: The most frequent tokens, which the network tells apart. All others
+            share one number, whose probability is divided among them by their exact counts.
         reach: The tokens seen on each side.
         width: The size of the embeddings and of the hidden layer.
         mask_share: The share of each text's tokens that are predicted in training.
@@ -110,15 +124,16 @@ def train_masked_model(
         lot_windows: About how many windows one copy trains on. The copies grow with the corpus.
 
     Equal texts all enter the counts but train the network once. Null and empty texts add nothing.
-    The model depends on the texts alone, not on their order or partitioning. Only the model, whose
-    size these arguments fix, is ever collected.
+    The model depends on the texts alone, not on their order or partitioning. Only the vocabulary
+    and the network, whose sizes these arguments fix, are ever collected.
     """
-    sizes = vocabulary_size, rare_cells, reach, width, waves, lot_windows
+    sizes = vocabulary_size, reach, width, waves, lot_windows
     if min(sizes) < 1 or not 0 < mask_share <= 1:
         raise ValueError("all sizes must be positive, and mask_share must lie in (0, 1]")
     prepare_workers(docs.sparkSession)
     texts = docs.select(utf8(text_col).alias("text"))
-    vocabulary = Vocabulary.count(texts, vocabulary_size, rare_cells)
+    totals = token_counts(texts)
+    vocabulary = Vocabulary.most_frequent(totals, vocabulary_size)
     model = MaskedModel(vocabulary, WindowNetwork.untrained(vocabulary.counts, reach, width, seed))
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +150,11 @@ def train_masked_model(
         due = due.select((F.col("turn") - first).alias("lot"), "packet")
         copies = _train_copies(due, network, model.number_type, _LEARNING_RATE * (1 - wave / waves))
         network = _averaged(network, copies, lots)
-    return replace(model, network=network)
+    return replace(model, network=network, token_counts=totals)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text") -> DataFrame:
-    """Score every token of every text, in one pass without a shuffle.
+    """Score every token of every text. Rare tokens are joined with their exact counts.
 
     Adds or replaces ``n_tokens``, ``pseudo_log_likelihood`` (the sum, in nats) and
     ``pseudo_perplexity`` (per token; lower is more like the corpus). A null, empty or blank text
@@ -154,8 +169,23 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text")
             "pseudo_perplexity": F.exp(-F.try_divide(score["total"], score["tokens"])),
         }
 
-    score = map_texts(docs.sparkSession, model.score, utf8(text_col), "tokens long, total double")
-    return with_outputs(docs, score, outputs)
+    key, compute = digest(text_col), replace(model, token_counts=None).score
+    fields = "tokens long, total double, rare array<long>"
+    score = map_texts(docs.sparkSession, compute, utf8(text_col), fields)
+    scored = docs.select(key.alias("key"), score.alias("score")).select("key", "score.*")
+    scored = checkpoint(scored.dropDuplicates(["key"]), "network-scores")
+    total = (F.col("total") + F.coalesce("shares", F.lit(0))).alias("total")
+    scores = scored.join(_rare_shares(scored, model), "key", "left").select("key", "tokens", total)
+    return with_results(docs, key, checkpoint(scores, "scores"), outputs, skew_safe_join)
+
+
+def _rare_shares(scored: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per ``key``, the summed log-probabilities of its ``rare`` tokens among all rare ones."""
+    tokens = scored.select("key", F.explode("rare").alias("token"))
+    share = F.coalesce("count", F.lit(_UNSEEN_COUNT)) / int(model.vocabulary.counts[-1])
+    steps = F.rint(F.log(share) / _LOG_STEP).cast("long")
+    counted = skew_safe_join(tokens, model.token_counts, ["token"], "left")
+    return counted.groupBy("key").agg((F.sum(steps) * _LOG_STEP).alias("shares"))
 
 
 def _train_copies(

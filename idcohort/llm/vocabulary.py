@@ -25,9 +25,6 @@ _KINDS = bytes(
 _HASHED_BYTES = 1 << 16
 _PORTIONS_PER_COUNT = 32
 
-# Added to the count of every cell of rare tokens, so that unseen tokens keep a chance.
-_PSEUDO_COUNT = 0.1
-
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all texts' tokens end to end, and the n + 1 offsets that bound them.
@@ -50,41 +47,34 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.searchsorted(starts, bounds)
 
 
+def token_counts(texts: DataFrame) -> DataFrame:
+    """The exact ``count`` of every ``token`` in a column ``text`` of bytes."""
+    partial = texts.mapInArrow(_count_tokens, "token long, count long")
+    return checkpoint(partial.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
+
+
 @dataclass
 class Vocabulary:
     """The most frequent tokens, numbered from 0, and one more number that all others share.
 
-    ``counts`` goes by those numbers. The rare tokens are counted as well, hashed into cells:
-    ``rare_log_shares`` is each cell's share of them.
+    ``counts`` goes by those numbers.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
-    rare_log_shares: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, size: int, rare_cells: int) -> Vocabulary:
-        """Count every token of a column ``text`` of bytes."""
-        partial = texts.mapInArrow(_count_tokens, "token long, count long")
-        totals = checkpoint(partial.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
+    def most_frequent(cls, totals: DataFrame, size: int) -> Vocabulary:
+        """Number the ``size`` most frequent tokens of a table from ``token_counts``."""
         frequent = totals.orderBy(F.desc("count"), "token").limit(size).toArrow()
         hashes, counts = frequent["token"].to_numpy(), frequent["count"].to_numpy()
-        by_cell = totals.groupBy(F.pmod("token", F.lit(rare_cells))).agg(F.sum("count")).toArrow()
-        cells = np.zeros(rare_cells, np.int64)
-        cells[by_cell[0].to_numpy()] = by_cell[1].to_numpy()
-        np.subtract.at(cells, hashes % rare_cells, counts)
-        shares = (cells + _PSEUDO_COUNT) / (cells.sum() + _PSEUDO_COUNT * rare_cells)
-        return cls(hashes, np.append(counts, cells.sum() + 1), np.log(shares).astype(np.float32))
+        rare = (totals.agg(F.sum("count")).first()[0] or 0) - counts.sum()
+        return cls(hashes, np.append(counts, rare + 1))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each token."""
         return self._index.get_indexer(hashes) % len(self.counts)
 
-    def log_shares(self, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """The log-probability of each token among those with its number."""
-        rare = self.rare_log_shares[hashes % len(self.rare_log_shares)]
-        return np.where(numbers == len(self.hashes), rare, 0)
-
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)

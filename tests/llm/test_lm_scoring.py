@@ -17,7 +17,7 @@ from idcohort.llm.window_network import WindowNetwork
 from tests.llm.corpora import TEXTS, assert_passed_through, odd_documents, with_clashing_columns
 
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|\S")
-SMALL = {"vocabulary_size": 25, "rare_cells": 64, "mask_share": 1, "waves": 2, "lot_windows": 5000}
+SMALL = {"vocabulary_size": 25, "mask_share": 1, "waves": 2, "lot_windows": 5000}
 
 
 def counting(seed: int) -> str:
@@ -94,11 +94,23 @@ def test_averaging_in_a_deeper_tree_gives_the_same_model(frame, model, monkeypat
     assert np.allclose(other.network.weights, model.network.weights, atol=1e-3)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_rare_tokens_score_by_their_own_counts(frame, model):
+    words = [f"rare{n}" for n in range(400)]
+    numbers = model.vocabulary.numbers(token_hashes(pa.array(words))[0])
+    rows = [(1, word) for word, number in zip(words, numbers) if number == 25] + [(2, "unseen")]
+    result = sorted(score_documents(frame(rows, TEXTS), model).collect())
+    *seen_once, unseen = [row.pseudo_log_likelihood for row in result]
+    assert seen_once == pytest.approx([unseen + math.log(10)] * 395, abs=1e-4)
+
+
 def test_odd_rows_score_as_the_sum_over_their_own_tokens(frame, model):
     rows = [*odd_documents(), (9, counting(2000))]
     docs = with_clashing_columns(frame(rows, TEXTS), "n_tokens").coalesce(1)
     result = score_documents(docs, model).collect()
     assert_passed_through(result, rows)
+    counts = Counter(token_hashes(pa.array([text or "" for _, text in CORPUS]))[0])
+    all_rare = sum(sorted(counts.values())[:-25]) + 1
     for row in result:
         hashes, _ = token_hashes(pa.array([row.text or ""]))
         if not len(hashes):
@@ -107,7 +119,8 @@ def test_odd_rows_score_as_the_sum_over_their_own_tokens(frame, model):
         numbers = model.vocabulary.numbers(hashes)
         padded = np.pad(numbers, 2, constant_values=model.network.blank)
         scores = model.network.log_probabilities(sliding_window_view(padded, 5))
-        total = math.fsum(scores) + math.fsum(model.vocabulary.log_shares(hashes, numbers))
+        shares = [counts.get(token, 0.1) / all_rare for token in hashes[numbers == 25]]
+        total = math.fsum(scores) + math.fsum(map(math.log, shares))
         assert row.pseudo_log_likelihood == pytest.approx(total, rel=1e-4)
         assert row.pseudo_perplexity == pytest.approx(math.exp(-total / len(hashes)), rel=1e-3)
 
