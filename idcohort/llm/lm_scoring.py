@@ -29,7 +29,7 @@ from idcohort.llm.support.tasks import (
 )
 from idcohort.llm.vocabulary import Vocabulary, token_counts, token_hashes
 from idcohort.llm.window_network import WindowNetwork
-from idcohort.operators.joins import skew_safe_join
+from idcohort.operators.joins import salted_join
 
 _LEARNING_RATE = 0.25
 _TOKENS_PER_PACKET = 4096
@@ -52,7 +52,7 @@ class MaskedModel:
     """The network predicts a token's number; counts tell the rare tokens that share one apart.
 
     ``token_counts`` grows with the corpus, so it stays a table, which lasts until the application
-    ends. Tasks get the model without it.
+    ends. Tasks get the model without it, and it is joined through a shuffle.
     """
 
     vocabulary: Vocabulary
@@ -176,7 +176,7 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_col: str = "text")
     scored = checkpoint(scored.dropDuplicates(["key"]), "network-scores")
     total = (F.col("total") + F.coalesce("shares", F.lit(0))).alias("total")
     scores = scored.join(_rare_shares(scored, model), "key", "left").select("key", "tokens", total)
-    return with_results(docs, key, checkpoint(scores, "scores"), outputs, skew_safe_join)
+    return with_results(docs, key, checkpoint(scores, "scores"), outputs, salted_join)
 
 
 def _rare_shares(scored: DataFrame, model: MaskedModel) -> DataFrame:
@@ -184,7 +184,7 @@ def _rare_shares(scored: DataFrame, model: MaskedModel) -> DataFrame:
     tokens = scored.select("key", F.explode("rare").alias("token"))
     share = F.coalesce("count", F.lit(_UNSEEN_COUNT)) / int(model.vocabulary.counts[-1])
     steps = F.rint(F.log(share) / _LOG_STEP).cast("long")
-    counted = skew_safe_join(tokens, model.token_counts, ["token"], "left")
+    counted = salted_join(tokens, model.token_counts, ["token"], "left")
     return counted.groupBy("key").agg((F.sum(steps) * _LOG_STEP).alias("shares"))
 
 

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,12 @@ def test_rare_tokens_score_by_their_own_counts(frame, model):
     assert seen_once == pytest.approx([unseen + math.log(10)] * 395, abs=1e-4)
 
 
+def test_no_table_that_grows_with_the_corpus_is_forced_into_a_broadcast(frame, model):
+    with patch("pyspark.sql.functions.broadcast", side_effect=MemoryError):
+        result = score_documents(frame(CORPUS, TEXTS), model).collect()
+    assert Counter(row.n_tokens for row in result) == {61: 400, 0: 2}
+
+
 def test_odd_rows_score_as_the_sum_over_their_own_tokens(frame, model):
     rows = [*odd_documents(), (9, counting(2000))]
     docs = with_clashing_columns(frame(rows, TEXTS), "n_tokens").coalesce(1)
