@@ -20,6 +20,16 @@ def clean_id(id_col: str) -> Column:
     return F.lower(F.trim(id_col))
 
 
+def packed_id(id_col: str) -> Column:
+    """The 16 bytes that a usable ID stands for, however it is spelled."""
+    return F.unhex(F.replace(F.trim(id_col), F.lit("-")))
+
+
+def unpacked_id(id_col: str) -> Column:
+    """The standard spelling of a ``packed_id``."""
+    return F.regexp_replace(F.lower(F.hex(id_col)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
 def id_quality(id_col: str) -> Column:
     """The first of ``ID_QUALITIES`` that describes the ID as it was delivered."""
     text = F.col(id_col)

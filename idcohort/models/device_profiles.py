@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idcohort.functions.dates import day_part
-from idcohort.functions.device_ids import clean_id, rejection_reason
+from idcohort.functions.device_ids import packed_id, rejection_reason, unpacked_id
 from idcohort.functions.places import grid_cell
+from idcohort.operators.per_id import per_id
 
 TRAITS = ("device_type", "market", "account", "home", "app", "source", "day_part")
 
@@ -27,9 +28,16 @@ def device_profiles(events: DataFrame, pings: DataFrame) -> DataFrame:
     Every row counts for the traits. One whose day is missing or not credible does not move the
     dates; a device that has only such rows is dated by their delivery.
     """
-    observed = _observations(events, pings)
-    observed = observed.unpivot(["did", "dt", "dt_log"], list(TRAITS), "trait", "value")
-    counts = observed.groupBy("did", "trait", "value").agg(
+    profiles = per_id(_observations(events, pings), _profiles)
+    return profiles.withColumn("did", unpacked_id("did"))
+
+
+def _profiles(observed: DataFrame) -> DataFrame:
+    traits = F.posexplode(F.array([F.col(name).cast("string") for name in TRAITS]))
+    values = observed.select("did", "dt", "dt_log", traits.alias("trait", "value"))
+    # The first trait stays even if it is unknown, so that every row's dates count.
+    values = values.where(F.isnotnull("value") | (F.col("trait") == 0))
+    counts = values.groupBy("did", "trait", "value").agg(
         F.count("*").alias("times"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
@@ -37,7 +45,10 @@ def device_profiles(events: DataFrame, pings: DataFrame) -> DataFrame:
         F.max("dt_log").alias("last_delivery"),
     )
     ranked = F.when(F.isnotnull("value"), F.struct("times", "value"))
-    usual = [F.max(F.when(F.col("trait") == name, ranked))["value"].alias(name) for name in TRAITS]
+    usual = [
+        F.max(F.when(F.col("trait") == place, ranked))["value"].alias(name)
+        for place, name in enumerate(TRAITS)
+    ]
     return counts.groupBy("did").agg(
         F.coalesce(F.min("first_dt"), F.min("first_delivery")).alias("first_dt"),
         F.coalesce(F.max("last_dt"), F.max("last_delivery")).alias("last_dt"),
@@ -59,6 +70,5 @@ def _observations(events: DataFrame, pings: DataFrame) -> DataFrame:
     return (
         from_events.unionByName(from_pings, allowMissingColumns=True)
         .where(rejection_reason("did").isNull())
-        .withColumns({"did": clean_id("did"), "dt": F.when(credible, F.col("dt"))})
-        .withColumns({trait: F.col(trait).cast("string") for trait in TRAITS})
+        .withColumns({"did": packed_id("did"), "dt": F.when(credible, F.col("dt"))})
     )

@@ -9,19 +9,23 @@ only on which traits it shares, and a member can work that out for every combina
 knowing any partner. New IDs are therefore grouped by each combination of their own traits, and a
 member looks up the combinations that would convince. That finds its best successor exactly, with
 a fixed number of rows per ID, however many IDs look alike.
+
+Nearly all of those rows would find no partner. So the two sides first compare short hashes of their
+most distinctive traits, the clues, and spell out only the combinations whose clue is on both sides.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idcohort.functions.dates import date_literal
 from idcohort.functions.device_ids import clean_id
 from idcohort.models.device_profiles import device_profiles
 from idcohort.operators.joins import skew_safe_join
+from idcohort.operators.roster import Roster
 from idcohort.params import Day, check_positive, parse_day
 from idcohort.sources.scratch import materialize
 
@@ -33,6 +37,9 @@ _KEPT_CHANCE = {"account": 0.9, "home": 0.65, "app": 0.65, "source": 0.7, "day_p
 # Many devices never show these. Not showing one says nothing, unlike showing another value.
 _OFTEN_UNKNOWN = ("account", "home")
 
+# The traits that clues are made of. The choice affects only how much is shuffled.
+_DISTINCTIVE = ("account", "home", "app")
+
 _USUAL_END_QUANTILE = 0.95
 
 
@@ -64,7 +71,7 @@ def match_resets(
         raise ValueError("reset_share and min_probability must lie strictly between 0 and 1")
     profiles = materialize(device_profiles(events, pings), "profiles")
     end = _usual_end(profiles) if as_of is None else date_literal(parse_day(as_of))
-    weighed = _with_priors(_weigh_traits(_in_blocks(profiles)), profiles, max_gap_days, reset_share)
+    weighed = _with_priors(_weigh_traits(profiles), profiles, max_gap_days, reset_share)
 
     needed = _log_odds(min_probability)
     weights = [F.greatest(f"{trait}_weight", F.lit(0.0)) for trait in _KEPT_CHANCE]
@@ -72,9 +79,14 @@ def match_resets(
     telling = materialize(weighed.where(best_case >= needed), "weighed")
     sampled = cohorts.select(clean_id("did").alias("did"))
     silent = telling.where(F.datediff(end, "last_dt") > max_gap_days).join(sampled, "did", "semi")
-
-    searches = _searches(silent.withColumnRenamed("prior_as_old", "prior"), needed, max_gap_days)
-    groups = _successor_groups(telling.withColumnRenamed("prior_as_new", "prior"), needed)
+    waiting = _on_successor_days(materialize(silent, "silent"), max_gap_days)
+
+    old_ids = _with_clues(waiting.withColumnRenamed("prior_as_old", "prior"), needed)
+    new_ids = _with_clues(telling.withColumnRenamed("prior_as_new", "prior"), needed)
+    on_both_sides = old_ids.select("clue").join(new_ids.hint("merge"), "clue", "semi")
+    common = Roster(materialize(on_both_sides.distinct(), "clues"), "clue")
+    searches = _searches(common.screen(old_ids), needed)
+    groups = _successor_groups(common.screen(new_ids), needed)
     # Only rare signatures convince, so no key of this join is busy.
     hits = searches.join(groups.hint("merge"), ["signature", "first_dt"])
     return _best_pairs(hits).where(F.col("probability") >= min_probability)
@@ -124,19 +136,67 @@ def _with_priors(
 
 
 def _weigh_traits(profiles: DataFrame) -> DataFrame:
-    """Add ``<trait>_weight``, the evidence in another device of the block sharing the value."""
-    values = profiles.unpivot(["did", "block"], list(_KEPT_CHANCE), "trait", "value")
-    values = values.dropna(subset="value")
-    holders = values.groupBy("block", "trait", "value").agg(F.count("*").alias("holders"))
-    sizes = profiles.groupBy("block").agg(F.count("*").alias("devices"))
-    holders = materialize(skew_safe_join(holders, sizes, ["block"]), "trait-counts")
-    by_chance = F.col("holders") / F.col("devices")
-    weights = [
-        F.max(F.when(F.col("trait") == trait, F.log(kept / by_chance))).alias(f"{trait}_weight")
-        for trait, kept in _KEPT_CHANCE.items()
+    """Each device in its blocks, with ``<trait>_weight``: the evidence in sharing the value there.
+
+    Counts are looked up before a device is repeated per block, as those joins may need a shuffle.
+    """
+    counts = materialize(_holder_counts(profiles), "trait-counts")
+    devices = profiles.withColumn("own_block", F.struct(*_BLOCK))
+    for trait in _KEPT_CHANCE:
+        holders = counts.where(F.col("trait") == trait).select(
+            F.col("value").alias(trait), "own_block", F.col("holders").alias(f"{trait}_holders")
+        )
+        devices = skew_safe_join(devices, holders, [trait, "own_block"], "left")
+    sizes = _in_blocks(profiles).groupBy("block").agg(F.count("*").alias("devices"))
+    devices = skew_safe_join(_in_blocks(devices), sizes, ["block"])
+    any_type, any_market = (F.isnull(f"block.{name}").cast("int") for name in _BLOCK)
+    weights = []
+    for trait, kept in _KEPT_CHANCE.items():
+        by_chance = F.get(f"{trait}_holders", 2 * any_type + any_market) / F.col("devices")
+        weights.append(F.log(kept / by_chance).alias(f"{trait}_weight"))
+    return devices.select(*profiles.columns, "block", *weights)
+
+
+def _holder_counts(profiles: DataFrame) -> DataFrame:
+    """The numbers of ``holders`` of each trait's values, per device type and market.
+
+    They count the devices that have both, that type, that market, and any type and market.
+    """
+    values = profiles.unpivot(_BLOCK, list(_KEPT_CHANCE), "trait", "value").dropna(subset="value")
+    counts = values.groupBy("trait", "value", *_BLOCK).count().repartition("trait", "value")
+    holders = [
+        F.sum("count").over(Window.partitionBy("trait", "value", *names))
+        for names in (_BLOCK, _BLOCK[:1], _BLOCK[1:], [])
     ]
-    counted = skew_safe_join(values, holders, ["value", "trait", "block"])
-    return profiles.join(counted.groupBy("did", "block").agg(*weights), ["did", "block"])
+    own_block = F.struct(*_BLOCK).alias("own_block")
+    return counts.select("trait", "value", own_block, F.array(holders).alias("holders"))
+
+
+def _on_successor_days(silent: DataFrame, max_gap_days: int) -> DataFrame:
+    """Each silent member once per ``first_dt`` that its successor may have."""
+    # A successor is younger than the member, which rules out the member itself and any cycle.
+    earliest = F.greatest("last_dt", F.date_add("first_dt", 1))
+    first_days = F.explode(F.sequence(earliest, F.date_add("last_dt", max_gap_days)))
+    return silent.withColumn("first_dt", first_days)
+
+
+def _with_clues(ids: DataFrame, needed: float) -> DataFrame:
+    """Each ID once per choice of distinctive traits that convinces if the rest fit at their best.
+
+    ``<trait>_chosen`` tells the choice. IDs whose signature and day agree have the same ``clue``.
+    """
+    best_case, values = F.col("prior"), []
+    for trait in _KEPT_CHANCE:
+        weight, chosen = F.col(f"{trait}_weight"), F.col(f"{trait}_chosen")
+        if trait in _DISTINCTIVE:
+            choices = F.when(F.isnull(trait), F.lit([False])).otherwise(F.lit([False, True]))
+            ids = ids.withColumn(f"{trait}_chosen", F.explode(choices))
+            best_case += F.when(chosen, weight).otherwise(0.0)
+            values += [chosen, F.when(chosen, F.col(trait))]
+        else:
+            best_case += F.greatest(weight, F.lit(0.0))
+    clue = F.xxhash64("block", "first_dt", *values)
+    return ids.where(best_case >= needed).withColumn("clue", clue)
 
 
 def _successor_groups(new_ids: DataFrame, needed: float) -> DataFrame:
@@ -158,7 +218,7 @@ def _successor_groups(new_ids: DataFrame, needed: float) -> DataFrame:
     return groups.agg(F.count("*").alias("ties"), F.min("did").alias("new_did"))
 
 
-def _searches(silent: DataFrame, needed: float, max_gap_days: int) -> DataFrame:
+def _searches(silent: DataFrame, needed: float) -> DataFrame:
     """Each signature and first day that would make a convincing successor of a silent member."""
     wanted = {}
     for trait, kept in _KEPT_CHANCE.items():
@@ -170,17 +230,16 @@ def _searches(silent: DataFrame, needed: float, max_gap_days: int) -> DataFrame:
         # In a block that ignores a value of the member, only successors that lack one qualify.
         ignored = F.isnotnull(name) & F.isnull(f"block.{name}")
         wanted[name] = [_term(F.when(ignored, "unknown").otherwise("any"), F.lit(0.0))]
-    # A successor is younger than the member, which rules out the member itself and any cycle.
-    earliest = F.greatest("last_dt", F.date_add("first_dt", 1))
-    first_days = F.explode(F.sequence(earliest, F.date_add("last_dt", max_gap_days)))
-    return _signatures(silent, wanted, needed).withColumn("first_dt", first_days)
+    return _signatures(silent, wanted, needed)
 
 
 def _signatures(ids: DataFrame, terms: dict[str, list[Column]], needed: float) -> DataFrame:
-    """Every choice of one term per trait whose weights lift the prior to ``needed``."""
+    """Every choice of one term per trait that suits the clue and lifts the prior to ``needed``."""
     for trait, choices in terms.items():
         ids = ids.withColumn(f"{trait}_term", F.explode(F.array(choices)))
         ids = ids.where(F.isnotnull(f"{trait}_term.weight"))
+        if trait in _DISTINCTIVE:
+            ids = ids.where(F.col(f"{trait}_term.text").startswith("=") == F.col(f"{trait}_chosen"))
     texts = {trait: F.col(f"{trait}_term.text") for trait in terms}
     shared = [F.when(text.startswith("="), trait) for trait, text in texts.items()]
     log_odds = sum((F.col(f"{trait}_term.weight") for trait in terms), F.col("prior"))

@@ -41,6 +41,16 @@ class Roster:
         plausible = self._filter.screen(events)
         return salted_join(plausible, self._listed.distinct(), self._keys, "left_semi")
 
+    def screen(self, events: DataFrame) -> DataFrame:
+        """The events of listed IDs and, if the roster is large, a few others, without a shuffle."""
+        return self.keep(events) if self._filter is None else self._filter.screen(events)
+
+    def confirm(self, results: DataFrame) -> DataFrame:
+        """Of results per ID that come from screened events, those of listed IDs."""
+        if self._filter is None:
+            return results
+        return results.join(self._listed, self._keys, "left_semi")
+
     def summarize(
         self, events: DataFrame, *aggregates: Column, by: Sequence[Column | str] = ()
     ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,15 +10,17 @@ from pyspark.sql import functions as F
 
 from idcohort.dataset import Dataset
 from idcohort.functions.device_ids import PLACEHOLDER_ID, clean_id
-from idcohort.models import queries
+from idcohort.models import queries, resets
 from idcohort.models.abnormal import abnormal_id_scores
+from idcohort.models.device_profiles import device_profiles
 from idcohort.models.dropout import predict_dropout
 from idcohort.models.habits import habit_segments
 from idcohort.models.logistic import fit_logistic
 from idcohort.models.resets import match_resets
 from idcohort.operators.queries import rotating_cohorts
+from idcohort.operators.roster import Roster
 from tests.comparison import sql_file, sql_rows
-from tests.helpers import rows_of, sept, values_of
+from tests.helpers import plan_of, rows_of, sept, values_of
 
 
 def test_propensities_equal_those_of_newtons_method(spark, any_tables):
@@ -210,6 +213,26 @@ def test_a_missing_market_and_a_doubtful_day_do_not_hide_a_reset(spark, frame, t
     assert {row[:2] for row in matches} == {(ids[0], ids[1]), (ids[2], ids[3])}
 
 
+@pytest.mark.usefixtures("either_join")
+def test_clues_spare_most_signatures_and_lose_no_match(spark, tables):
+    def run() -> tuple[dict, int]:
+        with patch.object(resets, "_signatures", wraps=resets._signatures) as spelled:
+            matches = queries.reset_matches(spark, tables).collect()
+        signatures = sum(resets._signatures(*call.args).count() for call in spelled.call_args_list)
+        return {row[:-1]: row.probability for row in matches}, signatures
+
+    matches, signatures = run()
+    with patch.object(Roster, "screen", lambda _, ids: ids):
+        all_matches, all_signatures = run()
+    assert matches and matches == pytest.approx(all_matches)
+    assert signatures < all_signatures / 5
+
+
+def test_profiles_shuffle_the_events_once(spark, tables):
+    data = Dataset(spark, tables)
+    assert plan_of(device_profiles(data.events, data.pings)).count(") Exchange") == 1
+
+
 def test_segments_that_do_not_settle_are_an_error(spark, tables, monkeypatch):
     monkeypatch.setattr("idcohort.models.habits._SETTLED_SHARE", 2)
     monkeypatch.setattr("idcohort.models.habits._MAX_ITERATIONS", 2)
