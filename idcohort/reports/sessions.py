@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idcohort.operators.per_id import per_id
 from idcohort.operators.roster import Roster
 from idcohort.params import check_positive
 
@@ -17,13 +18,17 @@ def member_sessions(events: DataFrame, cohorts: DataFrame, gap_minutes: int = 30
     billions of events has at most one burst per slot and source.
     """
     check_positive("gap_minutes", gap_minutes)
-    clock_slot = F.floor((F.hour("ts") * 60 + F.minute("ts")) / gap_minutes)
-    bursts = Roster(cohorts).summarize(
-        events.dropna(subset="ts"),
+    roster = Roster(cohorts)
+    timed = roster.screen(events.select("did", "src", "ts").dropna(subset="ts"))
+    return per_id(timed, lambda some: roster.confirm(_sessions(some, gap_minutes)))
+
+
+def _sessions(events: DataFrame, gap_minutes: int) -> DataFrame:
+    clock_slot = F.floor((F.hour("ts") * 60 + F.minute("ts")) / gap_minutes).alias("slot")
+    bursts = events.groupBy("did", "src", F.col("ts").cast("date").alias("day"), clock_slot).agg(
         F.min("ts").alias("start"),
         F.max("ts").alias("end"),
         F.count("*").alias("records"),
-        by=["src", F.col("ts").cast("date").alias("day"), clock_slot.alias("slot")],
     )
     in_time = Window.partitionBy("did").orderBy("start")
     last_activity = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -28,3 +28,10 @@ def test_busy_ids_are_merged_before_their_shuffle_and_every_row_counts(spark):
     assert plan_of(counts).count("ENSURE_REQUIREMENTS") == 1
     assert rows_of(counts) == Counter(expected)
     assert largest_task_share(counts) < 0.1
+
+
+@pytest.mark.usefixtures("small_tasks", "either_join")
+def test_sessions_are_cut_in_small_tasks(spark, tables):
+    sessions = member_sessions(spark, tables)
+    assert largest_task_share(sessions) < 0.2
+    assert_matches_sql(sessions, sql_file(member_sessions).read_text(), tables)
