@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from idcohort.functions.counting import bit_set
 from idcohort.functions.dates import DAY_PARTS, day_part
 from idcohort.functions.places import grid_cell
+from idcohort.operators.per_id import per_id
 from idcohort.sources.scratch import materialize
 
 SIGNALS = ("records", "apps", "accounts", "regions", "restless_days")
@@ -33,7 +34,7 @@ def abnormal_id_scores(events: DataFrame, pings: DataFrame, threshold: float = 2
     score is an ID's highest value, the reason is that signal, and ``abnormal`` means that the score
     reaches ``threshold``. ``restless_days`` counts days with events in every four-hour part.
     """
-    signals = materialize(_signals(events, pings), "id-signals")
+    signals = materialize(per_id(_sightings(events, pings), _signals), "id-signals")
     quantiles = signals.agg(*[F.percentile_approx(name, [0.5, 0.99]) for name in SIGNALS]).first()
     scaled = [
         F.struct(_scale(name, *(typical or (0, 0))).alias("score"), F.lit(name).alias("reason"))
@@ -45,19 +46,26 @@ def abnormal_id_scores(events: DataFrame, pings: DataFrame, threshold: float = 2
     return signals.withColumns({"score": score, "reason": reason, "abnormal": score >= threshold})
 
 
-def _signals(events: DataFrame, pings: DataFrame) -> DataFrame:
+def _sightings(events: DataFrame, pings: DataFrame) -> DataFrame:
     shared = ["did", "ts", "app_id"]
     located = pings.select(*shared, grid_cell(_REGION_DEGREES).alias("region"))
     rows = events.select(*shared, "account_id").unionByName(located, allowMissingColumns=True)
-    rows = rows.dropna(subset="did")
+    return rows.dropna(subset="did")
+
+
+def _signals(rows: DataFrame) -> DataFrame:
     # One row per ID and distinct value of each kind, so that a single scan yields all counts.
     # Accounts and regions can share a grouping because no row has both.
-    values = rows.withColumn("day", F.col("ts").cast("date")).groupingSets(
-        [["did", "day"], ["did", "app_id"], ["did", "account_id", "region"]],
-        *("did", "day", "app_id", "account_id", "region"),
+    by_day, by_app, by_owner = (F.col("kind") == kind for kind in range(3))
+    values = rows.withColumn("kind", F.explode(F.lit([0, 1, 2]))).groupBy(
+        "did",
+        by_day.alias("by_day"),
+        F.when(by_day, F.col("ts").cast("date")).alias("day"),
+        F.when(by_app, F.col("app_id")).alias("app_id"),
+        F.when(by_owner, F.col("account_id")).alias("account_id"),
+        F.when(by_owner, F.col("region")).alias("region"),
     )
     values = values.agg(
-        (F.grouping("day") == 0).alias("by_day"),
         F.count("*").alias("records"),
         F.bit_count(bit_set(day_part())).alias("parts"),
     )

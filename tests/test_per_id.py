@@ -35,3 +35,16 @@ def test_sessions_are_cut_in_small_tasks(spark, tables):
     sessions = member_sessions(spark, tables)
     assert largest_task_share(sessions) < 0.2
     assert_matches_sql(sessions, sql_file(member_sessions).read_text(), tables)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_abnormal_signals_are_counted_in_small_tasks(spark, tables):
+    counting = """
+        SELECT did, count(*), count(DISTINCT app_id), count(DISTINCT account_id)
+        FROM (FROM device_events UNION ALL BY NAME FROM location_pings)
+        WHERE did NOTNULL GROUP BY did"""
+    with patch.object(abnormal, "materialize", wraps=abnormal.materialize) as stored:
+        scores = models.abnormal_id_scores(spark, tables)
+    assert largest_task_share(stored.call_args.args[0]) < 0.2
+    signals = scores.select("did", "records", "apps", "accounts")
+    assert rows_of(signals) == Counter(sql_rows(counting, tables))
