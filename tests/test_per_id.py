@@ -48,3 +48,11 @@ def test_abnormal_signals_are_counted_in_small_tasks(spark, tables):
     assert largest_task_share(stored.call_args.args[0]) < 0.2
     signals = scores.select("did", "records", "apps", "accounts")
     assert rows_of(signals) == Counter(sql_rows(counting, tables))
+
+
+def test_screening_in_small_tasks_stores_the_same_cohorts(spark, tables, request):
+    expected = rows_of(models.screened_cohorts(spark, tables))
+    request.getfixturevalue("small_tasks")
+    with patch.object(abnormal, "materialize", wraps=abnormal.materialize) as stored:
+        assert rows_of(models.screened_cohorts(spark, tables)) == expected
+    assert largest_task_share(stored.call_args.args[0]) < 0.2
