@@ -10,6 +10,7 @@ from idcohort.functions.device_ids import clean_id, rejection_reason
 from idcohort.operators.joins import join_for
 from idcohort.params import DEFAULT_ID_COL, DEFAULT_MAX_FILES, check_positive
 from idcohort.plans.removal import REMOVED_ID, Marker, remove_rows
+from idcohort.sources.events import key_schema
 from idcohort.sources.files import check_apart, list_names, unfinished_writes
 from idcohort.sources.saved_copies import all_copies
 from idcohort.sources.scratch import materialize, staged
@@ -50,19 +51,23 @@ def erase_ids(
         cohorts = _erase("cohorts", Store(spark, cohort_path), mark, id_col, max_files)
         records = _erase("records", Store(spark, record_path), mark, id_col, None)
         _require_no_leftovers(spark, [cohort_path, record_path], mark, id_col)
-    return materialize(cohorts.union(records), "erasure-report")
-
-
-def _erase(name: str, store: Store, mark: Marker, id_col: str, max_files: int | None) -> DataFrame:
-    before = remove_rows(store, mark, id_col, max_files)
-    after = store.read_all(id_col).groupBy("src", "dt").agg(F.count("*").alias("rows_after"))
     # Unlike a join, grouping lets the folder of null days meet itself.
-    folders = before.unionByName(after, allowMissingColumns=True).fillna(0)
-    return folders.groupBy(F.lit(name).alias("store"), "src", "dt").agg(
+    folders = cohorts.union(records).groupBy("store", "src", "dt")
+    report = folders.agg(
         F.sum("rows_before").alias("rows_before"),
         F.sum("rows_after").alias("rows_after"),
         F.sum("removed_ids").alias("erased_ids"),
     )
+    return materialize(report, "erasure-report")
+
+
+def _erase(name: str, store: Store, mark: Marker, id_col: str, max_files: int | None) -> DataFrame:
+    """Per folder, a row with its counts before the erasure and one with the rows stored after."""
+    before = remove_rows(store, mark, id_col, max_files)
+    stored = store.count_rows(key_schema(id_col, StringType()))
+    after = stored.withColumnRenamed("count", "rows_after")
+    counts = before.unionByName(after, allowMissingColumns=True).fillna(0)
+    return counts.withColumn("store", F.lit(name))
 
 
 def _require_no_leftovers(spark: SparkSession, paths: list[str], mark: Marker, id_col: str) -> None:

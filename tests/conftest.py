@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from unittest.mock import patch
 
@@ -90,6 +90,24 @@ def either_join(request) -> None:
         request.getfixturevalue("no_broadcast")
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Runs a function and returns the number of rows that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(function: Callable[[], object]) -> int:
+        first = context.dagScheduler().nextJobId()
+        function()
+        context.listenerBus().waitUntilEmpty()
+        tracker, statuses = spark.sparkContext.statusTracker(), context.statusStore()
+        jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        ran = [stage.stageId for stage in stages if stage and stage.numCompletedTasks]
+        return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in ran)
+
+    return measure
+
+
 @pytest.fixture
 def stop_during_swap():
     """A context in which a write dies with the old rows gone and the new ones not yet there."""

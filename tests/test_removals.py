@@ -2,9 +2,11 @@
 
 from collections import Counter
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from idcohort import Store
 from idcohort.dataset import COHORT_SCHEMA
@@ -50,6 +52,35 @@ def test_erasure_rewrites_only_folders_that_hold_the_device(stores, erase, tmp_p
     assert untouched < files == data_files(tmp_path)
 
 
+def test_erasure_reads_the_rows_of_an_untouched_folder_once(frame, stores, erase, rows_read):
+    stores[1].write(frame([("other", "a", sept(2))] * 1000))
+    assert 1000 <= rows_read(erase) < 1200
+
+
+def test_erasure_counts_odd_folders(spark, frame, stores, either_join):
+    kept = {("0417", None): 2, ("a=b/2 %", sept(1)): 3, (None, sept(1)): 1, (None, None): 0}
+    for (src, day), rows in kept.items():
+        stores[1].write(frame([(LEAVER, src, day)] * 2 + [(None, src, day)] * rows))
+        stores[1].write(frame([("", "untouched", sept(1))]))
+    options = spark.conf.getAll
+    report = erase_ids(spark, frame([(LEAVER,)] * 2, "did string"), *[s.path for s in stores])
+    counts = [("records", *folder, rows + 2, rows, 1) for folder, rows in kept.items()]
+    assert rows_of(report) == Counter([*counts, ("records", "untouched", sept(1), 4, 4, 0)])
+    assert spark.conf.getAll == options
+
+
+def test_erasure_reports_the_rows_that_are_really_stored(erase):
+    with patch("idcohort.plans.removal.rewrite"):
+        assert {row.rows_before - row.rows_after for row in erase().collect()} == {0}
+
+
+def test_a_file_larger_than_a_split_is_counted_once(spark, configure, stores):
+    configure({"parquet.block.size": 4096, "spark.sql.files.maxPartitionBytes": "8k"})
+    ids = spark.range(20_000, numPartitions=1).toDF("did")
+    stores[0].write(ids.withColumns({"src": F.lit("a"), "dt": F.lit(sept(1))}))
+    assert rows_of(stores[0].count_rows(COHORT_SCHEMA)) == {("a", sept(1), 20_000): 1}
+
+
 def test_a_stopped_erasure_is_completed_by_a_rerun(stores, erase, stop_during_swap, tmp_path):
     with stop_during_swap(), pytest.raises(Stop):
         erase()
