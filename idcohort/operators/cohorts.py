stream_cohort_daily_counts: plan each batch from its distinct days

Symptom: Every batch made full passes only to learn which cohorts it needs, how large they are and which days it changed.
Evidence: On 0.12 GB in three batches, each event's cohort was searched twice, the cohort table was scanned 7 times, and 514,357 member totals were staged and read back twice.
Fix: Look up the cohort once per source and day and stage that small table instead of the totals. The calendar's scan also sizes the cohorts, and a batch carries only the four columns it uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 690 -> 565 s, shuffle 1.67 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 2521 -> 1833 s, shuffle 10.80 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 26.59 -> 25.30 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 812 -> 576 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.74 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from idcohort.functions.counting import sum_if
 from idcohort.functions.dates import date_literal
-from idcohort.operators.joins import join_for, skew_safe_join
+from idcohort.operators.joins import Size, join_for, size_columns, skew_safe_join
 from idcohort.operators.roster import Roster
 from idcohort.params import DEFAULT_ID_COL
 from idcohort.sources.scratch import materialize
@@ -41,9 +42,11 @@ def members(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
     return listings(cohorts, id_col).dropna().distinct()
 
 
-def member_roster(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> Roster:
+def member_roster(
+    cohorts: DataFrame, id_col: str = DEFAULT_ID_COL, size: Size | None = None
+) -> Roster:
     """The members of each cohort, for events that name their cohort in ``cohort_dt``."""
-    return Roster(listings(cohorts, id_col), id_col, also_by=COHORT)
+    return Roster(listings(cohorts, id_col), id_col, also_by=COHORT, size=size)
 
 
 def cohort_sizes(cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> DataFrame:
@@ -71,11 +74,18 @@ def around_cohorts(events: DataFrame, cohorts: DataFrame, offsets: range) -> Dat
 
 
 class CohortCalendar:
-    """Each source's sorted cohort dates, computed and measured once."""
+    """Each source's sorted cohort dates, computed and measured once.
 
-    def __init__(self, cohorts: DataFrame) -> None:
-        dates = cohorts.groupBy("src").agg(F.sort_array(F.collect_set("dt")).alias("_dates"))
-        self._dates = materialize(dates, "calendar")
+    Given ``id_col``, the same scan finds the ``size`` of the roster of all the cohorts' members.
+    """
+
+    def __init__(self, cohorts: DataFrame, id_col: str | None = None) -> None:
+        dates = F.sort_array(F.collect_set("dt")).alias("_dates")
+        if id_col is None:
+            self._dates = materialize(cohorts.groupBy("src").agg(dates), "calendar")
+            self.size = None
+        else:
+            self._dates, self.size = _calendar_and_size(cohorts, dates, id_col)
         self._join = join_for(self._dates)
 
     def with_cohort_in_force(self, events: DataFrame) -> DataFrame:
@@ -118,3 +128,14 @@ def days_without_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     firsts = cohorts.groupBy("src").agg(F.min("dt").alias("first_cohort"))
     too_early = F.col("dt") <= F.coalesce("first_cohort", "dt")
     return days.join(firsts, "src", "left").where(too_early).drop("first_cohort")
+
+
+def _calendar_and_size(cohorts: DataFrame, dates: Column, id_col: str) -> tuple[DataFrame, Size]:
+    """A row without an ID gives its cohort a date, but takes no room in a roster."""
+    parts = cohorts.groupBy("src", "dt", F.isnotnull(id_col).alias("has_id"))
+    sizes = parts.agg(*size_columns(cohorts.select(id_col, "src", "dt")))
+    listed = [sum_if(F.col("has_id"), name).alias(name) for name in Size._fields]
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in Size._fields]
+    size = Observation()
+    sources = sizes.groupBy("src").agg(dates, *listed).observe(size, *totals)
+    return materialize(sources.drop(*Size._fields), "calendar"), Size(**size.get)

@@ -11,7 +11,7 @@ which goes by estimates from file sizes, it applies to the measured size in memo
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,18 @@ _PROBE_SHARE = 0.01
 _SALTED_KEYS = 200
 
 
+class Size(NamedTuple):
+    """A table's rows, and the bytes of memory that it takes when it is broadcast."""
+
+    rows: int
+    bytes: int
+
+    def fits_broadcast(self, spark: SparkSession) -> bool:
+        """Whether a table of this size is within the broadcast limit."""
+        limit = broadcast_limit(spark)
+        return limit > 0 and self.bytes <= limit
+
+
 def skew_safe_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
@@ -64,6 +76,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return limit > 0 and lookup.agg(_size(lookup)).first()[0] <= limit
 
 
+def size_columns(table: DataFrame) -> list[Column]:
+    """Aggregates that give the fields of the table's ``Size``."""
+    return [F.count("*").alias("rows"), _size(table).alias("bytes")]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a broadcast table may take in memory."""
     return int(spark.conf.get(BROADCAST_OPTION, str(DEFAULT_BROADCAST_BYTES)))

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from idcohort.operators.bloom import WORD_BYTES, BloomFilter
-from idcohort.operators.joins import broadcast_join, broadcast_limit, fits_broadcast, salted_join
+from idcohort.operators.joins import (
+    Size,
+    broadcast_join,
+    broadcast_limit,
+    fits_broadcast,
+    salted_join,
+)
 from idcohort.params import DEFAULT_ID_COL
 
 # Keys per word of the filter: what it is sized for, and where it lets a fifth of all others pass.
@@ -25,14 +31,21 @@ class Roster:
     join settles the rest.
 
     ``also_by`` names further columns that must be equal in an event and the row that lists its ID.
+    Given a ``size`` that the listings are known not to exceed, they are not measured again.
     """
 
     def __init__(
-        self, listings: DataFrame, id_col: str = DEFAULT_ID_COL, *, also_by: Sequence[str] = ()
+        self,
+        listings: DataFrame,
+        id_col: str = DEFAULT_ID_COL,
+        *,
+        also_by: Sequence[str] = (),
+        size: Size | None = None,
     ) -> None:
         self._keys = [id_col, *also_by]
         self._listed = listings.select(self._keys).dropna()
-        self._filter = None if fits_broadcast(self._listed) else _filter_of(self._listed, id_col)
+        small = size.fits_broadcast(listings.sparkSession) if size else fits_broadcast(self._listed)
+        self._filter = None if small else _filter_of(self._listed, id_col, size)
 
     def keep(self, events: DataFrame) -> DataFrame:
         """The events of listed IDs, unchanged."""
@@ -64,9 +77,9 @@ class Roster:
         return summaries.join(self._listed.distinct(), self._keys, "left_semi")
 
 
-def _filter_of(listed: DataFrame, id_col: str) -> BloomFilter:
+def _filter_of(listed: DataFrame, id_col: str, size: Size | None) -> BloomFilter:
     """A filter of whole keys or, where they would crowd it, of the fewer distinct IDs alone."""
-    count = listed.count()
+    count = size.rows if size else listed.count()
     allowed = max(broadcast_limit(listed.sparkSession) // WORD_BYTES, _WORDS_ALWAYS_ALLOWED)
     words = min(count // _ROOMY + 1, allowed)
     return BloomFilter(listed if count <= _CROWDED * words else listed.select(id_col), words)

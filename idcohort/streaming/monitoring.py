@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from idcohort.operators.cohorts import CohortCalendar, cohorts_named_in, member_roster
+from idcohort.operators.cohorts import CohortCalendar, cohorts_named_in, listings, member_roster
+from idcohort.operators.joins import Size, join_for, size_columns
 from idcohort.operators.roster import Roster
-from idcohort.sources.files import join_path
+from idcohort.sources.files import exists, join_path
 from idcohort.sources.merging_table import MergingTable
 from idcohort.sources.scratch import staged
 from idcohort.sources.store import Store
@@ -34,7 +35,7 @@ class DailyCounts:
 
     def __init__(self, cohorts: DataFrame, path: str) -> None:
         spark = cohorts.sparkSession
-        self._cohorts, self._calendar = cohorts, CohortCalendar(cohorts)
+        self._cohorts, self._calendar = cohorts, CohortCalendar(cohorts, "did")
         self._schema = StructType.fromDDL(_DAILY_COUNTS)
         self._table = Store(spark, path, ("dt",))
         self._member_days = Store(spark, join_path(path, "_members"), ("dt", "batch"))
@@ -43,7 +44,9 @@ class DailyCounts:
         self, events: DataFrame, progress_path: str, interval: str | None = None
     ) -> StreamingQuery:
         """Start keeping the table up to date."""
-        return start(events.writeStream.foreachBatch(self.process), progress_path, interval)
+        # Spark cannot prune a batch's columns once it has handed the batch over.
+        needed = events.select("did", "src", "dt", "price")
+        return start(needed.writeStream.foreachBatch(self.process), progress_path, interval)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -51,17 +54,23 @@ class DailyCounts:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Update the days that one batch of events touches, reading only their cohorts."""
-        dated = self._calendar.with_cohort_in_force(batch)
-        totals = member_roster(cohorts_named_in(dated, self._cohorts)).summarize(
-            dated,
-            F.count("*").alias("records"),
-            F.sum("price").alias("price_sum"),
-            F.lit(batch_id).cast("bigint").alias("batch"),
-            by=["dt"],
-        )
-        with staged(totals, "member-days") as arrived:
-            self._member_days.write(arrived, "replace")
-            changed_days = self._table.partitions_of(arrived)
+        dated = self._calendar.with_cohort_in_force(batch.select("src", "dt").distinct())
+        with staged(dated, "batch-days") as stored:
+            # One row per source and day. In a single partition, they are grouped without a shuffle.
+            days = stored.coalesce(1)
+            totals = self._roster_of(days).summarize(
+                join_for(days)(batch, days, ["src", "dt"], "inner"),
+                F.count("*").alias("records"),
+                F.sum("price").alias("price_sum"),
+                F.lit(batch_id).cast("bigint").alias("batch"),
+                by=["dt"],
+            )
+            self._member_days.write(totals, "replace")
+            changed_days = [
+                day
+                for day in self._table.partitions_of(days)
+                if exists(batch.sparkSession, self._member_days.folder((*day, batch_id)))
+            ]
         counts = (
             self._member_days.read(totals.schema, changed_days)
             .groupBy("src", "dt")
@@ -73,6 +82,14 @@ class DailyCounts:
         )
         self._table.write(counts.to(self._schema), "replace", max_files=1)
 
+    def _roster_of(self, days: DataFrame) -> Roster:
+        """The days' cohorts. They are measured only if all cohorts together are too large."""
+        cohorts, size = cohorts_named_in(days, self._cohorts), self._calendar.size
+        if not size.fits_broadcast(cohorts.sparkSession):
+            listed = listings(cohorts).dropna()
+            size = Size(*listed.agg(*size_columns(listed)).first())
+        return member_roster(cohorts, size=size)
+
 
 class LastSeen:
     """Each sampled ID's number of events, its first and last time, and the source that saw it last.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from idcohort import extract_history, keep_members
 from idcohort.operators.bloom import BloomFilter
-from idcohort.operators.cohorts import days_without_cohort, with_cohort_in_force
+from idcohort.operators.cohorts import CohortCalendar, days_without_cohort, with_cohort_in_force
 from idcohort.operators.copies import missing_copies
 from idcohort.operators.extraction import keep_members_in_any_spelling, repeat_per_listing
 from idcohort.operators.joins import BROADCAST_OPTION, fits_broadcast, skew_safe_join
@@ -47,6 +47,16 @@ def test_broadcast_limit_applies_to_the_size_in_memory(frame, configure):
     assert not fits_broadcast(frame([("x",)] * 1000, "did string"))
 
 
+def test_a_calendar_finds_the_size_that_a_roster_would_measure(frame, configure):
+    listed = [("x", "a", sept(8)), ("x", "a", sept(8)), ("", "", sept(8)), ("é", "b", sept(1))]
+    size = CohortCalendar(frame([*listed, (None, "a", sept(15))]), "did").size
+    assert size.rows == len(listed)
+    for limit in (size.bytes - 1, size.bytes):
+        configure({BROADCAST_OPTION: limit})
+        assert fits_broadcast(frame(listed)) == (limit == size.bytes)
+    assert CohortCalendar(frame([]), "did").size == (0, 0)
+
+
 def test_bloom_filter_passes_every_key_and_few_others(spark):
     keys = spark.range(4000).select(F.col("id").cast("int"))
     passed = values_of(BloomFilter(keys, words=1000).screen(spark.range(104_000)), "id")

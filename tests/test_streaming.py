@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -11,12 +12,20 @@ from pyspark.sql import functions as F
 
 from idcohort import Draw, Store
 from idcohort.dataset import COHORT_SCHEMA, NEXT_WEEK, WEEK
+from idcohort.operators.joins import BROADCAST_OPTION
 from idcohort.streaming.monitoring import DailyCounts, LastSeen
 from idcohort.streaming.runner import read_arrivals
 from idcohort.streaming.sampling import start_daily_records, start_weekly_ids
 from idcohort.streaming.two_window import TwoWindowStream
 from tests.helpers import data_files, printed_by, rows_of, sept, values_of
 
+PRICED = "did string, src string, dt date, price decimal(10,4)"
+ODD_COHORTS = [
+    *[("x", src, sept(8)) for src in ("a", "a", "", None)],
+    *[(did, "a", sept(8)) for did in ("", None)],
+    (None, "a", sept(15)),
+]
+
 
 @pytest.fixture
 def run_each_batch_twice(spark, tmp_path):
@@ -43,6 +52,18 @@ def cohorts(frame):
     return frame([("x", "a", sept(8)), ("x", "a", sept(8)), ("y", "a", sept(8))])
 
 
+@pytest.fixture
+def thousand_ids(spark, frame, tmp_path):
+    """Stores the same thousand IDs for a given day, and returns them as read from the files."""
+
+    def store(day):
+        path = str(tmp_path / f"ids-{day}")
+        frame([(str(n), "a", day, None) for n in range(1000)], PRICED).write.parquet(path)
+        return spark.read.parquet(path)
+
+    return store
+
+
 def test_weekly_ids_are_stored_once(spark, frame, run_each_batch_twice, output):
     run_each_batch_twice(
         partial(start_weekly_ids, cohort_path=output, draw=Draw(1)),
@@ -129,6 +150,34 @@ def test_daily_counts_read_only_the_cohorts_in_force(spark, frame, output, tmp_p
     assert rows_of(table.read()) == {("a", sept(9), 1, 1, None): 1, ("b", sept(16), 1, 1, None): 1}
 
 
+@pytest.mark.parametrize(("limit", "passes"), [(1 << 20, 4), (1000, 6)])
+def test_daily_counts_make_few_passes(configure, thousand_ids, rows_read, output, limit, passes):
+    """Two over the batch, one over its totals, and one over a small cohort or three otherwise."""
+    configure({BROADCAST_OPTION: limit})
+    table, batch = DailyCounts(thousand_ids(sept(8)), output), thousand_ids(sept(9))
+    assert rows_read(partial(table.process, batch, 0)) // 1000 == passes
+    assert rows_of(table.read()) == {("a", sept(9), 1000, 1000, None): 1}
+
+
+@pytest.mark.usefixtures("either_join")
+def test_daily_counts_of_odd_rows(frame, output):
+    table = DailyCounts(frame(ODD_COHORTS), output)
+    table.process(frame([], PRICED), 0)
+    keys = product(("x", "X", "", None), ("a", "b", "", None), (sept(8), sept(9), sept(16), None))
+    table.process(frame([(*key, Decimal(1)) for key in keys] * 2, PRICED), 1)
+    counts = [("a", sept(9), 4, 2, 4), ("", sept(9), 2, 1, 2), ("", sept(16), 2, 1, 2)]
+    assert rows_of(table.read()) == Counter(counts)
+
+
+def test_events_of_other_ids_leave_their_day_as_it_is(frame, cohorts, output):
+    table = DailyCounts(cohorts, output)
+    table.process(frame([("x", "a", sept(9), None)], PRICED), 0)
+    files = data_files(output)
+    table.process(frame([("z", "a", sept(9), None)], PRICED), 1)
+    table.process(frame([("z", "a", sept(9), None), ("x", "a", sept(10), None)], PRICED), 2)
+    assert files < data_files(output)
+
+
 def test_daily_counts_take_late_events(frame, run_each_batch_twice, cohorts, output):
     priced = partial(frame, columns="did string, src string, dt date, price decimal(10,4)")
     table = DailyCounts(cohorts, output)
