@@ -108,9 +108,18 @@ class CohortCalendar:
         return dated.withColumn("cohort_dt", in_force).drop("_dates", "_bits")
 
 
-def with_cohort_in_force(events: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """``CohortCalendar.with_cohort_in_force``, for a calendar that is used only once."""
-    return CohortCalendar(cohorts).with_cohort_in_force(events)
+class CohortHistory:
+    """The ``calendar`` and the ``roster`` of a cohort table, prepared once for many extractions."""
+
+    def __init__(self, cohorts: DataFrame, id_col: str = DEFAULT_ID_COL) -> None:
+        self.calendar = CohortCalendar(cohorts, id_col)
+        self.roster = member_roster(cohorts, id_col, self.calendar.size)
+
+
+def with_cohort_in_force(events: DataFrame, cohorts: DataFrame | CohortCalendar) -> DataFrame:
+    """``CohortCalendar.with_cohort_in_force``, given a cohort table or its calendar."""
+    calendar = cohorts if isinstance(cohorts, CohortCalendar) else CohortCalendar(cohorts)
+    return calendar.with_cohort_in_force(events)
 
 
 def cohorts_named_in(rows: DataFrame, cohorts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idcohort.functions.device_ids import clean_id
-from idcohort.operators.cohorts import member_roster, with_cohort_in_force
+from idcohort.operators.cohorts import CohortHistory, with_cohort_in_force
 from idcohort.operators.copies import repeat_rows
 from idcohort.operators.joins import join_for
 from idcohort.operators.roster import Roster
@@ -52,10 +52,14 @@ def extract_records(
 
 
 def extract_history(
-    events: DataFrame, cohorts: DataFrame, id_col: str = DEFAULT_ID_COL
+    events: DataFrame, cohorts: DataFrame | CohortHistory, id_col: str = DEFAULT_ID_COL
 ) -> DataFrame:
-    """The records whose ID is in their source's latest earlier cohort, with its ``cohort_dt``."""
-    return member_roster(cohorts, id_col).keep(with_cohort_in_force(events, cohorts))
+    """The records whose ID is in their source's latest earlier cohort, with its ``cohort_dt``.
+
+    A ``CohortHistory`` goes by the ID column that it was prepared with.
+    """
+    history = cohorts if isinstance(cohorts, CohortHistory) else CohortHistory(cohorts, id_col)
+    return history.roster.keep(with_cohort_in_force(events, history.calendar))
 
 
 def extract_from_stores(

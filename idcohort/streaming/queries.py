@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idcohort.dataset import COHORT_SCHEMA, NEXT_WEEK, PREVIOUS_WEEK, TWO_WINDOW_DRAW, WEEK, Dataset
+from idcohort.operators.cohorts import CohortHistory
 from idcohort.sources.scratch import scratch_folder
 from idcohort.streaming.monitoring import DailyCounts, LastSeen
 from idcohort.streaming.replay import StreamJob, replay
@@ -24,7 +25,8 @@ def streamed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily extraction, run continuously with the cohort in force on each event's day."""
     data = Dataset(spark, sf_dir)
     records = data.new_store("records")
-    _run(partial(start_daily_records, cohorts=data.cohorts, record_path=records.path), data.events)
+    history = CohortHistory(data.cohorts)
+    _run(partial(start_daily_records, cohorts=history, record_path=records.path), data.events)
     return records.read(data.events.schema)
 
 

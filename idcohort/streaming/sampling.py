@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from idcohort.operators.cohorts import CohortHistory
 from idcohort.operators.extraction import extract_history
 from idcohort.operators.sampling import sample_weekly
 from idcohort.operators.selection import storable
@@ -47,7 +48,7 @@ def add_new_members(batch: DataFrame, cohort_path: str, draw: Draw, id_col: str)
 def start_daily_records(
     events: DataFrame,
     progress_path: str,
-    cohorts: DataFrame,
+    cohorts: DataFrame | CohortHistory,
     record_path: str,
     *,
     id_col: str = DEFAULT_ID_COL,
@@ -58,6 +59,8 @@ def start_daily_records(
     ``cohorts`` is fixed for the life of the query: restart it to take in new ones. Spark's file
     sink logs the files of each finished batch, and Spark's readers see only those. The record
     store should therefore not be shared with batch runs.
+
+    To start the job again and again on the same cohorts, pass their ``CohortHistory``.
     """
     records = extract_history(storable(events), cohorts, id_col).drop("cohort_dt")
     writer = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from idcohort import Draw, Store
 from idcohort.dataset import COHORT_SCHEMA, NEXT_WEEK, WEEK
+from idcohort.operators.cohorts import CohortHistory
 from idcohort.operators.joins import BROADCAST_OPTION
 from idcohort.streaming.monitoring import DailyCounts, LastSeen
 from idcohort.streaming.runner import read_arrivals
@@ -89,6 +90,39 @@ def test_daily_records_keep_their_own_repeats(spark, frame, run_each_batch_twice
     assert rows_of(Store(spark, output).read(COHORT_SCHEMA)) == {record: 3}
 
 
+@pytest.mark.parametrize(("limit", "passes"), [(1 << 20, 3), (1000, 5)])
+def test_daily_records_make_few_passes(
+    spark, configure, thousand_ids, rows_read, output, tmp_path, limit, passes
+):
+    """One over the batch, and two over a small cohort or four otherwise."""
+    configure({BROADCAST_OPTION: limit})
+    cohorts, events = thousand_ids(sept(8)), thousand_ids(sept(9))
+    events.write.parquet(f"{tmp_path}/inbox")
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", events.schema)
+    job = partial(start_daily_records, arrivals, f"{tmp_path}/progress", cohorts, output)
+    assert rows_read(lambda: job().awaitTermination()) // 1000 == passes
+    assert spark.read.parquet(output).count() == 1000
+
+
+def test_a_restart_reuses_prepared_cohorts(spark, thousand_ids, rows_read, output, tmp_path):
+    history = CohortHistory(thousand_ids(sept(8)))
+    (tmp_path / "inbox").mkdir()
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", COHORT_SCHEMA)
+    job = partial(start_daily_records, arrivals, f"{tmp_path}/progress", history, output)
+    assert rows_read(lambda: job().awaitTermination()) == 0
+
+
+@pytest.mark.usefixtures("either_join")
+def test_daily_records_of_odd_rows(spark, frame, run_each_batch_twice, output):
+    accounts = partial(frame, columns="account string, src string, dt date")
+    keys = product(("x", "X", "", None), ("a", "b", "", None), (sept(8), sept(9), sept(16), None))
+    cohorts, events = accounts(ODD_COHORTS), accounts(list(keys) * 2)
+    job = partial(start_daily_records, cohorts=cohorts, record_path=output, id_col="account")
+    run_each_batch_twice(job, accounts([]), events)
+    records = Store(spark, output).read(events.schema)
+    assert rows_of(records) == {("x", "a", sept(9)): 2, ("", "a", sept(9)): 2}
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_dominant_member_of_a_large_cohort_is_split(spark, configure, cohorts, output, tmp_path):
     sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
